@@ -50,8 +50,8 @@ class IsolationForest:
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: IsolationSettings = IsolationSettings()) -> IsolationForest:
-        """Fit on complete feature rows, of which there must be at least one."""
-        total = rows.count()
+        """Fit on complete feature rows. With fewer than two, nothing can ever stand out."""
+        total = max(rows.count(), 1)
         size = min(settings.rows_per_tree, total)
 
         def grow(candidates: pd.DataFrame) -> pd.DataFrame:
@@ -65,19 +65,22 @@ class IsolationForest:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``anomaly_score``, between 0 and 1. Scores above ``OUTLIER_ABOVE`` mark outliers."""
-        trees = [as_matrix(self.trees[name]) for name in ("features", "thresholds", "path_lengths")]
         expected = expected_path_length(self.rows_per_tree)
+        if not expected:
+            return rows.withColumn("anomaly_score", F.lit(OUTLIER_ABOVE))
+        trees = [as_matrix(self.trees[name]) for name in ("features", "thresholds", "path_lengths")]
 
         @F.pandas_udf("double")
-        def mean_path_length(inputs: pd.DataFrame) -> pd.Series:
-            return pd.Series(_mean_path_lengths(inputs.to_numpy(np.float64), *trees))
+        def anomaly_score(inputs: pd.DataFrame) -> pd.Series:
+            lengths = _mean_path_lengths(inputs.to_numpy(np.float64), *trees)
+            # Rounded, so that summation error cannot push a perfectly ordinary row over the threshold.
+            return pd.Series(np.exp2(-lengths / expected).round(12))
 
-        relative_length = mean_path_length(F.struct(*INPUTS)) / expected if expected else F.lit(1.0)
-        return rows.withColumn("anomaly_score", F.pow(2.0, -relative_length))
+        return rows.withColumn("anomaly_score", anomaly_score(F.struct(*INPUTS)))
 
     def save(self, folder: Location) -> dict[str, Any]:
         """Write the trees as Parquet."""
-        folder.spark.createDataFrame(self.trees).coalesce(1).write.parquet(folder.path)
+        folder.write_parquet(folder.spark.createDataFrame(self.trees))
         return {"rows_per_tree": self.rows_per_tree}
 
     @classmethod

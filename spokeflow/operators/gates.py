@@ -5,54 +5,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.schemas import POLL_LOG
 from spokeflow.sources import feeds
 
 # No real station has more bicycles and free docks than this.
 MAX_PLAUSIBLE_DOCKS = 500
 
+CODE_TAKEN = "code taken"
+
 
 def status_gate(parsed: DataFrame) -> DataFrame:
-    """A verdict on each poll's status document; its first faulty entry gives the reason."""
-    return _verdict(parsed.select("poll_id", _length("status").alias("entries"), _status_fault().alias("reason")))
+    """One verdict per poll on its status document; the first faulty entry gives the reason.
+
+    Repeated polls are merged after judging, so verdicts are shuffled and documents are not.
+    """
+    judged = parsed.select("poll_id", _length("status").alias("entries"), _status_fault().alias("reason"))
+    return _verdict(judged.distinct())
 
 
 def information_gate(parsed: DataFrame, code_owners: DataFrame) -> DataFrame:
-    """A verdict on each poll's station information, which may not claim another station's short code."""
-    own = parsed.select("poll_id", _length("information").alias("entries"), _information_fault().alias("fault"))
-    judged = own.join(_code_conflicts(parsed, code_owners), "poll_id", "left")
-    return _verdict(judged.withColumn("reason", F.coalesce("fault", "conflict")))
+    """One verdict per poll on its station information, which may not claim another station's short code."""
+    judged = parsed.select(
+        "poll_id", _length("information").alias("entries"), _information_fault().alias("fault"), _claims().alias("claims")
+    )
+    owners = code_owners.select("short_name", F.col("station_id").alias("owner_id"))
+    checked = (
+        judged.select("poll_id", "entries", "fault", F.inline_outer("claims"))
+        .join(owners, "short_name", "left")
+        .groupBy("poll_id", "entries", "fault")
+        .agg(F.bool_or(F.col("station_id") != F.col("owner_id")).alias("conflict"))
+    )
+    return _verdict(checked.withColumn("reason", F.coalesce("fault", F.when(F.col("conflict"), CODE_TAKEN))))
+
 
+def information_faults(parsed: DataFrame, code_owners: DataFrame) -> DataFrame:
+    """Only the polls that fail :func:`information_gate`, with their ``fault``."""
+    failed = information_gate(parsed, code_owners).where(~F.col("passed"))
+    return failed.select("poll_id", F.col("reason").alias("fault"))
 
-def poll_verdicts(parsed: DataFrame, stations: DataFrame, code_owners: DataFrame) -> DataFrame:
-    """Whether each poll's information may be written, and whether its status is accepted.
 
-    A status is accepted if both documents pass and it reports only stations that are stored, or
-    listed in the passing information of this or an earlier poll.
+def poll_verdicts(parsed: DataFrame, faults: DataFrame, stations: DataFrame) -> DataFrame:
+    """Whether each distinct poll's information may be written, and whether its status is accepted.
+
+    ``faults`` are the polls' :func:`information_faults`. A status is accepted if both documents pass
+    and it reports only stations that are stored, or listed by this or an earlier passing information.
     """
-    gated = parsed.select(
-        "poll_id",
-        "feed_name",
-        "polled_at",
-        _length("status").alias("offered"),
-        _information_fault().alias("fault"),
-        _status_fault().alias("status_fault"),
-        F.col("information.station_id").alias("listed"),
-    ).join(_code_conflicts(parsed, code_owners), "poll_id", "left")
-    information_fault = F.coalesce("fault", "conflict")
-    listings = gated.where(information_fault.isNull()).select("poll_id", F.explode("listed").alias("station_id"))
-    reason = F.coalesce(
-        F.concat(F.lit("information: "), information_fault),
-        F.concat(F.lit("status: "), F.coalesce("status_fault", "stranger")),
+    own = parsed.select(
+        "poll_id", "feed_name", "polled_at", _length("status").alias("offered"), _status_fault().alias("status_fault")
     )
-    return gated.join(_polls_with_strangers(parsed, listings, stations), "poll_id", "left").select(
-        "poll_id",
-        "feed_name",
-        "polled_at",
-        "offered",
-        information_fault.isNull().alias("information_passed"),
-        reason.isNull().alias("accepted"),
-        reason.alias("reason"),
+    judged = own.join(faults, "poll_id", "left").join(_polls_with_strangers(parsed, faults, stations), "poll_id", "left")
+    reason = F.coalesce(
+        F.concat(F.lit("information: "), "fault"), F.concat(F.lit("status: "), F.coalesce("status_fault", "stranger"))
     )
+    verdict = {"information_passed": F.isnull("fault"), "accepted": reason.isNull(), "reason": reason}
+    return judged.withColumns(verdict).select(*POLL_LOG.columns)
 
 
 def _verdict(judged: DataFrame) -> DataFrame:
@@ -80,35 +86,34 @@ def _report_fault(entry: Column) -> Column:
     )
 
 
+def _claims() -> Column:
+    """The (short_name, station_id) pairs of the entries that have a code."""
+    coded = F.filter("information", lambda entry: entry["short_name"].isNotNull())
+    return F.transform(coded, lambda entry: F.struct(*[entry[name].alias(name) for name in ("short_name", "station_id")]))
+
+
 def _information_fault() -> Column:
     """The faults that show in the document alone. It shares a code if it has more distinct claims than codes."""
-    coded = F.filter("information", lambda entry: entry["short_name"].isNotNull())
-    claims = F.transform(
-        coded, lambda entry: F.concat_ws(":", F.length(entry["short_name"]), entry["short_name"], entry["station_id"])
+    spelled = F.transform(
+        _claims(), lambda claim: F.concat_ws(":", F.length(claim["short_name"]), claim["short_name"], claim["station_id"])
     )
-    shares_a_code = F.size(F.array_distinct(claims)) > F.size(F.array_distinct(coded["short_name"]))
+    codes = F.array_compact(F.col("information.short_name"))
     return (
         _list_fault("information")
         .when(feeds.lacks_required_field("information"), "missing field")
-        .when(shares_a_code, "code taken")
+        .when(F.size(F.array_distinct(spelled)) > F.size(F.array_distinct(codes)), CODE_TAKEN)
     )
 
 
-def _code_conflicts(parsed: DataFrame, code_owners: DataFrame) -> DataFrame:
-    """The polls that give a stored station's code to another station."""
-    claims = parsed.select("poll_id", F.inline("information")).select("poll_id", "station_id", "short_name")
-    owners = code_owners.select("short_name", F.col("station_id").alias("owner_id"))
-    conflicting = claims.join(owners, "short_name").where(F.col("station_id") != F.col("owner_id"))
-    return conflicting.select("poll_id").distinct().withColumn("conflict", F.lit("code taken"))
-
-
-def _polls_with_strangers(parsed: DataFrame, listings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The polls whose status reports a station before it is known."""
-    first_listed = listings.groupBy("station_id").agg(F.min("poll_id").alias("known_from"))
-    reported = parsed.select("poll_id", F.explode("status.station_id").alias("station_id"))
-    strangers = (
-        reported.join(stations, "station_id", "left_anti")
-        .join(first_listed, "station_id", "left")
-        .where(F.col("known_from").isNull() | (F.col("known_from") > F.col("poll_id")))
-    )
+def _polls_with_strangers(parsed: DataFrame, faults: DataFrame, stations: DataFrame) -> DataFrame:
+    """The polls whose status reports a station before it is known. Stored stations drop out first."""
+
+    def unstored(polls: DataFrame, entries: str) -> DataFrame:
+        mentions = polls.select("poll_id", F.explode(F.array_distinct(f"{entries}.station_id")).alias("station_id"))
+        return mentions.join(stations, "station_id", "left_anti")
+
+    listed = unstored(parsed.join(faults, "poll_id", "left_anti"), "information")
+    first_listed = listed.groupBy("station_id").agg(F.min("poll_id").alias("known_from"))
+    reported = unstored(parsed, "status").join(first_listed, "station_id", "left")
+    strangers = reported.where(F.col("known_from").isNull() | (F.col("known_from") > F.col("poll_id")))
     return strangers.select("poll_id").distinct().withColumn("stranger", F.lit("unknown station"))

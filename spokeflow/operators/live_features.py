@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
-from spokeflow.operators.demand import seasonal_means
 from spokeflow.operators.demand_features import INPUTS, LAGS
 from spokeflow.operators.readings import TOLERANCE, near_probes, nearest_reading
 from spokeflow.periods import as_utc, coming_hour
+from spokeflow.session import one_row
 
 HOUR_OF_WEEK = ["day_of_week", "hour"]
 
@@ -28,7 +28,7 @@ def live_features(stations: DataFrame, snapshots: DataFrame, hourly: DataFrame,
     """One row per station with a known capacity, for the first full hour after ``as_of``."""
     target = coming_hour(as_of)
     same_hour = hourly.where((F.col("hour") == target.hour) & (F.weekday("date") == target.weekday()))
-    means = seasonal_means(same_hour).select("station_id", "hist_avg_hour_dow")
+    means = same_hour.groupBy("station_id").agg(F.avg("net_flow").alias("hist_avg_hour_dow"))
     requests = _every_station(stations, [as_of]).join(means, "station_id", "left")
     pairs = near_probes(_in_reach(snapshots, as_of, as_of), _shared_probes(stations.sparkSession, [as_of]))
     return _with_lags(requests, pairs).select("station_id", "target_ts", *INPUTS)
@@ -39,7 +39,7 @@ def replayed_live_features(
 ) -> DataFrame:
     """The live inputs as they would have looked at past ``moments``, blind to everything after each."""
     spark = stations.sparkSession
-    calendar = F.broadcast(_with_target(_at(spark.range(1), moments)))
+    calendar = F.broadcast(_with_target(_at(one_row(spark), moments)))
     means = (
         hourly.where(F.col("hour").isin({coming_hour(moment).hour for moment in moments}))
         .withColumn("day_of_week", F.weekday("date"))
@@ -89,7 +89,7 @@ def _every_station(stations: DataFrame, moments: Sequence[datetime]) -> DataFram
 
 def _shared_probes(spark: SparkSession, moments: Sequence[datetime]) -> DataFrame:
     """Probes common to all stations. Six rows per moment, whatever the size of the data."""
-    return F.broadcast(_probes(_at(spark.range(1), moments).select("as_of")))
+    return F.broadcast(_probes(_at(one_row(spark), moments).select("as_of")))
 
 
 def _probes(requests: DataFrame) -> DataFrame:

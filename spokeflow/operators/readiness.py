@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.operators import demand_features, snapshot_features, usage
 from spokeflow.periods import as_utc, version_stamp
+from spokeflow.storage.scratch import stage
 
 MAX_SNAPSHOT_AGE = timedelta(minutes=60)
 
@@ -28,8 +29,7 @@ def readiness(snapshots: DataFrame, trips: DataFrame, as_of: datetime) -> DataFr
 
 def input_guards(demand: DataFrame, snapshots: DataFrame, stations: DataFrame, min_stations: int) -> DataFrame:
     """The usable rows in the feature tables of the three models, beside the number that each needs."""
-    complete = _has_all(demand_features.INPUTS)
-    hours = demand.select("ts", complete.alias("complete"))
+    hours = stage(demand.select("ts", _has_all(demand_features.INPUTS).alias("complete")))
     cutoff = demand_features.split_cutoff(hours.where("complete")).scalar()
     hours = hours.withColumn("early", F.col("ts") < cutoff)
     demand_guards = {

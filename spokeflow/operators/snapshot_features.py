@@ -33,23 +33,28 @@ def snapshot_features(snapshots: DataFrame, stations: DataFrame, history: DataFr
     snapshots that came before these, for callers that work batch by batch.
     """
     readings = _readings(snapshots).repartition(*STATION_HOUR)
-    carried = _carried_over(_hour_summaries(readings), history)
-    carried = carried.join(stations.select("station_id", "capacity"), "station_id")
-
     in_hour = Window.partitionBy(STATION_HOUR).orderBy("ts")
-    before = in_hour.rowsBetween(Window.unboundedPreceding, -1)
     bikes = F.col("bikes")
+    within_hours = readings.withColumns(
+        {
+            "previous_in_hour": F.lag(bikes).over(in_hour),
+            "reports_in_hour": F.row_number().over(in_hour) - 1,
+            "bikes_in_hour": F.sum(bikes).over(in_hour.rowsBetween(Window.unboundedPreceding, 0)) - bikes,
+        }
+    )
+    carried = _carried_over(_hour_summaries(readings), history)
+    carried = carried.join(stations.select("station_id", "capacity"), "station_id")
     prior_mean = F.try_divide(
-        F.col("earlier_bikes") + F.coalesce(F.sum(bikes).over(before), F.lit(0)),
-        F.col("earlier_reports") + F.count("*").over(before),
+        F.col("earlier_bikes") + F.col("bikes_in_hour"), F.col("earlier_reports") + F.col("reports_in_hour")
     )
-    return readings.join(carried, STATION_HOUR).select(
+    # The snapshots are already partitioned and sorted by station and hour, so a merge join moves none of them.
+    return within_hours.join(carried.hint("merge"), STATION_HOUR).select(
         "station_id",
         "ts",
         clock.utc_hour("ts").alias("hour"),
         clock.day_of_week("ts").alias("day_of_week"),
         F.try_divide(bikes, "capacity").alias("occupancy_ratio"),
-        (bikes - F.coalesce(F.lag(bikes).over(in_hour), "previous_bikes")).alias("rate_of_change"),
+        (bikes - F.coalesce("previous_in_hour", "previous_bikes")).alias("rate_of_change"),
         prior_mean.alias("hist_avg_hour_dow"),
         (bikes - prior_mean).alias("deviation_from_hist_avg"),
     )
@@ -66,8 +71,10 @@ def joined_histories(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def _readings(snapshots: DataFrame) -> DataFrame:
+    """The null filter is the one Spark would infer for only one of two uses; stating it lets both share a shuffle."""
     bikes = F.col("num_bikes_available").cast("long")
-    return snapshots.select("station_id", "ts", clock.epoch_hour("ts").alias("epoch_hour"), bikes.alias("bikes"))
+    readings = snapshots.select("station_id", "ts", clock.epoch_hour("ts").alias("epoch_hour"), bikes.alias("bikes"))
+    return readings.where(F.isnotnull("station_id") & F.isnotnull("epoch_hour"))
 
 
 def _hour_summaries(readings: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from spokeflow.operators import deliveries, stations
 from spokeflow.periods import MonthRange, as_utc
 from spokeflow.plans.hourly import rebuild_hourly
 from spokeflow.schemas import LEDGER, REJECTED_ARCHIVES, REJECTED_FILES, REJECTED_RIDES, STATIONS, TRIPS
-from spokeflow.session import run_together
+from spokeflow.session import one_row, run_together
 from spokeflow.sources import archives as zips
 from spokeflow.sources import ride_files
 from spokeflow.storage.scratch import stage, staged
@@ -60,7 +60,7 @@ def finish_months(warehouse: Warehouse, records_read: Mapping[str, int], as_of:
         return
     rebuild_hourly(warehouse, MonthRange.spanning(records_read))
     counts = F.create_map(*[F.lit(value) for item in records_read.items() for value in item])
-    mark_loaded(warehouse, warehouse.spark.range(1).select(F.explode(counts).alias("yyyymm", "row_count")), as_of)
+    mark_loaded(warehouse, one_row(warehouse.spark).select(F.explode(counts).alias("yyyymm", "row_count")), as_of)
     log.info("loaded months and their records: %s", records_read)
 
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,37 +17,36 @@ def ingest_polls(warehouse: Warehouse, polls: DataFrame, code_owners: DataFrame
 
     ``code_owners`` says who holds which short code; by default the stored stations do.
     """
-    with judged_polls(warehouse, polls, code_owners) as judged:
-        store_polls(warehouse, judged)
-
-
-def refresh_stations(warehouse: Warehouse, polls: DataFrame, code_owners: DataFrame | None = None) -> None:
-    """Apply only the station information of the polls, for those documents that pass their gate."""
-    owners = warehouse.read(STATIONS) if code_owners is None else code_owners
-    with staged(feeds.parse_polls(polls).drop("status")) as parsed:
-        rejected = gates.information_gate(parsed, owners).where(~F.col("passed"))
-        _store_stations(warehouse, parsed.join(rejected, "poll_id", "left_anti"))
+    with staged(feeds.parse_polls(feeds.distinct_polls(polls))) as parsed:
+        ingest_parsed(warehouse, parsed, code_owners)
 
 
-@contextmanager
-def judged_polls(warehouse: Warehouse, polls: DataFrame, code_owners: DataFrame | None = None) -> Iterator[DataFrame]:
-    """The polls, parsed once, with their verdicts ``information_passed`` and ``accepted``.
+def ingest_parsed(warehouse: Warehouse, parsed: DataFrame, code_owners: DataFrame | None = None) -> DataFrame:
+    """Apply distinct, parsed and staged polls, and return the accepted ones.
 
     A verdict depends on the stations table, which loading changes. It is therefore logged before
-    anything else is written, and a retry follows the log instead of judging anew.
+    anything else is written, and a retry follows the log. Stations come next, so that no snapshot
+    ever refers to a missing one. Of several reports for one station and time, the first wins.
     """
     stored, poll_log = warehouse.read(STATIONS), warehouse.table(POLL_LOG)
-    with staged(feeds.parse_polls(polls)) as parsed:
-        poll_log.insert_absent(gates.poll_verdicts(parsed, stored, stored if code_owners is None else code_owners))
-        yield parsed.join(poll_log.read().select("poll_id", "information_passed", "accepted"), "poll_id")
+    with staged(gates.information_faults(parsed, stored if code_owners is None else code_owners)) as faults:
+        poll_log.insert_absent(gates.poll_verdicts(parsed, faults, stored))
+    verdicts = poll_log.read()
+    _store_stations(warehouse, parsed.join(verdicts.where(~F.col("information_passed")), "poll_id", "left_anti"))
 
-
-def store_polls(warehouse: Warehouse, judged: DataFrame) -> None:
-    """Write stations first, so that no snapshot ever refers to a missing one. The first report of a key wins."""
-    _store_stations(warehouse, judged.where("information_passed"))
-    reports = feeds.station_status(judged.where("accepted"))
+    accepted = parsed.join(verdicts.where(~F.col("accepted")), "poll_id", "left_anti")
+    reports = feeds.station_status(accepted)
     first = keyed.first_per_key(reports, SNAPSHOTS.key, ["poll_id", "position"], list(SNAPSHOTS.stored_columns))
     warehouse.table(SNAPSHOTS).insert_absent(first)
+    return accepted
+
+
+def refresh_stations(warehouse: Warehouse, polls: DataFrame, code_owners: DataFrame | None = None) -> None:
+    """Apply only the station information of the polls, for those documents that pass their gate."""
+    owners = warehouse.read(STATIONS) if code_owners is None else code_owners
+    with staged(feeds.parse_polls(polls).drop("status")) as parsed:
+        with staged(gates.information_faults(parsed, owners)) as faults:
+            _store_stations(warehouse, parsed.join(faults, "poll_id", "left_anti"))
 
 
 def accepted_polls(warehouse: Warehouse) -> DataFrame:

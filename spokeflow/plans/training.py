@@ -23,7 +23,7 @@ from spokeflow.periods import as_utc, day_label, midnight_before, version_stamp
 from spokeflow.plans import results
 from spokeflow.plans.hourly import ensure_hourly, stored_hourly
 from spokeflow.schemas import MODEL_RUNS, SILHOUETTE_METRIC, SNAPSHOTS, STATIONS, TRIPS
-from spokeflow.session import run_together
+from spokeflow.session import one_row, run_together
 from spokeflow.storage.scratch import stage
 from spokeflow.storage.warehouse import Warehouse
 
@@ -106,7 +106,7 @@ def cluster_stations(warehouse: Warehouse, as_of: datetime, settings: TrainingSe
         F.lit(version).alias("model_version"),
     )
     results.store_clusters(warehouse, assignments, as_of)
-    metric = warehouse.spark.range(1).select(
+    metric = one_row(warehouse.spark).select(
         F.lit(SILHOUETTE_METRIC).alias("metric_name"),
         F.lit(model.silhouette).alias("metric_value"),
         F.lit(None).alias("baseline_metric_value"),

@@ -19,12 +19,12 @@ def feed_catalog(spark: SparkSession, folder: str, language: str = "en") -> Data
 
 def read_station_information(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of every usable station information document."""
-    return feeds.station_information(_parsed(spark, folder))
+    return feeds.station_information(_parsed_once(spark, folder))
 
 
 def read_station_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every report of every readable status document, with the feed's defaults and before validation."""
-    return feeds.station_status(_parsed(spark, folder))
+    return feeds.station_status(_parsed_once(spark, folder))
 
 
 def station_feed_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,8 +39,8 @@ def status_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def poll_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the ingest: which polls it would accept, and why it would reject the others."""
-    stations = read_table(spark, folder, STATIONS)
-    return gates.poll_verdicts(stage(_parsed(spark, folder)), stations, stations)
+    parsed, stations = stage(_parsed_once(spark, folder)), read_table(spark, folder, STATIONS)
+    return gates.poll_verdicts(parsed, stage(gates.information_faults(parsed, stations)), stations)
 
 
 def upsert_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +64,10 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.parse_polls(read_table(spark, folder, FEED_POLLS))
 
 
+def _parsed_once(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.parse_polls(feeds.distinct_polls(read_table(spark, folder, FEED_POLLS)))
+
+
 def _ingested(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse.working_copy(spark, folder, STATIONS, SNAPSHOTS)
     ingest.ingest_polls(warehouse, read_table(spark, folder, FEED_POLLS))

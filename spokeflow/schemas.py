@@ -286,3 +286,7 @@ STOCK_HISTORY = TableSpec(
 
 # The tables from which all others can be rebuilt; a new warehouse starts from these.
 BASE_TABLES = (STATIONS, SNAPSHOTS, TRIPS, LEDGER, PREDICTIONS, ANOMALY_FLAGS, STATION_CLUSTERS, MODEL_RUNS)
+DERIVED_TABLES = (HOURLY_DEMAND, STATUS_BOARD, SNAPSHOT_FEATURES, STOCK_HISTORY)
+LOG_TABLES = (POLL_LOG, REJECTED_ARCHIVES, REJECTED_FILES, REJECTED_RIDES)
+
+STORED_TABLES = {spec.name: spec for spec in (*BASE_TABLES, *DERIVED_TABLES, *LOG_TABLES)}

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -30,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row to select constants from, without starting a Python worker as ``createDataFrame`` would."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit the Spark jobs of all steps at once, wait for every one, and return the results in order."""
     steps = list(steps)

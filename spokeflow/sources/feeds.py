@@ -25,12 +25,17 @@ STRICT_JSON = {
 MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 
+def distinct_polls(polls: DataFrame) -> DataFrame:
+    """Each poll once, however often it landed."""
+    return polls.dropDuplicates(["poll_id"])
+
+
 def parse_polls(polls: DataFrame) -> DataFrame:
-    """One row per poll, with the station lists ``information`` and ``status``, each null if unreadable.
+    """The polls with their station lists ``information`` and ``status``, each null if unreadable.
 
     A document that no later step uses is neither read nor parsed.
     """
-    polls = _with_data(polls.dropDuplicates(["poll_id"]), "information_json", INFORMATION_DATA)
+    polls = _with_data(polls, "information_json", INFORMATION_DATA)
     return _with_data(polls, "status_json", STATUS_DATA).select(
         "poll_id",
         "feed_name",

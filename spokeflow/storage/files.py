@@ -6,7 +6,7 @@ import os
 import uuid
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -61,6 +61,11 @@ class Location:
         finally:
             file_system.delete(draft, False)
 
+    def write_parquet(self, rows: DataFrame, *partition_columns: str) -> None:
+        """Write rows to this new folder. Nothing reads it before the write returns, so it needs no success marker."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.partitionBy(*partition_columns).parquet(self.path)
+
     def new_folder(self, label: str) -> OwnFolder:
         """A place below this folder that nobody else knows or has used."""
         return OwnFolder(self, label)

@@ -50,5 +50,5 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
+    folder.write_parquet(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 WRITE_ATTEMPTS = 10
 PARTITION_COLUMN = "part"
 
+# A function of the stored and the incoming rows. It is skipped when no stored row can be affected.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -52,6 +53,14 @@ class Manifest:
     rewritten: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    def may_hold(self, partitions: Collection[str] | None) -> bool:
+        """Whether there can be rows in the given partitions (None for any)."""
+        return self.adopted is not None or any(partitions is None or label in partitions for label in self.folders)
+
+    def includes(self, mark: BatchMark | None) -> bool:
+        """Whether that micro-batch has been applied."""
+        return mark is not None and self.last_batches.get(mark.stream_id, -1) >= mark.batch_id
+
     def followed_by(self, added: dict[str, str], replaced: Collection[str] | None, mark: BatchMark | None) -> Manifest:
         """The next state: ``replaced`` partitions (None for all) are emptied, then ``added`` folders join."""
         last_batches = {**self.last_batches, **dict([mark] if mark else [])}
@@ -96,9 +105,9 @@ class Table:
         """Add the rows, replacing stored rows that have the same key."""
         self.merge(rows, lambda stored, incoming: keyed.upserted(stored, incoming, self.spec.key))
 
-    def append(self, rows: DataFrame, choose: Combine) -> None:
-        """Add ``choose(stored, rows)`` without rewriting anything."""
-        self._change(rows, choose, rewrite=False, mark=None)
+    def append(self, rows: DataFrame, choose: Combine | None = None, mark: BatchMark | None = None) -> None:
+        """Add the rows, or only ``choose(stored, rows)``, without rewriting anything and once per ``mark``."""
+        self._change(rows, choose, rewrite=False, mark=mark)
 
     def merge(self, rows: DataFrame, combine: Combine, mark: BatchMark | None = None) -> None:
         """Replace the partitions that ``rows`` touch by ``combine(stored, rows)``, once per ``mark``."""
@@ -125,37 +134,40 @@ class Table:
         used = {path.split("/")[0] for paths in self._current().folders.values() for path in paths}
         return [(self.folder / name).path for name in self.folder.names() if name not in used]
 
-    def _change(self, rows: DataFrame, combine: Combine, rewrite: bool, mark: BatchMark | None) -> None:
+    def _change(self, rows: DataFrame, combine: Combine | None, rewrite: bool, mark: BatchMark | None) -> None:
         """Write the incoming rows once, then combine them with the stored ones until a commit succeeds."""
         landed = self._write(rows)
-        try:
-            labels = self._partitions_in(landed)
-            if not labels:
-                return
-            incoming = self._read_paths([landed.path]).drop(PARTITION_COLUMN)
-            touched = list(labels) if self.spec.key_decides_partition else None
-            for _ in range(WRITE_ATTEMPTS):
-                manifest = self._current()
-                if mark and manifest.last_batches.get(mark.stream_id, -1) >= mark.batch_id:
-                    return
-                result = self._write(combine(self._scan(manifest, only=touched), incoming))
-                if self._commit(manifest, result, touched if rewrite else [], mark):
+        added = self._partitions_in(landed)
+        touched = list(added) if self.spec.key_decides_partition else None
+        for _ in range(WRITE_ATTEMPTS):
+            manifest = self._current()
+            if not added or manifest.includes(mark):
+                break
+            if combine is None or not manifest.may_hold(touched):
+                if self._publish(manifest.followed_by(added, [], mark)):
                     return
+                continue
+            incoming = self._read_paths([landed.path]).drop(PARTITION_COLUMN)
+            result = self._write(combine(self._scan(manifest, only=touched), incoming))
+            if self._commit(manifest, result, touched if rewrite else [], mark):
+                break
+        else:
             raise self._gave_up()
-        finally:
-            landed.remove()
+        landed.remove()
 
     def _commit(
         self, base: Manifest, written: OwnFolder, replaced: Collection[str] | None, mark: BatchMark | None
     ) -> bool:
+        """Publish a written folder on top of ``base``. Returns False if another writer got there first."""
         added = self._partitions_in(written)
-        changes_nothing = not added and replaced == []
-        if not changes_nothing and self._publish(base.followed_by(added, replaced, mark)):
+        if not added and replaced == []:
+            written.remove()
             return True
-        written.remove()
-        if not changes_nothing:
+        published = self._publish(base.followed_by(added, replaced, mark))
+        if not published:
             log.info("%s was changed by another writer; merging again", self.spec.name)
-        return changes_nothing
+            written.remove()
+        return published
 
     def _write(self, rows: DataFrame, tidy: bool = False) -> OwnFolder:
         unknown = {name: F.lit(None) for name in self.spec.provenance if name not in rows.columns}
@@ -164,7 +176,7 @@ class Table:
         if tidy:
             rows = rows.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, *self.spec.key)
         folder = self.folder.new_folder("data")
-        rows.write.partitionBy(PARTITION_COLUMN).parquet(folder.path)
+        folder.write_parquet(rows, PARTITION_COLUMN)
         return folder
 
     def _partitions_in(self, written: Location) -> dict[str, str]:

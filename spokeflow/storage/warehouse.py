@@ -61,7 +61,12 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     table = Table(Location(spark, folder), spec)
     if table.exists():
         return table.read()
-    return spark.read.schema(ddl(spec.columns)).parquet(_plain_table(spark, folder, spec).path)
+    return read_parquet(spark, _plain_table(spark, folder, spec).path, spec)
+
+
+def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read a Parquet file or folder with a table's declared columns."""
+    return spark.read.schema(ddl(spec.columns)).parquet(path)
 
 
 def _plain_table(spark: SparkSession, folder: str, spec: TableSpec) -> Location:

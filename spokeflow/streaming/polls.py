@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from spokeflow.operators.live_features import earliest_snapshot_needed, polled_l
 from spokeflow.periods import day_label
 from spokeflow.plans import ingest
 from spokeflow.plans.hourly import stored_hourly
+from spokeflow.plans.scoring import served_forecast_version
 from spokeflow.schemas import PREDICTIONS, SNAPSHOTS, STATIONS
+from spokeflow.sources import feeds
 from spokeflow.storage.scratch import staged
 from spokeflow.storage.table import BatchMark
 from spokeflow.storage.warehouse import Warehouse
@@ -42,39 +45,41 @@ def upsert_stations(
 
 
 class LiveForecast:
-    """Ingests polls and rescores the coming hour for the stations that they report, with one saved model.
+    """Ingests polls and rescores the coming hour for the stations that they report. It trains nothing.
 
+    Without a ``version`` it follows the served one, and so picks up each new training run.
     ``fixed_stations`` is as in :func:`ingest_status`, and also supplies the capacities.
     """
 
-    def __init__(self, warehouse: Warehouse, version: str, fixed_stations: DataFrame | None = None):
+    def __init__(self, warehouse: Warehouse, version: str | None = None, fixed_stations: DataFrame | None = None):
         self.warehouse = warehouse
         self.version = version
         self.fixed_stations = fixed_stations
-        self.model = warehouse.models.load(Forecaster, version)
+        self._model = lru_cache(maxsize=1)(partial(warehouse.models.load, Forecaster))
 
     def start(self, polls: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream, or continue it from the checkpoint of ``run``."""
         return run.start(polls, self._handle)
 
     def _handle(self, polls: DataFrame, _: BatchMark) -> None:
-        with ingest.judged_polls(self.warehouse, polls, self.fixed_stations) as judged:
-            ingest.store_polls(self.warehouse, judged)
+        with staged(feeds.parse_polls(feeds.distinct_polls(polls))) as parsed:
+            accepted = ingest.ingest_parsed(self.warehouse, parsed, self.fixed_stations)
             stations = self.warehouse.read(STATIONS) if self.fixed_stations is None else self.fixed_stations
-            with staged(_requests(judged.where("accepted"), stations)) as requests:
+            with staged(_requests(accepted, stations)) as requests:
                 self._score(requests)
 
     def _score(self, requests: DataFrame) -> None:
-        seconds = F.unix_seconds("as_of")
-        first, last, hours = requests.agg(F.min(seconds), F.max(seconds), F.collect_set(clock.utc_hour("target_ts"))).first()
-        if not hours:
+        seconds, target_hours = F.unix_seconds("as_of"), F.collect_set(clock.utc_hour("target_ts"))
+        first, last, hours_of_day = requests.agg(F.min(seconds), F.max(seconds), target_hours).first()
+        if not hours_of_day:
             return
         period = datetime.fromtimestamp(first, timezone.utc), datetime.fromtimestamp(last, timezone.utc)
         first_day = day_label(earliest_snapshot_needed(period[0]))
         snapshots = self.warehouse.table(SNAPSHOTS).read(provenance=True, first_partition=first_day)
-        means = seasonal_means(stored_hourly(self.warehouse).where(F.col("hour").isin(hours)))
-        scores = self.model.predict(polled_live_features(requests, snapshots, means, period))
-        scores = scores.withColumns({"model_version": F.lit(self.version), "generated_at": F.col("as_of")})
+        means = seasonal_means(stored_hourly(self.warehouse).where(F.col("hour").isin(hours_of_day)))
+        version = self.version or served_forecast_version(self.warehouse)
+        scores = self._model(version).predict(polled_live_features(requests, snapshots, means, period))
+        scores = scores.withColumns({"model_version": F.lit(version), "generated_at": F.col("as_of")})
         self.warehouse.table(PREDICTIONS).merge(scores, _later_poll_wins)
 
 

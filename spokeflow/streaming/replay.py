@@ -32,8 +32,7 @@ def replay(
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     try:
-        numbered = rows.withColumn("delivery", _delivery(rows, order, deliveries))
-        numbered.write.partitionBy("delivery").parquet((folder / "pending").path)
+        (folder / "pending").write_parquet(rows.withColumn("delivery", _delivery(rows, order, deliveries)), "delivery")
         run = StreamRun((folder / "checkpoint").path)
         for number in sorted(int(name.partition("=")[2]) for name in (folder / "pending").names()):
             folder.move(f"pending/delivery={number}", f"landing/{number}")

@@ -49,7 +49,8 @@ def maintain_hourly_demand(warehouse: Warehouse, records: DataFrame, run: Stream
     """Count each new ride into hourly demand once, however late it is. Stored rides are never recounted.
 
     The counts are added before the rides are stored, and only once per batch. A replay therefore
-    either finds the same rides new and skips the addition, or finds nothing new.
+    either finds the same rides new and skips the addition, or finds nothing new. No other job may
+    add rides while this stream runs.
     """
     ensure_hourly(warehouse)
 
@@ -62,6 +63,6 @@ def maintain_hourly_demand(warehouse: Warehouse, records: DataFrame, run: Stream
         ):
             counts = demand.hourly_demand(new_rides, warehouse.read(STATIONS))
             warehouse.table(HOURLY_DEMAND).merge(counts, demand.added_up, mark)
-            trips.insert_absent(new_rides)
+            trips.append(new_rides, mark=mark)
 
     return run.start(records, handle)

@@ -33,7 +33,7 @@ def describe_snapshots(warehouse: Warehouse, snapshots: DataFrame, run: StreamRu
 
     def handle(batch: DataFrame, mark: BatchMark) -> None:
         features = snapshot_features(batch, warehouse.read(STATIONS), history.read())
-        warehouse.table(SNAPSHOT_FEATURES).insert_absent(features)
+        warehouse.table(SNAPSHOT_FEATURES).append(features, mark=mark)
         history.merge(stock_history(batch), joined_histories, mark)
 
     return run.start(snapshots, handle)

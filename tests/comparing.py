@@ -33,11 +33,12 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
-    """The frame has the columns, types and rows of the SQL statement."""
+def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> int:
+    """The frame has the columns, types and rows of the SQL statement. Returns the number of rows."""
     expected = run_sql(folder, sql)
     assert frame.dtypes == [(field.name, _spark_type(field.type)) for field in expected.schema]
     assert_rows(frame, _tuples(expected))
+    return expected.num_rows
 
 
 def _spark_type(kind: pa.DataType) -> str:
