@@ -23,6 +23,7 @@ from spokeflow.plans import backfill, hourly, ingest, refresh, scoring, training
 from spokeflow.queries.catalog import all_queries
 from spokeflow.session import build_session
 from spokeflow.sources.archives import ARCHIVE_SUFFIX, read_archive_folder
+from spokeflow.sources.feeds import read_poll_folder
 from spokeflow.storage.warehouse import Warehouse, read_parquet
 from spokeflow.streaming import polls, rides, snapshots
 from spokeflow.streaming.batches import StreamRun, read_landing
@@ -61,7 +62,7 @@ def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load landed feed polls."""
-    landed = read_parquet(warehouse.spark, args.polls, schemas.FEED_POLLS)
+    landed = _polls(warehouse, args)
     ingest.ingest_polls(warehouse, landed)
     verdicts = warehouse.read(schemas.POLL_LOG).join(landed, "poll_id", "left_semi")
     verdicts.groupBy("accepted", "reason").count().orderBy("reason").show(truncate=False)
@@ -91,8 +92,7 @@ def _predict(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Ingest, backfill, train and predict, in that order."""
-    landed = read_parquet(warehouse.spark, args.polls, schemas.FEED_POLLS)
-    refresh.refresh_all(warehouse, landed, _archives(warehouse, args), args.as_of, _settings(args))
+    refresh.refresh_all(warehouse, _polls(warehouse, args), _archives(warehouse, args), args.as_of, _settings(args))
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -147,6 +147,12 @@ def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _polls(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    if args.json_folder:
+        return read_poll_folder(warehouse.spark, args.json_folder)
+    return read_parquet(warehouse.spark, args.polls, schemas.FEED_POLLS)
+
+
 def _archives(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     if args.zip_folder:
         return read_archive_folder(warehouse.spark, args.zip_folder, args.zip_suffix)
@@ -225,7 +231,9 @@ def _time_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _poll_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--polls", required=True, help="landed feed polls, as Parquet")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--polls", help="landed feed polls, as Parquet")
+    source.add_argument("--json-folder", help="downloaded feed documents, in one EPOCH_SECONDS subfolder per poll")
 
 
 def _archive_options(parser: argparse.ArgumentParser) -> None:

@@ -17,6 +17,11 @@ def squared_norm(coordinates: Iterable[Column]) -> Column:
     return reduce(add, [value * value for value in coordinates])
 
 
+def squared_distance(left: Column, right: Column) -> Column:
+    """The squared Euclidean distance between two arrays."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a - b), F.lit(0.0), lambda total, gap: total + gap * gap)
+
+
 def uniform_draw(seed: int, *key: Column | str) -> Column:
     """A number in [0, 1) fixed by the seed and the key, so neither partitioning nor a retried task changes it."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 64 - DRAW_BITS) / float(2**DRAW_BITS)

@@ -171,17 +171,17 @@ class StationClusterer:
         return cls(**{**parameters, "scaler": Scaler(**parameters["scaler"])})
 
 
-def refine(space: UsageSpace, assignments: DataFrame, max_rounds: int = kmeans.MAX_ROUNDS) -> DataFrame:
+def refine(space: UsageSpace, assignments: DataFrame) -> DataFrame:
     """Continue k-means from existing assignments, so that cluster numbers keep their meaning.
 
-    Stations without an assignment join in the first round. If none has one, there are no rows.
+    Stations without an assignment join in the first iteration. If none has one, there are no rows.
     """
     start = assignments.select("station_id", F.col("cluster_id").alias("start_cluster_id"))
     points, vector = space.points().join(start, "station_id", "left"), F.col("vector")
     mean = F.array(*[F.avg(vector[axis]) for axis in range(len(MEASURES))])
     means = sorted(points.dropna(subset=["start_cluster_id"]).groupBy("start_cluster_id").agg(mean).collect())
     if means:
-        (fit,) = kmeans.converge(space.points(), [Centres(*map(np.array, zip(*means)))], kmeans.UNCHANGED, max_rounds)
+        (fit,) = kmeans.converge(space.points(), [Centres(*map(np.array, zip(*means)))], kmeans.UNCHANGED)
         placed = points.withColumn("cluster_id", fit.centres.nearest(vector))
         placed = placed.withColumn("distance", fit.means.distance(vector, F.col("cluster_id")))
     else:

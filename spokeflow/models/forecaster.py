@@ -13,6 +13,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.vectors import uniform_draw
 from spokeflow.operators.demand_features import INPUTS, TARGET
 from spokeflow.schemas import FORECAST_MODEL
 from spokeflow.session import run_together
@@ -23,28 +24,44 @@ from spokeflow.storage.files import Location
 MIN_ROWS_PER_TASK = 150_000
 MAX_ROWS_PER_TASK = 2_000_000
 
+# Spark ML adds the partition number to a seed, so the seeds of two groves must lie far apart.
+SEEDS_PER_GROVE = 2**24
+
+ROW_KEY = ("station_id", "ts")
+
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's shape. ``groves`` only decides how many parts of it are fitted side by side."""
+    """The forest's shape.
+
+    Its trees are fitted in ``groves``, side by side. Once there are enough rows, the groves divide
+    them into shares of at least ``min_share_rows`` (one for every leaf that a tree can have). Every row
+    is still learned from, for a fraction of the work. With None, every grove sees all rows.
+    """
 
     trees: int = 200
     max_depth: int = 12
     seed: int = 0
     max_bins: int = 32
     groves: int = 8
+    min_share_rows: int | None = 4_096
 
     def grove_sizes(self) -> list[int]:
         """The trees dealt out evenly over the groves."""
         return [len(range(grove, self.trees, self.groves)) for grove in range(min(self.groves, self.trees))]
 
+    def shares(self, rows: int) -> int:
+        """Into how many shares the rows are divided; each share gets the same number of groves."""
+        groves = len(self.grove_sizes())
+        most = max(rows // self.min_share_rows, 1) if self.min_share_rows else 1
+        return max(count for count in range(1, min(groves, most) + 1) if groves % count == 0)
+
 
 @dataclass(frozen=True)
 class Forecaster:
-    """One forest, held as several Spark ML forests ("groves") that were each fitted on all rows.
+    """One forest, held as several Spark ML forests.
 
-    Trees are independent, so the result is the same kind of model as from a single fit. But a single
-    fit of a deep forest leaves the cluster idle between its passes, and concurrent fits fill those gaps.
+    A single fit of a deep forest leaves the cluster idle between its passes; concurrent fits fill those gaps.
     """
 
     NAME: ClassVar[str] = FORECAST_MODEL
@@ -54,29 +71,28 @@ class Forecaster:
     @classmethod
     def fit(cls, train: DataFrame, settings: ForestSettings = ForestSettings()) -> Forecaster:
         """Fit on complete feature rows. Their order is fixed first, so a lost partition redraws the same bootstrap."""
-        spark = train.sparkSession
-        tasks = _training_tasks(train.count(), spark.sparkContext.defaultParallelism)
-        ordered = train.repartition(tasks, "station_id", "ts").sortWithinPartitions("station_id", "ts")
-        examples = _assembled(ordered).select("features", TARGET).persist()
-        learners = [
-            RandomForestRegressor(
+        spark, rows = train.sparkSession, train.count()
+        shares = settings.shares(rows)
+        tasks = math.ceil(_training_tasks(rows, spark.sparkContext.defaultParallelism) / shares)
+        share = F.floor(uniform_draw(settings.seed, *ROW_KEY) * shares)
+
+        def fit_grove(grove: int, trees: int) -> RandomForestRegressionModel:
+            own = train.where(share == grove % shares).repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
+            learner = RandomForestRegressor(
                 labelCol=TARGET,
                 predictionCol=f"grove_{grove}",
                 numTrees=trees,
                 maxDepth=settings.max_depth,
                 maxBins=settings.max_bins,
                 featureSubsetStrategy="all",
-                seed=settings.seed + (grove << 24),
+                seed=settings.seed + grove * SEEDS_PER_GROVE,
                 cacheNodeIds=True,
                 checkpointInterval=-1,
             )
-            for grove, trees in enumerate(settings.grove_sizes())
-        ]
-        try:
-            examples.count()
-            return cls(tuple(run_together(spark, [partial(learner.fit, examples) for learner in learners])))
-        finally:
-            examples.unpersist()
+            return learner.fit(_assembled(own))
+
+        fits = [partial(fit_grove, grove, trees) for grove, trees in enumerate(settings.grove_sizes())]
+        return cls(tuple(run_together(spark, fits)))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_value``, the mean over all trees."""
@@ -95,7 +111,8 @@ class Forecaster:
     def load(cls, folder: Location, parameters: dict[str, Any]) -> Forecaster:
         """Read the groves back."""
         paths = [(folder / f"grove-{index}").path for index in range(parameters["groves"])]
-        return cls(tuple(run_together(folder.spark, [partial(RandomForestRegressionModel.load, path) for path in paths])))
+        reads = [partial(RandomForestRegressionModel.load, path) for path in paths]
+        return cls(tuple(run_together(folder.spark, reads)))
 
 
 def _assembled(features: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """K-means for many starts at once, or from given centres; Spark ML's KMeans offers neither.
 
-Points are rows with a ``station_id`` and a ``vector``. One round is one pass over all points for all
+Points are rows with a ``station_id`` and a ``vector``. One iteration is one pass over all points for all
 unfinished starts together: each task sums its points per centre, and Spark adds up those sums.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -16,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.vectors import squared_norm, uniform_draw
+from spokeflow.functions.vectors import squared_distance, squared_norm, uniform_draw
 from spokeflow.models.arrays import as_matrix, squared_distances
 
-MAX_ROUNDS = 300
+MAX_ITERATIONS = 300
 
 # A start is finished once the squared movements of its centres add up to no more than this.
 # The second value only allows for rounding, so it means that no point changed its cluster.
@@ -39,20 +40,19 @@ class Centres:
 
     def nearest(self, vector: Column) -> Column:
         """The id of the nearest centre; the smaller id wins a tie."""
-        options = [
-            F.struct(distance.alias("distance"), F.lit(cluster).cast("long").alias("id"))
-            for cluster, distance in zip(self.ids.tolist(), self._squared_distances(vector))
-        ]
-        return F.array_min(F.array(*options))["id"]
+        return F.array_min(self._seen_from(vector))["id"]
 
     def distance(self, vector: Column, cluster_id: Column) -> Column:
         """The Euclidean distance to the centre with the given id."""
-        options = zip(self.ids.tolist(), self._squared_distances(vector))
-        return F.sqrt(F.coalesce(*[F.when(cluster_id == cluster, distance) for cluster, distance in options]))
+        return F.sqrt(F.filter(self._seen_from(vector), lambda centre: centre["id"] == cluster_id)[0]["squared"])
 
-    def _squared_distances(self, vector: Column) -> list[Column]:
-        axes = [vector[axis] for axis in range(self.vectors.shape[1])]
-        return [squared_norm(axis - at for axis, at in zip(axes, centre)) for centre in self.vectors.tolist()]
+    def _seen_from(self, vector: Column) -> Column:
+        """Each centre's squared distance and id. The centres are one constant, so the plan does not grow with them."""
+        listed = [{"id": cluster, "at": at} for cluster, at in zip(self.ids.tolist(), self.vectors.tolist())]
+        return F.transform(
+            F.from_json(F.lit(json.dumps(listed)), "array<struct<id bigint, at array<double>>>"),
+            lambda centre: F.struct(squared_distance(vector, centre["at"]).alias("squared"), centre["id"].alias("id")),
+        )
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class Fit:
 
     @property
     def movement(self) -> float:
-        """How far another round would move the centres, as a sum of squares."""
+        """How far another iteration would move the centres, as a sum of squares."""
         return float(np.square(self.means.vectors - self.centres.vectors).sum())
 
     def renumbered(self) -> Fit:
@@ -75,13 +75,13 @@ class Fit:
         return Fit(Centres(ids, self.centres.vectors[order]), Centres(ids, self.means.vectors[order]), self.inertia)
 
 
-def converge(points: DataFrame, starts: Sequence[Centres], tolerance: float, max_rounds: int = MAX_ROUNDS) -> list[Fit]:
-    """Run Lloyd's rounds from every start. A cluster that loses all its members is gone for good."""
+def converge(points: DataFrame, starts: Sequence[Centres], tolerance: float) -> list[Fit]:
+    """Run Lloyd's algorithm from every start. A cluster that loses all its members is gone for good."""
     vectors = points.select("vector")
     fits: dict[int, Fit] = {}
     moving = dict(enumerate(starts))
-    for _ in range(max_rounds):
-        fits |= _round(vectors, moving)
+    for _ in range(MAX_ITERATIONS):
+        fits |= _iterate(vectors, moving)
         moving = {start: fits[start].means for start in moving if fits[start].movement > tolerance}
         if not moving:
             break
@@ -91,7 +91,7 @@ def converge(points: DataFrame, starts: Sequence[Centres], tolerance: float, max
 def starting_centres(points: DataFrame, total: int, dimensions: int, sizes: Sequence[int], seed: int) -> list[Centres]:
     """One start for each entry of ``sizes``, for ``total`` standardized points.
 
-    Each is seeded by k-means++ and settled on a small weighted sample, so that few rounds over all
+    Each is seeded by k-means++ and settled on a small weighted sample, so that few passes over all
     points remain. The sample favours far-out points, which uniform sampling would miss (Bachem, Lucic
     and Krause, "Scalable k-Means Clustering via Lightweight Coresets", KDD 2018).
     """
@@ -113,7 +113,8 @@ def starting_centres(points: DataFrame, total: int, dimensions: int, sizes: Sequ
     return [Centres(np.arange(sizes[start]), np.reshape(centres, (-1, dimensions))) for start, centres in sorted(found)]
 
 
-def _round(vectors: DataFrame, starts: Mapping[int, Centres]) -> dict[int, Fit]:
+def _iterate(vectors: DataFrame, starts: Mapping[int, Centres]) -> dict[int, Fit]:
+    """One pass over the points. It collects one row of sums per centre."""
     width = next(iter(starts.values())).vectors.shape[1] + 2
     sums = [f"sum_{index}" for index in range(width)]
     bounds = np.cumsum([len(centres.ids) for centres in starts.values()])
@@ -161,7 +162,7 @@ def _spread_out(vectors: np.ndarray, weights: np.ndarray, size: int, random: np.
 
 
 def _settled(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ITERATIONS):
         sums = _cluster_sums(vectors, weights, centres)
         means = np.divide(sums[:, 2:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
         if np.square(means - centres).sum() <= SETTLED:

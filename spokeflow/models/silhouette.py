@@ -2,7 +2,7 @@
 
 Spark's ``ClusteringEvaluator`` squares the distances, which ranks groupings differently. Here
 ``points`` have a ``station_id`` and a ``vector``, and ``assignments`` give stations a ``cluster_id``
-in any number of ``grouping`` alternatives, which are all judged in one pass.
+in any number of ``grouping`` alternatives, which are all scored in one pass.
 
 No pair of stations ever becomes a row. Points and the weighted sites that they are measured against
 are cut into blocks of bounded size, and each task reduces one tile to a sum per point and cluster.

@@ -18,17 +18,17 @@ from spokeflow.schemas import TableSpec
 
 @dataclass(frozen=True)
 class Rules:
-    """What must hold in one table. Nulls never break ``unique`` or ``references``."""
+    """What must hold in one table. Nulls never break ``unique`` or ``foreign_keys``."""
 
     required: tuple[str, ...]
     unique: tuple[str, ...]
-    references: tuple[str, ...] = ()
+    foreign_keys: tuple[str, ...] = ()
     station_column: str = "station_id"
     check: str | None = None
 
 
 def _keyed_by_station(spec: TableSpec, check: str | None = None) -> Rules:
-    return Rules(tuple(spec.columns), spec.key, references=("station_id",), check=check)
+    return Rules(tuple(spec.columns), spec.key, foreign_keys=("station_id",), check=check)
 
 
 RIDE_RULES = Rules(REQUIRED_FIELDS, ("ride_id",), ("start_station_id", "end_station_id"), station_column="short_name")
@@ -53,8 +53,8 @@ def audit(tables: Mapping[TableSpec, DataFrame], stations: DataFrame) -> DataFra
     for spec, rows in tables.items():
         rules, distinct = RULES[spec], rows.distinct()
         report = _own_rules(distinct, rules)
-        if rules.references:
-            report = report.unionByName(_reference_rule(distinct, rules, stations))
+        if rules.foreign_keys:
+            report = report.unionByName(_foreign_key_rule(distinct, rules, stations))
         reports.append(report.select(F.lit(spec.name).alias("table_name"), "rule", "checked_rows", "violations"))
     return reduce(DataFrame.unionByName, reports)
 
@@ -76,13 +76,13 @@ def _own_rules(rows: DataFrame, rules: Rules) -> DataFrame:
     return totals.unpivot("checked_rows", [*broken, "unique"], "rule", "violations")
 
 
-def _reference_rule(rows: DataFrame, rules: Rules, stations: DataFrame) -> DataFrame:
-    """Rows are counted per referenced station before the lookup, so a busy station cannot skew it."""
-    counted = rows.groupBy(*rules.references).agg(F.count("*").alias("rows"))
+def _foreign_key_rule(rows: DataFrame, rules: Rules, stations: DataFrame) -> DataFrame:
+    """Rows are counted per station before the lookup, so a busy station cannot skew it."""
+    counted = rows.groupBy(*rules.foreign_keys).agg(F.count("*").alias("rows"))
     known = stations.select(rules.station_column).distinct()
-    for name in rules.references:
+    for name in rules.foreign_keys:
         counted = counted.join(known.toDF(name).withColumn(f"{name}_known", F.lit(True)), name, "left")
-    dangling = reduce(or_, [F.col(name).isNotNull() & F.col(f"{name}_known").isNull() for name in rules.references])
+    dangling = reduce(or_, [F.col(name).isNotNull() & F.col(f"{name}_known").isNull() for name in rules.foreign_keys])
     return counted.agg(
         F.lit("foreign_key").alias("rule"),
         _total(F.col("rows")).alias("checked_rows"),

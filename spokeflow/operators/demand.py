@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
+from spokeflow.operators import keyed
 from spokeflow.schemas import HOURLY_DEMAND
 
 
@@ -15,7 +16,7 @@ def endpoint_counts(trips: DataFrame, start: datetime | None = None, end: dateti
     """Departures and arrivals per short code and hour (``ts``), within ``[start, end)``.
 
     Each ride becomes its two ends, so one scan and one pre-aggregated shuffle count both. An end is
-    judged by its own time and code, and the hour in the key spreads a busy station over many tasks.
+    filtered by its own time and code, and the hour in the key spreads a busy station over many tasks.
     """
     touching = trips.where(clock.in_range("started_at", start, end) | clock.in_range("ended_at", start, end))
     both_ends = F.array(_end("start_station_id", "started_at", True), _end("end_station_id", "ended_at", False))
@@ -50,7 +51,7 @@ def with_station_id(by_code: DataFrame, stations: DataFrame) -> DataFrame:
 def added_up(stored: DataFrame, more: DataFrame) -> DataFrame:
     """The hourly demand of two disjoint sets of rides taken together."""
     counts = [F.sum(name).alias(name) for name in ("departures", "arrivals", "net_flow")]
-    return stored.unionByName(more).groupBy(*HOURLY_DEMAND.key).agg(*counts)
+    return keyed.reconciled(stored, more, HOURLY_DEMAND.key, lambda rows: rows.groupBy(*HOURLY_DEMAND.key).agg(*counts))
 
 
 def net_flow_series(hourly: DataFrame) -> DataFrame:

@@ -61,11 +61,8 @@ def chronological_split(rows: DataFrame, test_fraction: float = TEST_FRACTION) -
 
 def approx_split(rows: DataFrame, test_fraction: float = TEST_FRACTION, rank_error: float = 0.0005) -> DataFrame:
     """One row with a sketched ``cutoff_ts`` and the exact number of rows on either side of it."""
-    per_hour = rows.groupBy("ts").count()
     cutoff = rows.agg(F.percentile_approx("ts", 1 - test_fraction, round(1 / rank_error))).scalar()
-    sizes = per_hour.withColumn("train", F.when(F.col("ts") < cutoff, F.col("count"))).agg(
-        F.zeroifnull(F.sum("count")).alias("total_rows"), F.zeroifnull(F.sum("train")).alias("train_rows")
-    )
+    sizes = rows.agg(F.count("*").alias("total_rows"), F.count_if(F.col("ts") < cutoff).alias("train_rows"))
     test_rows = F.col("total_rows") - F.col("train_rows")
     return sizes.select("total_rows", cutoff.alias("cutoff_ts"), "train_rows", test_rows.alias("test_rows"))
 

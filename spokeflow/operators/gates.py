@@ -17,20 +17,23 @@ CODE_TAKEN = "code taken"
 def status_gate(parsed: DataFrame) -> DataFrame:
     """One verdict per poll on its status document; the first faulty entry gives the reason.
 
-    Repeated polls are merged after judging, so verdicts are shuffled and documents are not.
+    Repeated polls are merged after the check, so verdicts are shuffled and documents are not.
     """
-    judged = parsed.select("poll_id", _length("status").alias("entries"), _status_fault().alias("reason"))
-    return _verdict(judged.distinct())
+    findings = parsed.select("poll_id", _length("status").alias("entries"), _status_fault().alias("reason"))
+    return _verdict(findings.distinct())
 
 
 def information_gate(parsed: DataFrame, code_owners: DataFrame) -> DataFrame:
     """One verdict per poll on its station information, which may not claim another station's short code."""
-    judged = parsed.select(
-        "poll_id", _length("information").alias("entries"), _information_fault().alias("fault"), _claims().alias("claims")
+    findings = parsed.select(
+        "poll_id",
+        _length("information").alias("entries"),
+        _information_fault().alias("fault"),
+        _claims().alias("claims"),
     )
     owners = code_owners.select("short_name", F.col("station_id").alias("owner_id"))
     checked = (
-        judged.select("poll_id", "entries", "fault", F.inline_outer("claims"))
+        findings.select("poll_id", "entries", "fault", F.inline_outer("claims"))
         .join(owners, "short_name", "left")
         .groupBy("poll_id", "entries", "fault")
         .agg(F.bool_or(F.col("station_id") != F.col("owner_id")).alias("conflict"))
@@ -53,16 +56,17 @@ def poll_verdicts(parsed: DataFrame, faults: DataFrame, stations: DataFrame) ->
     own = parsed.select(
         "poll_id", "feed_name", "polled_at", _length("status").alias("offered"), _status_fault().alias("status_fault")
     )
-    judged = own.join(faults, "poll_id", "left").join(_polls_with_strangers(parsed, faults, stations), "poll_id", "left")
+    strangers = _polls_with_strangers(parsed, faults, stations)
+    findings = own.join(faults, "poll_id", "left").join(strangers, "poll_id", "left")
     reason = F.coalesce(
         F.concat(F.lit("information: "), "fault"), F.concat(F.lit("status: "), F.coalesce("status_fault", "stranger"))
     )
     verdict = {"information_passed": F.isnull("fault"), "accepted": reason.isNull(), "reason": reason}
-    return judged.withColumns(verdict).select(*POLL_LOG.columns)
+    return findings.withColumns(verdict).select(*POLL_LOG.columns)
 
 
-def _verdict(judged: DataFrame) -> DataFrame:
-    return judged.select("poll_id", "entries", F.col("reason").isNull().alias("passed"), "reason")
+def _verdict(findings: DataFrame) -> DataFrame:
+    return findings.select("poll_id", "entries", F.col("reason").isNull().alias("passed"), "reason")
 
 
 def _length(entries: str) -> Column:
@@ -87,21 +91,23 @@ def _report_fault(entry: Column) -> Column:
 
 
 def _claims() -> Column:
-    """The (short_name, station_id) pairs of the entries that have a code."""
-    coded = F.filter("information", lambda entry: entry["short_name"].isNotNull())
-    return F.transform(coded, lambda entry: F.struct(*[entry[name].alias(name) for name in ("short_name", "station_id")]))
+    """The entries that have a short code."""
+    return F.filter("information", lambda entry: entry["short_name"].isNotNull())
+
+
+def _spelled_out(claim: Column) -> Column:
+    """A claim as one unambiguous string, because Spark deduplicates strings by hashing but structs pairwise."""
+    return F.concat_ws(":", F.length(claim["short_name"]), claim["short_name"], claim["station_id"])
 
 
 def _information_fault() -> Column:
     """The faults that show in the document alone. It shares a code if it has more distinct claims than codes."""
-    spelled = F.transform(
-        _claims(), lambda claim: F.concat_ws(":", F.length(claim["short_name"]), claim["short_name"], claim["station_id"])
-    )
+    claims = F.transform(_claims(), _spelled_out)
     codes = F.array_compact(F.col("information.short_name"))
     return (
         _list_fault("information")
         .when(feeds.lacks_required_field("information"), "missing field")
-        .when(F.size(F.array_distinct(spelled)) > F.size(F.array_distinct(codes)), CODE_TAKEN)
+        .when(F.size(F.array_distinct(claims)) > F.size(F.array_distinct(codes)), CODE_TAKEN)
     )
 
 

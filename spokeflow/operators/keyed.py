@@ -21,7 +21,7 @@ def last_per_key(rows: DataFrame, key: Names, order: Order, columns: Names | Non
     return _one_per_key(rows, key, order, columns or rows.columns, F.max_by)
 
 
-def absent_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def absent_from(incoming: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
     """The incoming rows whose key is not stored.
 
     A plain anti-join would shuffle every stored key. Narrowing them to the incoming ones first lets
@@ -31,11 +31,22 @@ def absent_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     return incoming.join(taken, list(key), "left_anti")
 
 
-def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def upserted(stored: DataFrame, incoming: DataFrame, key: Names) -> DataFrame:
     """All incoming rows, and the stored rows that they do not replace."""
     return stored.join(incoming, list(key), "left_anti").unionByName(incoming)
 
 
+def reconciled(
+    stored: DataFrame, incoming: DataFrame, key: Names, settle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Both tables as one, where ``settle`` reduces the rows of each incoming key to one.
+
+    Stored rows with other keys bypass it, so a small batch never causes them to be shuffled.
+    """
+    contested = stored.join(incoming, list(key), "left_semi").unionByName(incoming)
+    return stored.join(incoming, list(key), "left_anti").unionByName(settle(contested))
+
+
 def _one_per_key(rows: DataFrame, key: Names, order: Order, columns: Names, pick: Callable[..., Column]) -> DataFrame:
     """An aggregate, not a window: each task forwards one row per key, however hot the key is.
 

@@ -20,7 +20,8 @@ MAX_SNAPSHOT_AGE = timedelta(minutes=60)
 def readiness(snapshots: DataFrame, trips: DataFrame, as_of: datetime) -> DataFrame:
     """One row: the run's version if there is a fresh snapshot and a ride, or else the reason to wait."""
     fresh = snapshots.where(F.col("ts") >= F.lit(as_utc(as_of) - MAX_SNAPSHOT_AGE))
-    counts = fresh.agg(F.count("*").alias("recent_snapshots")).withColumn("trip_count", trips.agg(F.count("*")).scalar())
+    trip_count = trips.agg(F.count("*")).scalar()
+    counts = fresh.agg(F.count("*").alias("recent_snapshots")).withColumn("trip_count", trip_count)
     reason = F.when(F.col("recent_snapshots") == 0, "no recent snapshots").when(F.col("trip_count") == 0, "no trips")
     return counts.withColumns(
         {"ready": reason.isNull(), "reason": reason, "model_version": F.when(reason.isNull(), version_stamp(as_of))}
@@ -38,9 +39,10 @@ def input_guards(demand: DataFrame, snapshots: DataFrame, stations: DataFrame, m
         "demand_train": F.col("complete") & F.col("early"),
         "demand_test": F.col("complete") & ~F.col("early"),
     }
+    snapshot_guards = {"snapshot_history": F.lit(True), "snapshot_complete": _has_all(snapshot_features.INPUTS)}
     guards = [
         _count(hours, demand_guards, 1),
-        _count(snapshots, {"snapshot_history": F.lit(True), "snapshot_complete": _has_all(snapshot_features.INPUTS)}, 1),
+        _count(snapshots, snapshot_guards, 1),
         _count(stations, {"usage_complete": _has_all(usage.MEASURES)}, min_stations),
     ]
     return reduce(DataFrame.unionByName, guards).withColumn("passed", F.col("found") >= F.col("required"))

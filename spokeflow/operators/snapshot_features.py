@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
+from spokeflow.operators import keyed
 from spokeflow.periods import as_utc
+from spokeflow.schemas import STOCK_HISTORY
 
 LOOKBACK_DAYS = 30
 INPUTS = ("hour", "day_of_week", "occupancy_ratio", "rate_of_change", "deviation_from_hist_avg")
@@ -67,7 +69,7 @@ def stock_history(snapshots: DataFrame) -> DataFrame:
 
 def joined_histories(first: DataFrame, second: DataFrame) -> DataFrame:
     """The :func:`stock_history` of two disjoint sets of snapshots taken together."""
-    return _per_week_hour(first.unionByName(second))
+    return keyed.reconciled(first, second, STOCK_HISTORY.key, _per_week_hour)
 
 
 def _readings(snapshots: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def _hour_summaries(readings: DataFrame) -> DataFrame:
 
 
 def _per_week_hour(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy("station_id", "week_hour").agg(
+    return summaries.groupBy(*STOCK_HISTORY.key).agg(
         F.sum("reports").alias("reports"),
         F.sum("total_bikes").alias("total_bikes"),
         F.max("last_ts").alias("last_ts"),

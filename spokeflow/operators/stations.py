@@ -30,7 +30,7 @@ def with_listings(stored: DataFrame, listings: DataFrame) -> DataFrame:
     """Apply :func:`latest_listings` to the table. A listing overwrites everything but ``first_seen``.
 
     A listing from an older poll than the stored row's is a repeat and is ignored. If a backfill
-    slipped in a placeholder for a code after the poll was judged, the real station takes its place.
+    slipped in a placeholder for a code after the poll was checked, the real station takes its place.
     """
     known = stored.select("station_id", F.col("first_seen").alias("known_since"), F.col("poll_id").alias("known_poll"))
     current = (

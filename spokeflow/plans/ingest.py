@@ -1,4 +1,4 @@
-"""Loading live feed polls: judge each poll, refresh the stations, then store the new snapshots."""
+"""Loading live feed polls: check each poll, refresh the stations, then store the new snapshots."""
 
 from __future__ import annotations
 

@@ -58,7 +58,7 @@ def forecast_demand(warehouse: Warehouse, as_of: datetime, settings: TrainingSet
     """Fit the forecaster on the earlier rows, and store its backtest on the later ones with its errors."""
     version = version_stamp(as_of)
     train, test = demand_split(warehouse, as_of, settings)
-    model = warehouse.models.load_or_fit(Forecaster, version, lambda: Forecaster.fit(train, settings.forest))
+    model = warehouse.models.load_or_fit(Forecaster, version, train, settings.forest)
     backtest = stage(
         model.predict(test).select(
             "station_id",
@@ -78,8 +78,9 @@ def detect_anomalies(warehouse: Warehouse, as_of: datetime, settings: TrainingSe
     """Fit the anomaly detector on the recent snapshots, and store a flag for each outlier among them."""
     version = version_stamp(as_of)
     rows = anomaly_inputs(warehouse, as_of, settings)
-    model = warehouse.models.load_or_fit(IsolationForest, version, lambda: IsolationForest.fit(rows, settings.isolation))
-    flags = anomaly_scores(model, rows).where("is_outlier").select(
+    model = warehouse.models.load_or_fit(IsolationForest, version, rows, settings.isolation)
+    outliers = anomaly_scores(model, rows).where("is_outlier")
+    flags = outliers.select(
         "station_id",
         "ts",
         rules.risk_type(F.col("deviation_from_hist_avg")).alias("risk_type"),
@@ -94,9 +95,7 @@ def cluster_stations(warehouse: Warehouse, as_of: datetime, settings: TrainingSe
     """Group the stations by their usage over all history, and store the groups with their silhouette."""
     version = version_stamp(as_of)
     space = usage_space(warehouse)
-    model = warehouse.models.load_or_fit(
-        StationClusterer, version, lambda: StationClusterer.fit(space, settings.clusters)
-    )
+    model = warehouse.models.load_or_fit(StationClusterer, version, space, settings.clusters)
     assignments = model.assign(space.usage).select(
         "station_id",
         "cluster_id",
@@ -161,12 +160,14 @@ def anomaly_inputs(warehouse: Warehouse, as_of: datetime, settings: TrainingSett
 
 def anomaly_scores(model: IsolationForest, rows: DataFrame) -> DataFrame:
     """Every row's score, outlier verdict and severity. The forest is run once."""
-    return with_severity(stage(model.score(rows).select("station_id", "ts", "deviation_from_hist_avg", "anomaly_score")))
+    scored = model.score(rows).select("station_id", "ts", "deviation_from_hist_avg", "anomaly_score")
+    return with_severity(stage(scored))
 
 
 def usage_space(warehouse: Warehouse) -> UsageSpace:
     """The clusterer's input."""
-    return UsageSpace.of(usage.usage_features(stored_hourly(warehouse), warehouse.read(TRIPS), warehouse.read(STATIONS)))
+    hourly = stored_hourly(warehouse)
+    return UsageSpace.of(usage.usage_features(hourly, warehouse.read(TRIPS), warehouse.read(STATIONS)))
 
 
 def _snapshots_since(warehouse: Warehouse, as_of: datetime, days: int) -> DataFrame:

@@ -77,8 +77,9 @@ def model_run_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_usage_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Each grouped station's daily usage, for judging whether the archetypes make sense."""
-    return views.cluster_usage_profile(hourly_station_demand(spark, folder), read_table(spark, folder, STATION_CLUSTERS))
+    """Each grouped station's daily usage, to see whether the archetypes make sense."""
+    clusters = read_table(spark, folder, STATION_CLUSTERS)
+    return views.cluster_usage_profile(hourly_station_demand(spark, folder), clusters)
 
 
 def network_kpis(spark: SparkSession, folder: str) -> DataFrame:

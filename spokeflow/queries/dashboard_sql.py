@@ -34,13 +34,15 @@ FROM served_predictions
 
 NEXT_HOUR_FORECAST = f"SELECT * EXCLUDE (kind, is_next_forecast) FROM ({LATEST_PREDICTIONS}) WHERE is_next_forecast"
 
+RESULT_TIMES = {"model_predictions": "generated_at", "anomaly_flags": "ts", "station_clusters": "computed_at"}
+
 LATEST_MODEL_VERSIONS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, max(model_version) AS model_version, max({time}) AS latest_ts,
         count(*) AS version_rows
     FROM {table}
     WHERE model_version = (SELECT model_version FROM {table} ORDER BY {time} DESC, model_version DESC LIMIT 1)"""
-    for table, time in [("model_predictions", "generated_at"), ("anomaly_flags", "ts"), ("station_clusters", "computed_at")]
+    for table, time in RESULT_TIMES.items()
 )
 
 STATION_OVERVIEW = f"""
@@ -85,14 +87,16 @@ FROM anomaly_flags
 """
 
 MODEL_RUN_HISTORY = """
-SELECT model_name, metric_name, run_ts, row_number() OVER (PARTITION BY model_name, metric_name ORDER BY run_ts) AS run_no,
+SELECT model_name, metric_name, run_ts,
+    row_number() OVER (PARTITION BY model_name, metric_name ORDER BY run_ts) AS run_no,
     metric_value, baseline_metric_value
 FROM model_runs WHERE model_name = 'demand_forecast' OR (model_name = 'clustering' AND metric_name = 'silhouette_score')
 """
 
 CLUSTER_USAGE_PROFILE = f"""
 WITH {HOURLY}, {USAGE}, {SERVED_CLUSTERS}
-SELECT station_id, cluster_label, summaries.* EXCLUDE (station_id) FROM summaries JOIN served_clusters USING (station_id)
+SELECT station_id, cluster_label, summaries.* EXCLUDE (station_id)
+FROM summaries JOIN served_clusters USING (station_id)
 """
 
 NETWORK_KPIS = f"""

@@ -84,7 +84,9 @@ WITH {HOURLY}, {RECENT},
 all_hours AS (
     SELECT station_id, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM recent GROUP BY station_id
 ),
-filled AS (SELECT station_id, ts, coalesce(net_flow, 0) AS net_flow FROM all_hours LEFT JOIN recent USING (station_id, ts))
+filled AS (
+    SELECT station_id, ts, coalesce(net_flow, 0) AS net_flow FROM all_hours LEFT JOIN recent USING (station_id, ts)
+)
 {_features("filled")}
 """
 

@@ -1,4 +1,4 @@
-"""Reading, judging and loading live feed polls."""
+"""Reading, checking and loading live feed polls."""
 
 from __future__ import annotations
 

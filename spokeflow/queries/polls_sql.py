@@ -92,12 +92,14 @@ added_snapshots AS MATERIALIZED (
 
 FEED_CATALOG = """
 WITH documents AS MATERIALIZED (
-    SELECT DISTINCT poll_id, CASE WHEN json_valid(discovery_json) THEN json_extract(discovery_json, '$.data') END AS data
+    SELECT DISTINCT poll_id,
+        CASE WHEN json_valid(discovery_json) THEN json_extract(discovery_json, '$.data') END AS data
     FROM feed_polls
 ),
 blocks AS (
     SELECT poll_id, json_extract(
-        CASE WHEN len(json_keys(data, '$.en')) > 0 THEN json_extract(data, '$.en') ELSE json_extract(data, '$.*')[1] END,
+        CASE WHEN len(json_keys(data, '$.en')) > 0 THEN json_extract(data, '$.en')
+            ELSE json_extract(data, '$.*')[1] END,
         '$.feeds[*]'
     ) AS feeds
     FROM documents

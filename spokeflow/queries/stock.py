@@ -35,7 +35,9 @@ def live_features(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS
     return live.live_features(*_live_inputs(spark, folder), as_of)
 
 
-def live_features_replay(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, days: int = 40) -> DataFrame:
+def live_features_replay(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, days: int = 40
+) -> DataFrame:
     """The live inputs at this time of day on each of the last ``days`` days, none seeing its future."""
     moments = [as_of - timedelta(days=back) for back in range(days)]
     return live.replayed_live_features(*_live_inputs(spark, folder), moments)

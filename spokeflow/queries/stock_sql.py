@@ -30,7 +30,7 @@ WHERE flow_proxy IS NOT NULL GROUP BY 1
 
 
 def live_inputs(requests: str, snapshots: str, sees_snapshot: str = "true", sees_hour: str = "true") -> str:
-    """The live inputs of ``requests`` (as ``r``), given which ``snapshots`` (``s``) and hourly rows (``h``) they see."""
+    """The live inputs of ``requests`` (r), given which ``snapshots`` (s) and hourly rows (h) they see."""
 
     def reading(at: str) -> str:
         return f"""(
@@ -69,7 +69,8 @@ _NOW = f"SELECT station_id, {AS_OF} AS as_of, capacity FROM stations WHERE capac
 LIVE_FEATURES = f"WITH {HOURLY} SELECT * EXCLUDE (as_of) FROM ({live_inputs(_NOW, 'station_status_snapshots')})"
 
 _PAST_DAYS = f"""
-SELECT station_id, {AS_OF} - to_hours(24 * unnest(range(40))) AS as_of, capacity FROM stations WHERE capacity IS NOT NULL
+SELECT station_id, {AS_OF} - to_hours(24 * unnest(range(40))) AS as_of, capacity
+FROM stations WHERE capacity IS NOT NULL
 """
 
 _REPLAYED = live_inputs(

@@ -52,7 +52,8 @@ def stream_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """The status board after all snapshots have arrived in scrambled order."""
     warehouse = Warehouse.working_copy(spark, folder)
     scrambled = [F.xxhash64(*SNAPSHOTS.key).alias("scramble")]
-    replay(read_table(spark, folder, SNAPSHOTS), SNAPSHOTS, scrambled, partial(snapshots.maintain_status_board, warehouse))
+    start = partial(snapshots.maintain_status_board, warehouse)
+    replay(read_table(spark, folder, SNAPSHOTS), SNAPSHOTS, scrambled, start)
     return warehouse.read(schemas.STATUS_BOARD)
 
 

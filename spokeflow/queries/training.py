@@ -34,8 +34,8 @@ def readiness_gate(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
 
 def training_input_guards(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Whether each model has enough usable rows, found out without fitting anything."""
-    inputs = demand_features(spark, folder, as_of), anomaly_features(spark, folder, as_of), usage_features(spark, folder)
-    return readiness.input_guards(*inputs, ClusterSettings().min_stations)
+    demand, snapshots = demand_features(spark, folder, as_of), anomaly_features(spark, folder, as_of)
+    return readiness.input_guards(demand, snapshots, usage_features(spark, folder), ClusterSettings().min_stations)
 
 
 def train_demand_forecast(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -8,7 +8,8 @@ READINESS_GATE = f"""
 SELECT recent_snapshots, trip_count, reason IS NULL AS ready, reason,
     CASE WHEN reason IS NULL THEN strftime(timezone('UTC', {AS_OF}), '%Y%m%dT%H%M%SZ') END AS model_version
 FROM (
-    SELECT *, CASE WHEN recent_snapshots = 0 THEN 'no recent snapshots' WHEN trip_count = 0 THEN 'no trips' END AS reason
+    SELECT *,
+        CASE WHEN recent_snapshots = 0 THEN 'no recent snapshots' WHEN trip_count = 0 THEN 'no trips' END AS reason
     FROM (
         SELECT count(*) AS recent_snapshots, (SELECT count(*) FROM trips) AS trip_count
         FROM station_status_snapshots WHERE ts >= {AS_OF} - INTERVAL 60 MINUTE

@@ -57,7 +57,8 @@ def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def refine_station_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The served groups brought up to date with today's usage, keeping their numbers."""
-    return clustering.refine(_space(spark, folder), current.latest_clusters(read_table(spark, folder, STATION_CLUSTERS)))
+    served = current.latest_clusters(read_table(spark, folder, STATION_CLUSTERS))
+    return clustering.refine(_space(spark, folder), served)
 
 
 def label_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Ids are read as text, which keeps every digit of a numeric id. Flags are read as text too,
@@ -15,6 +15,13 @@ STATUS_DATA = """struct<stations array<struct<
 DISCOVERY_DATA = "map<string, map<string, string>>"
 FEED_LIST = "array<struct<name string, url string>>"
 
+# The standard file name of each document.
+FILES = {
+    "discovery_json": "gbfs.json",
+    "information_json": "station_information.json",
+    "status_json": "station_status.json",
+}
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -25,6 +32,18 @@ STRICT_JSON = {
 MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 
+def read_poll_folder(spark: SparkSession, folder: str, feed_name: str = "default") -> DataFrame:
+    """One feed's downloaded documents as a polls table. Each poll is a subfolder named by its epoch seconds."""
+    files = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.json").text(folder, wholetext=True)
+    named = files.select(
+        F.regexp_extract("_metadata.file_path", r"/([0-9]{1,11})/[^/]+\z", 1).try_cast("bigint").alias("poll_id"),
+        *[F.when(F.col("_metadata.file_name") == file, F.col("value")).alias(name) for name, file in FILES.items()],
+    )
+    polls = named.dropna(subset=["poll_id"]).groupBy("poll_id").agg(*[F.max(name).alias(name) for name in FILES])
+    polled_at = F.timestamp_seconds("poll_id")
+    return polls.select("poll_id", F.lit(feed_name).alias("feed_name"), polled_at.alias("polled_at"), *FILES)
+
+
 def distinct_polls(polls: DataFrame) -> DataFrame:
     """Each poll once, however often it landed."""
     return polls.dropDuplicates(["poll_id"])
@@ -72,7 +91,7 @@ def station_status(parsed: DataFrame) -> DataFrame:
         "entry.station_id",
         F.when(has_time, F.timestamp_seconds(reported)).otherwise(F.col("polled_at")).alias("ts"),
         *[count_of(entry, name).alias(name) for name in ("num_bikes_available", "num_docks_available")],
-        *[F.coalesce(entry[name].isin("true", "1"), F.lit(False)).alias(name) for name in ("is_renting", "is_returning")],
+        *[_is_set(entry[name]).alias(name) for name in ("is_renting", "is_returning")],
     )
 
 
@@ -82,8 +101,9 @@ def feed_catalog(polls: DataFrame, language: str = "en") -> DataFrame:
     preferred = F.try_element_at("discovery_json", F.lit(language))
     block = F.when(F.size(preferred) > 0, preferred).otherwise(F.get(F.map_values("discovery_json"), 0))
     feeds = F.from_json(F.try_element_at(block, F.lit("feeds")), FEED_LIST)
-    listed = documents.select("poll_id", F.posexplode(feeds).alias("index", "feed")).select("poll_id", "index", "feed.*")
-    return listed.dropna(subset=["name"]).groupBy("poll_id", "name").agg(F.max_by("url", "index").alias("url"))
+    listed = documents.select("poll_id", F.posexplode(feeds).alias("index", "feed"))
+    named = listed.select("poll_id", "index", "feed.*").dropna(subset=["name"])
+    return named.groupBy("poll_id", "name").agg(F.max_by("url", "index").alias("url"))
 
 
 def _with_data(polls: DataFrame, document: str, data_schema: str) -> DataFrame:
@@ -100,6 +120,11 @@ def _with_data(polls: DataFrame, document: str, data_schema: str) -> DataFrame:
     )
 
 
+def _is_set(flag: Column) -> Column:
+    return F.coalesce(flag.isin("true", "1"), F.lit(False))
+
+
 def _entries(parsed: DataFrame, entries: Column) -> DataFrame:
+    """Pass an expression: for a bare column Spark infers a filter that would parse the JSON again."""
     exploded = parsed.select("poll_id", "polled_at", F.posexplode(entries).alias("index", "entry"))
     return exploded.withColumn("position", F.col("index") + 1)

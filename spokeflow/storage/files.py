@@ -24,6 +24,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def absolute(self) -> str:
+        """The full address, which means the same in any working directory."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def names(self) -> list[str]:
         """The visible entries of this folder, sorted; none if it does not exist."""
         file_system, path = self._resolve()
@@ -82,7 +87,8 @@ class OwnFolder(Location):
     """A folder with a random name made by this run: the only kind that is ever removed or rearranged."""
 
     def __init__(self, parent: Location, label: str):
-        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
     def remove(self) -> None:
         """Remove the folder now."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from typing import Any, ClassVar, Protocol, Self, TypeVar
 from urllib.parse import quote
 
@@ -16,6 +15,10 @@ class Model(Protocol):
 
     NAME: ClassVar[str]
 
+    @classmethod
+    def fit(cls, data: Any, settings: Any, /) -> Self:
+        """Train a new model."""
+
     def save(self, folder: Location) -> dict[str, Any]:
         """Write bulky parts into ``folder`` and return the remaining parameters as JSON values."""
 
@@ -40,7 +43,7 @@ class ModelRegistry:
     def save(self, model: Model, version: str) -> bool:
         """Save a model. Returns False, keeping the earlier model, if the version is taken."""
         folder = (self.root / model.NAME).new_folder("files")
-        card = {"files": folder.path.rpartition("/")[2], "parameters": model.save(folder)}
+        card = {"files": folder.name, "parameters": model.save(folder)}
         saved = self._card(model.NAME, version).publish_text(json.dumps(card))
         if not saved:
             folder.remove()
@@ -53,10 +56,10 @@ class ModelRegistry:
         card = json.loads(self._card(kind.NAME, version).read_text())
         return kind.load(self.root / kind.NAME / card["files"], card["parameters"])
 
-    def load_or_fit(self, kind: type[M], version: str, fit: Callable[[], M]) -> M:
+    def load_or_fit(self, kind: type[M], version: str, data: Any, settings: Any) -> M:
         """The model of a version: fitted and saved now, unless an earlier attempt at the run got that far."""
         if not self.has(kind, version):
-            model = fit()
+            model = kind.fit(data, settings)
             if self.save(model, version):
                 return model
         return self.load(kind, version)

@@ -8,6 +8,8 @@ Stored files are never changed or removed.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import json
 import logging
 from collections.abc import Callable, Collection
@@ -122,10 +124,15 @@ class Table:
         raise self._gave_up()
 
     def compact(self) -> None:
-        """Rewrite the table into few, evenly sized files sorted by key, taking in adopted data."""
+        """Rewrite the partitions that appends have scattered into evenly sized files sorted by key.
+
+        A table with adopted data is rewritten whole, after which it no longer depends on that data.
+        """
         for _ in range(WRITE_ATTEMPTS):
             manifest = self._current()
-            if self._commit(manifest, self._write(self._scan(manifest), tidy=True), None, None):
+            scattered = [label for label, paths in manifest.folders.items() if len(paths) > 1]
+            chosen = None if manifest.adopted else scattered
+            if self._commit(manifest, self._write(self._scan(manifest, only=chosen), tidy=True), chosen, None):
                 return
         raise self._gave_up()
 
@@ -179,9 +186,8 @@ class Table:
         folder.write_parquet(rows, PARTITION_COLUMN)
         return folder
 
-    def _partitions_in(self, written: Location) -> dict[str, str]:
-        name = written.path.rpartition("/")[2]
-        return {unquote(child.partition("=")[2]): f"{name}/{child}" for child in written.names()}
+    def _partitions_in(self, written: OwnFolder) -> dict[str, str]:
+        return {unquote(child.partition("=")[2]): f"{written.name}/{child}" for child in written.names()}
 
     def _scan(self, manifest: Manifest, only: Collection[str] | None = None, first: str | None = None) -> DataFrame:
         labels = [label for label in manifest.folders if (only is None or label in only) and label >= (first or "")]
@@ -201,10 +207,14 @@ class Table:
         return rows if paths else rows.limit(0)
 
     def _current(self) -> Manifest:
-        published = (self.folder / "_manifests").names()
-        if not published:
-            return Manifest()
-        return Manifest(**json.loads((self.folder / "_manifests" / published[-1]).read_text()))
+        """Manifests are numbered without gaps, so a binary search finds the last without listing years of them."""
+
+        def unpublished(number: int) -> bool:
+            return not self._manifest_file(number).exists()
+
+        beyond = next(2**power for power in itertools.count() if unpublished(2**power))
+        last = bisect.bisect(range(beyond), False, lo=beyond // 2 + 1, key=unpublished) - 1
+        return Manifest(**json.loads(self._manifest_file(last).read_text())) if last else Manifest()
 
     def _manifest_file(self, number: int) -> Location:
         return self.folder / "_manifests" / f"{number:012d}.json"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from functools import partial
 
@@ -15,6 +16,8 @@ from spokeflow.storage.registry import ModelRegistry
 from spokeflow.storage.scratch import scratch_folder
 from spokeflow.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Tables and saved models below one root. It keeps no state in memory."""
@@ -26,8 +29,12 @@ class Warehouse:
 
     @classmethod
     def working_copy(cls, spark: SparkSession, folder: str, *specs: TableSpec) -> Warehouse:
-        """A new warehouse in the shared scratch folder that starts from some tables of ``folder``."""
+        """A new warehouse in the shared scratch folder that starts from some tables of ``folder``.
+
+        It stays after the application ends, so that its models and quarantine tables can be inspected.
+        """
         warehouse = cls(spark, scratch_folder(spark, "warehouse").path)
+        log.info("working on a copy of %s in %s", folder, warehouse.root.path)
         warehouse.start_from(folder, specs)
         return warehouse
 
@@ -42,7 +49,7 @@ class Warehouse:
             if table.exists():
                 raise WriteConflict(f"table {spec.name} exists already in {self.root.path}")
             if plain.exists() and not copy:
-                table.adopt(plain.path)
+                table.adopt(plain.absolute())
             else:
                 copies.append(partial(table.overwrite, read_table(self.spark, folder, spec)))
         run_together(self.spark, copies)

@@ -29,9 +29,9 @@ from spokeflow.streaming.batches import StreamRun
 def ingest_status(
     warehouse: Warehouse, polls: DataFrame, run: StreamRun, fixed_stations: DataFrame | None = None
 ) -> StreamingQuery:
-    """Judge each poll, refresh the stations and store every new report once.
+    """Check each poll, refresh the stations and store every new report once.
 
-    Short codes are judged against the table as it stands, or against ``fixed_stations``, which makes
+    Short codes are checked against the table as it stands, or against ``fixed_stations``, which makes
     the verdicts independent of how the polls are batched.
     """
     return run.start(polls, lambda batch, _: ingest.ingest_polls(warehouse, batch, fixed_stations))
@@ -96,5 +96,6 @@ def _requests(accepted: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _later_poll_wins(stored: DataFrame, scores: DataFrame) -> DataFrame:
-    both = stored.withColumn("incoming", F.lit(False)).unionByName(scores.withColumn("incoming", F.lit(True)))
-    return keyed.last_per_key(both, PREDICTIONS.key, ["poll_id", "incoming"], stored.columns)
+    """A forecast that came from no poll sorts first, so any poll replaces it."""
+    key, order = PREDICTIONS.key, [F.isnotnull("poll_id"), "poll_id"]
+    return keyed.reconciled(stored, scores, key, lambda rows: keyed.last_per_key(rows, key, order))

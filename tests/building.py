@@ -66,6 +66,11 @@ def write_tables(folder: Path, tables: Mapping[TableSpec, Rows]) -> str:
     return str(folder)
 
 
+def record_of(spec: TableSpec, *values) -> dict:
+    """A row from its values in column order."""
+    return dict(zip(spec.columns, values, strict=True))
+
+
 def station(station_id: str, short_name: str | None = None, **fields) -> dict:
     """A stations row."""
     row = {"station_id": station_id, "short_name": short_name, "name": f"Dock {station_id}", "capacity": 20}

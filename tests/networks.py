@@ -8,13 +8,34 @@ from datetime import timedelta
 
 from spokeflow import schemas
 from spokeflow.schemas import TableSpec
-from tests.building import DAY, HOUR, LONG_AGO, MINUTE, NOW, archive, at, listing, poll, report, ride, snapshot, station
+from tests.building import (
+    DAY,
+    HOUR,
+    LONG_AGO,
+    MINUTE,
+    NOW,
+    archive,
+    at,
+    listing,
+    poll,
+    record_of,
+    report,
+    ride,
+    snapshot,
+    station,
+)
 
 Tables = dict[TableSpec, list[dict]]
 
 # Codes that are equal as numbers, or but for case or white space.
 CODES = ["1.1", "1.10", "1.1 ", "a", "A", "", "7", "8", "9", "10", "11"]
-IDS = ["s0", "S0", "s0 ", "é", "é", "～", "\U0001f6b2", "9007199254740993", "s8", "s9", "s10"]
+
+# Ids that differ only in case, white space or Unicode form, or that sort differently in UTF-16 than by code point.
+IDS = [
+    *("s0", "S0", "s0 "),
+    *("\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\N{BICYCLE}"),
+    *("9007199254740993", "s8", "s9", "s10"),
+]
 VERSIONS = ["20250601T000000Z", "20250602T000000Z", "20250603T000000Z"]
 LABELS = ["commuter hub", "leisure / weekend", "Commuter Hub"]
 
@@ -78,8 +99,10 @@ def _skewed(chance: random.Random, values: list):
 
 def _awkward_ride(chance: random.Random, ride_id: str | None) -> dict:
     codes = [*CODES, None, "unknown", "unnamed"]
-    start = at("2025-02-27") + timedelta(minutes=chance.randrange(0, 96 * 24 * 60, 10), microseconds=chance.choice([0, -1]))
-    return ride(ride_id, _skewed(chance, codes), _skewed(chance, codes), start, chance.choice([-5, 0, 0.01, 10, 50, 2880]))
+    start = at("2025-02-27") + chance.randrange(0, 96 * 24 * 60, 10) * MINUTE
+    start += timedelta(microseconds=chance.choice([0, -1]))
+    ends = _skewed(chance, codes), _skewed(chance, codes)
+    return ride(ride_id, *ends, start, minutes=chance.choice([-5, 0, 0.01, 10, 50, 2880]))
 
 
 def _awkward_delivery(chance: random.Random) -> list[dict]:
@@ -116,7 +139,8 @@ def _awkward_polls(chance: random.Random) -> list[dict]:
     discovery = {"data": {"nl": {"feeds": [{"name": "a", "url": "1"}, {"url": "2"}, {"name": "a"}]}, "en": {}}}
     polls = []
     for poll_id in range(60):
-        information = chance.choices(known + fresh * (poll_id > 15), k=4) + chance.sample(bad_listings, poll_id % 7 == 3)
+        information = chance.choices(known + fresh * (poll_id > 15), k=4)
+        information += chance.sample(bad_listings, poll_id % 7 == 3)
         times = [NOW + chance.randrange(-6, 6) * 5 * MINUTE for _ in range(4)]
         status = [report(chance.choice([*IDS, "opened"]), chance.randrange(20), ts, is_renting=1) for ts in times]
         status += [report("s8", None, last_reported=0), *chance.sample(bad_reports, 2 * (poll_id % 9 == 4))]
@@ -138,27 +162,28 @@ def _awkward_results(chance: random.Random) -> Tables:
 
     runs = [(station_id, version) for station_id in [*IDS, "stray"] for version in VERSIONS]
     written = dict(zip(VERSIONS, [NOW, NOW, NOW - DAY]))
-    targets = [at("2025-04-01") + hour * HOUR for hour in range(60)] + [NOW, at("2025-06-04 15:00"), at("2025-06-04 16:00")]
+    targets = [at("2025-04-01") + hour * HOUR for hour in range(60)]
+    targets += [NOW, at("2025-06-04 15:00"), at("2025-06-04 16:00")]
     moments = [(ts, risk) for ts in (NOW - 9 * DAY, NOW - DAY, NOW) for risk in ("stockout", "overflow")]
     return {
         schemas.PREDICTIONS: [
-            dict(zip(schemas.PREDICTIONS.columns, (station_id, target, chance.uniform(-2, 2), version, written[version])))
+            record_of(schemas.PREDICTIONS, station_id, target, chance.uniform(-2, 2), version, written[version])
             for station_id, version in some(runs)
             for target in some(targets)
         ],
         schemas.ANOMALY_FLAGS: [
-            dict(zip(schemas.ANOMALY_FLAGS.columns, (station_id, ts, risk, chance.choice([-1, 0.5, 0.5, 2]), version)))
+            record_of(schemas.ANOMALY_FLAGS, station_id, ts, risk, chance.choice([-1, 0.5, 0.5, 2]), version)
             for station_id, version in runs
             for ts, risk in some(some(moments))
             if ts <= written[version]
         ],
         schemas.STATION_CLUSTERS: [
-            dict(zip(schemas.STATION_CLUSTERS.columns, (station_id, 10**cluster, LABELS[cluster], version, written[version])))
+            record_of(schemas.STATION_CLUSTERS, station_id, 10**cluster, LABELS[cluster], version, written[version])
             for station_id, version in some(runs)
             for cluster in [chance.randrange(3)]
         ],
         schemas.MODEL_RUNS: [
-            dict(zip(schemas.MODEL_RUNS.columns, (model, NOW - 10 * back * HOUR, metric, chance.random(), None)))
+            record_of(schemas.MODEL_RUNS, model, NOW - 10 * back * HOUR, metric, chance.random(), None)
             for model in ("demand_forecast", "clustering", "Clustering")
             for metric in ("mae", "MAE", "silhouette_score")
             for back in some(list(range(6)))

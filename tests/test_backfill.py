@@ -54,7 +54,8 @@ def landed(spark, warehouse):
 
 def assert_fully_loaded(warehouse):
     assert_rows(warehouse.read(LEDGER), [("202503", 0, NOW), ("202504", 0, LONG_AGO), ("202505", 5, NOW)])
-    assert rows_of(warehouse.read(TRIPS), "ride_id", "end_station_id") == [("edge", "1"), ("stored", None), ("twice", "2.10")]
+    destinations = rows_of(warehouse.read(TRIPS), "ride_id", "end_station_id")
+    assert destinations == [("edge", "1"), ("stored", None), ("twice", "2.10")]
     assert rows_of(warehouse.read(STATIONS), "station_id") == [("a",), ("legacy:2.1",), ("legacy:2.10",)]
     assert_rows(
         warehouse.read(HOURLY_DEMAND),
@@ -66,7 +67,8 @@ def assert_fully_loaded(warehouse):
         ],
     )
     assert_rows(warehouse.read(REJECTED_ARCHIVES), [(7, "202501", 0, "unreadable")])
-    assert rows_of(warehouse.read(REJECTED_RIDES), "origin", "row_no", "reason") == [("202505/1/z.csv", 2, "no ride_id")]
+    set_aside = rows_of(warehouse.read(REJECTED_RIDES), "origin", "row_no", "reason")
+    assert set_aside == [("202505/1/z.csv", 2, "no ride_id")]
 
 
 def test_missing_months_are_loaded_once(warehouse, landed):
@@ -106,7 +108,8 @@ class RowByRow:
     def new_rides(self, records):
         rides = {}
         for record in records:
-            if all(record[name] for name in ("ride_id", "started_at", "ended_at")) and record["ride_id"] not in self.trips:
+            complete = all(record[name] for name in ("ride_id", "started_at", "ended_at"))
+            if complete and record["ride_id"] not in self.trips:
                 rides.setdefault(record["ride_id"], record)
         return list(rides.values())
 
@@ -115,7 +118,8 @@ class RowByRow:
         refused = {month for _, month, _, passed, _ in self.verdicts if not passed}
         loaded = [row for row in self.records if self.is_missing(row["yyyymm"]) and row["yyyymm"] not in refused]
         loaded.sort(key=lambda record: record["yyyymm"])
-        named = {row[f"{side}_station_id"] for row in loaded for side in ("start", "end") if row[f"{side}_station_name"]}
+        named = {row["start_station_id"] for row in loaded if row["start_station_name"]}
+        named |= {row["end_station_id"] for row in loaded if row["end_station_name"]}
         added = {code: f"legacy:{code}" for code in named - {None, *self.codes}}
         all_rides = [*self.trips.values(), *self.new_rides(loaded)]
         return loaded, all_rides, added, hourly_rows(all_rides, self.codes | added)
@@ -176,14 +180,15 @@ def within(loaded, day):
     return loaded[0]["yyyymm"] <= f"{day:%Y%m}" <= loaded[-1]["yyyymm"]
 
 
-def test_sample_archives_are_judged_and_read_like_the_model(spark, sample_tables, model):
+def test_sample_archives_are_checked_and_read_like_the_model(spark, sample_tables, model):
     assert_rows(rides.validate_trip_archives(spark, sample_tables), model.verdicts)
     assert_rows(rides.read_trip_archives(spark, sample_tables), [record.values() for record in model.records])
 
 
 def test_sample_backfill_matches_the_model(spark, sample_tables, model):
     loaded, _, _, hourly = model.backfilled()
-    assert_rows(rides.backfill_historical_trips(spark, sample_tables), [row for row in hourly if within(loaded, row[1])])
+    expected = [row for row in hourly if within(loaded, row[1])]
+    assert_rows(rides.backfill_historical_trips(spark, sample_tables), expected)
 
 
 def test_sample_recovery_matches_the_model(spark, sample_tables, model):
@@ -191,8 +196,12 @@ def test_sample_recovery_matches_the_model(spark, sample_tables, model):
     hourly = [row for row in rebuilt if within(loaded, row[1])]
     hourly += [row for row in hourly_rows(model.trips.values(), model.codes) if not within(loaded, row[1])]
     started = Counter(f"{row['started_at']:%Y%m}" for row in all_rides)
+    out, back = Counter(), Counter()
+    for _, day, _, departures, arrivals, _ in hourly:
+        out[f"{day:%Y%m}"] += departures
+        back[f"{day:%Y%m}"] += arrivals
     expected = [
-        (month, read, started[month], *[sum(row[side] for row in hourly if f"{row[1]:%Y%m}" == month) for side in (3, 4)])
+        (month, read, started[month], out[month], back[month])
         for month, read in (model.ledger | Counter(record["yyyymm"] for record in loaded)).items()
     ]
     assert_rows(rides.resume_backfill(spark, sample_tables), expected)

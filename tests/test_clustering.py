@@ -51,7 +51,7 @@ def brute_silhouettes(vectors, labels):
 
 
 def reassigned(vectors, labels):
-    """One round of Lloyd's algorithm, and each point's distance to its new centre. Negative labels mean none."""
+    """One step of Lloyd's algorithm, and each point's distance to its new centre. Negative labels mean none."""
     ids = np.unique(labels[labels >= 0])
     distances = np.stack([np.linalg.norm(vectors - vectors[labels == label].mean(axis=0), axis=1) for label in ids])
     return ids[distances.argmin(axis=0)], distances.min(axis=0)
@@ -81,14 +81,16 @@ def test_silhouettes_are_exact_across_many_tiles(spark):
     np.testing.assert_allclose(column(scores, "silhouette", "grouping"), expected, atol=1e-12)
 
 
-@pytest.mark.parametrize("shape", ["round", "heavy-tailed", "line", "blobs"])
+@pytest.mark.parametrize("shape", ["ball", "heavy-tailed", "line", "blobs"])
 def test_estimated_cluster_means_are_close_to_the_exact_ones(spark, shape):
     random = np.random.default_rng(1)
     noise = random.normal(size=(1_500, 5))
     blobs = random.normal(size=(4, 5))[random.integers(0, 4, len(noise))] + noise / 20
-    vectors = {"round": noise, "heavy-tailed": np.exp(1.5 * noise), "line": noise * [1, 0, 0, 0, 0], "blobs": blobs}[shape]
+    shapes = {"ball": noise, "heavy-tailed": np.exp(1.5 * noise), "line": noise * [1, 0, 0, 0, 0], "blobs": blobs}
+    vectors = shapes[shape]
     vectors[0] += 40
-    groupings = [random.integers(0, 3, len(vectors)), np.digitize(vectors[:, 0], np.quantile(vectors[:, 0], [0.1, 0.6]))]
+    slabs = np.digitize(vectors[:, 0], np.quantile(vectors[:, 0], [0.1, 0.6]))
+    groupings = [random.integers(0, 3, len(vectors)), slabs]
     estimates = approx_silhouettes(*grouped(spark, vectors, groupings), dimensions=5)
     for labels, estimated in zip(groupings, column(estimates, "silhouette", "grouping").reshape(2, -1)):
         errors = estimated - brute_silhouettes(vectors, labels)
@@ -141,20 +143,22 @@ def test_every_stored_cluster_of_the_sample_is_estimated_closely(spark, sample_t
         labels = members["cluster_id"].to_numpy()
         exact = brute_silhouettes(np.array([sample_scores[name] for name in members["station_id"]]), labels)
         for label in np.unique(labels):
-            expected.append((version, label, sum(labels == label), pytest.approx(exact[labels == label].mean(), abs=0.02)))
+            own = exact[labels == label]
+            expected.append((version, label, len(own), pytest.approx(own.mean(), abs=0.02)))
     assert rows_of(usage.approx_silhouette(spark, sample_tables)) == expected
 
 
 def assert_refined_like_brute_force(refined, vectors):
     labels = np.array([-1 if label is None else label for label in column(refined, "start_cluster_id")])
-    for _ in range(kmeans.MAX_ROUNDS):
+    for _ in range(kmeans.MAX_ITERATIONS):
         labels, distances = reassigned(vectors, labels)
     assert (column(refined, "cluster_id") == labels).all()
     np.testing.assert_allclose(column(refined, "distance"), distances, atol=1e-12)
 
 
 def test_refining_the_sample_matches_brute_force(spark, sample_tables, sample_scores):
-    assert_refined_like_brute_force(usage.refine_station_clusters(spark, sample_tables), np.array([*sample_scores.values()]))
+    refined = usage.refine_station_clusters(spark, sample_tables)
+    assert_refined_like_brute_force(refined, np.array([*sample_scores.values()]))
 
 
 def test_a_cluster_that_loses_a_tie_for_all_its_members_is_gone(spark):

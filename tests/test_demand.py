@@ -25,7 +25,7 @@ def rising(days):
     return {hour: hour % 24 + 100 * (hour // 24) for hour in range(24 * days)}
 
 
-def test_each_end_of_a_ride_is_judged_by_its_own_time_and_code(spark):
+def test_each_end_of_a_ride_is_filtered_by_its_own_time_and_code(spark):
     trips = [
         ride("over the end", "1.1", "1.1", at("2024-01-31 23:55")),
         ride("over the start", "1.1", "1.10", at("2023-12-31 23:55")),
@@ -39,7 +39,8 @@ def test_each_end_of_a_ride_is_judged_by_its_own_time_and_code(spark):
 
 def test_hours_before_1970_round_down(spark):
     trips = frame(spark, TRIPS, [ride("unset clock", "1", None, at("1969-12-31 23:59:59.5"))])
-    assert_rows(hourly_demand(trips, frame(spark, STATIONS, [station("a", "1")])), [("a", date(1969, 12, 31), 23, 1, 0, 1)])
+    hourly = hourly_demand(trips, frame(spark, STATIONS, [station("a", "1")]))
+    assert_rows(hourly, [("a", date(1969, 12, 31), 23, 1, 0, 1)])
 
 
 def test_lags_reach_back_exactly_and_start_as_null(spark):

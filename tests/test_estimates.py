@@ -20,9 +20,11 @@ SECONDS = np.ceil(np.random.default_rng(0).lognormal(7, 1, 60_000))
 def tables(tmp_path_factory):
     trips = [ride(f"r{number}", "busy", None, MAY, seconds / 60) for number, seconds in enumerate(SECONDS)]
     trips += [ride("", "quiet", None, APRIL, 5), ride("instant", "quiet", None, APRIL, 0)]
-    delivered = [ride(f"r{number}", None, None, MAY) for number in range(50_000, 70_000)] + [ride(None, None, None, MAY)]
+    delivered = [ride(f"r{number}", None, None, MAY) for number in range(50_000, 70_000)]
+    delivered += [ride(None, None, None, MAY)]
     stations = [station("a", "busy"), station("b", "quiet"), station("c")]
-    return write_tables(tmp_path_factory.mktemp("estimates"), {TRIPS: trips, TRIP_ROWS: delivered * 2, STATIONS: stations})
+    rows = {TRIPS: trips, TRIP_ROWS: delivered * 2, STATIONS: stations}
+    return write_tables(tmp_path_factory.mktemp("estimates"), rows)
 
 
 def test_distinct_rides_are_within_five_percent(spark, tables):

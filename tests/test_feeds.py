@@ -1,4 +1,4 @@
-"""Parsing and judging feed polls. The broken documents are made up for the tests."""
+"""Parsing and checking feed polls. The broken documents are made up for the tests."""
 
 from __future__ import annotations
 
@@ -61,12 +61,14 @@ def test_catalog_does_not_fall_back_from_a_block_that_has_content(spark):
 
 
 def test_catalog_keeps_the_last_address_of_a_name_and_skips_unnamed_feeds(spark):
-    listed = [{"name": "a", "url": "old"}, {"url": "unnamed"}, {"name": "A", "url": "other"}, {"name": "a", "url": "new"}]
+    listed = [{"name": "a", "url": "old"}, {"url": "unnamed"}, {"name": "A", "url": "other"}]
+    listed += [{"name": "a", "url": "new"}]
     assert_rows(catalog(spark, [{"en": {"feeds": listed}}]), [(0, "a", "new"), (0, "A", "other")])
 
 
 def test_information_keeps_ids_and_codes_as_exact_text(spark):
-    entries = [listing(3100000193276575317, "1000.10", lat=40, lon=-73.9, kiosk=True), {"station_id": "b", "name": " B "}]
+    entries = [listing(3100000193276575317, "1000.10", lat=40, lon=-73.9, kiosk=True)]
+    entries += [{"station_id": "b", "name": " B "}]
     assert_rows(
         feeds.station_information(parsed(spark, [poll(1, entries)])),
         [
@@ -105,6 +107,15 @@ def test_indented_and_very_long_documents_are_read_whole(spark):
     assert rows_of(reports, "station_id", "is_renting") == [(str(10**18 + number), True) for number in range(3_000)]
 
 
+def test_polls_can_come_from_a_download_folder(spark, tmp_path):
+    seconds = int(NOW.timestamp())
+    for path in (f"{seconds}/station_status.json", f"{seconds}/system_alerts.json", "notes/station_status.json"):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(f"\n{path}\n")
+    expected = (seconds, "north", NOW, None, None, f"\n{seconds}/station_status.json\n")
+    assert_rows(feeds.read_poll_folder(spark, str(tmp_path), "north"), [expected])
+
+
 def test_unreadable_documents_give_no_rows_and_fail_both_gates(spark):
     polls = parsed(spark, [poll(number, text, text) for number, text in enumerate(UNREADABLE)])
     verdicts = [(number, 0, False, "unreadable") for number in range(len(UNREADABLE))]
@@ -140,5 +151,6 @@ def test_information_gate_protects_short_codes(spark):
         ([listing("b"), listing("c")], None),
     ]
     polls = [poll(number, entries) for number, (entries, _) in enumerate(cases)]
-    verdicts = gates.information_gate(parsed(spark, polls * 2), frame(spark, STATIONS, [station("7", "1.10"), station("x")]))
+    stored = frame(spark, STATIONS, [station("7", "1.10"), station("x")])
+    verdicts = gates.information_gate(parsed(spark, polls * 2), stored)
     assert reasons(verdicts) == [reason for _, reason in cases]

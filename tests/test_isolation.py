@@ -43,7 +43,8 @@ def test_scores_agree_with_a_direct_simulation_and_planted_outliers_rank_first(s
     found = scores(IsolationForest.fit(rows), rows)
     assert set(np.argsort(-found)[:2]) == {0, 1}
     for point, score in zip(points[:8], found):
-        lengths = [random_path_length(point, points[random.integers(len(points), size=256)], random) for _ in range(400)]
+        samples = points[random.integers(len(points), size=(400, 256))]
+        lengths = [random_path_length(point, sample, random) for sample in samples]
         assert score == pytest.approx(2 ** (-np.mean(lengths) / expected_path_length(256)), abs=0.03)
 
 

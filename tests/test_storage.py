@@ -18,12 +18,12 @@ from spokeflow.storage import scratch
 from spokeflow.storage.files import Location
 from spokeflow.storage.table import BatchMark
 from spokeflow.storage.warehouse import read_table
-from tests.building import DAY, NOW, fill, frame, hourly_row, ride, write_tables
+from tests.building import DAY, NOW, fill, frame, hourly_row, record_of, ride, write_tables
 from tests.comparing import rows_of
 
 
 def flag(station_id, version, severity):
-    return dict(zip(ANOMALY_FLAGS.columns, (station_id, NOW, "stockout", severity, version)))
+    return record_of(ANOMALY_FLAGS, station_id, NOW, "stockout", severity, version)
 
 
 def flags(spark, *rows):
@@ -90,6 +90,17 @@ def test_adopted_data_is_merged_with_but_never_changed(spark, warehouse, tmp_pat
         warehouse.start_from(source, [ANOMALY_FLAGS])
 
 
+def test_compaction_rewrites_only_scattered_partitions(spark, warehouse):
+    table = warehouse.table(ANOMALY_FLAGS)
+    rows = [("a", "2", 0.5), *[(name, "1", 0.5) for name in "bcdefg"]]
+    for row in rows:
+        table.append(flags(spark, row))
+    (tidy_already,) = [path for path in table.read().inputFiles() if "=v2/" in path]
+    table.compact()
+    assert stored_flags(warehouse) == rows
+    assert len(table.read().inputFiles()) == 2 and tidy_already in table.read().inputFiles()
+
+
 def test_a_stop_before_the_commit_changes_nothing(spark, warehouse, stop_before):
     warehouse.table(ANOMALY_FLAGS).upsert(flags(spark, ("a", "1", 0.1)))
     with stop_before(ANOMALY_FLAGS):

@@ -63,23 +63,24 @@ def test_each_report_is_stored_once_however_late_or_often_it_comes(warehouse, de
     assert rows_of(warehouse.read(schemas.POLL_LOG).where("NOT accepted"), "poll_id") == [(1,), (4,)]
 
 
-def test_a_ride_is_counted_once_even_if_the_stream_dies_between_counting_and_storing_it(warehouse, deliver, stop_before):
+def test_a_ride_counts_once_if_the_stream_dies_between_counting_and_storing_it(warehouse, deliver, stop_before):
     fill(warehouse, STATIONS, [station("a", "1")])
     fill(warehouse, TRIPS, [ride("stored", "1", None, NOW)])
     with stop_before(TRIPS):
         deliver(rides.maintain_hourly_demand, TRIP_ROWS, [record(1, "stored", "1", NOW), record(2, "new", "1", NOW)])
     later = [record(3, "new", "1", NOW - DAY), record(4, "late", "1", NOW - 60 * DAY), record(5, None, "1", NOW)]
     deliver(rides.maintain_hourly_demand, TRIP_ROWS, later)
-    assert_rows(warehouse.read(HOURLY_DEMAND), [("a", date(2025, 4, 5), 14, 1, 0, 1), ("a", date(2025, 6, 4), 14, 2, 0, 2)])
+    expected = [("a", date(2025, 4, 5), 14, 1, 0, 1), ("a", date(2025, 6, 4), 14, 2, 0, 2)]
+    assert_rows(warehouse.read(HOURLY_DEMAND), expected)
     assert rows_of(warehouse.read(TRIPS), "ride_id") == [("late",), ("new",), ("stored",)]
 
 
-def test_features_are_appended_once_even_if_the_stream_dies_before_advancing_its_history(warehouse, deliver, stop_before):
+def test_features_are_appended_once_if_the_stream_dies_before_saving_history(warehouse, deliver, stop_before):
     fill(warehouse, STATIONS, [station("a")])
     deliver(snapshots.describe_snapshots, SNAPSHOTS, [snapshot("a", NOW, 2)])
     with stop_before(schemas.STOCK_HISTORY):
         deliver(snapshots.describe_snapshots, SNAPSHOTS, [snapshot("a", NOW + MINUTE, 6)])
-    deliver(snapshots.describe_snapshots, SNAPSHOTS, [snapshot("a", NOW + 7 * DAY, 9), snapshot("stray", NOW + 7 * DAY, 1)])
+    deliver(snapshots.describe_snapshots, SNAPSHOTS, [snapshot(name, NOW + 7 * DAY, 9) for name in ("a", "stray")])
     features = rows_of(warehouse.read(schemas.SNAPSHOT_FEATURES), "ts", "rate_of_change", "hist_avg_hour_dow")
     assert features == [(NOW, None, None), (NOW + MINUTE, 4, 2.0), (NOW + 7 * DAY, 3, 4.0)]
 

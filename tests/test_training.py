@@ -10,6 +10,7 @@ from spokeflow import schemas
 from spokeflow.errors import ModelNotFound, NotEnoughData
 from spokeflow.models.clustering import ClusterSettings
 from spokeflow.models.forecaster import Forecaster, ForestSettings
+from spokeflow.operators import evaluation
 from spokeflow.plans import scoring, training
 from spokeflow.queries import demand_sql, refresh, streams, streams_sql
 from spokeflow.queries import training as queries
@@ -26,6 +27,7 @@ from tests.building import (
     hourly_row,
     listing,
     poll,
+    record_of,
     report,
     ride,
     snapshot,
@@ -39,16 +41,20 @@ VERSION, NEXT_HOUR = "20250604T143000Z", NOW + 30 * MINUTE
 RESULT_TABLES = (PREDICTIONS, ANOMALY_FLAGS, STATION_CLUSTERS, MODEL_RUNS)
 
 # For tests of bookkeeping rather than of accuracy.
-SMALL = training.TrainingSettings(forest=ForestSettings(trees=3, max_depth=3, groves=2), clusters=ClusterSettings((2, 3), 2))
+SMALL = training.TrainingSettings(
+    forest=ForestSettings(trees=3, max_depth=3, groves=2), clusters=ClusterSettings(candidates=(2, 3), starts=2)
+)
 
 
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory):
     earlier = [("unsized", NEXT_HOUR, 1.0, "served", NOW - HOUR), ("new", NEXT_HOUR, 99.0, "served", NOW - HOUR)]
+    earlier += [("new", NOW, 2.0, "unserved", NOW - DAY)]
+    delivered = export(csv_line("r", "77", "78", "2025-05-10 08:00:00"))
     more = {
-        PREDICTIONS: [dict(zip(PREDICTIONS.columns, row)) for row in [*earlier, ("new", NOW, 2.0, "unserved", NOW - DAY)]],
+        PREDICTIONS: [record_of(PREDICTIONS, *row) for row in earlier],
         schemas.FEED_POLLS: [poll(1, [listing("opened", "77")], [report("opened", 4)])],
-        schemas.TRIP_ARCHIVES: [archive(1, "202505", {"a.csv": export(csv_line("r", "77", "78", "2025-05-10 08:00:00"))})],
+        schemas.TRIP_ARCHIVES: [archive(1, "202505", {"a.csv": delivered})],
     }
     return write_tables(tmp_path_factory.mktemp("patterned"), patterned_network() | more)
 
@@ -63,6 +69,25 @@ def test_the_forecaster_beats_both_naive_forecasts_on_held_out_hours(spark, tabl
     assert np.abs(predicted - actual).mean() < 0.7 * min(np.abs(baseline - actual).mean(), np.abs(actual).mean())
 
 
+def test_groves_divide_the_rows_only_into_equally_served_shares_of_enough_rows():
+    assert [ForestSettings().shares(rows) for rows in (1, 8_191, 8_192, 30_000, 10**12)] == [1, 1, 2, 4, 8]
+    assert ForestSettings(min_share_rows=None).shares(10**12) == 1
+    assert sum(ForestSettings().grove_sizes()) == 200
+
+
+def test_groves_that_divide_the_rows_are_as_accurate_and_do_not_depend_on_partitioning(warehouse, tables):
+    warehouse.start_from(tables, schemas.BASE_TABLES)
+    train, test = training.demand_split(warehouse, NOW)
+
+    def errors(rows, min_share_rows):
+        model = Forecaster.fit(rows, ForestSettings(trees=20, max_depth=4, groves=2, min_share_rows=min_share_rows))
+        return model.predict(test).agg(evaluation.mae("predicted_value")).first()[0]
+
+    divided = errors(train, 100)
+    assert divided == pytest.approx(errors(train.repartition(5), 100))
+    assert divided == pytest.approx(errors(train, None), rel=0.15)
+
+
 def test_a_run_logs_its_errors_beside_the_baseline(spark, tables):
     silhouette, mae, rmse = rows_of(queries.train_and_score_models(spark, tables))
     (baseline,) = run_sql(tables, demand_sql.NAIVE_BASELINE).to_pylist()
@@ -73,7 +98,8 @@ def test_a_run_logs_its_errors_beside_the_baseline(spark, tables):
 
 def test_reloaded_models_score_as_before(spark, tables):
     values = queries.model_roundtrip(spark, tables).toPandas()
-    assert values["model_name"].value_counts().to_dict() == {"demand_forecast": 11, "anomaly_detection": 10, "clustering": 10}
+    stations_scored = values["model_name"].value_counts().to_dict()
+    assert stations_scored == {"demand_forecast": 11, "anomaly_detection": 10, "clustering": 10}
     assert (values["fitted_value"] == values["loaded_value"]).all()
     assert (values.groupby("model_name")["fitted_value"].nunique() > 1).all()
 
@@ -116,7 +142,8 @@ def test_live_scoring_overwrites_its_own_rows_and_keeps_all_others(warehouse, ta
 def test_the_forecast_stream_scores_each_hour_from_what_its_last_poll_could_see(spark, tmp_path):
     folder = write_tables(tmp_path, awkward_network())
     scores = streams.stream_live_forecast(spark, folder)
-    assert assert_matches_sql(scores.drop("model_version", "predicted_value"), folder, streams_sql.LIVE_FORECAST_INPUTS) > 0
+    inputs = scores.drop("model_version", "predicted_value")
+    assert assert_matches_sql(inputs, folder, streams_sql.LIVE_FORECAST_INPUTS) > 0
     assert np.isfinite(np.array(rows_of(scores, "predicted_value"), float)).all()
 
 
@@ -135,7 +162,9 @@ def test_stale_data_stops_a_run_before_anything_is_written(warehouse):
     assert warehouse.root.names() == [SNAPSHOTS.name, TRIPS.name]
 
 
-@pytest.mark.parametrize("hours, message", [(0, "no recent hourly demand"), (168, "all its lags"), (169, "no rows to train on")])
+@pytest.mark.parametrize(
+    "hours, message", [(0, "no recent hourly demand"), (168, "all its lags"), (169, "no rows to train on")]
+)
 def test_the_forecaster_says_what_it_lacks(warehouse, hours, message):
     fill(warehouse, STATIONS, [station("a")])
     fill(warehouse, schemas.HOURLY_DEMAND, [hourly_row("a", NOW - back * HOUR, 1) for back in range(hours)])

@@ -8,12 +8,12 @@ from spokeflow.functions import rules
 from spokeflow.operators import audit, current, ranking, views
 from spokeflow.schemas import ANOMALY_FLAGS, HOURLY_DEMAND, SNAPSHOTS, STATION_CLUSTERS, STATIONS
 from spokeflow.session import one_row
-from tests.building import DAY, NOW, frame, hourly_row, station
+from tests.building import DAY, NOW, frame, hourly_row, record_of, station
 from tests.comparing import assert_rows, rows_of
 
 
 def flags(spark, *rows):
-    return frame(spark, ANOMALY_FLAGS, [dict(zip(ANOMALY_FLAGS.columns, row)) for row in rows])
+    return frame(spark, ANOMALY_FLAGS, [record_of(ANOMALY_FLAGS, *row) for row in rows])
 
 
 def values(spark, expressions):
@@ -22,8 +22,9 @@ def values(spark, expressions):
 
 def network(spark):
     stations = frame(spark, STATIONS, [station("a"), station("b"), station("c"), station("hidden", lon=None)])
-    risks = flags(spark, ("a", NOW, "overflow", 0.5, "v"), ("b", NOW, "stockout", 0.5, "v"), ("hidden", NOW, "stockout", 0.9, "v"))
-    groups = [dict(zip(STATION_CLUSTERS.columns, (name, 0, label, "v", NOW))) for name, label in zip("ab", rules.ARCHETYPES)]
+    severities = [("a", "overflow", 0.5), ("b", "stockout", 0.5), ("hidden", "stockout", 0.9)]
+    risks = flags(spark, *[(name, NOW, risk, severity, "v") for name, risk, severity in severities])
+    groups = [record_of(STATION_CLUSTERS, name, 0, label, "v", NOW) for name, label in zip("ab", rules.ARCHETYPES)]
     return stations, frame(spark, SNAPSHOTS, []), risks, frame(spark, STATION_CLUSTERS, groups)
 
 
@@ -67,7 +68,8 @@ def test_numbering_continues_across_sorted_partitions(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(5_000).withColumn("score", F.col("id") % 3)
     ranked = sorted(range(5_000), key=lambda number: (-(number % 3), number))
-    assert rows_of(ranking.number_all(rows, [F.desc("score"), "id"], "place"), "place", "id") == list(enumerate(ranked, 1))
+    numbered = ranking.number_all(rows, [F.desc("score"), "id"], "place")
+    assert rows_of(numbered, "place", "id") == list(enumerate(ranked, 1))
 
 
 def test_the_audit_counts_each_distinct_offending_row(spark):
