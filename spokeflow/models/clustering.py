@@ -176,12 +176,11 @@ def refine(space: UsageSpace, assignments: DataFrame) -> DataFrame:
 
     Stations without an assignment join in the first iteration. If none has one, there are no rows.
     """
-    start = assignments.select("station_id", F.col("cluster_id").alias("start_cluster_id"))
-    points, vector = space.points().join(start, "station_id", "left"), F.col("vector")
-    mean = F.array(*[F.avg(vector[axis]) for axis in range(len(MEASURES))])
-    means = sorted(points.dropna(subset=["start_cluster_id"]).groupBy("start_cluster_id").agg(mean).collect())
-    if means:
-        (fit,) = kmeans.converge(space.points(), [Centres(*map(np.array, zip(*means)))], kmeans.UNCHANGED)
+    start = Centres.of_clusters(space.points().join(assignments, "station_id"), len(MEASURES))
+    before = assignments.select("station_id", F.col("cluster_id").alias("start_cluster_id"))
+    points, vector = space.points().join(before, "station_id", "left"), F.col("vector")
+    if start is not None:
+        (fit,) = kmeans.converge(space.points(), [start], kmeans.UNCHANGED)
         placed = points.withColumn("cluster_id", fit.centres.nearest(vector))
         placed = placed.withColumn("distance", fit.means.distance(vector, F.col("cluster_id")))
     else:

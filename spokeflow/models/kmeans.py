@@ -6,7 +6,6 @@ unfinished starts together: each task sums its points per centre, and Spark adds
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,11 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.errors import SpokeflowError
+from spokeflow.functions.constants import constant
 from spokeflow.functions.vectors import squared_distance, squared_norm, uniform_draw
 from spokeflow.models.arrays import as_matrix, squared_distances
 
 MAX_ITERATIONS = 300
 
+# Every task receives all centres, so their number is checked.
+MAX_CLUSTERS = 10_000
+
 # A start is finished once the squared movements of its centres add up to no more than this.
 # The second value only allows for rounding, so it means that no point changed its cluster.
 SETTLED = 1e-6
@@ -38,6 +42,15 @@ class Centres:
     ids: np.ndarray
     vectors: np.ndarray
 
+    @classmethod
+    def of_clusters(cls, members: DataFrame, dimensions: int) -> Centres | None:
+        """The mean ``vector`` of each ``cluster_id``, or None if there are no members."""
+        mean = F.array(*[F.avg(F.col("vector")[axis]) for axis in range(dimensions)])
+        means = members.groupBy("cluster_id").agg(mean).orderBy("cluster_id").take(MAX_CLUSTERS + 1)
+        if len(means) > MAX_CLUSTERS:
+            raise SpokeflowError(f"a grouping may have at most {MAX_CLUSTERS} clusters")
+        return cls(*map(np.array, zip(*means))) if means else None
+
     def nearest(self, vector: Column) -> Column:
         """The id of the nearest centre; the smaller id wins a tie."""
         return F.array_min(self._seen_from(vector))["id"]
@@ -50,7 +63,7 @@ class Centres:
         """Each centre's squared distance and id. The centres are one constant, so the plan does not grow with them."""
         listed = [{"id": cluster, "at": at} for cluster, at in zip(self.ids.tolist(), self.vectors.tolist())]
         return F.transform(
-            F.from_json(F.lit(json.dumps(listed)), "array<struct<id bigint, at array<double>>>"),
+            constant(listed, "array<struct<id bigint, at array<double>>>"),
             lambda centre: F.struct(squared_distance(vector, centre["at"]).alias("squared"), centre["id"].alias("id")),
         )
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
+from spokeflow.functions.constants import constant
 from spokeflow.storage.scratch import stage
 
 
@@ -34,9 +34,10 @@ def number_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> Dat
     """
     ranges = {"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     ordered = stage(rows.orderBy(*order).withColumns(ranges))
-    extents = sorted(ordered.groupBy("range_no").agg(F.min("serial"), F.count("*")).collect())
-    shifts = [0] * (extents[-1][0] + 1 if extents else 1)
-    for (range_no, first_serial, _), first_number in zip(extents, accumulate((row[2] for row in extents), initial=1)):
-        shifts[range_no] = first_number - first_serial
-    shift = F.get(F.lit(shifts).cast("array<bigint>"), "range_no")
+    extents = ordered.groupBy("range_no").agg(F.min("serial"), F.count("*")).collect()
+    shifts, next_number = [0] * (max((row.range_no for row in extents), default=0) + 1), 1
+    for range_no, first_serial, size in sorted(extents):
+        shifts[range_no] = next_number - first_serial
+        next_number += size
+    shift = F.get(constant(shifts, "array<bigint>"), "range_no")
     return ordered.select((F.col("serial") + shift).alias(name), *rows.columns)

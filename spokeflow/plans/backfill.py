@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.constants import constant
 from spokeflow.operators import deliveries, stations
 from spokeflow.periods import MonthRange, as_utc
 from spokeflow.plans.hourly import rebuild_hourly
@@ -59,7 +60,7 @@ def finish_months(warehouse: Warehouse, records_read: Mapping[str, int], as_of:
     if not records_read:
         return
     rebuild_hourly(warehouse, MonthRange.spanning(records_read))
-    counts = F.create_map(*[F.lit(value) for item in records_read.items() for value in item])
+    counts = constant(dict(records_read), "map<string, bigint>")
     mark_loaded(warehouse, one_row(warehouse.spark).select(F.explode(counts).alias("yyyymm", "row_count")), as_of)
     log.info("loaded months and their records: %s", records_read)
 
@@ -76,9 +77,9 @@ def quarantine_archives(warehouse: Warehouse, archives: DataFrame) -> set[str]:
 
 def read_ride_files(warehouse: Warehouse, folder: str, time_zone: str = "UTC") -> DataFrame:
     """The records of a folder of unpacked exports. Files with a wrong header are recorded and left out."""
-    refused = stage(ride_files.refused_files(warehouse.spark, folder))
-    warehouse.table(REJECTED_FILES).upsert(refused)
-    return ride_files.read_records(warehouse.spark, folder, refused, time_zone)
+    files = stage(ride_files.inspect_files(warehouse.spark, folder))
+    warehouse.table(REJECTED_FILES).upsert(files.where(F.isnotnull("reason")))
+    return ride_files.read_records(warehouse.spark, folder, files, time_zone)
 
 
 def add_placeholders(warehouse: Warehouse, records: DataFrame, file_order: Sequence[str], as_of: datetime) -> None:

@@ -5,44 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.schemas import RIDE_FIELDS, ddl
-from spokeflow.sources.ride_records import HEADER, UNEXPECTED_COLUMNS, typed_fields
+from spokeflow.sources.ride_records import HEADER, TEXT_SCHEMA, UNEXPECTED_COLUMNS, typed_fields
 
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 MONTH_FOLDER = r"/(?:yyyymm=)?([0-9]{6})/[^/]+\z"
 
 
-def refused_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``reason`` of every file whose first line is not the expected header.
+def inspect_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file ``path``: the ``reason`` to refuse it, if any, and whether it may have ``quoted_newlines``.
 
     Spark's own header check ignores case and fails the whole job, so the first lines are compared
-    here. Each task reduces its lines to one flag per file before anything is shuffled.
+    here. Each task reduces its lines to two flags per file before anything is shuffled.
     """
-    lines = spark.read.options(**CSV_FILES).text(folder).where(F.col("_metadata.file_block_start") == 0)
-    numbered = lines.select(
+    line, in_first_block = F.col("value"), F.col("_metadata.file_block_start") == 0
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    text = spark.read.options(**CSV_FILES).text(folder)
+    lines = text.select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("value").rlike(rf"\A\s*{HEADER}\s*\z").alias("is_header"),
-        F.monotonically_increasing_id().alias("line"),
+        (F.trim(line, F.lit(" \t")) == HEADER).alias("is_header"),
+        (quotes % 2 == 1).alias("open_quote"),
+        F.when(in_first_block, F.monotonically_increasing_id()).alias("place"),
+    )
+    return lines.groupBy("path").agg(
+        F.when(~F.min_by("is_header", "place"), UNEXPECTED_COLUMNS).alias("reason"),
+        F.bool_or("open_quote").alias("quoted_newlines"),
     )
-    first_lines = numbered.groupBy("path").agg(F.min_by("is_header", "line").alias("is_header"))
-    return first_lines.where(~F.col("is_header")).select("path", F.lit(UNEXPECTED_COLUMNS).alias("reason"))
 
 
-def read_records(
-    spark: SparkSession, folder: str, refused: DataFrame, time_zone: str = "UTC", quoted_newlines: bool = True
-) -> DataFrame:
-    """The typed records of all files but the ``refused`` ones, with the month of their folder.
+def read_records(spark: SparkSession, folder: str, files: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """The typed records, with their folder's month, of the files that :func:`inspect_files` did not refuse.
 
-    Turn ``quoted_newlines`` off for exports known to have none; Spark can then split large files.
+    Large files are split over many tasks, unless line breaks inside quotes rule that out.
     """
-    texts = spark.read.options(**CSV_FILES).csv(
-        folder,
-        schema=ddl(dict.fromkeys(RIDE_FIELDS, "string")),
-        header=True,
-        escape='"',
-        multiLine=quoted_newlines,
-        encoding="UTF-8",
-    )
+    multi_line = not files.where(F.col("quoted_newlines") & F.isnull("reason")).isEmpty()
+    texts = spark.read.options(**CSV_FILES).csv(folder, TEXT_SCHEMA, header=True, escape='"', multiLine=multi_line)
+    refused = files.where(F.isnotnull("reason"))
     accepted = texts.withColumn("path", F.col("_metadata.file_path")).join(refused, "path", "left_anti")
     month = F.nullif(F.regexp_extract("path", MONTH_FOLDER, 1), F.lit(""))
-    return accepted.select(*typed_fields([F.col(name) for name in RIDE_FIELDS], time_zone), month.alias("yyyymm"))
+    return accepted.select(*typed_fields(time_zone), month.alias("yyyymm"))

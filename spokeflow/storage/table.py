@@ -177,9 +177,12 @@ class Table:
         return published
 
     def _write(self, rows: DataFrame, tidy: bool = False) -> OwnFolder:
-        unknown = {name: F.lit(None) for name in self.spec.provenance if name not in rows.columns}
-        typed = [F.col(name).cast(kind) for name, kind in self.spec.stored_columns.items()]
-        rows = rows.withColumns(unknown).select(*typed, self.spec.partition().alias(PARTITION_COLUMN))
+        unknown = self.spec.provenance.keys() - set(rows.columns)
+        typed = [
+            f"CAST({'NULL' if name in unknown else name} AS {kind}) AS {name}"
+            for name, kind in self.spec.stored_columns.items()
+        ]
+        rows = rows.selectExpr(*typed).withColumn(PARTITION_COLUMN, self.spec.partition())
         if tidy:
             rows = rows.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, *self.spec.key)
         folder = self.folder.new_folder("data")

@@ -14,6 +14,8 @@ from spokeflow.schemas import TableSpec
 from spokeflow.session import build_session
 from spokeflow.storage.files import Location
 from spokeflow.storage.warehouse import Warehouse
+from tests.building import write_tables
+from tests.networks import awkward_network
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -38,6 +40,18 @@ def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of a small network that is full of oddities."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_network())
+
+
+@pytest.fixture(scope="module", params=["sample_tables", "awkward_tables"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Each of the two networks in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""

@@ -16,6 +16,8 @@ from tests.building import (
     NOW,
     archive,
     at,
+    csv_line,
+    export,
     listing,
     poll,
     record_of,
@@ -62,10 +64,7 @@ def awkward_network() -> Tables:
         schemas.SNAPSHOTS: _awkward_snapshots(chance),
         schemas.FEED_POLLS: _awkward_polls(chance),
         schemas.LEDGER: [{"yyyymm": month, "row_count": 0, "loaded_at": LONG_AGO} for month in ("202503", "202001")],
-        schemas.TRIP_ARCHIVES: [
-            archive(number, key, None)
-            for number, key in enumerate(["202505", "202505", "202503", "202506", "202405", "x/202504", "２０２５０４"])
-        ],
+        schemas.TRIP_ARCHIVES: _awkward_archives(random.Random(3)),
         **_awkward_results(chance),
     }
 
@@ -119,6 +118,20 @@ def _awkward_delivery(chance: random.Random) -> list[dict]:
     return rows + chance.sample(rows, 30)
 
 
+def _awkward_archives(chance: random.Random) -> list[dict]:
+    def line() -> str:
+        trip = _awkward_ride(chance, _skewed(chance, ["hot", "", *[f"r{n}" for n in range(3_990, 4_200)]]))
+        codes = [trip[name] or "" for name in ("start_station_id", "end_station_id")]
+        times = [f"{trip[name]:%Y-%m-%d %H:%M:%S.%f}" for name in ("started_at", "ended_at")]
+        whole = csv_line(trip["ride_id"], *codes, *times).replace("Stop unnamed", "")
+        return chance.choice([*[whole] * 9, "", f"{trip['ride_id']},short,pending"])
+
+    months = ["202505", "202502", "202505", "202503", "202501", "202506", "202405", "x/202504"]
+    contents = [{name: export(*[line() for _ in range(30)]) for name in ("b.csv", "a/c.CSV")} for _ in months]
+    landed = [*zip(months, contents), ("202501", None), ("202412", {"a.csv": "wrong,header"})]
+    return [archive(number, month, content) for number, (month, content) in enumerate(landed)]
+
+
 def _awkward_snapshots(chance: random.Random) -> list[dict]:
     edge = 20 * MINUTE
     offsets = [0 * MINUTE, 5 * MINUTE, -5 * MINUTE, edge, -edge, edge + timedelta(microseconds=1), 30 * MINUTE]

@@ -94,7 +94,7 @@ def test_month_arithmetic_crosses_years():
 
 @dataclass
 class RowByRow:
-    """The sample network's archives, opened and merged one record at a time."""
+    """A network's archives, opened and merged one record at a time."""
 
     verdicts: list[tuple]
     records: list[dict]
@@ -153,9 +153,9 @@ def open_members(content):
 
 
 @pytest.fixture(scope="module")
-def model(sample_tables):
+def model(folder):
     def table(spec):
-        return pq.read_table(f"{sample_tables}/{spec.name}.parquet").to_pylist()
+        return pq.read_table(f"{folder}/{spec.name}.parquet").to_pylist()
 
     verdicts, records = [], []
     for row in sorted(table(TRIP_ARCHIVES), key=lambda row: row["archive_id"]):
@@ -180,18 +180,18 @@ def within(loaded, day):
     return loaded[0]["yyyymm"] <= f"{day:%Y%m}" <= loaded[-1]["yyyymm"]
 
 
-def test_sample_archives_are_checked_and_read_like_the_model(spark, sample_tables, model):
-    assert_rows(rides.validate_trip_archives(spark, sample_tables), model.verdicts)
-    assert_rows(rides.read_trip_archives(spark, sample_tables), [record.values() for record in model.records])
+def test_archives_are_checked_and_read_like_the_model(spark, folder, model):
+    assert_rows(rides.validate_trip_archives(spark, folder), model.verdicts)
+    assert_rows(rides.read_trip_archives(spark, folder), [record.values() for record in model.records])
 
 
-def test_sample_backfill_matches_the_model(spark, sample_tables, model):
+def test_the_backfill_matches_the_model(spark, folder, model):
     loaded, _, _, hourly = model.backfilled()
     expected = [row for row in hourly if within(loaded, row[1])]
-    assert_rows(rides.backfill_historical_trips(spark, sample_tables), expected)
+    assert_rows(rides.backfill_historical_trips(spark, folder), expected)
 
 
-def test_sample_recovery_matches_the_model(spark, sample_tables, model):
+def test_the_recovery_matches_the_model(spark, folder, model):
     loaded, all_rides, _, rebuilt = model.backfilled()
     hourly = [row for row in rebuilt if within(loaded, row[1])]
     hourly += [row for row in hourly_rows(model.trips.values(), model.codes) if not within(loaded, row[1])]
@@ -204,19 +204,19 @@ def test_sample_recovery_matches_the_model(spark, sample_tables, model):
         (month, read, started[month], out[month], back[month])
         for month, read in (model.ledger | Counter(record["yyyymm"] for record in loaded)).items()
     ]
-    assert_rows(rides.resume_backfill(spark, sample_tables), expected)
+    assert_rows(rides.resume_backfill(spark, folder), expected)
 
 
-def test_sample_archive_stream_matches_the_model(spark, sample_tables, model):
+def test_the_archive_stream_matches_the_model(spark, folder, model):
     added = model.new_rides(record for record in model.records if model.is_missing(record["yyyymm"]))
     expected = [[record[name] for name in TRIPS.stored_columns] for record in added]
-    assert_rows(streams.stream_trip_archives(spark, sample_tables), expected)
+    assert_rows(streams.stream_trip_archives(spark, folder), expected)
 
 
-def test_ingest_and_backfill_side_by_side_keep_each_others_stations(spark, sample_tables, model):
-    stations = refresh.concurrent_station_writes(spark, sample_tables)
+def test_ingest_and_backfill_side_by_side_keep_each_others_stations(spark, folder, model):
+    stations = refresh.concurrent_station_writes(spark, folder)
     _, _, added, _ = model.backfilled()
     assert added
     assert_rows(stations.where("written_by = 'backfill'").select("short_name", "station_id"), added.items())
     others = stations.where("written_by IS DISTINCT FROM 'backfill'").drop("written_by")
-    assert_matches_sql(others, sample_tables, polls_sql.UPSERT_STATIONS)
+    assert_matches_sql(others, folder, polls_sql.UPSERT_STATIONS)

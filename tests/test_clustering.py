@@ -119,13 +119,13 @@ def test_too_few_stations_are_refused(spark):
 
 
 @pytest.fixture(scope="module")
-def sample_scores(spark, sample_tables):
-    return {name: scores for name, *scores in rows_of(usage.standardize_usage(spark, sample_tables))}
+def station_scores(spark, folder):
+    return {name: scores for name, *scores in rows_of(usage.standardize_usage(spark, folder))}
 
 
-def test_the_sweep_reports_the_true_figures_of_settled_assignments(spark, sample_tables, sample_scores):
-    vectors = np.array(list(sample_scores.values()))
-    sweep = usage.kmeans_sweep(spark, sample_tables).toPandas().sort_values(["k", "station_id"])
+def test_the_sweep_reports_the_true_figures_of_settled_assignments(spark, folder, station_scores):
+    vectors = np.array(list(station_scores.values()))
+    sweep = usage.kmeans_sweep(spark, folder).toPandas().sort_values(["k", "station_id"])
     for k, rows in sweep.groupby("k"):
         labels = rows["cluster_id"].to_numpy()
         nearest, distances = reassigned(vectors, labels)
@@ -136,16 +136,16 @@ def test_the_sweep_reports_the_true_figures_of_settled_assignments(spark, sample
     assert (sweep["chosen"] == (sweep["silhouette"] == sweep["silhouette"].max())).all()
 
 
-def test_every_stored_cluster_of_the_sample_is_estimated_closely(spark, sample_tables, sample_scores):
-    stored = read_table(spark, sample_tables, STATION_CLUSTERS).toPandas()
+def test_every_stored_cluster_is_estimated_closely(spark, folder, station_scores):
+    stored = read_table(spark, folder, STATION_CLUSTERS).toPandas()
     expected = []
-    for version, members in stored[stored["station_id"].isin(sample_scores)].groupby("model_version"):
+    for version, members in stored[stored["station_id"].isin(station_scores)].groupby("model_version"):
         labels = members["cluster_id"].to_numpy()
-        exact = brute_silhouettes(np.array([sample_scores[name] for name in members["station_id"]]), labels)
+        exact = brute_silhouettes(np.array([station_scores[name] for name in members["station_id"]]), labels)
         for label in np.unique(labels):
             own = exact[labels == label]
             expected.append((version, label, len(own), pytest.approx(own.mean(), abs=0.02)))
-    assert rows_of(usage.approx_silhouette(spark, sample_tables)) == expected
+    assert rows_of(usage.approx_silhouette(spark, folder)) == expected
 
 
 def assert_refined_like_brute_force(refined, vectors):
@@ -156,9 +156,9 @@ def assert_refined_like_brute_force(refined, vectors):
     np.testing.assert_allclose(column(refined, "distance"), distances, atol=1e-12)
 
 
-def test_refining_the_sample_matches_brute_force(spark, sample_tables, sample_scores):
-    refined = usage.refine_station_clusters(spark, sample_tables)
-    assert_refined_like_brute_force(refined, np.array([*sample_scores.values()]))
+def test_refining_matches_brute_force(spark, folder, station_scores):
+    refined = usage.refine_station_clusters(spark, folder)
+    assert_refined_like_brute_force(refined, np.array([*station_scores.values()]))
 
 
 def test_a_cluster_that_loses_a_tie_for_all_its_members_is_gone(spark):

@@ -43,9 +43,9 @@ def test_duration_quantiles_are_real_lengths_within_half_a_percent_of_their_rank
         assert np.mean(SECONDS / 60 < minutes) <= share + 0.005 and np.mean(SECONDS / 60 <= minutes) >= share - 0.005
 
 
-def test_the_sketched_cutoff_is_within_half_a_percent_and_its_counts_are_exact(spark, sample_tables):
-    hours = [ts for ts, in rows_of(demand.demand_features(spark, sample_tables).dropna(), "ts")]
-    ((total, cutoff, train, test),) = rows_of(demand.approx_split_cutoff(spark, sample_tables))
+def test_the_sketched_cutoff_is_within_half_a_percent_and_its_counts_are_exact(spark, folder):
+    hours = [ts for ts, in rows_of(demand.demand_features(spark, folder).dropna(), "ts")]
+    ((total, cutoff, train, test),) = rows_of(demand.approx_split_cutoff(spark, folder))
     assert (total, train, test) == (len(hours), hours.index(cutoff), len(hours) - hours.index(cutoff))
     assert train <= 0.805 * total and train + hours.count(cutoff) >= 0.795 * total
 

@@ -66,5 +66,6 @@ def test_planning_a_backfill_does_not_read_archive_contents(plan_of):
     assert "content" not in plan_of(rides.missing_months)
 
 
-def test_archive_bytes_are_never_shuffled(plan_of):
+def test_archives_are_validated_in_place_and_spread_before_parsing(plan_of):
     assert shuffles(plan_of(rides.validate_trip_archives)) == 0
+    assert re.search("_field_texts.*Exchange.*_record_blocks", plan_of(rides.read_trip_archives), re.DOTALL)

@@ -35,9 +35,10 @@ from tests.building import (
     write_tables,
 )
 from tests.comparing import assert_matches_sql, rows_of, run_sql
-from tests.networks import awkward_network, patterned_network
+from tests.networks import patterned_network
 
 VERSION, NEXT_HOUR = "20250604T143000Z", NOW + 30 * MINUTE
+ARCHETYPES = {"commuter": "commuter hub", "leisure": "leisure / weekend"}
 RESULT_TABLES = (PREDICTIONS, ANOMALY_FLAGS, STATION_CLUSTERS, MODEL_RUNS)
 
 # For tests of bookkeeping rather than of accuracy.
@@ -96,6 +97,18 @@ def test_a_run_logs_its_errors_beside_the_baseline(spark, tables):
     assert (silhouette[5], mae[5], rmse[5]) == (None, pytest.approx(baseline["mae"]), pytest.approx(baseline["rmse"]))
 
 
+def test_planted_archetypes_are_recovered(spark, tables):
+    groups = rows_of(queries.cluster_stations(spark, tables).drop("cluster_id", "silhouette"))
+    assert groups == [(f"{kind}{n}", label, 2, VERSION) for kind, label in ARCHETYPES.items() for n in range(5)]
+
+
+def test_a_station_with_a_busy_hour_ahead_gets_a_high_live_forecast(spark, tables):
+    before_the_rush = queries.predict_live_demand(spark, tables, NOW - 7 * HOUR)
+    forecasts = dict(rows_of(before_the_rush, "station_id", "predicted_value"))
+    assert len(forecasts) == 11
+    assert all((value > 7) == name.startswith("commuter") for name, value in forecasts.items())
+
+
 def test_reloaded_models_score_as_before(spark, tables):
     values = queries.model_roundtrip(spark, tables).toPandas()
     stations_scored = values["model_name"].value_counts().to_dict()
@@ -106,8 +119,7 @@ def test_reloaded_models_score_as_before(spark, tables):
 
 def test_a_full_refresh_finds_what_was_planted(spark, tables):
     states = {row.station_id: row for row in refresh.full_refresh(spark, tables).collect()}
-    labels = {"commuter": "commuter hub", "leisure": "leisure / weekend"}
-    assert len(states) == 14 and all(row.cluster_label == labels.get(name[:-1]) for name, row in states.items())
+    assert len(states) == 14 and all(row.cluster_label == ARCHETYPES.get(name[:-1]) for name, row in states.items())
     assert all((row.predicted_value is None) == (row.capacity is None) for row in states.values())
     assert (states["opened"].num_bikes_available, states["opened"].total_departures) == (4, 1)
     assert (states["legacy:78"].name, states["legacy:78"].total_departures) == ("Stop 78", 0)
@@ -139,11 +151,10 @@ def test_live_scoring_overwrites_its_own_rows_and_keeps_all_others(warehouse, ta
     assert warehouse.read(PREDICTIONS).count() == 13
 
 
-def test_the_forecast_stream_scores_each_hour_from_what_its_last_poll_could_see(spark, tmp_path):
-    folder = write_tables(tmp_path, awkward_network())
-    scores = streams.stream_live_forecast(spark, folder)
+def test_the_forecast_stream_scores_each_hour_from_what_its_last_poll_could_see(spark, awkward_tables):
+    scores = streams.stream_live_forecast(spark, awkward_tables)
     inputs = scores.drop("model_version", "predicted_value")
-    assert assert_matches_sql(inputs, folder, streams_sql.LIVE_FORECAST_INPUTS) > 0
+    assert assert_matches_sql(inputs, awkward_tables, streams_sql.LIVE_FORECAST_INPUTS) > 0
     assert np.isfinite(np.array(rows_of(scores, "predicted_value"), float)).all()
 
 
