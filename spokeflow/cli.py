@@ -18,7 +18,7 @@ from spokeflow.errors import SpokeflowError
 from spokeflow.models.clustering import ClusterSettings
 from spokeflow.models.forecaster import ForestSettings
 from spokeflow.operators import audit, deliveries
-from spokeflow.periods import MonthRange, as_utc
+from spokeflow.periods import Clock, MonthRange, as_utc
 from spokeflow.plans import backfill, hourly, ingest, refresh, scoring, training
 from spokeflow.queries.catalog import all_queries
 from spokeflow.session import build_session
@@ -70,7 +70,7 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the monthly ride archives that are still missing."""
-    loaded = backfill.backfill(warehouse, _archives(warehouse, args), args.as_of, args.lookback_months, args.time_zone)
+    loaded = backfill.backfill(warehouse, _archives(warehouse, args), args.now(), args.lookback_months, args.time_zone)
     print(f"loaded {sum(loaded.values())} records for {len(loaded)} months")
 
 
@@ -81,18 +81,20 @@ def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _train(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Train the three models under one version and store their results."""
-    training.train_all(warehouse, args.as_of, _settings(args))
-    training.logged_metrics(warehouse, args.as_of).show(truncate=False)
+    as_of = args.now()
+    training.train_all(warehouse, as_of, _settings(args), args.now)
+    training.logged_metrics(warehouse, as_of).show(truncate=False)
 
 
 def _predict(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Forecast the coming hour with a saved model."""
-    print(f"stored {scoring.predict_live(warehouse, args.as_of, args.version).count()} forecasts")
+    print(f"stored {scoring.predict_live(warehouse, args.now(), args.version).count()} forecasts")
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Ingest, backfill, train and predict, in that order."""
-    refresh.refresh_all(warehouse, _polls(warehouse, args), _archives(warehouse, args), args.as_of, _settings(args))
+    landed = _polls(warehouse, args), _archives(warehouse, args)
+    refresh.refresh_all(warehouse, *landed, args.now(), _settings(args), args.now)
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -103,7 +105,7 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         streams = {
             "status": polls.ingest_status,
             "stations": polls.upsert_stations,
-            "archives": partial(rides.load_archives, as_of=args.as_of),
+            "archives": partial(rides.load_archives, now=args.now),
             "hourly": rides.maintain_hourly_demand,
             "board": snapshots.maintain_status_board,
             "features": snapshots.describe_snapshots,
@@ -135,7 +137,7 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show or export a ready-made query; also works on a plain folder of Parquet tables."""
     query = all_queries()[args.name]
-    options = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    options = {"as_of": args.now()} if "as_of" in inspect.signature(query).parameters else {}
     result = query(warehouse.spark, warehouse.root.path, **options)
     if args.where:
         result = result.where(args.where)
@@ -167,8 +169,16 @@ def _settings(args: argparse.Namespace) -> training.TrainingSettings:
     )
 
 
-def _moment(text: str) -> datetime:
-    return as_utc(datetime.fromisoformat(text))
+def _wall_clock() -> datetime:
+    return datetime.now(timezone.utc).replace(microsecond=0)
+
+
+def _stopped_clock(text: str) -> Clock:
+    try:
+        moment = as_utc(datetime.fromisoformat(text))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return lambda: moment
 
 
 def _month(text: str) -> str:
@@ -226,8 +236,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _time_options(parser: argparse.ArgumentParser) -> None:
-    now = datetime.now(timezone.utc).replace(microsecond=0)
-    parser.add_argument("--as-of", type=_moment, default=now, help="an ISO time, UTC unless it says so (default: now)")
+    explained = "an ISO time, UTC unless it says otherwise (default: now)"
+    parser.add_argument("--as-of", dest="now", metavar="TIME", type=_stopped_clock, default=_wall_clock, help=explained)
 
 
 def _poll_options(parser: argparse.ArgumentParser) -> None:

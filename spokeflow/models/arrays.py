@@ -5,6 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+DISTANCES_PER_STEP = 131_072
+
+# Below this share of a point's squared length, a squared distance found by cancellation has lost too many digits.
+CANCELLATION_LIMIT = 1e-6
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long vectors, one per row."""
@@ -21,3 +26,22 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         np.subtract.outer(left_axis, right_axis, out=step)
         total += np.square(step, out=step)
     return total
+
+
+def distance_sums(points: np.ndarray, sites: np.ndarray, blur: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each point and column of ``weights``: the weighted sum over sites of ``sqrt(squared distance + blur)``.
+
+    Squared distances come from one matrix product, a few rows at a time; close pairs are then redone directly.
+    """
+    lengths = np.square(points).sum(axis=1, keepdims=True)
+    left = np.hstack([points, lengths, np.ones_like(lengths)])
+    right = np.vstack([-2 * sites.T, np.ones(len(sites)), np.square(sites).sum(axis=1) + blur])
+    sums = np.empty((len(points), weights.shape[1]))
+    step = max(DISTANCES_PER_STEP // len(sites), 16)
+    for first in range(0, len(points), step):
+        rows = slice(first, first + step)
+        squared = left[rows] @ right
+        row, site = np.divmod(np.flatnonzero(squared <= CANCELLATION_LIMIT * lengths[rows]), len(sites))
+        squared[row, site] = np.square(points[first + row] - sites[site]).sum(axis=1) + blur[site]
+        sums[rows] = np.sqrt(squared, out=squared) @ weights
+    return sums

@@ -14,18 +14,21 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spokeflow.functions.vectors import squared_norm
-from spokeflow.models.arrays import squared_distances
+from spokeflow.models.arrays import distance_sums
 from spokeflow.storage.scratch import stage
 
 CLUSTER = ["grouping", "cluster_id"]
+TILE = ["row_block", "column_block"]
 
 MIN_BLOCK_ROWS = 2_048
 MAX_BLOCK_ROWS = 32_768
-DISTANCES_PER_STEP = 65_536
+
+# Rows that go to more tiles than this are spread out first, so that no task makes all the copies.
+MAX_COPIES_IN_PLACE = 16
 
 # The cells of the estimate: each shell around a cluster's mean reaches this much further than the
 # last, and directions are rounded to this many steps per unit.
@@ -33,6 +36,9 @@ SHELL_GROWTH = 1.5
 DIRECTION_STEPS = 1.5
 INNERMOST_RADIUS = 1e-9
 
+# A smaller cluster would have about as many cells as members, so it is measured exactly.
+SUMMARIZE_FROM = 64
+
 
 def silhouettes(points: DataFrame, assignments: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Every member's exact silhouette. The arithmetic grows with the square of the number of stations."""
@@ -40,17 +46,17 @@ def silhouettes(points: DataFrame, assignments: DataFrame, max_block_rows: int =
         *CLUSTER, F.col("station_id").alias("site"), "vector", F.lit(1).alias("weight"), F.lit(0.0).alias("blur")
     )
     stations = points.count()
-    return _scores(_distance_sums(points, stations, sites, stations, max_block_rows), assignments)
+    return _scores(_cluster_totals(points, stations, sites, stations, max_block_rows), assignments)
 
 
 def approx_silhouettes(points: DataFrame, assignments: DataFrame, dimensions: int) -> DataFrame:
     """Every member's estimated silhouette, in time linear in the number of stations.
 
     Nothing is sampled. Each cluster is summarized by cells whose size is proportional to their distance
-    from its mean, so their number stays bounded and mean distances are off by about a percent.
+    from its mean, so their number stays bounded and mean distances are typically within a percent.
     """
     cells = stage(_cells(assignments.join(points, "station_id"), dimensions))
-    return _scores(_distance_sums(points, points.count(), cells, cells.count(), MAX_BLOCK_ROWS), assignments)
+    return _scores(_cluster_totals(points, points.count(), cells, cells.count(), MAX_BLOCK_ROWS), assignments)
 
 
 def _cells(members: DataFrame, dimensions: int) -> DataFrame:
@@ -62,36 +68,39 @@ def _cells(members: DataFrame, dimensions: int) -> DataFrame:
     shell = F.floor(F.log(SHELL_GROWTH, "radius"))
     direction = [F.floor(offset / F.col("radius") * DIRECTION_STEPS + 0.5) for offset in offsets]
     variance = sum(map(F.var_pop, axes))
+    itself, cell = F.concat(F.lit("station "), "station_id"), F.concat_ws(" ", shell, *direction, *CLUSTER)
     return (
-        members.join(members.groupBy(CLUSTER).agg(mean.alias("centre")), CLUSTER)
+        members.join(members.groupBy(CLUSTER).agg(mean.alias("centre"), F.count("*").alias("size")), CLUSTER)
         .withColumn("radius", radius)
-        .groupBy(*CLUSTER, F.concat_ws(" ", *CLUSTER, shell, *direction).alias("site"))
+        .groupBy(*CLUSTER, F.when(F.col("size") < SUMMARIZE_FROM, itself).otherwise(cell).alias("site"))
         .agg(mean.alias("vector"), F.count("*").alias("weight"), (variance * (1 - 1 / dimensions)).alias("blur"))
     )
 
 
-def _distance_sums(points: DataFrame, rows: int, sites: DataFrame, columns: int, max_block_rows: int) -> DataFrame:
+def _cluster_totals(points: DataFrame, rows: int, sites: DataFrame, columns: int, max_block_rows: int) -> DataFrame:
     """For each point and cluster: the cluster's ``members`` and the ``total`` distance to them."""
     cores = points.sparkSession.sparkContext.defaultParallelism
     column_blocks = max(math.ceil(columns / max_block_rows), 1)
     row_blocks = max(math.ceil(rows / max_block_rows), min(math.ceil(rows / MIN_BLOCK_ROWS), 2 * cores), 1)
-
-    def block_of(key: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    tile = ["row_block", "column_block"]
     tasks = min(row_blocks * column_blocks, 16 * cores)
-    left = points.select("*", block_of("station_id", row_blocks).alias(tile[0]), every(column_blocks).alias(tile[1]))
-    right = sites.select("*", every(row_blocks).alias(tile[0]), block_of("site", column_blocks).alias(tile[1]))
-    right = right.withColumnRenamed("vector", "position")
+
+    def tiled(side: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
+        """Hash the rows into their ``own`` blocks, and send a copy to each block of the ``other`` side."""
+        (own_axis, own_blocks), (other_axis, copies) = own, other
+        if copies > MAX_COPIES_IN_PLACE:
+            side = side.repartition(tasks, key)
+        block = F.pmod(F.xxhash64(key), F.lit(own_blocks)).cast("int").alias(own_axis)
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other_axis)
+        return side.select("*", block, every_other).repartition(tasks, *TILE).groupBy(TILE)
+
+    down, across = zip(TILE, (row_blocks, column_blocks))
+    left = tiled(points, "station_id", down, across)
+    right = tiled(sites.withColumnRenamed("vector", "position"), "site", across, down)
     grouping_type = sites.schema["grouping"].dataType.simpleString()
     schema = f"station_id string, grouping {grouping_type}, other_id bigint, members bigint, total double"
-    tiles = left.repartition(tasks, *tile).groupBy(tile).cogroup(right.repartition(tasks, *tile).groupBy(tile))
     return (
-        tiles.applyInPandas(_tile_sums, schema)
+        left.cogroup(right)
+        .applyInPandas(_tile_sums, schema)
         .groupBy("station_id", "grouping", "other_id")
         .agg(F.sum("members").alias("members"), F.sum("total").alias("total"))
     )
@@ -103,20 +112,16 @@ def _tile_sums(points: pd.DataFrame, sites: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame()
     weights = sites.pivot(index="site", columns=CLUSTER, values="weight").fillna(0)
     places = sites.drop_duplicates("site").set_index("site").loc[weights.index]
-    positions, blur = np.asfortranarray(np.stack(places["position"].to_numpy())), places["blur"].to_numpy()
-    vectors, membership = np.stack(points["vector"].to_numpy()), weights.to_numpy(np.float64)
-    step = max(DISTANCES_PER_STEP // len(positions), 8)
-    totals = [
-        np.sqrt(squared_distances(vectors[first : first + step], positions) + blur) @ membership
-        for first in range(0, len(vectors), step)
-    ]
+    membership = weights.to_numpy(np.float64)
+    vectors, positions = np.stack(points["vector"].to_numpy()), np.stack(places["position"].to_numpy())
+    totals = distance_sums(vectors, positions, places["blur"].to_numpy(), membership)
     return pd.DataFrame(
         {
             "station_id": np.repeat(points["station_id"].to_numpy(), weights.shape[1]),
             "grouping": np.tile(weights.columns.get_level_values("grouping"), len(points)),
             "other_id": np.tile(weights.columns.get_level_values("cluster_id"), len(points)),
             "members": np.tile(membership.sum(axis=0).astype(np.int64), len(points)),
-            "total": np.vstack(totals).ravel(),
+            "total": totals.ravel(),
         }
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from spokeflow import schemas
 from spokeflow.functions.rules import RISK_TYPES
 from spokeflow.operators.deliveries import REQUIRED_FIELDS
 from spokeflow.schemas import TableSpec
+from spokeflow.session import run_together
 
 
 @dataclass(frozen=True)
@@ -49,46 +50,44 @@ RULES: Mapping[TableSpec, Rules] = {
 
 def audit(tables: Mapping[TableSpec, DataFrame], stations: DataFrame) -> DataFrame:
     """One row per table and rule: its distinct rows, and how many of them break the rule."""
-    reports = []
-    for spec, rows in tables.items():
-        rules, distinct = RULES[spec], rows.distinct()
-        report = _own_rules(distinct, rules)
-        if rules.foreign_keys:
-            report = report.unionByName(_foreign_key_rule(distinct, rules, stations))
-        reports.append(report.select(F.lit(spec.name).alias("table_name"), "rule", "checked_rows", "violations"))
-    return reduce(DataFrame.unionByName, reports)
-
-
-def _own_rules(rows: DataFrame, rules: Rules) -> DataFrame:
-    """All rules that need no other table, from one aggregation by the unique key."""
-    broken = {"not_null": reduce(or_, [F.col(name).isNull() for name in rules.required])}
+    checks = [partial(_audit_table, spec, rows, stations) for spec, rows in tables.items()]
+    return reduce(DataFrame.unionByName, run_together(stations.sparkSession, checks))
+
+
+def _audit_table(spec: TableSpec, rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Rows are counted per station before any lookup, so a busy station cannot skew it."""
+    rules = RULES[spec]
+    distinct, surplus = _distinct_rows(rows, rules.unique)
+    broken = {"not_null": reduce(or_, map(F.isnull, rules.required))}
     if rules.check:
         broken["check"] = ~F.expr(rules.check)
-    per_key = rows.groupBy(*rules.unique).agg(
-        F.count("*").alias("rows"), *[F.count_if(condition).alias(rule) for rule, condition in broken.items()]
-    )
-    has_key = reduce(and_, [F.col(name).isNotNull() for name in rules.unique])
-    totals = per_key.agg(
-        _total(F.col("rows")).alias("checked_rows"),
-        _total(F.when(has_key, F.col("rows") - 1)).alias("unique"),
-        *[_total(F.col(rule)).alias(rule) for rule in broken],
+    counted = distinct.groupBy(*rules.foreign_keys).agg(
+        F.count("*").alias("checked_rows"), *[F.count_if(condition).alias(rule) for rule, condition in broken.items()]
     )
-    return totals.unpivot("checked_rows", [*broken, "unique"], "rule", "violations")
+    if rules.foreign_keys:
+        counted = _count_dangling(counted, rules, stations)
+    totals = counted.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counted.columns])
+    report = totals.withColumn("unique", surplus).unpivot("checked_rows", None, "rule", "violations")
+    return report.select(F.lit(spec.name).alias("table_name"), "rule", "checked_rows", "violations")
+
+
+def _distinct_rows(rows: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, Column]:
+    """The distinct rows, and how many of them come after the first of their key.
 
+    In a sound table no key repeats. That is checked on the keys alone, which spares shuffling whole rows.
+    """
+    if rows.groupBy(*key).count().where(F.col("count") > 1).isEmpty():
+        return rows, F.lit(0)
+    distinct = rows.distinct()
+    has_key = reduce(and_, map(F.isnotnull, key))
+    return distinct, distinct.agg(F.count_if(has_key) - F.count_distinct(*key)).scalar()
 
-def _foreign_key_rule(rows: DataFrame, rules: Rules, stations: DataFrame) -> DataFrame:
-    """Rows are counted per station before the lookup, so a busy station cannot skew it."""
-    counted = rows.groupBy(*rules.foreign_keys).agg(F.count("*").alias("rows"))
+
+def _count_dangling(counted: DataFrame, rules: Rules, stations: DataFrame) -> DataFrame:
+    """Replace the foreign key columns by the number of rows in which one of them matches no station."""
     known = stations.select(rules.station_column).distinct()
+    counts = [name for name in counted.columns if name not in rules.foreign_keys]
     for name in rules.foreign_keys:
         counted = counted.join(known.toDF(name).withColumn(f"{name}_known", F.lit(True)), name, "left")
-    dangling = reduce(or_, [F.col(name).isNotNull() & F.col(f"{name}_known").isNull() for name in rules.foreign_keys])
-    return counted.agg(
-        F.lit("foreign_key").alias("rule"),
-        _total(F.col("rows")).alias("checked_rows"),
-        _total(F.when(dangling, F.col("rows"))).alias("violations"),
-    )
-
-
-def _total(counts: Column) -> Column:
-    return F.coalesce(F.sum(counts), F.lit(0))
+    dangling = reduce(or_, [F.isnotnull(name) & F.isnull(f"{name}_known") for name in rules.foreign_keys])
+    return counted.select(*counts, F.when(dangling, F.col("checked_rows")).alias("foreign_key"))

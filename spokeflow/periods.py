@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
+# Tells the time to jobs that run long enough for it to matter.
+Clock = Callable[[], datetime]
+
 
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC; a time without a zone is taken as UTC."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.operators import current
 from spokeflow.operators.demand import with_station_id
-from spokeflow.periods import coming_hour, version_stamp
+from spokeflow.periods import Clock, coming_hour, version_stamp
 from spokeflow.plans import backfill, ingest, scoring, training
 from spokeflow.schemas import ANOMALY_FLAGS, PREDICTIONS, SNAPSHOTS, STATION_CLUSTERS, STATIONS, TRIPS
 from spokeflow.session import run_together
@@ -22,11 +22,12 @@ def refresh_all(
     archives: DataFrame,
     as_of: datetime,
     settings: training.TrainingSettings = training.DEFAULTS,
+    now: Clock | None = None,
 ) -> None:
     """Ingest, backfill, train and score, each on the tables that the step before left."""
     ingest.ingest_polls(warehouse, polls)
     backfill.backfill(warehouse, archives, as_of)
-    version = training.train_all(warehouse, as_of, settings)
+    version = training.train_all(warehouse, as_of, settings, now)
     scoring.predict_live(warehouse, as_of, version)
 
 

@@ -19,7 +19,7 @@ from spokeflow.models.clustering import ClusterSettings, StationClusterer, Usage
 from spokeflow.models.forecaster import Forecaster, ForestSettings
 from spokeflow.models.isolation import IsolationForest, IsolationSettings, with_severity
 from spokeflow.operators import demand_features, evaluation, readiness, snapshot_features, usage
-from spokeflow.periods import as_utc, day_label, midnight_before, version_stamp
+from spokeflow.periods import Clock, as_utc, day_label, midnight_before, version_stamp
 from spokeflow.plans import results
 from spokeflow.plans.hourly import ensure_hourly, stored_hourly
 from spokeflow.schemas import MODEL_RUNS, SILHOUETTE_METRIC, SNAPSHOTS, STATIONS, TRIPS
@@ -43,19 +43,27 @@ class TrainingSettings:
 DEFAULTS = TrainingSettings()
 
 
-def train_all(warehouse: Warehouse, as_of: datetime, settings: TrainingSettings = DEFAULTS) -> str:
+def train_all(
+    warehouse: Warehouse, as_of: datetime, settings: TrainingSettings = DEFAULTS, now: Clock | None = None
+) -> str:
     """Train and score the three models side by side, and return their version. Stale data stops the run first."""
     verdict = readiness.readiness(_snapshots_since(warehouse, as_of, days=1), warehouse.read(TRIPS), as_of).first()
     if not verdict.ready:
         raise NotEnoughData(f"not ready to train: {verdict.reason}")
     ensure_hourly(warehouse)
-    jobs = (forecast_demand, detect_anomalies, cluster_stations)
+    jobs = (partial(forecast_demand, now=now), detect_anomalies, cluster_stations)
     run_together(warehouse.spark, [partial(job, warehouse, as_of, settings) for job in jobs])
     return verdict.model_version
 
 
-def forecast_demand(warehouse: Warehouse, as_of: datetime, settings: TrainingSettings = DEFAULTS) -> DataFrame:
-    """Fit the forecaster on the earlier rows, and store its backtest on the later ones with its errors."""
+def forecast_demand(
+    warehouse: Warehouse, as_of: datetime, settings: TrainingSettings = DEFAULTS, now: Clock | None = None
+) -> DataFrame:
+    """Fit the forecaster on the earlier rows, and store its backtest on the later ones with its errors.
+
+    The version with the newest prediction is the one served. Pass ``now`` if live scoring goes on
+    during training: the backtest is then stamped when it is written, so that the new version takes over.
+    """
     version = version_stamp(as_of)
     train, test = demand_split(warehouse, as_of, settings)
     model = warehouse.models.load_or_fit(Forecaster, version, train, settings.forest)
@@ -69,7 +77,7 @@ def forecast_demand(warehouse: Warehouse, as_of: datetime, settings: TrainingSet
             "predicted_value",
         )
     )
-    results.store_predictions(warehouse, backtest, as_of)
+    results.store_predictions(warehouse, backtest, now() if now else as_of)
     _log_run(warehouse, Forecaster.NAME, as_of, evaluation.backtest_metrics(backtest))
     return backtest
 

@@ -67,7 +67,7 @@ def stream_anomaly_features(spark: SparkSession, folder: str) -> DataFrame:
 def stream_trip_archives(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The rides that a stream of the archives adds, each with the archive that brought it."""
     warehouse = Warehouse.working_copy(spark, folder, schemas.LEDGER, STATIONS, TRIPS)
-    start = partial(rides.load_archives, warehouse, as_of=as_of)
+    start = partial(rides.load_archives, warehouse, now=lambda: as_of)
     replay(read_table(spark, folder, TRIP_ARCHIVES), TRIP_ARCHIVES, ["archive_id"], start)
     return warehouse.table(TRIPS).read(provenance=True).where(F.col("archive_id").isNotNull())
 

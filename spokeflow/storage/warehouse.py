@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.errors import WriteConflict
-from spokeflow.schemas import TableSpec, ddl
+from spokeflow.schemas import STORED_TABLES, TableSpec, ddl
 from spokeflow.session import run_together
 from spokeflow.storage.files import Location
 from spokeflow.storage.registry import ModelRegistry
@@ -54,6 +54,10 @@ class Warehouse:
                 copies.append(partial(table.overwrite, read_table(self.spark, folder, spec)))
         run_together(self.spark, copies)
 
+    def exists(self) -> bool:
+        """Whether any table has been written here."""
+        return any(self.table(spec).exists() for spec in STORED_TABLES.values())
+
     def table(self, spec: TableSpec) -> Table:
         """The table declared by ``spec``."""
         return Table(self.root, spec)
@@ -64,11 +68,14 @@ class Warehouse:
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read a table from a warehouse, or from a folder with one ``<name>.parquet`` per table."""
-    table = Table(Location(spark, folder), spec)
-    if table.exists():
-        return table.read()
-    return read_parquet(spark, _plain_table(spark, folder, spec).path, spec)
+    """Read a table from a folder with one ``<name>.parquet`` per table, or from a warehouse.
+
+    In a warehouse, a table that no job has written yet is empty. Anywhere else it is an error.
+    """
+    plain, warehouse = _plain_table(spark, folder, spec), Warehouse(spark, folder)
+    if spec.name in STORED_TABLES and not plain.exists() and warehouse.exists():
+        return warehouse.read(spec)
+    return read_parquet(spark, plain.path, spec)
 
 
 def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.operators import deliveries, demand, keyed
-from spokeflow.periods import MonthRange
+from spokeflow.periods import Clock, MonthRange
 from spokeflow.plans import backfill
 from spokeflow.plans.hourly import ensure_hourly
 from spokeflow.schemas import HOURLY_DEMAND, LEDGER, STATIONS, TRIPS
@@ -24,7 +22,7 @@ def load_archives(
     warehouse: Warehouse,
     archives: DataFrame,
     run: StreamRun,
-    as_of: datetime,
+    now: Clock,
     lookback_months: int = deliveries.LOOKBACK_MONTHS,
 ) -> StreamingQuery:
     """Store the new rides of each valid archive of a recent month that is not in the ledger.
@@ -32,9 +30,10 @@ def load_archives(
     A refused archive holds up no other. The ledger is left to the backfill, because a stream cannot
     know when a month is complete.
     """
-    recent = set(MonthRange.before(as_of, lookback_months).labels)
 
     def handle(batch: DataFrame, _: BatchMark) -> None:
+        as_of = now()
+        recent = set(MonthRange.before(as_of, lookback_months).labels)
         loaded = warehouse.read(LEDGER).where(F.col("yyyymm").isin(recent)).select("yyyymm").collect()
         wanted = zips.of_months(batch, recent - {row.yyyymm for row in loaded})
         backfill.quarantine_archives(warehouse, wanted)

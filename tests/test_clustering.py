@@ -72,11 +72,12 @@ def test_lone_and_coinciding_members_score_zero_and_one_cluster_scores_nothing(s
     assert rows_of(scores, "grouping", "silhouette") == [(0, 0.0)] * 4
 
 
-def test_silhouettes_are_exact_across_many_tiles(spark):
+@pytest.mark.parametrize("block_rows", [70, 11])
+def test_silhouettes_are_exact_across_many_tiles(spark, block_rows):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(200, 5))
     groupings = [random.integers(0, 4, 200) * 10**12, vectors[:, 0] > 0]
-    scores = silhouettes(*grouped(spark, vectors, groupings), max_block_rows=70)
+    scores = silhouettes(*grouped(spark, vectors, groupings), max_block_rows=block_rows)
     expected = np.concatenate([brute_silhouettes(vectors, labels) for labels in groupings])
     np.testing.assert_allclose(column(scores, "silhouette", "grouping"), expected, atol=1e-12)
 

@@ -17,7 +17,7 @@ from spokeflow.session import run_together
 from spokeflow.storage import scratch
 from spokeflow.storage.files import Location
 from spokeflow.storage.table import BatchMark
-from spokeflow.storage.warehouse import read_table
+from spokeflow.storage.warehouse import Warehouse, read_table
 from tests.building import DAY, NOW, fill, frame, hourly_row, record_of, ride, write_tables
 from tests.comparing import rows_of
 
@@ -143,6 +143,15 @@ def test_exactly_one_of_many_publishers_wins(spark, tmp_path):
     assert [path.name for path in files_in(tmp_path)] == ["winner.json"]
 
 
+def test_tables_work_on_a_file_system_that_is_not_the_local_one(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    mounted = Warehouse(spark, "viewfs://cluster/shared/warehouse")
+    for severity in (0.1, 0.2):
+        mounted.table(ANOMALY_FLAGS).upsert(flags(spark, ("a", "1", severity)))
+    assert stored_flags(mounted) == [("a", "1", 0.2)]
+    assert [(mounted.root / "once.json").publish_text(text) for text in "ab"] == [True, False]
+
+
 def test_a_replayed_batch_is_applied_once_per_stream(spark, warehouse):
     counts = frame(spark, HOURLY_DEMAND, [hourly_row("a", NOW, 1)])
     for mark in [BatchMark("x", 0), BatchMark("x", 0), BatchMark("x", 1), BatchMark("y", 0), BatchMark("x", 1)]:

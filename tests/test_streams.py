@@ -98,8 +98,8 @@ def test_a_refused_archive_holds_up_no_other_of_its_month(warehouse, deliver):
     def landed(archive_id, code):
         return archive(archive_id, "202505", {"a.csv": export(csv_line("r", code, code, "2025-05-10 08:00:00"))})
 
-    deliver(rides.load_archives, TRIP_ARCHIVES, [archive(1, "202505", b"not a zip"), landed(2, "first")], as_of=NOW)
-    deliver(rides.load_archives, TRIP_ARCHIVES, [landed(3, "second")], as_of=NOW)
+    for batch in ([archive(1, "202505", b"not a zip"), landed(2, "first")], [landed(3, "second")]):
+        deliver(rides.load_archives, TRIP_ARCHIVES, batch, now=lambda: NOW)
     assert rows_of(warehouse.table(TRIPS).read(provenance=True), "start_station_id", "archive_id") == [("first", 2)]
     assert rows_of(warehouse.read(STATIONS), "station_id") == [("legacy:first",), ("legacy:second",)]
     assert rows_of(warehouse.read(schemas.REJECTED_ARCHIVES), "archive_id") == [(1,)]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from spokeflow import schemas
 from spokeflow.errors import ModelNotFound, NotEnoughData
@@ -151,6 +150,13 @@ def test_live_scoring_overwrites_its_own_rows_and_keeps_all_others(warehouse, ta
     assert warehouse.read(PREDICTIONS).count() == 13
 
 
+def test_a_new_version_takes_over_from_one_that_kept_scoring_during_training(warehouse, tables):
+    warehouse.start_from(tables, schemas.BASE_TABLES)
+    assert scoring.served_forecast_version(warehouse) == "served"
+    training.forecast_demand(warehouse, NOW - 2 * HOUR, SMALL, now=lambda: NOW)
+    assert scoring.served_forecast_version(warehouse) == "20250604T123000Z"
+
+
 def test_the_forecast_stream_scores_each_hour_from_what_its_last_poll_could_see(spark, awkward_tables):
     scores = streams.stream_live_forecast(spark, awkward_tables)
     inputs = scores.drop("model_version", "predicted_value")
