@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.plans import refresh
+from spokeflow.plans.training import DEFAULTS, TrainingSettings
 from spokeflow.queries import DEFAULT_AS_OF
 from spokeflow.schemas import BASE_TABLES, FEED_POLLS, LEDGER, SNAPSHOTS, STATIONS, TRIP_ARCHIVES, TRIPS
 from spokeflow.storage.warehouse import Warehouse, read_table
 
 
-def full_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, settings: TrainingSettings = DEFAULTS
+) -> DataFrame:
     """Go from raw polls and archives to fresh models, and return each station's resulting state."""
     warehouse = Warehouse.working_copy(spark, folder, *BASE_TABLES)
     polls, archives = read_table(spark, folder, FEED_POLLS), read_table(spark, folder, TRIP_ARCHIVES)
-    refresh.refresh_all(warehouse, polls, archives, as_of)
+    refresh.refresh_all(warehouse, polls, archives, as_of, settings)
     return refresh.station_states(warehouse, as_of)
 
 

@@ -13,6 +13,7 @@ from spokeflow.operators.demand_features import LAGS
 from spokeflow.periods import version_stamp
 from spokeflow.plans import training
 from spokeflow.plans.hourly import stored_hourly
+from spokeflow.plans.training import DEFAULTS, TrainingSettings
 from spokeflow.queries import DEFAULT_AS_OF
 from spokeflow.schemas import FEED_POLLS, SNAPSHOTS, STATIONS, TRIP_ARCHIVES, TRIP_ROWS, TRIPS
 from spokeflow.storage.warehouse import Warehouse, read_table
@@ -36,10 +37,12 @@ def stream_station_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(STATIONS)
 
 
-def stream_live_forecast(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stream_live_forecast(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, settings: TrainingSettings = DEFAULTS
+) -> DataFrame:
     """The last score of every station and hour over a stream of the polls, from a forecaster trained at ``as_of``."""
     warehouse, version = Warehouse.working_copy(spark, folder, STATIONS, SNAPSHOTS, TRIPS), version_stamp(as_of)
-    training.restore_forecaster(warehouse, as_of, version)
+    training.restore_forecaster(warehouse, as_of, version, settings)
     forecast = polls.LiveForecast(warehouse, version, fixed_stations=warehouse.read(STATIONS))
     replay(read_table(spark, folder, FEED_POLLS), FEED_POLLS, ["poll_id"], forecast.start)
     scores = warehouse.table(schemas.PREDICTIONS).read(provenance=True)

@@ -2,27 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spokeflow.models.clustering import ClusterSettings, StationClusterer
-from spokeflow.models.forecaster import Forecaster
 from spokeflow.models.isolation import IsolationForest
-from spokeflow.operators import keyed, readiness
-from spokeflow.periods import version_stamp
-from spokeflow.plans import scoring, training
-from spokeflow.plans.hourly import ensure_hourly
+from spokeflow.operators import readiness
+from spokeflow.plans import roundtrip, scoring, training
+from spokeflow.plans.training import DEFAULTS, TrainingSettings
 from spokeflow.queries import DEFAULT_AS_OF
 from spokeflow.queries.demand import demand_features
 from spokeflow.queries.stock import anomaly_features
 from spokeflow.queries.usage import usage_features
 from spokeflow.schemas import ANOMALY_FLAGS, MODEL_RUNS, PREDICTIONS, SNAPSHOTS, STATION_CLUSTERS, STATIONS, TRIPS
-from spokeflow.session import run_together
-from spokeflow.storage.registry import Model
 from spokeflow.storage.scratch import stage
 from spokeflow.storage.warehouse import Warehouse, read_table
 
@@ -35,22 +27,28 @@ def readiness_gate(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
 def training_input_guards(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Whether each model has enough usable rows, found out without fitting anything."""
     demand, snapshots = demand_features(spark, folder, as_of), anomaly_features(spark, folder, as_of)
-    return readiness.input_guards(demand, snapshots, usage_features(spark, folder), ClusterSettings().min_stations)
+    return readiness.input_guards(demand, snapshots, usage_features(spark, folder), DEFAULTS.clusters.min_stations)
 
 
-def train_demand_forecast(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def train_demand_forecast(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, settings: TrainingSettings = DEFAULTS
+) -> DataFrame:
     """Train and save the forecaster, and return its backtest beside the truth and the baseline."""
-    return training.forecast_demand(Warehouse.working_copy(spark, folder, STATIONS, TRIPS), as_of)
+    return training.forecast_demand(Warehouse.working_copy(spark, folder, STATIONS, TRIPS), as_of, settings)
 
 
-def detect_station_anomalies(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def detect_station_anomalies(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, settings: TrainingSettings = DEFAULTS
+) -> DataFrame:
     """Train and save the anomaly detector, and return the snapshots that it flags."""
-    return training.detect_anomalies(Warehouse.working_copy(spark, folder, STATIONS, SNAPSHOTS), as_of)
+    return training.detect_anomalies(Warehouse.working_copy(spark, folder, STATIONS, SNAPSHOTS), as_of, settings)
 
 
-def cluster_stations(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def cluster_stations(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, settings: TrainingSettings = DEFAULTS
+) -> DataFrame:
     """Train and save the clusterer, and return every station's labelled group."""
-    return training.cluster_stations(Warehouse.working_copy(spark, folder, STATIONS, TRIPS), as_of)
+    return training.cluster_stations(Warehouse.working_copy(spark, folder, STATIONS, TRIPS), as_of, settings)
 
 
 def isolation_scores(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -59,54 +57,30 @@ def isolation_scores(spark: SparkSession, folder: str, as_of: datetime = DEFAULT
     return training.anomaly_scores(IsolationForest.fit(rows), rows)
 
 
-def train_and_score_models(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def train_and_score_models(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, settings: TrainingSettings = DEFAULTS
+) -> DataFrame:
     """Do the daily training run, and return the metrics that it logged."""
     tables = (STATIONS, TRIPS, SNAPSHOTS, PREDICTIONS, ANOMALY_FLAGS, STATION_CLUSTERS, MODEL_RUNS)
     warehouse = Warehouse.working_copy(spark, folder, *tables)
-    training.train_all(warehouse, as_of)
+    training.train_all(warehouse, as_of, settings)
     return training.logged_metrics(warehouse, as_of)
 
 
-def predict_live_demand(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def predict_live_demand(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, settings: TrainingSettings = DEFAULTS
+) -> DataFrame:
     """Score the coming hour with the served version, and return the stored forecasts.
 
     A folder of tables holds no models, so a forecaster is first trained and saved under that version.
     """
     warehouse = Warehouse.working_copy(spark, folder, STATIONS, TRIPS, SNAPSHOTS, PREDICTIONS)
-    training.restore_forecaster(warehouse, as_of, scoring.served_forecast_version(warehouse))
+    training.restore_forecaster(warehouse, as_of, scoring.served_forecast_version(warehouse), settings)
     return scoring.predict_live(warehouse, as_of)
 
 
-def model_roundtrip(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def model_roundtrip(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, settings: TrainingSettings = DEFAULTS
+) -> DataFrame:
     """Train, save and reload all three models, and set each station's value before and after side by side."""
-    warehouse = Warehouse.working_copy(spark, folder, STATIONS, TRIPS, SNAPSHOTS)
-    version = version_stamp(as_of)
-    ensure_hourly(warehouse)
-
-    def compare(fitted: Model, apply: Callable[..., DataFrame], inputs: DataFrame, output: str) -> DataFrame:
-        warehouse.models.save(fitted, version)
-        loaded = warehouse.models.load(type(fitted), version)
-        before = apply(fitted, inputs).select(*inputs.columns, F.col(output).cast("double").alias("fitted_value"))
-        return apply(loaded, before).select(
-            F.lit(fitted.NAME).alias("model_name"),
-            "station_id",
-            F.lit(version).alias("model_version"),
-            "fitted_value",
-            F.col(output).cast("double").alias("loaded_value"),
-        )
-
-    def forecaster() -> DataFrame:
-        train, _ = training.demand_split(warehouse, as_of)
-        inputs = scoring.live_inputs(warehouse, as_of)
-        return stage(compare(Forecaster.fit(train), Forecaster.predict, inputs, "predicted_value"))
-
-    def detector() -> DataFrame:
-        rows = training.anomaly_inputs(warehouse, as_of)
-        newest = keyed.last_per_key(rows, ["station_id"], ["ts"])
-        return stage(compare(IsolationForest.fit(rows), IsolationForest.score, newest, "anomaly_score"))
-
-    def clusterer() -> DataFrame:
-        space = training.usage_space(warehouse)
-        return stage(compare(StationClusterer.fit(space), StationClusterer.assign, space.usage, "cluster_id"))
-
-    return reduce(DataFrame.unionByName, run_together(spark, [forecaster, detector, clusterer]))
+    return roundtrip.save_and_reload(Warehouse.working_copy(spark, folder, STATIONS, TRIPS, SNAPSHOTS), as_of, settings)

@@ -6,27 +6,25 @@ all other tables use ``station_id``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from spokeflow.functions import clock
+from spokeflow import partitioning
+from spokeflow.partitioning import UNPARTITIONED, Partitioning
 
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """The declaration of one table.
 
-    ``partition`` gives each row's partition label. ``provenance`` columns tell which input brought
-    a row; the jobs fill them, and readers see them only on request.
+    Where the key decides a row's partition, a keyed write looks only at the partitions that it touches.
+    ``provenance`` columns tell which input brought a row; the jobs fill them, and readers see them only on request.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
-    partition: Callable[[], Column] = lambda: F.lit("all")
+    partitions: Partitioning = UNPARTITIONED
     key_decides_partition: bool = True
     provenance: Mapping[str, str] = field(default_factory=dict)
 
@@ -114,7 +112,7 @@ SNAPSHOTS = TableSpec(
         "is_returning": "boolean",
     },
     key=("station_id", "ts"),
-    partition=lambda: clock.utc_date("ts").cast("string"),
+    partitions=partitioning.by_day("ts"),
     provenance={"poll_id": "bigint"},
 )
 
@@ -130,7 +128,7 @@ TRIPS = TableSpec(
         "member_casual": "string",
     },
     key=("ride_id",),
-    partition=lambda: clock.utc_month("started_at"),
+    partitions=partitioning.by_month("started_at"),
     key_decides_partition=False,
     provenance={"archive_id": "bigint"},
 )
@@ -152,7 +150,7 @@ HOURLY_DEMAND = TableSpec(
         "net_flow": "bigint",
     },
     key=("station_id", "date", "hour"),
-    partition=lambda: clock.month_label("date"),
+    partitions=partitioning.BY_MONTH_OF_DATE,
 )
 
 # Model results
@@ -172,7 +170,7 @@ PREDICTIONS = TableSpec(
         "generated_at": "timestamp",
     },
     key=("station_id", "target_ts", "model_version"),
-    partition=lambda: F.concat_ws("_", "model_version", clock.utc_date("target_ts").cast("string")),
+    partitions=partitioning.by_version_and_day("target_ts"),
     provenance={
         "poll_id": "bigint",
         "hist_avg_hour_dow": "double",
@@ -192,7 +190,7 @@ ANOMALY_FLAGS = TableSpec(
         "model_version": "string",
     },
     key=("station_id", "ts", "risk_type", "model_version"),
-    partition=lambda: F.concat(F.lit("v"), "model_version"),
+    partitions=partitioning.BY_VERSION,
 )
 
 STATION_CLUSTERS = TableSpec(
@@ -205,7 +203,7 @@ STATION_CLUSTERS = TableSpec(
         "computed_at": "timestamp",
     },
     key=("station_id", "model_version"),
-    partition=lambda: F.concat(F.lit("v"), "model_version"),
+    partitions=partitioning.BY_VERSION,
 )
 
 MODEL_RUNS = TableSpec(
@@ -234,7 +232,7 @@ POLL_LOG = TableSpec(
         "reason": "string",
     },
     key=("poll_id",),
-    partition=lambda: clock.utc_month("polled_at"),
+    partitions=partitioning.by_month("polled_at"),
 )
 
 REJECTED_ARCHIVES = TableSpec(
@@ -268,7 +266,7 @@ SNAPSHOT_FEATURES = TableSpec(
         "deviation_from_hist_avg": "double",
     },
     key=("station_id", "ts"),
-    partition=lambda: F.trunc(clock.utc_date("ts"), "week").cast("string"),
+    partitions=partitioning.by_week("ts"),
 )
 
 STOCK_HISTORY = TableSpec(

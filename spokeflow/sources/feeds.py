@@ -12,8 +12,8 @@ INFORMATION_DATA = """struct<stations array<struct<
 STATUS_DATA = """struct<stations array<struct<
     station_id string, num_bikes_available int, num_docks_available int,
     is_renting string, is_returning string, last_reported bigint>>>"""
-DISCOVERY_DATA = "map<string, map<string, string>>"
-FEED_LIST = "array<struct<name string, url string>>"
+DISCOVERY_DATA = "map<string, string>"
+LANGUAGE_BLOCK = "feeds array<struct<name string, url string>>"
 
 # The standard file name of each document.
 FILES = {
@@ -28,8 +28,8 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# The largest number of epoch seconds that a timestamp can hold.
-MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
+# Report times beyond this would overflow timestamp arithmetic, and count as absent.
+MAX_EPOCH_SECONDS = 9 * 10**12
 
 
 def read_poll_folder(spark: SparkSession, folder: str, feed_name: str = "default") -> DataFrame:
@@ -99,8 +99,9 @@ def feed_catalog(polls: DataFrame, language: str = "en") -> DataFrame:
     """Each poll's feed addresses by name, in ``language`` or else in the document's first language."""
     documents = _with_data(polls, "discovery_json", DISCOVERY_DATA)
     preferred = F.try_element_at("discovery_json", F.lit(language))
-    block = F.when(F.size(preferred) > 0, preferred).otherwise(F.get(F.map_values("discovery_json"), 0))
-    feeds = F.from_json(F.try_element_at(block, F.lit("feeds")), FEED_LIST)
+    first = F.get(F.map_values("discovery_json"), 0)
+    block = F.when(F.size(F.json_object_keys(preferred)) > 0, preferred).otherwise(first)
+    feeds = F.from_json(block, LANGUAGE_BLOCK)["feeds"]
     listed = documents.select("poll_id", F.posexplode(feeds).alias("index", "feed"))
     named = listed.select("poll_id", "index", "feed.*").dropna(subset=["name"])
     return named.groupBy("poll_id", "name").agg(F.max_by("url", "index").alias("url"))

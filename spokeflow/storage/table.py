@@ -181,7 +181,7 @@ class Table:
             f"CAST({'NULL' if name in unknown else name} AS {kind}) AS {name}"
             for name, kind in self.spec.stored_columns.items()
         ]
-        rows = rows.selectExpr(*typed).withColumn(PARTITION_COLUMN, self.spec.partition())
+        rows = rows.selectExpr(*typed).withColumn(PARTITION_COLUMN, self.spec.partitions.label())
         if tidy:
             rows = rows.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, *self.spec.key)
         folder = self.folder.new_folder("data")
@@ -196,12 +196,13 @@ class Table:
         rows = self._read_paths([(self.folder / path).path for label in labels for path in manifest.folders[label]])
         if manifest.adopted is None:
             return rows
-        partition = self.spec.partition()
-        adopted = self._read_paths([manifest.adopted]).where(~partition.isin(manifest.rewritten))
+        adopted = self._read_paths([manifest.adopted])
         if only is not None:
-            adopted = adopted.where(partition.isin([label for label in only if label not in manifest.rewritten]))
+            adopted = adopted.where(self.spec.partitions.within({*only} - {*manifest.rewritten}))
+        elif manifest.rewritten:
+            adopted = adopted.where(~self.spec.partitions.within(manifest.rewritten))
         if first is not None:
-            adopted = adopted.where(partition >= first)
+            adopted = adopted.where(self.spec.partitions.label() >= first)
         return adopted.select(*self.spec.stored_columns).unionByName(rows)
 
     def _read_paths(self, paths: list[str]) -> DataFrame:

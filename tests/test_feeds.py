@@ -50,7 +50,7 @@ def test_catalog_uses_the_requested_language(spark):
 
 
 def test_catalog_falls_back_to_the_first_block_in_document_order(spark):
-    others = {"sv": block("first"), "de": block("second")}
+    others = {"sv": block("first"), "de": block("second"), "version": 2}
     documents = [others, others | {"en": None}, others | {"en": {}}, others | {"EN": block("wrong case")}]
     assert rows_of(catalog(spark, documents), "poll_id", "url") == [(number, "first") for number in range(4)]
 

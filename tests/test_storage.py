@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,13 +13,13 @@ import pytest
 from spokeflow.errors import ModelNotFound, SpokeflowError, WriteConflict
 from spokeflow.models.clustering import Scaler, StationClusterer
 from spokeflow.operators import demand, keyed
-from spokeflow.schemas import ANOMALY_FLAGS, HOURLY_DEMAND, TRIPS
+from spokeflow.schemas import ANOMALY_FLAGS, HOURLY_DEMAND, SNAPSHOTS, TRIPS
 from spokeflow.session import run_together
 from spokeflow.storage import scratch
 from spokeflow.storage.files import Location
 from spokeflow.storage.table import BatchMark
 from spokeflow.storage.warehouse import Warehouse, read_table
-from tests.building import DAY, NOW, fill, frame, hourly_row, record_of, ride, write_tables
+from tests.building import DAY, NOW, at, fill, frame, hourly_row, record_of, ride, snapshot, write_tables
 from tests.comparing import rows_of
 
 
@@ -90,6 +91,21 @@ def test_adopted_data_is_merged_with_but_never_changed(spark, warehouse, tmp_pat
         warehouse.start_from(source, [ANOMALY_FLAGS])
 
 
+def test_only_the_touched_days_of_adopted_snapshots_are_scanned(spark, warehouse, tmp_path_factory, capsys):
+    midnight, instant = at("2025-06-04"), timedelta(microseconds=1)
+    times = [midnight - instant, midnight, midnight + DAY - instant, midnight + DAY]
+    source = write_tables(tmp_path_factory.mktemp("source"), {SNAPSHOTS: [snapshot("a", ts, 1) for ts in times]})
+    warehouse.start_from(source, [SNAPSHOTS])
+
+    def choose(stored, incoming):
+        stored.explain("formatted")
+        assert rows_of(stored, "ts") == [(times[1],), (times[2],)]
+        return incoming
+
+    warehouse.table(SNAPSHOTS).append(frame(spark, SNAPSHOTS, [snapshot("a", NOW, 2)]), choose)
+    assert "GreaterThanOrEqual(ts" in capsys.readouterr().out
+
+
 def test_compaction_rewrites_only_scattered_partitions(spark, warehouse):
     table = warehouse.table(ANOMALY_FLAGS)
     rows = [("a", "2", 0.5), *[(name, "1", 0.5) for name in "bcdefg"]]

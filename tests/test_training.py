@@ -117,7 +117,7 @@ def test_reloaded_models_score_as_before(spark, tables):
 
 
 def test_a_full_refresh_finds_what_was_planted(spark, tables):
-    states = {row.station_id: row for row in refresh.full_refresh(spark, tables).collect()}
+    states = {row.station_id: row for row in refresh.full_refresh(spark, tables, settings=SMALL).collect()}
     assert len(states) == 14 and all(row.cluster_label == ARCHETYPES.get(name[:-1]) for name, row in states.items())
     assert all((row.predicted_value is None) == (row.capacity is None) for row in states.values())
     assert (states["opened"].num_bikes_available, states["opened"].total_departures) == (4, 1)
@@ -158,7 +158,7 @@ def test_a_new_version_takes_over_from_one_that_kept_scoring_during_training(war
 
 
 def test_the_forecast_stream_scores_each_hour_from_what_its_last_poll_could_see(spark, awkward_tables):
-    scores = streams.stream_live_forecast(spark, awkward_tables)
+    scores = streams.stream_live_forecast(spark, awkward_tables, settings=SMALL)
     inputs = scores.drop("model_version", "predicted_value")
     assert assert_matches_sql(inputs, awkward_tables, streams_sql.LIVE_FORECAST_INPUTS) > 0
     assert np.isfinite(np.array(rows_of(scores, "predicted_value"), float)).all()
