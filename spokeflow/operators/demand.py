@@ -1,4 +1,8 @@
-"""Hourly demand: how many bicycles left and reached each station in each UTC hour."""
+"""Hourly demand: how many bicycles left and reached each station in each UTC hour.
+
+Per-station summaries accept hourly rows keyed by ``station_id`` or, straight from the rides, by
+``short_name``. Looking up ids after summarizing, when few rows are left, saves a shuffle.
+"""
 
 from __future__ import annotations
 
@@ -12,59 +16,67 @@ from spokeflow.operators import keyed
 from spokeflow.schemas import HOURLY_DEMAND
 
 
-def endpoint_counts(trips: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    """Departures and arrivals per short code and hour (``ts``), within ``[start, end)``.
+def ride_ends(trips: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Each ride as one departure and one arrival, each filtered by its own code and by its time in ``[start, end)``."""
+    touching = trips.where(clock.in_range("started_at", start, end) | clock.in_range("ended_at", start, end))
+    both = F.array(_end("start_station_id", "started_at", 1), _end("end_station_id", "ended_at", 0))
+    ends = touching.select(F.inline(both)).where(F.isnotnull("short_name") & clock.in_range("at", start, end))
+    return ends.select(
+        "short_name",
+        clock.utc_date("at").alias("date"),
+        clock.utc_hour("at").alias("hour"),
+        "departures",
+        (1 - F.col("departures")).alias("arrivals"),
+    )
+
+
+def per_hour(counts: DataFrame) -> DataFrame:
+    """Add up departures and arrivals per station and hour. A positive ``net_flow`` means the station is draining.
 
-    Each ride becomes its two ends, so one scan and one pre-aggregated shuffle count both. An end is
-    filtered by its own time and code, and the hour in the key spreads a busy station over many tasks.
+    Tasks add up their own rows before the shuffle, and the hour in the key spreads a busy station.
     """
-    touching = trips.where(clock.in_range("started_at", start, end) | clock.in_range("ended_at", start, end))
-    both_ends = F.array(_end("start_station_id", "started_at", True), _end("end_station_id", "ended_at", False))
-    return (
-        touching.select(F.inline(both_ends))
-        .where(F.col("short_name").isNotNull() & clock.in_range("at", start, end))
-        .groupBy("short_name", clock.from_epoch_hour(clock.epoch_hour("at")).alias("ts"))
-        .agg(F.count_if("departs").alias("departures"), F.count_if(~F.col("departs")).alias("arrivals"))
+    totals = counts.groupBy(station_key(counts), "date", "hour").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")
     )
+    return totals.withColumn("net_flow", F.col("departures") - F.col("arrivals"))
 
 
 def hourly_demand(
     trips: DataFrame, stations: DataFrame, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
-    """One row per station and hour with activity. A positive ``net_flow`` means the station is draining."""
-    return with_station_id(endpoint_counts(trips, start, end), stations).select(
-        "station_id",
-        clock.utc_date("ts").alias("date"),
-        clock.utc_hour("ts").alias("hour"),
-        "departures",
-        "arrivals",
-        (F.col("departures") - F.col("arrivals")).alias("net_flow"),
-    )
+    """One row per station and hour with activity, from one scan of the rides."""
+    return with_station_id(per_hour(ride_ends(trips, start, end)), stations)
+
+
+def station_key(rows: DataFrame) -> str:
+    """Which of a station's two identifiers the rows carry."""
+    return "station_id" if "station_id" in rows.columns else "short_name"
 
 
-def with_station_id(by_code: DataFrame, stations: DataFrame) -> DataFrame:
-    """Swap ``short_name`` for ``station_id``, dropping unknown codes. Aggregate rides before calling this."""
-    others = [name for name in by_code.columns if name != "short_name"]
-    return by_code.join(stations.select("short_name", "station_id"), "short_name").select("station_id", *others)
+def with_station_id(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The rows keyed by ``station_id``, without those of unknown codes. Aggregate rides before calling this."""
+    if station_key(rows) == "station_id":
+        return rows
+    others = [name for name in rows.columns if name != "short_name"]
+    return rows.join(stations.select("short_name", "station_id"), "short_name").select("station_id", *others)
 
 
 def added_up(stored: DataFrame, more: DataFrame) -> DataFrame:
     """The hourly demand of two disjoint sets of rides taken together."""
-    counts = [F.sum(name).alias(name) for name in ("departures", "arrivals", "net_flow")]
-    return keyed.reconciled(stored, more, HOURLY_DEMAND.key, lambda rows: rows.groupBy(*HOURLY_DEMAND.key).agg(*counts))
+    return keyed.reconciled(stored, more, HOURLY_DEMAND.key, per_hour)
 
 
 def net_flow_series(hourly: DataFrame) -> DataFrame:
-    """Hourly demand as a time series: ``station_id``, the hour's start ``ts``, and ``net_flow``."""
-    return hourly.select("station_id", clock.hour_start().alias("ts"), "net_flow")
+    """Hourly demand as a time series: the station, the hour's start ``ts``, and ``net_flow``."""
+    return hourly.select(station_key(hourly), clock.hour_start().alias("ts"), "net_flow")
 
 
 def seasonal_means(hourly: DataFrame) -> DataFrame:
     """Each station's mean net flow per hour of the week, over the hours in which it was active."""
-    return hourly.groupBy("station_id", F.weekday("date").alias("day_of_week"), "hour").agg(
+    return hourly.groupBy(station_key(hourly), F.weekday("date").alias("day_of_week"), "hour").agg(
         F.count("*").alias("observed_hours"), F.avg("net_flow").alias("hist_avg_hour_dow")
     )
 
 
-def _end(code: str, time: str, departs: bool) -> Column:
-    return F.struct(F.col(code).alias("short_name"), F.col(time).alias("at"), F.lit(departs).alias("departs"))
+def _end(code: str, time: str, departures: int) -> Column:
+    return F.struct(F.col(code).alias("short_name"), F.col(time).alias("at"), F.lit(departures).alias("departures"))

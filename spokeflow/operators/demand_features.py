@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
-from spokeflow.operators.demand import net_flow_series
+from spokeflow.operators.demand import net_flow_series, station_key
 
 LOOKBACK_DAYS = 90
 TEST_FRACTION = 0.2
@@ -27,18 +27,17 @@ def demand_features(hourly: DataFrame, stations: DataFrame, dense: bool = False)
     Lags count rows, and idle hours have no row. With ``dense`` the idle hours are first filled with
     0, so that lags count true hours. No row depends on a later one.
     """
-    series = net_flow_series(hourly)
+    key, series = station_key(hourly), net_flow_series(hourly)
     if dense:
         series = _fill_idle_hours(series)
-    in_time = Window.partitionBy("station_id").orderBy("ts")
-    earlier_weeks = (
-        Window.partitionBy("station_id", "day_of_week", "hour").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_time = Window.partitionBy(key).orderBy("ts")
+    same_hour_of_week = Window.partitionBy(key, "day_of_week", "hour").orderBy("ts")
+    earlier_weeks = same_hour_of_week.rowsBetween(Window.unboundedPreceding, -1)
     lags = [F.lag(TARGET, rows).over(in_time).alias(name) for name, rows in LAGS.items()]
     return (
         series.select("*", *clock.calendar_inputs("ts"), *lags)
         .withColumn("hist_avg_hour_dow", F.avg(TARGET).over(earlier_weeks))
-        .join(stations.select("station_id", "capacity"), "station_id")
+        .join(stations.select("station_id", "short_name", "capacity"), key)
         .select("station_id", "ts", TARGET, *INPUTS)
     )
 
@@ -70,11 +69,11 @@ def approx_split(rows: DataFrame, test_fraction: float = TEST_FRACTION, rank_err
 def _fill_idle_hours(series: DataFrame) -> DataFrame:
     """Let each row also emit the idle hours up to the station's next row."""
     hour = clock.epoch_hour("ts")
-    next_active = F.lead(hour).over(Window.partitionBy("station_id").orderBy("ts"))
+    next_active = F.lead(hour).over(Window.partitionBy(station_key(series)).orderBy("ts"))
     spans = series.withColumns({"first": hour, "last": F.coalesce(next_active - 1, hour)})
     hours = spans.withColumn("filled", F.explode(F.sequence("first", "last")))
     return hours.select(
-        "station_id",
+        station_key(series),
         clock.from_epoch_hour(F.col("filled")).alias("ts"),
         F.when(F.col("filled") == F.col("first"), F.col(TARGET)).otherwise(0).alias(TARGET),
     )

@@ -1,4 +1,7 @@
-"""How each station is used: by day, by hour of day and by ride length."""
+"""How each station is used: by day, by hour of day and by ride length.
+
+``counts`` are hourly rows, or ride ends that have not been added up yet.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock, rules
-from spokeflow.operators.demand import with_station_id
+from spokeflow.operators.demand import station_key
 
 MEASURES = ("avg_trips_per_day", "weekday_weekend_ratio", "peak_hour", "avg_trip_duration_min", "net_flow_variance")
 DURATION_QUANTILES = {"p50_min": 0.5, "p90_min": 0.9, "p99_min": 0.99}
 HOURS_OF_DAY = range(24)
 
 
-def daily_rollup(hourly: DataFrame, *more: Column) -> DataFrame:
+def daily_rollup(counts: DataFrame, *more: Column) -> DataFrame:
     """Departures and activity (departures plus arrivals) per station and active day, and any ``more`` aggregates."""
-    days = hourly.groupBy("station_id", "date").agg(
+    days = counts.groupBy(station_key(counts), "date").agg(
         F.sum("departures").alias("departures"), F.sum(F.col("departures") + F.col("arrivals")).alias("activity"), *more
     )
     return days.withColumn("is_weekend", clock.is_weekend("date"))
@@ -25,7 +28,7 @@ def usage_summary(days: DataFrame, *more: Column) -> DataFrame:
     """Each station's means over its active days, their weekday-to-weekend ratio, and any ``more`` aggregates."""
     weekday_mean = F.avg(F.when(~F.col("is_weekend"), F.col("departures")))
     weekend_mean = F.avg(F.when(F.col("is_weekend"), F.col("departures")))
-    return days.groupBy("station_id").agg(
+    return days.groupBy(station_key(days)).agg(
         F.avg("activity").alias("avg_trips_per_day"),
         weekday_mean.alias("weekday_avg_departures"),
         weekend_mean.alias("weekend_avg_departures"),
@@ -34,22 +37,22 @@ def usage_summary(days: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def hour_profile(hourly: DataFrame) -> DataFrame:
+def hour_profile(counts: DataFrame) -> DataFrame:
     """Departures per station and hour of day, with the peak marked. The earliest hour wins a tie."""
-    totals = hourly.groupBy("station_id", "hour").agg(F.sum("departures").alias("total_departures"))
-    busiest_first = Window.partitionBy("station_id").orderBy(F.desc("total_departures"), "hour")
+    totals = counts.groupBy(station_key(counts), "hour").agg(F.sum("departures").alias("total_departures"))
+    busiest_first = Window.partitionBy(station_key(counts)).orderBy(F.desc("total_departures"), "hour")
     return totals.withColumn("is_peak", F.row_number().over(busiest_first) == 1)
 
 
-def mean_durations(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """The number and uncapped mean length of the rides of positive length from each station."""
-    return _per_origin(trips, stations, F.avg("minutes").alias("avg_trip_duration_min"))
+def mean_durations(trips: DataFrame) -> DataFrame:
+    """The number and uncapped mean length of the rides of positive length from each short code."""
+    return _per_origin(trips, F.avg("minutes").alias("avg_trip_duration_min"))
 
 
-def duration_quantiles(trips: DataFrame, stations: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Median and long ride lengths per origin, from mergeable sketches of bounded size."""
+def duration_quantiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """Median and long ride lengths per short code, from mergeable sketches of bounded size."""
     sketch = F.percentile_approx("minutes", list(DURATION_QUANTILES.values()), round(1 / rank_error))
-    return _per_origin(trips, stations, *[sketch[index].alias(name) for index, name in enumerate(DURATION_QUANTILES)])
+    return _per_origin(trips, *[sketch[index].alias(name) for index, name in enumerate(DURATION_QUANTILES)])
 
 
 def usage_features(hourly: DataFrame, trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -58,9 +61,9 @@ def usage_features(hourly: DataFrame, trips: DataFrame, stations: DataFrame) ->
     The daily roll-up also carries hour-of-day totals and the moments of net flow, so all four hourly
     measures come from a single shuffle of the hourly rows.
     """
-    flow = F.col("net_flow").cast("double")
+    key, flow = station_key(hourly), F.col("net_flow").cast("double")
     days = daily_rollup(
-        hourly.repartition("station_id"),
+        hourly.repartition(key),
         F.count("*").alias("hours"),
         F.sum(flow).alias("flow"),
         F.sum(flow * flow).alias("flow_squared"),
@@ -73,7 +76,8 @@ def usage_features(hourly: DataFrame, trips: DataFrame, stations: DataFrame) ->
     return (
         usage_summary(days, by_hour.alias("by_hour"), variance.alias("net_flow_variance"))
         .withColumn("peak_hour", peak_hour)
-        .join(mean_durations(trips, stations), "station_id", "left")
+        .join(stations.select("station_id", "short_name"), key)
+        .join(mean_durations(trips), "short_name", "left")
         .select("station_id", *MEASURES)
     )
 
@@ -87,12 +91,11 @@ def cluster_centres(members: DataFrame, *cluster_key: str) -> DataFrame:
     return centres.withColumn("cluster_label", label)
 
 
-def _per_origin(trips: DataFrame, stations: DataFrame, *aggregates: Column) -> DataFrame:
+def _per_origin(trips: DataFrame, *aggregates: Column) -> DataFrame:
     minutes = clock.micros_between("started_at", "ended_at") / (60 * clock.MICROS_PER_SECOND)
-    by_code = (
+    return (
         trips.where(F.col("ended_at") > F.col("started_at"))
         .select(F.col("start_station_id").alias("short_name"), minutes.alias("minutes"))
         .groupBy("short_name")
         .agg(F.count("*").alias("trip_count"), *aggregates)
     )
-    return with_station_id(by_code, stations)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions import rules
-from spokeflow.operators import current, ranking, usage
+from spokeflow.operators import current, ranking
 from spokeflow.schemas import CLUSTERING_MODEL, FORECAST_MODEL, SILHOUETTE_METRIC
 
 # Where the map is centred when it shows no station: latitude, longitude.
@@ -102,10 +102,10 @@ def model_run_history(runs: DataFrame) -> DataFrame:
     return numbered.select("model_name", "metric_name", "run_ts", "run_no", "metric_value", "baseline_metric_value")
 
 
-def cluster_usage_profile(hourly: DataFrame, clusters: DataFrame) -> DataFrame:
-    """The daily usage of each station that has a usage group."""
+def cluster_usage_profile(summary: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The usage summary of each station that has a usage group."""
     labels = current.latest_clusters(clusters).select("station_id", "cluster_label")
-    return labels.join(usage.usage_summary(usage.daily_rollup(hourly)), "station_id")
+    return labels.join(summary, "station_id")
 
 
 def network_kpis(stations: DataFrame, snapshots: DataFrame) -> DataFrame:

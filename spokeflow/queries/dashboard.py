@@ -11,6 +11,7 @@ from spokeflow.functions.rules import RISK_TYPES
 from spokeflow.operators import current, evaluation, views
 from spokeflow.queries import DEFAULT_AS_OF
 from spokeflow.queries.demand import hourly_station_demand
+from spokeflow.queries.usage import usage_summary
 from spokeflow.schemas import ANOMALY_FLAGS, MODEL_RUNS, PREDICTIONS, SNAPSHOTS, STATION_CLUSTERS, STATIONS, TableSpec
 from spokeflow.storage.warehouse import read_table
 
@@ -79,7 +80,7 @@ def model_run_history(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_usage_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each grouped station's daily usage, to see whether the archetypes make sense."""
     clusters = read_table(spark, folder, STATION_CLUSTERS)
-    return views.cluster_usage_profile(hourly_station_demand(spark, folder), clusters)
+    return views.cluster_usage_profile(usage_summary(spark, folder), clusters)
 
 
 def network_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,27 +10,21 @@ from pyspark.sql import functions as F
 from spokeflow.operators import demand, evaluation
 from spokeflow.operators import demand_features as features
 from spokeflow.periods import midnight_before
-from spokeflow.plans.hourly import stored_hourly
 from spokeflow.queries import DEFAULT_AS_OF
-from spokeflow.schemas import HOURLY_DEMAND, STATIONS, TRIPS
+from spokeflow.queries.inputs import hourly_rows, identified
+from spokeflow.schemas import STATIONS, TRIPS
 from spokeflow.storage.scratch import stage
-from spokeflow.storage.warehouse import Warehouse, read_table
+from spokeflow.storage.warehouse import read_table
 
 
-def hourly_station_demand(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
-    """Departures, arrivals and net flow for every station and active hour, optionally from a UTC midnight on.
-
-    They are computed from the rides, unless the folder is a warehouse that keeps them as a table.
-    """
-    warehouse = Warehouse(spark, folder)
-    if warehouse.table(HOURLY_DEMAND).exists():
-        return stored_hourly(warehouse, since)
-    return demand.hourly_demand(read_table(spark, folder, TRIPS), read_table(spark, folder, STATIONS), start=since)
+def hourly_station_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures, arrivals and net flow for every station and active hour."""
+    return identified(hourly_rows(spark, folder), folder)
 
 
 def hourly_endpoint_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Departures and arrivals per short code and hour, including codes that no station has."""
-    return demand.endpoint_counts(read_table(spark, folder, TRIPS))
+    """The same per short code, including codes that no station has."""
+    return demand.per_hour(demand.ride_ends(read_table(spark, folder, TRIPS)))
 
 
 def actual_net_flow(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,14 +34,14 @@ def actual_net_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's typical net flow for every hour of the week."""
-    return demand.seasonal_means(hourly_station_demand(spark, folder))
+    return identified(demand.seasonal_means(hourly_rows(spark, folder)), folder)
 
 
 def demand_features(
     spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, dense: bool = False
 ) -> DataFrame:
     """The forecaster's inputs and target over the last 90 days."""
-    recent = hourly_station_demand(spark, folder, midnight_before(as_of, features.LOOKBACK_DAYS))
+    recent = hourly_rows(spark, folder, midnight_before(as_of, features.LOOKBACK_DAYS))
     return features.demand_features(recent, read_table(spark, folder, STATIONS), dense)
 
 

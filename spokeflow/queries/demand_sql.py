@@ -66,7 +66,9 @@ sides AS (
 HOURLY_STATION_DEMAND = hourly_rows("trips")
 
 HOURLY_ENDPOINT_COUNTS = f"""
-SELECT short_name, timezone('UTC', hour_start) AS ts, departures, arrivals FROM ({_endpoint_counts("trips")})
+SELECT short_name, hour_start::DATE AS date, hour(hour_start)::INTEGER AS hour,
+    departures, arrivals, departures - arrivals AS net_flow
+FROM ({_endpoint_counts("trips")})
 """
 
 ACTUAL_NET_FLOW = f"WITH {HOURLY} SELECT station_id, ts, net_flow FROM hourly"

@@ -8,40 +8,40 @@ from pyspark.sql import functions as F
 from spokeflow.models import clustering, silhouette
 from spokeflow.models.clustering import Sweep, UsageSpace
 from spokeflow.operators import current, usage
-from spokeflow.queries.demand import hourly_station_demand
+from spokeflow.queries.inputs import hourly_rows, identified, ride_counts
 from spokeflow.schemas import STATION_CLUSTERS, STATIONS, TRIPS
 from spokeflow.storage.warehouse import read_table
 
 
 def daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Departures and total activity of every station and active day."""
-    return usage.daily_rollup(hourly_station_demand(spark, folder))
+    return identified(usage.daily_rollup(ride_counts(spark, folder)), folder)
 
 
 def usage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every station's mean daily activity, and its departures on weekdays against weekends."""
-    return usage.usage_summary(daily_rollup(spark, folder))
+    return identified(usage.usage_summary(usage.daily_rollup(ride_counts(spark, folder))), folder)
 
 
 def hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every station's departures by hour of day, with its peak hour marked."""
-    return usage.hour_profile(hourly_station_demand(spark, folder))
+    return identified(usage.hour_profile(ride_counts(spark, folder)), folder)
 
 
 def avg_trip_duration(spark: SparkSession, folder: str) -> DataFrame:
     """The mean ride length by origin station."""
-    return usage.mean_durations(read_table(spark, folder, TRIPS), read_table(spark, folder, STATIONS))
+    return identified(usage.mean_durations(read_table(spark, folder, TRIPS)), folder)
 
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and long ride lengths by origin station, which show when a few rides distort the mean."""
-    return usage.duration_quantiles(read_table(spark, folder, TRIPS), read_table(spark, folder, STATIONS))
+    return identified(usage.duration_quantiles(read_table(spark, folder, TRIPS)), folder)
 
 
 def usage_features(spark: SparkSession, folder: str) -> DataFrame:
     """The five usage measures of every station with rides."""
     trips, stations = read_table(spark, folder, TRIPS), read_table(spark, folder, STATIONS)
-    return usage.usage_features(hourly_station_demand(spark, folder), trips, stations)
+    return usage.usage_features(hourly_rows(spark, folder), trips, stations)
 
 
 def standardize_usage(spark: SparkSession, folder: str) -> DataFrame:

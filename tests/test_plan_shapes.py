@@ -45,6 +45,11 @@ def test_hourly_demand_scans_four_ride_columns_once_and_aggregates_before_it_shu
     assert "partial_count" in plan and "ride_id" not in plan
 
 
+def test_the_windows_and_the_station_lookup_of_demand_features_share_one_shuffle(plan_of):
+    """One each for the ride ends, the hourly rows and the stations."""
+    assert shuffles(plan_of(demand.demand_features)) == 3
+
+
 def test_nothing_that_grows_is_broadcast_unasked(plan_of):
     for query in (demand.demand_features, usage.usage_features, dashboard.station_overview, stock.anomaly_features):
         assert "Broadcast" not in plan_of(query)
