@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import partial
 
@@ -28,8 +28,6 @@ from spokeflow.storage.warehouse import Warehouse, read_parquet
 from spokeflow.streaming import polls, rides, snapshots
 from spokeflow.streaming.batches import StreamRun, read_landing
 
-Command = Callable[[Warehouse, argparse.Namespace], None]
-
 # Each stream's name, and the kind of rows that land in its folder.
 STREAM_INPUTS = {
     "status": schemas.FEED_POLLS,
@@ -186,53 +184,64 @@ def _month(text: str) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
+    commands = {
+        "init": (_init, _init_options),
+        "ingest": (_ingest, _poll_options),
+        "backfill": (_backfill, _time_options, _archive_options, _backfill_options),
+        "rebuild": (_rebuild, _rebuild_options),
+        "train": (_train, _time_options, _training_options),
+        "predict": (_predict, _time_options, _predict_options),
+        "refresh": (_refresh, _time_options, _poll_options, _archive_options, _training_options),
+        "stream": (_stream, _time_options, _stream_options),
+        "audit": (_audit,),
+        "compact": (_compact, _compact_options),
+        "query": (_query, _time_options, _query_options),
+    }
     parser = argparse.ArgumentParser(prog="spokeflow", description="Spark jobs for a docked bicycle network.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (command, *option_groups) in commands.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        subparser.add_argument("warehouse", help="the folder that holds the tables and models")
+        for add_options in option_groups:
+            add_options(subparser)
+    return parser
 
-    def add(name: str, command: Command, *groups: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command)
-        sub.add_argument("warehouse", help="the folder that holds the tables and models")
-        for group in groups:
-            group(sub)
-        return sub
 
-    sub = add("init", _init)
-    sub.add_argument("--tables", required=True, help="a folder with one NAME.parquet per table")
-    sub.add_argument("--copy", action="store_true", help="copy the rows instead of reading them where they lie")
+def _init_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--tables", required=True, help="a folder with one NAME.parquet per table")
+    parser.add_argument("--copy", action="store_true", help="copy the rows instead of reading them where they lie")
 
-    add("ingest", _ingest, _poll_options)
 
-    sub = add("backfill", _backfill, _time_options, _archive_options)
-    sub.add_argument("--lookback-months", type=int, default=deliveries.LOOKBACK_MONTHS)
-    sub.add_argument("--time-zone", default="UTC", help="the zone of the times in the exports")
+def _backfill_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--lookback-months", type=int, default=deliveries.LOOKBACK_MONTHS)
+    parser.add_argument("--time-zone", default="UTC", help="the zone of the times in the exports")
 
-    sub = add("rebuild", _rebuild)
-    sub.add_argument("--months", nargs="+", type=_month, metavar="YYYYMM", help="the span to rebuild (default: all)")
 
-    add("train", _train, _time_options, _training_options)
+def _rebuild_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--months", nargs="+", type=_month, metavar="YYYYMM", help="the span to rebuild (default: all)")
 
-    sub = add("predict", _predict, _time_options)
-    sub.add_argument("--version", help="the model version (default: the one that last wrote a forecast)")
 
-    add("refresh", _refresh, _time_options, _poll_options, _archive_options, _training_options)
+def _predict_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--version", help="the model version (default: the one that last wrote a forecast)")
 
-    sub = add("stream", _stream, _time_options)
-    sub.add_argument("name", choices=STREAM_INPUTS)
-    sub.add_argument("--landing", required=True, help="the folder in which Parquet files arrive")
-    sub.add_argument("--every", help='keep running at this interval, such as "12 minutes" (default: catch up and stop)')
-    sub.add_argument("--files-per-batch", type=int)
 
-    add("audit", _audit)
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=STREAM_INPUTS)
+    parser.add_argument("--landing", required=True, help="the folder in which Parquet files arrive")
+    parser.add_argument("--every", help='keep running at an interval like "12 minutes" (default: catch up and stop)')
+    parser.add_argument("--files-per-batch", type=int)
 
-    add("compact", _compact).add_argument("table", choices=schemas.STORED_TABLES)
 
-    sub = add("query", _query, _time_options)
-    sub.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
-    sub.add_argument("--where", help="a SQL condition on the result")
-    sub.add_argument("--order-by", nargs="+", metavar="COLUMN")
-    sub.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing the first")
-    return parser
+def _compact_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", choices=schemas.STORED_TABLES)
+
+
+def _query_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    parser.add_argument("--where", help="a SQL condition on the result")
+    parser.add_argument("--order-by", nargs="+", metavar="COLUMN")
+    parser.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing the first")
 
 
 def _time_options(parser: argparse.ArgumentParser) -> None:

@@ -122,6 +122,7 @@ def _candidates(rows: DataFrame, total: int, settings: IsolationSettings) -> Dat
 
 
 def _grow(sample: np.ndarray, size: int, random: np.random.Generator) -> dict[str, np.ndarray]:
+    """Cut a random varying feature at a random point, until rows are alone or alike or the depth runs out."""
     depth = math.ceil(math.log2(max(size, 2)))
     inner_nodes = 2**depth - 1
     features, thresholds = np.zeros(inner_nodes, np.int64), np.full(inner_nodes, np.inf)
@@ -145,6 +146,7 @@ def _grow(sample: np.ndarray, size: int, random: np.random.Generator) -> dict[st
 def _mean_path_lengths(
     points: np.ndarray, features: np.ndarray, thresholds: np.ndarray, path_lengths: np.ndarray
 ) -> np.ndarray:
+    """Move all points down each tree together, one level at a time."""
     inner_nodes = features.shape[1]
     values, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
     total = np.zeros(len(points))

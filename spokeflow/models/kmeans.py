@@ -153,6 +153,7 @@ def _cluster_sums(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray)
 
 
 def _fit(centres: Centres, sums: np.ndarray) -> Fit:
+    """The outcome of a pass, from its :func:`_cluster_sums`."""
     alive = sums[:, 0] > 0
     ids, assigned_to, sums = centres.ids[alive], centres.vectors[alive], sums[alive]
     means = sums[:, 2:] / sums[:, :1]
@@ -175,6 +176,7 @@ def _spread_out(vectors: np.ndarray, weights: np.ndarray, size: int, random: np.
 
 
 def _settled(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's algorithm on the seeding sample."""
     for _ in range(MAX_ITERATIONS):
         sums = _cluster_sums(vectors, weights, centres)
         means = np.divide(sums[:, 2:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)

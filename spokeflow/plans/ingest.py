@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.operators import gates, keyed, stations
-from spokeflow.schemas import POLL_LOG, SNAPSHOTS, STATIONS
+from spokeflow.schemas import POLL_LOG, REJECTED_INFORMATION, SNAPSHOTS, STATIONS
 from spokeflow.sources import feeds
 from spokeflow.storage.scratch import staged
 from spokeflow.storage.warehouse import Warehouse
@@ -42,11 +42,15 @@ def ingest_parsed(warehouse: Warehouse, parsed: DataFrame, code_owners: DataFram
 
 
 def refresh_stations(warehouse: Warehouse, polls: DataFrame, code_owners: DataFrame | None = None) -> None:
-    """Apply only the station information of the polls, for those documents that pass their gate."""
+    """Apply only the station information of the polls, for those documents that pass their gate.
+
+    Rejections are recorded first and are final, even if a later poll frees the code that caused one.
+    """
     owners = warehouse.read(STATIONS) if code_owners is None else code_owners
+    rejected = warehouse.table(REJECTED_INFORMATION)
     with staged(feeds.parse_polls(polls).drop("status")) as parsed:
-        with staged(gates.information_faults(parsed, owners)) as faults:
-            _store_stations(warehouse, parsed.join(faults, "poll_id", "left_anti"))
+        rejected.insert_absent(gates.information_faults(parsed, owners))
+        _store_stations(warehouse, parsed.join(rejected.read(), "poll_id", "left_anti"))
 
 
 def accepted_polls(warehouse: Warehouse) -> DataFrame:

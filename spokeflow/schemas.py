@@ -235,6 +235,8 @@ POLL_LOG = TableSpec(
     partitions=partitioning.by_month("polled_at"),
 )
 
+REJECTED_INFORMATION = TableSpec("rejected_information", {"poll_id": "bigint", "fault": "string"}, key=("poll_id",))
+
 REJECTED_ARCHIVES = TableSpec(
     "rejected_archives",
     {"archive_id": "bigint", "yyyymm": "string", "members": "int", "reason": "string"},
@@ -285,6 +287,6 @@ STOCK_HISTORY = TableSpec(
 # The tables from which all others can be rebuilt; a new warehouse starts from these.
 BASE_TABLES = (STATIONS, SNAPSHOTS, TRIPS, LEDGER, PREDICTIONS, ANOMALY_FLAGS, STATION_CLUSTERS, MODEL_RUNS)
 DERIVED_TABLES = (HOURLY_DEMAND, STATUS_BOARD, SNAPSHOT_FEATURES, STOCK_HISTORY)
-LOG_TABLES = (POLL_LOG, REJECTED_ARCHIVES, REJECTED_FILES, REJECTED_RIDES)
+LOG_TABLES = (POLL_LOG, REJECTED_INFORMATION, REJECTED_ARCHIVES, REJECTED_FILES, REJECTED_RIDES)
 
 STORED_TABLES = {spec.name: spec for spec in (*BASE_TABLES, *DERIVED_TABLES, *LOG_TABLES)}

@@ -25,11 +25,12 @@ def spark() -> SparkSession:
     """A session in a zone with a 45-minute offset, so that any dependence on the session zone shows."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-Xmn800m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=300m",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

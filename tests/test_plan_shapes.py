@@ -42,7 +42,7 @@ def test_no_query_joins_everything_with_everything_or_runs_python(plan_of, query
 def test_hourly_demand_scans_four_ride_columns_once_and_aggregates_before_it_shuffles(plan_of):
     plan = plan_of(demand.hourly_endpoint_counts)
     assert plan.count("FileScan") == shuffles(plan) == 1
-    assert "partial_count" in plan and "ride_id" not in plan
+    assert "partial_sum" in plan and "ride_id" not in plan
 
 
 def test_the_windows_and_the_station_lookup_of_demand_features_share_one_shuffle(plan_of):
