@@ -105,6 +105,21 @@ def test_a_refused_archive_holds_up_no_other_of_its_month(warehouse, deliver):
     assert rows_of(warehouse.read(schemas.REJECTED_ARCHIVES), "archive_id") == [(1,)]
 
 
+def test_a_stream_with_an_interval_keeps_running_and_picks_up_new_files(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    run = StreamRun(str(tmp_path / "checkpoint"), interval="1 second")
+    query = snapshots.maintain_status_board(warehouse, read_landing(spark, str(landing), SNAPSHOTS), run)
+    try:
+        query.processAllAvailable()
+        pq.write_table(arrow(SNAPSHOTS, [snapshot("a", NOW, 2)]), tmp_path / "arriving.parquet")
+        (tmp_path / "arriving.parquet").rename(landing / "0.parquet")
+        query.processAllAvailable()
+        assert query.isActive and rows_of(warehouse.read(schemas.STATUS_BOARD), "station_id") == [("a",)]
+    finally:
+        query.stop()
+
+
 def test_a_replay_delivers_every_row_in_order_and_in_several_batches(spark):
     batches = []
 
