@@ -42,7 +42,7 @@ class Anchoring:
     @property
     def seed(self) -> int:
         """The length of the prefix by which anchors are ranked first. It decides where the successor lies."""
-        return self.hop + self.window + self.gram - 1
+        return min(self.hop + self.window + self.gram - 1, self.length)
 
     @property
     def doublings(self) -> int:

@@ -2,12 +2,12 @@
 
 import math
 
-import duckdb
 import numpy as np
 import pytest
 
 from spokeflow.llm import queries, queries_sql
 from spokeflow.llm.top_k import EUCLIDEAN, INNER_PRODUCT, SegmentPyramid, exact_top_k, search_block
+from tests.comparing import assert_matches_sql
 from tests.llm.corpora import scattered, with_clashes
 
 FIELDS = "vec_id bigint, embedding array<double>"
@@ -52,7 +52,5 @@ def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
 
 
 def test_query_agrees_with_its_sql(spark, sample_tables):
-    database = duckdb.connect()
-    database.read_parquet(f"{sample_tables}/embeddings.parquet").create_view("embeddings")
-    expected = database.sql(queries_sql.NEAREST_EMBEDDINGS).fetchall()
-    assert sorted(queries.nearest_embeddings(spark, sample_tables).collect()) == sorted(expected)
+    found = queries.nearest_embeddings(spark, sample_tables)
+    assert assert_matches_sql(found, sample_tables, queries_sql.NEAREST_EMBEDDINGS) > 0
