@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
 from spokeflow.llm import batches
+from spokeflow.session import overriding
 from spokeflow.storage.scratch import stage
 
 T = TypeVar("T")
@@ -56,13 +57,8 @@ def limit_batches(spark: SparkSession) -> None:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Stage rows in the shared folder, and free the shuffle files behind them, which nothing needs any more."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, True)
-    try:
+    with overriding(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
         return stage(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:

@@ -95,8 +95,8 @@ class QualityFilter:
         cls,
         statistics: DataFrame,
         labels: DataFrame,
-        trees: int = 100,
-        points_per_tree: int = 256,
+        trees: int = 400,
+        points_per_tree: int = 16,
         seed: int = 0,
         id_col: str = "doc_id",
         label_col: str = "quality",
@@ -104,6 +104,7 @@ class QualityFilter:
         """Fit to the rows of :func:`with_rule_statistics` that pass the base rules. Stage those first.
 
         The trees draw from ``trees * points_per_tree`` rows that a hash picks from the whole table.
+        Their draws are small because junk comes in families, which shield their members in a large one.
         The threshold makes the fewest mistakes over all labelled rows (1 is good), and lies in the
         middle of equally good ones. Null labels are ignored, and of an id's several labels the highest
         counts. If no document is labelled bad, none is rejected.

@@ -8,6 +8,7 @@ the text toxic with the cue's own chance. So one insult counts as much in a long
 from __future__ import annotations
 
 import hashlib
+import math
 import struct
 from dataclasses import dataclass
 
@@ -25,9 +26,13 @@ from spokeflow.llm.words import WordMemo
 STEM_LENGTHS = range(3, 9)
 MIN_TOXIC_DOCUMENTS = 3
 MIN_PRECISION = 0.5
-# Every cue is taken to have occurred in so many more clean documents, which silences chance finds.
-PRIOR_CLEAN_DOCUMENTS = 4.0
-FITTING_ROUNDS = 60
+# Among so many possible cues, chance alone gives some a log-likelihood ratio up to this. Each of those is
+# taken to have occurred in a few more clean documents, which silences it unless nothing else explains its own.
+CHANCE_EVIDENCE = 12.0
+PRIOR_IF_DOUBTFUL, PRIOR_IF_EVIDENT = 4.0, 0.25
+# Fitting stops early, before rare words come to explain the documents whose label has no cause in their text.
+FITTING_ROUNDS = 6
+MIN_CHANCE = 0.02
 
 _HIT = np.dtype([("word", "<u8"), ("weight", "<f8")])
 
@@ -136,11 +141,16 @@ def _cue_uses(examples: DataFrame) -> DataFrame:
 
 
 def _telling_cues(uses: DataFrame, clean_weight: float, max_cues: int) -> DataFrame:
-    """The cues that are mostly toxic, those with the greatest surplus of toxic documents first."""
+    """The cues that are mostly toxic, those with the greatest surplus of toxic documents first.
+
+    Of cues that always occur together, such as the beginnings of one word, the longest stands for all.
+    """
     toxic, clean = F.count_if("toxic").alias("toxic"), (F.count_if(~F.col("toxic")) * clean_weight).alias("clean")
-    counts = uses.groupBy("cue").agg(toxic, clean)
+    pattern = F.bit_xor(F.xxhash64("example", "words", F.left("cue", F.lit(2)))).alias("pattern")
+    counts = uses.groupBy("cue").agg(toxic, clean, pattern)
     precise = counts.where(f"toxic >= {MIN_TOXIC_DOCUMENTS} AND toxic >= {MIN_PRECISION} * (toxic + clean)")
-    return precise.orderBy(F.expr("clean - toxic"), "cue").limit(max_cues).select("cue")
+    longest = precise.groupBy("pattern", "toxic", "clean").agg(F.max("cue").alias("cue"))
+    return longest.orderBy(F.expr("clean - toxic"), "cue").limit(max_cues).select("cue")
 
 
 def _fit_noisy_or(found: pa.Table, n_toxic: int, n_clean: int, clean_weight: float) -> tuple[dict[str, float], float]:
@@ -148,7 +158,11 @@ def _fit_noisy_or(found: pa.Table, n_toxic: int, n_clean: int, clean_weight: flo
     cues = found["cue"].combine_chunks().dictionary_encode()
     cue, words, toxic = cues.indices.to_numpy(), found["words"].to_numpy(), found["toxic"].to_numpy()
     n_cues, n_documents = len(cues.dictionary), n_toxic + n_clean * clean_weight
-    exposure = np.bincount(cue, words * np.where(toxic, 1, clean_weight), n_cues) + PRIOR_CLEAN_DOCUMENTS
+    seen = np.stack([np.bincount(cue, toxic, n_cues), np.bincount(cue, ~toxic, n_cues)])
+    expected = np.outer([n_toxic, n_clean], seen.sum(axis=0)) / (n_toxic + n_clean)
+    evident = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0) > CHANCE_EVIDENCE
+    exposure = np.bincount(cue, words * np.where(toxic, 1, clean_weight), n_cues)
+    exposure = exposure + np.where(evident, PRIOR_IF_EVIDENT, PRIOR_IF_DOUBTFUL)
     with_cues, example = np.unique(found["example"].to_numpy()[toxic], return_inverse=True)
     cue, words = cue[toxic], words[toxic]
 
@@ -157,5 +171,5 @@ def _fit_noisy_or(found: pa.Table, n_toxic: int, n_clean: int, clean_weight: flo
         explained = -np.expm1(np.log1p(-base) + np.bincount(example, words * np.log1p(-chances[cue])))
         chances = chances * np.bincount(cue, words / explained[example], n_cues) / exposure
         base = (n_toxic - len(with_cues) + (base / explained).sum() + 0.5) / (n_documents + 1)
-    weights = dict(zip(cues.dictionary.to_pylist(), (-np.log1p(-chances)).tolist()))
-    return {name: weight for name, weight in weights.items() if weight > 1e-3}, float(-np.log1p(-base))
+    kept = {name: chance for name, chance in zip(cues.dictionary.to_pylist(), chances) if chance >= MIN_CHANCE}
+    return {name: -math.log1p(-chance) for name, chance in kept.items()}, -math.log1p(-base)
