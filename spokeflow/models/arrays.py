@@ -18,6 +18,14 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def exponential_draws(keys: np.ndarray, stream: int) -> np.ndarray:
+    """One standard exponential number per 64-bit key: the given output of a SplitMix64 generator seeded with it."""
+    state = keys.view(np.uint64) + np.uint64((stream + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
+    return -np.log((((state ^ (state >> 31)) >> 12) + 0.5) / 2**52)
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances between the rows of two matrices. Equal points are exactly 0 apart."""
     total = np.zeros((len(left), len(right)))

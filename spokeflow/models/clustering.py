@@ -97,7 +97,7 @@ class Sweep:
             )
         points = space.points()
         sizes = [k for k in settings.candidates for _ in range(settings.starts)]
-        starts = kmeans.starting_centres(points, space.stations, len(MEASURES), sizes, settings.seed)
+        starts = kmeans.starting_centres(points, len(MEASURES), sizes, settings.seed)
         results = list(zip(sizes, kmeans.converge(points, starts, kmeans.SETTLED)))
         fits = {
             k: min((fit for size, fit in results if size == k), key=lambda fit: fit.inertia).renumbered()

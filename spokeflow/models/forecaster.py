@@ -13,7 +13,6 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.vectors import uniform_draw
 from spokeflow.operators.demand_features import INPUTS, TARGET
 from spokeflow.schemas import FORECAST_MODEL
 from spokeflow.session import run_together
@@ -32,30 +31,18 @@ ROW_KEY = ("station_id", "ts")
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's shape.
-
-    Its trees are fitted in ``groves``, side by side. Once there are enough rows, the groves divide
-    them into shares of at least ``min_share_rows`` (one for every leaf that a tree can have). Every row
-    is still learned from, for a fraction of the work. With None, every grove sees all rows.
-    """
+    """The forest's shape. Its trees are fitted in ``groves``, side by side, and each draws from all train rows."""
 
     trees: int = 200
     max_depth: int = 12
     seed: int = 0
-    max_bins: int = 32
+    max_bins: int = 128
     groves: int = 8
-    min_share_rows: int | None = 4_096
 
     def grove_sizes(self) -> list[int]:
         """The trees dealt out evenly over the groves."""
         return [len(range(grove, self.trees, self.groves)) for grove in range(min(self.groves, self.trees))]
 
-    def shares(self, rows: int) -> int:
-        """Into how many shares the rows are divided; each share gets the same number of groves."""
-        groves = len(self.grove_sizes())
-        most = max(rows // self.min_share_rows, 1) if self.min_share_rows else 1
-        return max(count for count in range(1, min(groves, most) + 1) if groves % count == 0)
-
 
 @dataclass(frozen=True)
 class Forecaster:
@@ -71,13 +58,11 @@ class Forecaster:
     @classmethod
     def fit(cls, train: DataFrame, settings: ForestSettings = ForestSettings()) -> Forecaster:
         """Fit on complete feature rows. Their order is fixed first, so a lost partition redraws the same bootstrap."""
-        spark, rows = train.sparkSession, train.count()
-        shares = settings.shares(rows)
-        tasks = math.ceil(_training_tasks(rows, spark.sparkContext.defaultParallelism) / shares)
-        share = F.floor(uniform_draw(settings.seed, *ROW_KEY) * shares)
+        spark = train.sparkSession
+        tasks = _training_tasks(train.count(), spark.sparkContext.defaultParallelism)
+        rows = _assembled(train.repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY)).select("features", TARGET)
 
         def fit_grove(grove: int, trees: int) -> RandomForestRegressionModel:
-            own = train.where(share == grove % shares).repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
             learner = RandomForestRegressor(
                 labelCol=TARGET,
                 predictionCol=f"grove_{grove}",
@@ -89,17 +74,25 @@ class Forecaster:
                 cacheNodeIds=True,
                 checkpointInterval=-1,
             )
-            return learner.fit(_assembled(own))
+            return learner.fit(rows)
 
         fits = [partial(fit_grove, grove, trees) for grove, trees in enumerate(settings.grove_sizes())]
-        return cls(tuple(run_together(spark, fits)))
+        rows.persist()
+        try:
+            return cls(tuple(run_together(spark, fits)))
+        finally:
+            rows.unpersist()
+
+    @property
+    def trees(self) -> int:
+        """The number of trees in all groves."""
+        return sum(grove.getNumTrees for grove in self.groves)
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_value``, the mean over all trees."""
         votes = reduce(lambda rows, grove: grove.transform(rows), self.groves, _assembled(features))
         total = reduce(add, [F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves])
-        trees = sum(grove.getNumTrees for grove in self.groves)
-        return votes.select(*features.columns, (total / trees).alias("predicted_value"))
+        return votes.select(*features.columns, (total / self.trees).alias("predicted_value"))
 
     def save(self, folder: Location) -> dict[str, Any]:
         """Write each grove in Spark ML's own format."""

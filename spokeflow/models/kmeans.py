@@ -1,25 +1,25 @@
 """K-means for many starts at once, or from given centres; Spark ML's KMeans offers neither.
 
 Points are rows with a ``station_id`` and a ``vector``. One iteration is one pass over all points for all
-unfinished starts together: each task sums its points per centre, and Spark adds up those sums.
+unfinished starts together: each task sums its points per centre, and those few sums are added up.
+Seeding shares its passes among the starts in the same way.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.errors import SpokeflowError
 from spokeflow.functions.constants import constant
-from spokeflow.functions.vectors import squared_distance, squared_norm, uniform_draw
-from spokeflow.models.arrays import as_matrix, squared_distances
+from spokeflow.functions.vectors import squared_distance
+from spokeflow.models.arrays import as_matrix, exponential_draws, squared_distances
 
 MAX_ITERATIONS = 300
 
@@ -31,9 +31,6 @@ MAX_CLUSTERS = 10_000
 SETTLED = 1e-6
 UNCHANGED = 1e-24
 
-# The expected number of points from which starting centres are chosen.
-SEEDING_POINTS = 8_192
-
 
 @dataclass(frozen=True)
 class Centres:
@@ -101,54 +98,67 @@ def converge(points: DataFrame, starts: Sequence[Centres], tolerance: float) ->
     return [fits[start] for start in range(len(starts))]
 
 
-def starting_centres(points: DataFrame, total: int, dimensions: int, sizes: Sequence[int], seed: int) -> list[Centres]:
-    """One start for each entry of ``sizes``, for ``total`` standardized points.
+def starting_centres(points: DataFrame, dimensions: int, sizes: Sequence[int], seed: int) -> list[Centres]:
+    """One start for each entry of ``sizes``, by k-means++ over all points (Arthur and Vassilvitskii, 2007).
 
-    Each is seeded by k-means++ and settled on a small weighted sample, so that few passes over all
-    points remain. The sample favours far-out points, which uniform sampling would miss (Bachem, Lucic
-    and Krause, "Scalable k-Means Clustering via Lightweight Coresets", KDD 2018).
+    Each pass adds one centre to every start. Every point draws an exponential time and divides it by
+    its squared distance from the centres so far. The earliest point wins, which picks it with a
+    chance in proportion to that distance. Draws depend on the station, never on partitioning.
     """
-    spread = squared_norm(F.col("vector")[axis] for axis in range(dimensions)) / dimensions
-    chance = F.least(SEEDING_POINTS * (1 + spread) / (2 * total), F.lit(1.0))
-    sample = points.where(uniform_draw(seed, "station_id") < chance).withColumn("weight", 1 / chance)
-
-    def settle(group: pd.DataFrame) -> pd.DataFrame:
-        size = group["size"].iloc[0]
-        group = group.sort_values("station_id")
-        vectors, weights = np.stack(group["vector"].to_numpy()), group["weight"].to_numpy()
-        starts = [start for start, wanted in enumerate(sizes) if wanted == size]
-        seeded = [_spread_out(vectors, weights, size, np.random.default_rng([seed, start])) for start in starts]
-        return pd.DataFrame({"start": starts, "centres": [_settled(vectors, weights, at).ravel() for at in seeded]})
-
-    distinct_sizes = sorted(set(sizes))
-    by_size = sample.withColumn("size", F.explode(F.lit(distinct_sizes))).repartition(len(distinct_sizes), "size")
-    found = by_size.groupBy("size").applyInPandas(settle, "start int, centres array<double>").collect()
-    return [Centres(np.arange(sizes[start]), np.reshape(centres, (-1, dimensions))) for start, centres in sorted(found)]
+    keyed = points.select("vector", F.xxhash64(F.lit(seed), "station_id").alias("key"))
+    centres = np.zeros((len(sizes), 0, dimensions))
+    for _ in range(max(sizes)):
+        entrants = _per_task(keyed, partial(_earliest_points, centres)).reshape(-1, len(sizes), dimensions + 1)
+        winners = entrants[entrants[:, :, 0].argmin(axis=0), np.arange(len(sizes)), 1:]
+        centres = np.concatenate([centres, winners[:, None]], axis=1)
+    return [Centres(np.arange(size), chosen[:size]) for size, chosen in zip(sizes, centres)]
+
+
+def _earliest_points(centres: np.ndarray, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """For each start, the time and the coordinates of the point that leads the race for its next centre."""
+    starts, step, dimensions = centres.shape
+    leaders = np.full((starts, dimensions + 1), np.inf)
+    for batch in batches:
+        vectors, keys = as_matrix(batch["vector"]), batch["key"].to_numpy()
+        for start in range(starts):
+            gaps = squared_distances(centres[start], vectors).min(axis=0) if step else 1
+            times = exponential_draws(keys, step * starts + start) / (gaps + UNCHANGED)
+            if times.min() < leaders[start, 0]:
+                leaders[start] = times.min(), *vectors[times.argmin()]
+    return leaders
 
 
 def _iterate(vectors: DataFrame, starts: Mapping[int, Centres]) -> dict[int, Fit]:
-    """One pass over the points. It collects one row of sums per centre."""
-    width = next(iter(starts.values())).vectors.shape[1] + 2
-    sums = [f"sum_{index}" for index in range(width)]
-    bounds = np.cumsum([len(centres.ids) for centres in starts.values()])
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((bounds[-1], width))
-        for batch in filter(len, batches):
-            block, weights = as_matrix(batch["vector"]), np.ones(len(batch))
-            total += np.vstack([_cluster_sums(block, weights, centres.vectors) for centres in starts.values()])
-        yield pa.record_batch({"slot": np.arange(len(total)), **dict(zip(sums, total.T))})
-
-    partials = vectors.mapInArrow(partial_sums, "slot bigint, " + ", ".join(f"{name} double" for name in sums))
-    totals = np.array(sorted(partials.groupBy("slot").sum(*sums).collect()))[:, 1:]
+    """One pass over the points."""
+    positions = [centres.vectors for centres in starts.values()]
+    bounds = np.cumsum([len(centres) for centres in positions])
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros((bounds[-1], positions[0].shape[1] + 2))
+        for batch in batches:
+            block = as_matrix(batch["vector"])
+            total += np.vstack([_cluster_sums(block, centres) for centres in positions])
+        return total
+
+    totals = _per_task(vectors, partial_sums).sum(axis=0).reshape(bounds[-1], -1)
     return {start: _fit(centres, own) for (start, centres), own in zip(starts.items(), np.split(totals, bounds[:-1]))}
 
 
-def _cluster_sums(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, over the points nearest to it: their weight, squared distance and coordinates."""
+def _per_task(rows: DataFrame, summarize: Callable[[Iterable[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Each task's summary of its rows as one row of a matrix. There is at most one task per core."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"summary": [summarize(filter(len, batches)).tobytes()]})
+
+    summaries = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "summary binary")
+    return np.stack([np.frombuffer(row.summary) for row in summaries.collect()])
+
+
+def _cluster_sums(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, over the points nearest to it: their number, squared distance and coordinates."""
     distances = squared_distances(centres, vectors)
     nearest = distances.argmin(axis=0)
-    terms = [weights, weights * distances.min(axis=0), *(weights * vectors.T)]
+    terms = [None, distances.min(axis=0), *vectors.T]
     return np.column_stack([np.bincount(nearest, term, len(centres)) for term in terms])
 
 
@@ -159,28 +169,3 @@ def _fit(centres: Centres, sums: np.ndarray) -> Fit:
     means = sums[:, 2:] / sums[:, :1]
     inertia = sums[:, 1].sum() - (sums[:, :1] * np.square(means - assigned_to)).sum()
     return Fit(Centres(ids, assigned_to), Centres(ids, means), max(float(inertia), 0.0))
-
-
-def _spread_out(vectors: np.ndarray, weights: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far-off candidates, take the most useful."""
-    chosen = [random.choice(len(vectors), p=weights / weights.sum())]
-    gaps = squared_distances(vectors[chosen], vectors)[0]
-    while len(chosen) < size:
-        pull = weights * gaps if gaps.any() else weights
-        candidates = random.choice(len(vectors), 2 + int(math.log(size)), p=pull / pull.sum())
-        outcomes = np.minimum(gaps, squared_distances(vectors[candidates], vectors))
-        best = (outcomes @ weights).argmin()
-        chosen.append(candidates[best])
-        gaps = outcomes[best]
-    return vectors[chosen]
-
-
-def _settled(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's algorithm on the seeding sample."""
-    for _ in range(MAX_ITERATIONS):
-        sums = _cluster_sums(vectors, weights, centres)
-        means = np.divide(sums[:, 2:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
-        if np.square(means - centres).sum() <= SETTLED:
-            return means
-        centres = means
-    return centres

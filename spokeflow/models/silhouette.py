@@ -11,6 +11,7 @@ are cut into blocks of bounded size, and each task reduces one tile to a sum per
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,13 +33,10 @@ MAX_COPIES_IN_PLACE = 16
 
 # The cells of the estimate: each shell around a cluster's mean reaches this much further than the
 # last, and directions are rounded to this many steps per unit.
-SHELL_GROWTH = 1.5
-DIRECTION_STEPS = 1.5
+SHELL_GROWTH = 1.35
+DIRECTION_STEPS = 2.0
 INNERMOST_RADIUS = 1e-9
 
-# A smaller cluster would have about as many cells as members, so it is measured exactly.
-SUMMARIZE_FROM = 64
-
 
 def silhouettes(points: DataFrame, assignments: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Every member's exact silhouette. The arithmetic grows with the square of the number of stations."""
@@ -54,9 +52,13 @@ def approx_silhouettes(points: DataFrame, assignments: DataFrame, dimensions: in
 
     Nothing is sampled. Each cluster is summarized by cells whose size is proportional to their distance
     from its mean, so their number stays bounded and mean distances are typically within a percent.
+    Groupings share no cells, so each has its own tiles, which do not grow with the number of groupings.
     """
-    cells = stage(_cells(assignments.join(points, "station_id"), dimensions))
-    return _scores(_cluster_totals(points, points.count(), cells, cells.count(), MAX_BLOCK_ROWS), assignments)
+    members = assignments.join(points, "station_id")
+    cells = stage(_cells(members, dimensions))
+    rows, columns = (side.groupBy("grouping").count().agg(F.max("count")).first()[0] or 0 for side in (members, cells))
+    totals = _cluster_totals(members.drop("cluster_id"), rows, cells, columns, MAX_BLOCK_ROWS, apart=["grouping"])
+    return _scores(totals, assignments)
 
 
 def _cells(members: DataFrame, dimensions: int) -> DataFrame:
@@ -68,21 +70,30 @@ def _cells(members: DataFrame, dimensions: int) -> DataFrame:
     shell = F.floor(F.log(SHELL_GROWTH, "radius"))
     direction = [F.floor(offset / F.col("radius") * DIRECTION_STEPS + 0.5) for offset in offsets]
     variance = sum(map(F.var_pop, axes))
-    itself, cell = F.concat(F.lit("station "), "station_id"), F.concat_ws(" ", shell, *direction, *CLUSTER)
+    # A cluster may hold most stations, so its centre is handed out in one copy per core.
+    copies = members.sparkSession.sparkContext.defaultParallelism
+    centres = members.groupBy(CLUSTER).agg(mean.alias("centre"))
+    centres = centres.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     return (
-        members.join(members.groupBy(CLUSTER).agg(mean.alias("centre"), F.count("*").alias("size")), CLUSTER)
+        members.withColumn("copy", F.pmod(F.hash("station_id"), F.lit(copies)))
+        .join(centres, [*CLUSTER, "copy"])
         .withColumn("radius", radius)
-        .groupBy(*CLUSTER, F.when(F.col("size") < SUMMARIZE_FROM, itself).otherwise(cell).alias("site"))
+        .groupBy(*CLUSTER, F.concat_ws(" ", shell, *direction, "cluster_id").alias("site"))
         .agg(mean.alias("vector"), F.count("*").alias("weight"), (variance * (1 - 1 / dimensions)).alias("blur"))
     )
 
 
-def _cluster_totals(points: DataFrame, rows: int, sites: DataFrame, columns: int, max_block_rows: int) -> DataFrame:
-    """For each point and cluster: the cluster's ``members`` and the ``total`` distance to them."""
+def _cluster_totals(
+    points: DataFrame, rows: int, sites: DataFrame, columns: int, max_block_rows: int, apart: Sequence[str] = ()
+) -> DataFrame:
+    """For each point and cluster: the cluster's ``members`` and the ``total`` distance to them.
+
+    Points meet only the sites that agree with them in the columns ``apart``.
+    """
     cores = points.sparkSession.sparkContext.defaultParallelism
     column_blocks = max(math.ceil(columns / max_block_rows), 1)
     row_blocks = max(math.ceil(rows / max_block_rows), min(math.ceil(rows / MIN_BLOCK_ROWS), 2 * cores), 1)
-    tasks = min(row_blocks * column_blocks, 16 * cores)
+    tasks = min(row_blocks * column_blocks * (cores if apart else 1), 16 * cores)
 
     def tiled(side: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
         """Hash the rows into their ``own`` blocks, and send a copy to each block of the ``other`` side."""
@@ -91,7 +102,7 @@ def _cluster_totals(points: DataFrame, rows: int, sites: DataFrame, columns: int
             side = side.repartition(tasks, key)
         block = F.pmod(F.xxhash64(key), F.lit(own_blocks)).cast("int").alias(own_axis)
         every_other = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other_axis)
-        return side.select("*", block, every_other).repartition(tasks, *TILE).groupBy(TILE)
+        return side.select("*", block, every_other).repartition(tasks, *apart, *TILE).groupBy(*apart, *TILE)
 
     down, across = zip(TILE, (row_blocks, column_blocks))
     left = tiled(points, "station_id", down, across)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from spokeflow.errors import NotEnoughData
-from spokeflow.models import clustering, kmeans
+from spokeflow.models import clustering, kmeans, silhouette
 from spokeflow.models.clustering import ClusterSettings, StationClusterer, Sweep, UsageSpace
 from spokeflow.models.silhouette import approx_silhouettes, silhouettes
 from spokeflow.operators.usage import MEASURES
@@ -98,16 +98,36 @@ def test_estimated_cluster_means_are_close_to_the_exact_ones(spark, shape):
         assert max(abs(errors[labels == label].mean()) for label in set(labels)) < 0.02
 
 
-def test_planted_groups_are_found_among_more_stations_than_seeding_looks_at(spark):
+def test_planted_groups_are_found_even_if_one_holds_a_thousandth_of_the_stations(spark):
     random = np.random.default_rng(2)
     centres = np.array([[50, 3.0, 8, 10, 9], [10, 0.4, 14, 40, 2], [25, 1.0, 20, 20, 5]])
-    truth = random.choice(3, 2 * kmeans.SEEDING_POINTS, p=[0.6, 0.399, 0.001])
+    truth = random.choice(3, 16_384, p=[0.6, 0.399, 0.001])
     space = space_of(spark, centres[truth] * random.normal(1, 0.002, (len(truth), 5)))
     model = StationClusterer.fit(space, ClusterSettings(candidates=(2, 3, 4), starts=2, exact_silhouette=False))
     expected = np.array(["commuter hub", "leisure / weekend", "balanced / mixed"])[truth]
     assert model.chosen_k == 3 and (column(model.assign(space.usage), "cluster_label") == expected).all()
 
 
+def test_seeding_does_not_depend_on_partitioning(spark):
+    points, _ = grouped(spark, np.random.default_rng(3).normal(size=(300, 5)), [[0] * 300])
+    whole, cut = (kmeans.starting_centres(rows, 5, [3, 2], 0) for rows in (points.coalesce(1), points.repartition(4)))
+    assert [start.vectors.tolist() for start in whole] == [start.vectors.tolist() for start in cut]
+
+
+def test_a_tile_of_the_estimate_holds_one_of_a_hundred_versions(spark, monkeypatch):
+    tile_sums = silhouette._tile_sums
+
+    def checked(points, sites):
+        if len(points) > 12 or sites["grouping"].nunique() > 1:
+            raise AssertionError("a tile spans several versions")
+        return tile_sums(points, sites)
+
+    monkeypatch.setattr(silhouette, "_tile_sums", checked)
+    random = np.random.default_rng(4)
+    versions = [random.permutation(12) % 3 for _ in range(100)]
+    assert approx_silhouettes(*grouped(spark, random.normal(size=(12, 5)), versions), dimensions=5).count() == 1_200
+
+
 def test_identical_stations_form_one_group(spark):
     space = space_of(spark, [[1, 1, 1, 1, 1]] * 8)
     model = StationClusterer.fit(space)
