@@ -5,13 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Ids are read as text, which keeps every digit of a numeric id. Flags are read as text too,
-# because feeds send both true/false and 1/0.
-INFORMATION_DATA = """struct<stations array<struct<
-    station_id string, short_name string, name string, lat double, lon double, capacity int>>>"""
-STATUS_DATA = """struct<stations array<struct<
-    station_id string, num_bikes_available int, num_docks_available int,
-    is_renting string, is_returning string, last_reported bigint>>>"""
+from spokeflow.schemas import ddl
+
+# Every field is read as text and cast afterwards. That keeps each digit of a numeric id, and feeds
+# spell flags as true or 1 and numbers as 5, 5.0 or "5".
+NUMBER = "decimal(38, 6)"
+INFORMATION_FIELDS = {
+    "station_id": "string",
+    "short_name": "string",
+    "name": "string",
+    "lat": "double",
+    "lon": "double",
+    "capacity": "int",
+}
+STATUS_FIELDS = {
+    "station_id": "string",
+    "num_bikes_available": "int",
+    "num_docks_available": "int",
+    "is_renting": "string",
+    "is_returning": "string",
+    "last_reported": NUMBER,
+}
 DISCOVERY_DATA = "map<string, string>"
 LANGUAGE_BLOCK = "feeds array<struct<name string, url string>>"
 
@@ -52,16 +66,16 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 def parse_polls(polls: DataFrame) -> DataFrame:
     """The polls with their station lists ``information`` and ``status``, each null if unreadable.
 
-    A document that no later step uses is neither read nor parsed.
+    A number counts as what it shows however it is spelled, and a count loses its fraction. A value
+    that shows no number makes its document unreadable. A document that no later step uses is neither
+    read nor parsed.
     """
-    polls = _with_data(polls, "information_json", INFORMATION_DATA)
-    return _with_data(polls, "status_json", STATUS_DATA).select(
-        "poll_id",
-        "feed_name",
-        "polled_at",
-        F.col("information_json.stations").alias("information"),
-        F.col("status_json.stations").alias("status"),
-    )
+    lists = []
+    for name, fields in {"information": INFORMATION_FIELDS, "status": STATUS_FIELDS}.items():
+        texts = ddl(dict.fromkeys(fields, "string"))
+        polls = _with_data(polls, f"{name}_json", f"struct<stations array<struct<{texts}>>>")
+        lists.append(_typed_entries(f"{name}_json.stations", fields).alias(name))
+    return polls.select("poll_id", "feed_name", "polled_at", *lists)
 
 
 def lacks_required_field(information: Column | str) -> Column:
@@ -121,8 +135,20 @@ def _with_data(polls: DataFrame, document: str, data_schema: str) -> DataFrame:
     )
 
 
+def _typed_entries(entries: str, fields: dict[str, str]) -> Column:
+    casts = {"string": "{}", "double": "try_cast({} AS double)", NUMBER: f"try_cast({{}} AS {NUMBER})"}
+    casts["int"] = f"try_cast({casts[NUMBER]} AS int)"
+    typed = ", ".join(f"{casts[kind].format(f'entry.{name}')} AS {name}" for name, kind in fields.items())
+    no_number = " OR ".join(
+        f"entry.{name} IS NOT NULL AND {casts[NUMBER if kind == 'double' else kind].format(f'entry.{name}')} IS NULL"
+        for name, kind in fields.items()
+        if kind != "string"
+    )
+    return F.expr(f"IF(exists({entries}, entry -> {no_number}), NULL, transform({entries}, entry -> struct({typed})))")
+
+
 def _is_set(flag: Column) -> Column:
-    return F.coalesce(flag.isin("true", "1"), F.lit(False))
+    return F.coalesce(flag.isin("true", "1", "1.0"), F.lit(False))
 
 
 def _entries(parsed: DataFrame, entries: Column) -> DataFrame:

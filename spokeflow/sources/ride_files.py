@@ -2,44 +2,61 @@
 
 from __future__ import annotations
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.sources.ride_records import HEADER, TEXT_SCHEMA, UNEXPECTED_COLUMNS, typed_fields
+from spokeflow.sources.ride_records import HEADER, OPEN_QUOTE, TEXT_SCHEMA, typed_fields, with_field_texts
 
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 MONTH_FOLDER = r"/(?:yyyymm=)?([0-9]{6})/[^/]+\z"
+PATH = "_metadata.file_path"
+
+
+class OddFiles(NamedTuple):
+    """The paths of the files that lack the exact header, and of the others that have line breaks inside quotes."""
+
+    refused: list[str]
+    multi_line: list[str]
 
 
-def inspect_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file ``path``: the ``reason`` to refuse it, if any, and whether it may have ``quoted_newlines``.
+def inspect_files(spark: SparkSession, folder: str) -> OddFiles:
+    """Check all files. One row per file is collected, no more than Spark's own listing holds.
 
-    Spark's own header check ignores case and fails the whole job, so the first lines are compared
-    here. Each task reduces its lines to two flags per file before anything is shuffled.
+    Spark's header check ignores case and fails the whole job, so the first lines are compared here.
+    Its reader also hides a byte order mark, which shows as bytes that no line accounts for.
     """
-    line, in_first_block = F.col("value"), F.col("_metadata.file_block_start") == 0
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    text = spark.read.options(**CSV_FILES).text(folder)
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        (F.trim(line, F.lit(" \t")) == HEADER).alias("is_header"),
-        (quotes % 2 == 1).alias("open_quote"),
-        F.when(in_first_block, F.monotonically_increasing_id()).alias("place"),
-    )
-    return lines.groupBy("path").agg(
-        F.when(~F.min_by("is_header", "place"), UNEXPECTED_COLUMNS).alias("reason"),
-        F.bool_or("open_quote").alias("quoted_newlines"),
+    lines = _lines(spark, folder)
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    unmarked = F.sum(F.octet_length("value") + 1) >= F.max("_metadata.file_size")
+    findings = (
+        lines.withColumn("place", place)
+        .groupBy(PATH)
+        .agg(F.min_by("is_header", "place") & unmarked, F.bool_or(F.col("value").rlike(OPEN_QUOTE)))
+        .collect()
     )
+    accepted = {path: multi_line for path, has_header, multi_line in findings if has_header}
+    listed = {re.sub(":///", ":/", path, count=1) for path in lines.inputFiles()}
+    return OddFiles(sorted(listed - accepted.keys()), sorted(filter(accepted.get, accepted)))
 
 
-def read_records(spark: SparkSession, folder: str, files: DataFrame, time_zone: str = "UTC") -> DataFrame:
+def read_records(spark: SparkSession, folder: str, odd: OddFiles, time_zone: str = "UTC") -> DataFrame:
     """The typed records, with their folder's month, of the files that :func:`inspect_files` did not refuse.
 
-    Large files are split over many tasks, unless line breaks inside quotes rule that out.
+    A large file is split over many tasks, unless it has line breaks inside quotes itself.
     """
-    multi_line = not files.where(F.col("quoted_newlines") & F.isnull("reason")).isEmpty()
-    texts = spark.read.options(**CSV_FILES).csv(folder, TEXT_SCHEMA, header=True, escape='"', multiLine=multi_line)
-    refused = files.where(F.isnotnull("reason"))
-    accepted = texts.withColumn("path", F.col("_metadata.file_path")).join(refused, "path", "left_anti")
+    lines = _lines(spark, folder).where(~F.col(PATH).isin(odd.refused + odd.multi_line) & ~F.col("is_header"))
+    records = lines.select(F.regexp_replace("value", r"\r\z", "").alias("record"), F.col(PATH).alias("path"))
+    texts = with_field_texts(records.where(F.col("record") != ""))
+    if odd.multi_line:
+        whole = spark.read.options(**CSV_FILES).csv(folder, TEXT_SCHEMA, header=True, escape='"', multiLine=True)
+        texts = texts.unionByName(whole.where(F.col(PATH).isin(odd.multi_line)).withColumn("path", F.col(PATH)))
     month = F.nullif(F.regexp_extract("path", MONTH_FOLDER, 1), F.lit(""))
-    return accepted.select(*typed_fields(time_zone), month.alias("yyyymm"))
+    return texts.select(*typed_fields(time_zone), month.alias("yyyymm"))
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    lines = spark.read.options(**CSV_FILES).text(folder, lineSep="\n")
+    return lines.withColumn("is_header", F.trim("value", F.lit(" \t\r")) == HEADER)

@@ -100,6 +100,27 @@ def test_status_applies_the_defaults_of_the_feed(spark):
     )
 
 
+def test_numbers_count_however_they_are_spelled(spark):
+    listed = [listing("a", lat="40.7", lon=-73, capacity=20.0), listing("b", capacity="7")]
+    entries = [
+        report("a", 5.0, num_docks_available="10", last_reported=1_700_000_000.25),
+        report("b", "5.0", num_docks_available=1e1, last_reported="1700000000", is_renting=1.0),
+        report("c", 5.9, last_reported=0.0),
+    ]
+    polls = parsed(spark, [poll(1, listed, entries)])
+    assert rows_of(feeds.station_information(polls), "lat", "lon", "capacity") == [(None, None, 7), (40.7, -73, 20)]
+    assert_rows(
+        feeds.station_status(polls).drop("poll_id", "position", "is_returning"),
+        [
+            ("a", at("2023-11-14 22:13:20.250"), 5, 10, False),
+            ("b", at("2023-11-14 22:13:20"), 5, 10, True),
+            ("c", NOW, 5, 10, False),
+        ],
+    )
+    checked = [poll(number, status=[report("a", bikes)]) for number, bikes in enumerate(["-1", 491.0, "many", "NaN"])]
+    assert reasons(gates.status_gate(parsed(spark, checked))) == ["negative", "implausibly large", *["unreadable"] * 2]
+
+
 def test_indented_and_very_long_documents_are_read_whole(spark):
     entries = [report(10**18 + number, is_renting=True, note="é" * 50) for number in range(3_000)]
     document = json.dumps({"data": {"stations": entries}}, indent=2, ensure_ascii=False)
@@ -145,10 +166,14 @@ def test_information_gate_protects_short_codes(spark):
         ([listing("b", "1.10"), listing(None)], "missing field"),
         ([listing("b", "1.10")], "code taken"),
         ([listing("b", "1.1")], None),
-        ([listing("c", "1.1")], None),
+        ([listing("c", "1.1")], "code taken"),
         ([listing(7, "1.10"), listing("7", "1.10")], None),
         ([listing("b", "2"), listing("c", "2")], "code taken"),
         ([listing("b"), listing("c")], None),
+        ([listing("d", "1.1"), listing("e", "3")], "code taken"),
+        ([listing("f", "3"), listing("g", "4"), listing("h", "2")], None),
+        ([listing("i", "4"), listing("j", "5")], "code taken"),
+        ([listing("k", "5"), listing("b", "1.1")], None),
     ]
     polls = [poll(number, entries) for number, (entries, _) in enumerate(cases)]
     stored = frame(spark, STATIONS, [station("7", "1.10"), station("x")])
