@@ -54,8 +54,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Start a warehouse from existing Parquet tables."""
-    warehouse.start_from(args.tables, schemas.BASE_TABLES, copy=args.copy)
+    """Start a warehouse with a copy of existing Parquet tables."""
+    warehouse.start_from(args.tables, schemas.BASE_TABLES)
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -72,6 +72,15 @@ def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(f"loaded {sum(loaded.values())} records for {len(loaded)} months")
 
 
+def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load decoded ride records, refusing those that would break an integrity rule."""
+    rows = read_parquet(warehouse.spark, args.rows, schemas.TRIP_ROWS)
+    judged = backfill.load_guarded(warehouse, rows, args.now())
+    hourly.ensure_hourly(warehouse)
+    hourly.recount_hours(warehouse, deliveries.complete(judged))
+    judged.groupBy("outcome").count().orderBy("outcome").show()
+
+
 def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Recompute hourly demand from the stored rides."""
     hourly.rebuild_hourly(warehouse, MonthRange.spanning(args.months) if args.months else None)
@@ -110,7 +119,8 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         }
         start = partial(streams[args.name], warehouse)
     landing = read_landing(warehouse.spark, args.landing, STREAM_INPUTS[args.name], args.files_per_batch)
-    start(landing, StreamRun((warehouse.root / "checkpoints" / args.name).path, args.every)).awaitTermination()
+    checkpoint = args.checkpoint or (warehouse.root / "checkpoints" / args.name).path
+    start(landing, StreamRun(checkpoint, args.every)).awaitTermination()
 
 
 def _audit(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -126,17 +136,18 @@ def _audit(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Rewrite a table into few sorted files, and list the folders that it no longer uses."""
-    table = warehouse.table(schemas.STORED_TABLES[args.table])
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+    """Merge the small files of a table into few sorted ones."""
+    warehouse.table(schemas.STORED_TABLES[args.table]).compact()
 
 
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show or export a ready-made query; also works on a plain folder of Parquet tables."""
     query = all_queries()[args.name]
-    options = {"as_of": args.now()} if "as_of" in inspect.signature(query).parameters else {}
+    offered, accepted = {"as_of": args.now(), "station_id": args.station}, inspect.signature(query).parameters
+    options = {name: value for name, value in offered.items() if name in accepted and value is not None}
     result = query(warehouse.spark, warehouse.root.path, **options)
+    if args.station is not None:
+        result = result.where(result["station_id"] == args.station)
     if args.where:
         result = result.where(args.where)
     if args.order_by:
@@ -188,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         "init": (_init, _init_options),
         "ingest": (_ingest, _poll_options),
         "backfill": (_backfill, _time_options, _archive_options, _backfill_options),
+        "load": (_load, _time_options, _load_options),
         "rebuild": (_rebuild, _rebuild_options),
         "train": (_train, _time_options, _training_options),
         "predict": (_predict, _time_options, _predict_options),
@@ -210,7 +222,6 @@ def _parser() -> argparse.ArgumentParser:
 
 def _init_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tables", required=True, help="a folder with one NAME.parquet per table")
-    parser.add_argument("--copy", action="store_true", help="copy the rows instead of reading them where they lie")
 
 
 def _backfill_options(parser: argparse.ArgumentParser) -> None:
@@ -218,6 +229,10 @@ def _backfill_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--time-zone", default="UTC", help="the zone of the times in the exports")
 
 
+def _load_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rows", required=True, help="decoded ride records, as Parquet")
+
+
 def _rebuild_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--months", nargs="+", type=_month, metavar="YYYYMM", help="the span to rebuild (default: all)")
 
@@ -231,6 +246,7 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, help="the folder in which Parquet files arrive")
     parser.add_argument("--every", help='keep running at an interval like "12 minutes" (default: catch up and stop)')
     parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--checkpoint", help="where the stream keeps its progress (default: in the warehouse)")
 
 
 def _compact_options(parser: argparse.ArgumentParser) -> None:
@@ -239,6 +255,7 @@ def _compact_options(parser: argparse.ArgumentParser) -> None:
 
 def _query_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    parser.add_argument("--station", metavar="STATION_ID", help="only this station")
     parser.add_argument("--where", help="a SQL condition on the result")
     parser.add_argument("--order-by", nargs="+", metavar="COLUMN")
     parser.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing the first")

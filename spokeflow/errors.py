@@ -14,4 +14,4 @@ class ModelNotFound(SpokeflowError, LookupError):
 
 
 class WriteConflict(SpokeflowError, RuntimeError):
-    """Other writers changed a table on every attempt to write it."""
+    """A table is taken: it exists already, or another writer does not let go of it."""

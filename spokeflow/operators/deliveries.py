@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
@@ -13,9 +13,13 @@ from spokeflow.operators import keyed
 from spokeflow.periods import MonthRange
 from spokeflow.schemas import RIDE_FIELDS, TRIP_ROWS, TRIPS
 from spokeflow.sources import archives
+from spokeflow.storage.scratch import stage
 
 LOOKBACK_MONTHS = 12
 REQUIRED_FIELDS = ("ride_id", "started_at", "ended_at")
+STATION_CODES = ("start_station_id", "end_station_id")
+
+NOT_NULL, DUPLICATE, FOREIGN_KEY, INSERTED = "not_null", "duplicate", "foreign_key", "inserted"
 
 # The columns that put a delivery's files in order. Within a file, ``row_no`` does.
 ARCHIVE_ORDER = ("yyyymm", "archive_id", "member")
@@ -51,15 +55,44 @@ def complete(records: DataFrame) -> DataFrame:
     return records.dropna(subset=list(REQUIRED_FIELDS))
 
 
-def incomplete(records: DataFrame, file_order: Sequence[str]) -> DataFrame:
-    """The other records, with their ``origin`` and the ``reason`` for setting them aside."""
-    reason = F.coalesce(*[F.when(F.col(name).isNull(), f"no {name}") for name in REQUIRED_FIELDS])
+def missing_field() -> Column:
+    """What a record lacks, in words, or null if it is complete."""
+    return F.coalesce(*[F.when(F.col(name).isNull(), f"no {name}") for name in REQUIRED_FIELDS])
+
+
+def set_aside(records: DataFrame, file_order: Sequence[str], reason: Column) -> DataFrame:
+    """The records that have a ``reason`` to be set aside, each once and with its ``origin``."""
     origin = F.concat_ws("/", *file_order)
     faulty = records.where(reason.isNotNull())
     faulty = faulty.select(origin.alias("origin"), "row_no", reason.alias("reason"), *RIDE_FIELDS)
     return faulty.dropDuplicates(["origin", "row_no"])
 
 
+def with_outcomes(rows: DataFrame, trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each distinct delivered record with its ``outcome``: the first rule that it breaks, or else ``inserted``.
+
+    It is a ``duplicate`` if its ride is stored or comes from an earlier inserted record, so a refused
+    record never blocks a valid one. Only the few unknown codes are joined to the records.
+    """
+    records, place = rows.dropDuplicates(list(TRIP_ROWS.key)), F.struct(*TRIP_ROWS.key)
+    codes = rows.select(F.explode(F.array(*STATION_CODES)).alias("short_name")).distinct()
+    unknown = stage(codes.join(stations, "short_name", "left_anti").withColumn("unknown", F.lit(True)))
+    for code in STATION_CODES:
+        records = records.join(unknown.toDF(code, f"unknown_{code}"), code, "left")
+    dangling = F.coalesce(*[f"unknown_{code}" for code in STATION_CODES], F.lit(False))
+
+    first_valid = complete(records).where(~dangling).groupBy("ride_id").agg(F.min(place).alias("first_valid"))
+    stored = trips.select("ride_id", F.lit(True).alias("stored")).join(rows.select("ride_id").distinct(), "ride_id")
+    outcome = (
+        F.when(missing_field().isNotNull(), NOT_NULL)
+        .when(F.col("stored") | (F.col("first_valid") < place), DUPLICATE)
+        .when(dangling, FOREIGN_KEY)
+        .otherwise(INSERTED)
+    )
+    per_ride = stage(first_valid.join(stored, "ride_id", "full"))
+    return records.join(per_ride, "ride_id", "left").select(*rows.columns, outcome.alias("outcome"))
+
+
 def first_rides(records: DataFrame, file_order: Sequence[str]) -> DataFrame:
     """The first complete record of each ride, cut down to the columns of the trips table."""
     kept = [name for name in TRIPS.stored_columns if name in records.columns]

@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
-from spokeflow.operators import keyed
-from spokeflow.schemas import HOURLY_DEMAND
 
 
 def ride_ends(trips: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -61,11 +59,6 @@ def with_station_id(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return rows.join(stations.select("short_name", "station_id"), "short_name").select("station_id", *others)
 
 
-def added_up(stored: DataFrame, more: DataFrame) -> DataFrame:
-    """The hourly demand of two disjoint sets of rides taken together."""
-    return keyed.reconciled(stored, more, HOURLY_DEMAND.key, per_hour)
-
-
 def net_flow_series(hourly: DataFrame) -> DataFrame:
     """Hourly demand as a time series: the station, the hour's start ``ts``, and ``net_flow``."""
     return hourly.select(station_key(hourly), clock.hour_start().alias("ts"), "net_flow")

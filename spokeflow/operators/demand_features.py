@@ -67,11 +67,13 @@ def approx_split(rows: DataFrame, test_fraction: float = TEST_FRACTION, rank_err
 
 
 def _fill_idle_hours(series: DataFrame) -> DataFrame:
-    """Let each row also emit the idle hours up to the station's next row."""
+    """Let each row also emit the idle hours up to the station's next row, a week at a time however long the gap."""
     hour = clock.epoch_hour("ts")
     next_active = F.lead(hour).over(Window.partitionBy(station_key(series)).orderBy("ts"))
     spans = series.withColumns({"first": hour, "last": F.coalesce(next_active - 1, hour)})
-    hours = spans.withColumn("filled", F.explode(F.sequence("first", "last")))
+    weeks = spans.withColumn("week", F.explode(F.sequence("first", "last", F.lit(clock.HOURS_PER_WEEK))))
+    week_end = F.least(F.col("week") + clock.HOURS_PER_WEEK - 1, "last")
+    hours = weeks.withColumn("filled", F.explode(F.sequence("week", week_end)))
     return hours.select(
         station_key(series),
         clock.from_epoch_hour(F.col("filled")).alias("ts"),

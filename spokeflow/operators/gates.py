@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.schemas import POLL_LOG
 from spokeflow.sources import feeds
+from spokeflow.storage.scratch import stage
 
 # No real station has more bicycles and free docks than this.
 MAX_PLAUSIBLE_DOCKS = 500
@@ -24,7 +25,18 @@ def status_gate(parsed: DataFrame) -> DataFrame:
 
 
 def information_gate(parsed: DataFrame, code_owners: DataFrame) -> DataFrame:
-    """One verdict per poll on its station information, which may not claim another station's short code."""
+    """One verdict per poll on its station information, which may not claim another station's short code.
+
+    A code is taken if ``code_owners``, the same document or any earlier passing poll gives it to another station.
+    """
+    findings = stage(information_findings(parsed, code_owners))
+    claims = findings.where(F.isnull("reason")).select("poll_id", F.inline("new_claims"))
+    judged = findings.join(_outrun_polls(claims).withColumn("outrun", F.lit(CODE_TAKEN)), "poll_id", "left")
+    return _verdict(judged.withColumn("reason", F.coalesce("reason", "outrun")))
+
+
+def information_findings(parsed: DataFrame, code_owners: DataFrame) -> DataFrame:
+    """Per poll, the ``reason`` that shows without other polls, and its ``new_claims`` to codes without an owner."""
     findings = parsed.select(
         "poll_id",
         _length("information").alias("entries"),
@@ -32,13 +44,17 @@ def information_gate(parsed: DataFrame, code_owners: DataFrame) -> DataFrame:
         _claims().alias("claims"),
     )
     owners = code_owners.select("short_name", F.col("station_id").alias("owner_id"))
-    checked = (
+    conflict = F.bool_or(F.col("station_id") != F.col("owner_id"))
+    new_claim = F.when(F.isnotnull("short_name") & F.isnull("owner_id"), F.struct("short_name", "station_id"))
+    return (
         findings.select("poll_id", "entries", "fault", F.inline_outer("claims"))
         .join(owners, "short_name", "left")
         .groupBy("poll_id", "entries", "fault")
-        .agg(F.bool_or(F.col("station_id") != F.col("owner_id")).alias("conflict"))
+        .agg(
+            F.coalesce("fault", F.when(conflict, CODE_TAKEN)).alias("reason"),
+            F.collect_set(new_claim).alias("new_claims"),
+        )
     )
-    return _verdict(checked.withColumn("reason", F.coalesce("fault", F.when(F.col("conflict"), CODE_TAKEN))))
 
 
 def information_faults(parsed: DataFrame, code_owners: DataFrame) -> DataFrame:
@@ -65,6 +81,27 @@ def poll_verdicts(parsed: DataFrame, faults: DataFrame, stations: DataFrame) ->
     return findings.withColumns(verdict).select(*POLL_LOG.columns)
 
 
+def _outrun_polls(claims: DataFrame) -> DataFrame:
+    """The polls that claim a code which an earlier passing poll gave to another station.
+
+    A refused poll claims nothing, so verdicts can depend on each other. Each round passes the polls
+    that come before every rival, and refuses those rivals. Without a contested code one round is all.
+    """
+    outrun = claims.select("poll_id").limit(0)
+    while True:
+        firsts = claims.groupBy("short_name", "station_id").agg(F.min("poll_id").alias("rival_poll"))
+        place = F.row_number().over(Window.partitionBy("short_name").orderBy("rival_poll"))
+        rivals = firsts.withColumn("place", place).where("place = 2").select("short_name", "rival_poll")
+        if rivals.isEmpty():
+            return outrun
+        contested = stage(claims.join(rivals, "short_name"))
+        waiting = contested.where("poll_id >= rival_poll").select("poll_id")
+        settled = contested.join(waiting, "poll_id", "left_anti").selectExpr("short_name", "station_id AS owner_id")
+        beaten = contested.join(settled.distinct(), "short_name").where("station_id != owner_id")
+        losers = beaten.select("poll_id").distinct()
+        outrun, claims = outrun.union(losers), contested.drop("rival_poll").join(losers, "poll_id", "left_anti")
+
+
 def _verdict(findings: DataFrame) -> DataFrame:
     return findings.select("poll_id", "entries", F.col("reason").isNull().alias("passed"), "reason")
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions import clock
 from spokeflow.operators.demand_features import INPUTS, LAGS
 from spokeflow.operators.readings import TOLERANCE, near_probes, nearest_reading
+from spokeflow.partitioning import Period
 from spokeflow.periods import as_utc, coming_hour
 from spokeflow.session import one_row
 
@@ -69,9 +70,11 @@ def polled_live_features(
     return _with_lags(with_means, visible).select("station_id", "poll_id", "as_of", "target_ts", *INPUTS)
 
 
-def earliest_snapshot_needed(as_of: datetime) -> datetime:
-    """No snapshot before this time can affect the live inputs at ``as_of`` or later."""
-    return coming_hour(as_of) - timedelta(hours=max(LAGS.values())) - TOLERANCE
+def periods_in_reach(first: datetime, last: datetime) -> list[Period]:
+    """One period per lag. Only their snapshots can affect the live inputs at times from ``first`` to ``last``."""
+    opens = coming_hour(first) - TOLERANCE
+    closes = coming_hour(last) + timedelta(hours=1, microseconds=1) + TOLERANCE
+    return [(opens - timedelta(hours=hours), closes - timedelta(hours=hours)) for hours in LAGS.values()]
 
 
 def _at(rows: DataFrame, moments: Sequence[datetime]) -> DataFrame:
@@ -108,14 +111,7 @@ def _probe(lag: str, opening: bool, at: Column) -> Column:
 
 def _in_reach(snapshots: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """Constant time bounds around the probes; unlike the join, they reach the Parquet scan."""
-    windows = [
-        F.col("ts").between(
-            coming_hour(first) - timedelta(hours=hours) - TOLERANCE,
-            coming_hour(last) - timedelta(hours=hours - 1) + TOLERANCE,
-        )
-        for hours in LAGS.values()
-    ]
-    return snapshots.where(reduce(or_, windows))
+    return snapshots.where(reduce(or_, [clock.in_range("ts", *period) for period in periods_in_reach(first, last)]))
 
 
 def _with_lags(requests: DataFrame, pairs: DataFrame) -> DataFrame:

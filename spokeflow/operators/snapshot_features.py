@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
 from spokeflow.operators import keyed
+from spokeflow.partitioning import Period
 from spokeflow.periods import as_utc
 from spokeflow.schemas import STOCK_HISTORY
 
@@ -23,9 +24,14 @@ INPUTS = ("hour", "day_of_week", "occupancy_ratio", "rate_of_change", "deviation
 STATION_HOUR = ["station_id", "epoch_hour"]
 
 
+def recent_period(as_of: datetime, lookback_days: int = LOOKBACK_DAYS) -> Period:
+    """The time from ``lookback_days`` before ``as_of`` onwards."""
+    return as_utc(as_of) - timedelta(days=lookback_days), None
+
+
 def recent_snapshots(snapshots: DataFrame, as_of: datetime, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The snapshots from ``lookback_days`` before ``as_of`` onwards."""
-    return snapshots.where(F.col("ts") >= F.lit(as_utc(as_of) - timedelta(days=lookback_days)))
+    """The snapshots of that time."""
+    return snapshots.where(clock.in_range("ts", *recent_period(as_of, lookback_days)))
 
 
 def snapshot_features(snapshots: DataFrame, stations: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -67,9 +73,12 @@ def stock_history(snapshots: DataFrame) -> DataFrame:
     return _per_week_hour(_hour_summaries(_readings(snapshots)))
 
 
-def joined_histories(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The :func:`stock_history` of two disjoint sets of snapshots taken together."""
-    return keyed.reconciled(first, second, STOCK_HISTORY.key, _per_week_hour)
+def advanced_history(stored: DataFrame, more: DataFrame) -> DataFrame:
+    """Add the :func:`stock_history` of one ``batch`` of snapshots, except to rows that hold that batch already."""
+    fresh = more.join(stored, [*STOCK_HISTORY.key, "batch"], "left_anti")
+    key = list(STOCK_HISTORY.key)
+    summed = _per_week_hour(stored.join(fresh, key, "left_semi").unionByName(fresh))
+    return keyed.upserted(stored, summed.join(fresh.select(*key, "batch"), key), key)
 
 
 def _readings(snapshots: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions import rules
 from spokeflow.operators import keyed
 from spokeflow.periods import as_utc
-from spokeflow.schemas import STATIONS
+from spokeflow.schemas import CODE_OWNERS, STATIONS
 
 FEED_FIELDS = ("short_name", "name", "lat", "lon", "capacity")
 
@@ -29,8 +29,7 @@ def latest_listings(information: DataFrame) -> DataFrame:
 def with_listings(stored: DataFrame, listings: DataFrame) -> DataFrame:
     """Apply :func:`latest_listings` to the table. A listing overwrites everything but ``first_seen``.
 
-    A listing from an older poll than the stored row's is a repeat and is ignored. If a backfill
-    slipped in a placeholder for a code after the poll was checked, the real station takes its place.
+    A listing from an older poll than the stored row's is a repeat and is ignored.
     """
     known = stored.select("station_id", F.col("first_seen").alias("known_since"), F.col("poll_id").alias("known_poll"))
     current = (
@@ -39,12 +38,16 @@ def with_listings(stored: DataFrame, listings: DataFrame) -> DataFrame:
         .withColumn("first_seen", F.coalesce("known_since", "first_seen"))
         .select(*stored.columns)
     )
-    displaced = current.select(rules.placeholder_id("short_name").alias("station_id"), "short_name")
-    return keyed.upserted(stored.join(displaced, displaced.columns, "left_anti"), current, STATIONS.key)
+    return keyed.upserted(stored, current, STATIONS.key)
 
 
-def named_codes(records: DataFrame, file_order: Sequence[str]) -> DataFrame:
-    """Every short code that ride records name, with its first name: by file, starts before ends, then row."""
+def with_former_codes(stations: DataFrame, former: DataFrame) -> DataFrame:
+    """The distinct pairs of ``short_name`` and ``station_id`` in either table."""
+    return stations.select(*CODE_OWNERS.columns).union(former.select(*CODE_OWNERS.columns)).dropna().distinct()
+
+
+def used_codes(records: DataFrame, file_order: Sequence[str]) -> DataFrame:
+    """Every short code in ride records, with its first name if it has one: by file, starts before ends, then row."""
 
     def side(prefix: str, rank: int) -> Column:
         code, name = F.col(f"{prefix}_station_id"), F.col(f"{prefix}_station_name")
@@ -52,25 +55,25 @@ def named_codes(records: DataFrame, file_order: Sequence[str]) -> DataFrame:
 
     pairs = records.select(*file_order, "row_no", F.inline(F.array(side("start", 0), side("end", 1))))
     first_rows = (
-        pairs.dropna(subset=["short_name", "name"])
+        pairs.dropna(subset=["short_name"])
         .groupBy("short_name", "name", *file_order, "side")
         .agg(F.min("row_no").alias("row_no"))
     )
-    return first_rows.groupBy("short_name").agg(F.min_by("name", F.struct(*file_order, "side", "row_no")).alias("name"))
+    order = F.struct(F.isnull("name"), *file_order, "side", "row_no")
+    return first_rows.groupBy("short_name").agg(F.min_by("name", order).alias("name"))
+
 
+def placeholders(codes: DataFrame, stations: DataFrame, as_of: datetime) -> DataFrame:
+    """A station without position or capacity for each of the :func:`used_codes` that no station has.
 
-def placeholders(records: DataFrame, stations: DataFrame, file_order: Sequence[str], as_of: datetime) -> DataFrame:
-    """A station without position or capacity for every named code that no station has."""
-    unknown = named_codes(records, file_order).join(stations, "short_name", "left_anti")
-    return unknown.select(
+    ``reason`` tells why it cannot be stored, if it cannot.
+    """
+    unknown = codes.join(stations, "short_name", "left_anti").select(
         rules.placeholder_id("short_name").alias("station_id"),
         "short_name",
         "name",
         *[F.lit(None).cast(STATIONS.columns[name]).alias(name) for name in ("lat", "lon", "capacity")],
         *[F.lit(as_utc(as_of)).alias(name) for name in ("first_seen", "last_seen")],
     )
-
-
-def still_unclaimed(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidate stations whose id and code are both free."""
-    return candidates.join(stored, "short_name", "left_anti").join(stored, "station_id", "left_anti")
+    checked = unknown.join(stations.select("station_id", F.lit("id taken").alias("reason")), "station_id", "left")
+    return checked.withColumn("reason", F.when(F.isnull("name"), "never named").otherwise(F.col("reason")))

@@ -2,64 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
 
+# From a start up to, not including, an end. None leaves that side open.
+Period = tuple[datetime | None, datetime | None]
+
 
 @dataclass(frozen=True)
-class Partitioning:
-    """``label`` names a row's partition.
+class TimeColumn:
+    """A partition column that holds the UTC day, week or month in which a row's ``instant`` lies."""
 
-    ``covering`` is a condition on plain columns that every row of the given partitions meets. Unlike
-    a test of the label, Parquet can use it to skip data that was not written in partitions.
-    """
+    name: str
+    kind: str
+    label: Callable[[Column], Column]
+    instant: Callable[[], Column]
 
-    label: Callable[[], Column]
-    covering: Callable[[Collection[str]], Column] = lambda labels: F.lit(True)
+    def overlaps(self, start: datetime | None, end: datetime | None) -> Column:
+        """Whether a partition can hold instants of the period."""
+        condition = F.lit(True)
+        if start is not None:
+            condition &= F.col(self.name) >= self.label(F.lit(start))
+        if end is not None:
+            condition &= F.col(self.name) <= self.label(F.lit(end - timedelta(microseconds=1)))
+        return condition
 
-    def within(self, labels: Collection[str]) -> Column:
-        """Whether a row lies in one of the given partitions."""
-        return self.covering(labels) & self.label().isin(sorted(labels)) if labels else F.lit(False)
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A table's folders are named after its model version, its ``times``, or both.
 
-UNPARTITIONED = Partitioning(lambda: F.lit("all"))
+    A table with neither has one partition, so that every table is replaced in the same way.
+    """
 
-BY_VERSION = Partitioning(
-    lambda: F.concat(F.lit("v"), "model_version"),
-    lambda labels: F.col("model_version").isin([label.removeprefix("v") for label in labels]),
-)
+    times: tuple[TimeColumn, ...] = ()
+    by_version: bool = False
 
-BY_MONTH_OF_DATE = Partitioning(lambda: clock.month_label("date"))
+    @property
+    def columns(self) -> dict[str, str]:
+        """The partition columns and their types."""
+        version = {"model_version": "string"} if self.by_version else {}
+        return version | {time.name: time.kind for time in self.times} or {"part": "string"}
 
+    def derived(self) -> dict[str, Column]:
+        """The values of the partition columns that rows do not have themselves."""
+        if "part" in self.columns:
+            return {"part": F.lit("all")}
+        return {time.name: time.label(time.instant()) for time in self.times}
 
-def by_month(ts: str) -> Partitioning:
-    """Labels are the UTC month of ``ts``, as YYYYMM."""
-    return Partitioning(lambda: clock.utc_month(ts))
+    def overlaps(self, period: Period) -> Column:
+        """Whether a partition can hold a row with a time in the period."""
+        return reduce(or_, [time.overlaps(*period) for time in self.times] or [F.lit(True)])
 
 
-def by_week(ts: str) -> Partitioning:
-    """Labels are the Monday of the UTC week of ``ts``, as YYYY-MM-DD."""
-    return Partitioning(lambda: F.trunc(clock.utc_date(ts), "week").cast("string"))
+def day_of(ts: str, name: str) -> TimeColumn:
+    """The UTC date of a timestamp column."""
+    return TimeColumn(name, "date", clock.utc_date, lambda: F.col(ts))
 
 
-def by_day(ts: str) -> Partitioning:
-    """Labels are the UTC date of ``ts``, as YYYY-MM-DD."""
+def week_of(ts: str, name: str) -> TimeColumn:
+    """The Monday of the UTC week of a timestamp column."""
+    return TimeColumn(name, "date", lambda instant: F.trunc(clock.utc_date(instant), "week"), lambda: F.col(ts))
 
-    def covering(labels: Collection[str]) -> Column:
-        midnights = F.lit([f"{label} 00:00:00Z" for label in labels]).cast("array<timestamp>")
-        return F.col(ts).between(F.array_min(midnights), clock.plus_hours(F.array_max(midnights), 24))
 
-    return Partitioning(lambda: clock.utc_date(ts).cast("string"), covering)
+def month_of(ts: str, name: str) -> TimeColumn:
+    """The UTC month of a timestamp column, as YYYYMM."""
+    return TimeColumn(name, "string", clock.utc_month, lambda: F.col(ts))
 
 
-def by_version_and_day(ts: str) -> Partitioning:
-    """Labels are the model version and the UTC date of ``ts``, joined by an underscore."""
-    return Partitioning(
-        lambda: F.concat_ws("_", "model_version", clock.utc_date(ts).cast("string")),
-        lambda labels: F.col("model_version").isin({label.rpartition("_")[0] for label in labels}),
-    )
+MONTH_OF_HOUR = TimeColumn("month", "string", clock.utc_month, clock.hour_start)

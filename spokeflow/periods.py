@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import MAXYEAR, MINYEAR, datetime, timedelta, timezone
 
 # Tells the time to jobs that run long enough for it to matter.
 Clock = Callable[[], datetime]
@@ -20,11 +20,6 @@ def version_stamp(as_of: datetime) -> str:
     return as_utc(as_of).strftime("%Y%m%dT%H%M%SZ")
 
 
-def day_label(moment: datetime) -> str:
-    """An instant's UTC date as YYYY-MM-DD."""
-    return as_utc(moment).date().isoformat()
-
-
 def midnight_before(as_of: datetime, days: int) -> datetime:
     """The start of the UTC date that lies ``days`` before that of ``as_of``."""
     return as_utc(as_of).replace(hour=0, minute=0, second=0, microsecond=0) - timedelta(days=days)
@@ -69,6 +64,12 @@ class MonthRange:
         """The first instant after the range."""
         return _first_instant(self.numbers.stop)
 
+    @property
+    def period(self) -> tuple[datetime | None, datetime | None]:
+        """The start and end, or None for one that lies beyond Python's calendar."""
+        bounds = self.numbers.start, self.numbers.stop
+        return tuple(_first_instant(number) if MINYEAR < number // 12 <= MAXYEAR else None for number in bounds)
+
 
 def _first_instant(month_number: int) -> datetime:
     return datetime(month_number // 12, month_number % 12 + 1, 1, tzinfo=timezone.utc)

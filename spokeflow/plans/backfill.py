@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +14,12 @@ from spokeflow.functions.constants import constant
 from spokeflow.operators import deliveries, stations
 from spokeflow.periods import MonthRange, as_utc
 from spokeflow.plans.hourly import rebuild_hourly
-from spokeflow.schemas import LEDGER, REJECTED_ARCHIVES, REJECTED_FILES, REJECTED_RIDES, STATIONS, TRIPS
+from spokeflow.schemas import LEDGER, REJECTED_ARCHIVES, REJECTED_FILES, REJECTED_RIDES, STATIONS, TRIPS, UNPLACED_CODES
 from spokeflow.session import one_row, run_together
 from spokeflow.sources import archives as zips
 from spokeflow.sources import ride_files
-from spokeflow.storage.scratch import stage, staged
+from spokeflow.sources.ride_records import UNEXPECTED_COLUMNS
+from spokeflow.storage.scratch import scratch_scope, stage, staged
 from spokeflow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,10 +48,12 @@ def load_missing_months(
     """First half of a backfill: store placeholders and rides. A month with a refused archive is left for later."""
     plan = deliveries.month_plan(archives, warehouse.read(LEDGER), as_of, lookback_months)
     missing = {row.yyyymm for row in plan.where("missing").select("yyyymm").collect()}
-    months = sorted(missing - quarantine_archives(warehouse, zips.of_months(archives, missing)))
-    if not months:
+    if not missing:
         return {}
-    with staged(zips.read_records(zips.of_months(archives, months), time_zone)) as records:
+    with scratch_scope():
+        verdicts, records = zips.unpack(zips.of_months(archives, missing), time_zone)
+        months = sorted(missing - quarantine_archives(warehouse, verdicts))
+        records = records.where(F.col("yyyymm").isin(months))
         add_placeholders(warehouse, records, deliveries.ARCHIVE_ORDER, as_of)
         add_rides(warehouse, records, deliveries.ARCHIVE_ORDER)
         return dict.fromkeys(months, 0) | dict(records.groupBy("yyyymm").count().collect())
@@ -65,43 +69,68 @@ def finish_months(warehouse: Warehouse, records_read: Mapping[str, int], as_of:
     log.info("loaded months and their records: %s", records_read)
 
 
-def quarantine_archives(warehouse: Warehouse, archives: DataFrame) -> set[str]:
+def quarantine_archives(warehouse: Warehouse, verdicts: DataFrame) -> set[str]:
     """Record the refused archives with their reason, and return the months that they belong to."""
-    with staged(zips.validate(archives).where(~F.col("passed"))) as refused:
-        per_month = dict(refused.groupBy("yyyymm").count().collect())
-        if per_month:
-            warehouse.table(REJECTED_ARCHIVES).upsert(refused)
-            log.warning("refused archives per month: %s; see %s", per_month, REJECTED_ARCHIVES.name)
+    refused = verdicts.where(~F.col("passed"))
+    per_month = dict(refused.groupBy("yyyymm").count().collect())
+    if per_month:
+        warehouse.table(REJECTED_ARCHIVES).upsert(refused)
+        log.warning("refused archives per month: %s; see %s", per_month, REJECTED_ARCHIVES.name)
     return set(per_month)
 
 
 def read_ride_files(warehouse: Warehouse, folder: str, time_zone: str = "UTC") -> DataFrame:
-    """The records of a folder of unpacked exports. Files with a wrong header are recorded and left out."""
-    files = stage(ride_files.inspect_files(warehouse.spark, folder))
-    warehouse.table(REJECTED_FILES).upsert(files.where(F.isnotnull("reason")))
-    return ride_files.read_records(warehouse.spark, folder, files, time_zone)
+    """The records of a folder of unpacked exports. Files without the exact header are recorded and left out."""
+    odd = ride_files.inspect_files(warehouse.spark, folder)
+    if odd.refused:
+        refused = warehouse.spark.createDataFrame(pa.table({"path": odd.refused}))
+        warehouse.table(REJECTED_FILES).upsert(refused.withColumn("reason", F.lit(UNEXPECTED_COLUMNS)))
+        log.warning("refused %d files; see %s", len(odd.refused), REJECTED_FILES.name)
+    return ride_files.read_records(warehouse.spark, folder, odd, time_zone)
 
 
-def add_placeholders(warehouse: Warehouse, records: DataFrame, file_order: Sequence[str], as_of: datetime) -> None:
-    """Give every named but unknown short code a station. Stored stations stay as they are."""
-    table = warehouse.table(STATIONS)
-    table.append(stations.placeholders(records, table.read(), file_order, as_of), stations.still_unclaimed)
-
+def add_placeholders(warehouse: Warehouse, records: DataFrame, file_order: Sequence[str], as_of: datetime) -> DataFrame:
+    """Give every named but unknown short code a station, and record the unknown codes that cannot get one.
 
-def quarantine_records(warehouse: Warehouse, records: DataFrame, file_order: Sequence[str]) -> None:
-    """Set aside the records that lack a ride id or a time."""
-    warehouse.table(REJECTED_RIDES).insert_absent(deliveries.incomplete(records, file_order))
+    Stored stations stay as they are. Returns all placeholders, with the ``reason`` for those left out.
+    """
+    table = warehouse.table(STATIONS)
+    with staged(stations.used_codes(records, file_order)) as codes, table.writing():
+        placeholders = stage(stations.placeholders(codes, table.read(), as_of))
+        table.append(placeholders.where(F.isnull("reason")))
+    unplaced = placeholders.where(F.isnotnull("reason"))
+    if count := unplaced.count():
+        warehouse.table(UNPLACED_CODES).insert_absent(unplaced)
+        log.warning("%d unknown short codes got no placeholder; see %s", count, UNPLACED_CODES.name)
+    return placeholders
 
 
 def add_rides(warehouse: Warehouse, records: DataFrame, file_order: Sequence[str]) -> None:
     """Store each new ride once, from its first complete record, and set the incomplete records aside."""
+    incomplete = deliveries.set_aside(records, file_order, deliveries.missing_field())
     steps = [
-        lambda: quarantine_records(warehouse, records, file_order),
+        lambda: warehouse.table(REJECTED_RIDES).insert_absent(incomplete),
         lambda: warehouse.table(TRIPS).insert_absent(deliveries.first_rides(records, file_order)),
     ]
     run_together(warehouse.spark, steps)
 
 
+def load_guarded(warehouse: Warehouse, rows: DataFrame, as_of: datetime) -> DataFrame:
+    """Store only the delivered records that keep every integrity rule, and return all with their ``outcome``.
+
+    Placeholders come first. Faulty records are set aside before any ride is stored, because a retry
+    may judge them to be duplicates by then.
+    """
+    add_placeholders(warehouse, rows, deliveries.FILE_ORDER, as_of)
+    trips, outcome = warehouse.table(TRIPS), F.col("outcome")
+    with trips.writing():
+        judged = stage(deliveries.with_outcomes(rows, trips.read(), warehouse.read(STATIONS)))
+        broken_rule = F.when(outcome.isin(deliveries.NOT_NULL, deliveries.FOREIGN_KEY), outcome)
+        warehouse.table(REJECTED_RIDES).insert_absent(deliveries.set_aside(judged, deliveries.FILE_ORDER, broken_rule))
+        trips.append(judged.where(outcome == deliveries.INSERTED))
+    return judged
+
+
 def mark_loaded(warehouse: Warehouse, row_counts: DataFrame, as_of: datetime) -> None:
     """Enter months (``yyyymm``, ``row_count``) in the ledger, replacing earlier entries."""
     warehouse.table(LEDGER).upsert(row_counts.withColumn("loaded_at", F.lit(as_utc(as_of))))

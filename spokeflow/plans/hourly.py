@@ -1,4 +1,4 @@
-"""Maintaining the stored hourly demand table, which the model jobs read instead of the rides."""
+"""Maintaining the stored hourly demand table, which spares the model jobs reading the rides."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.operators.demand import hourly_demand
+from spokeflow.functions import clock
+from spokeflow.operators import demand
 from spokeflow.periods import MonthRange
 from spokeflow.schemas import HOURLY_DEMAND, STATIONS, TRIPS
+from spokeflow.storage.scratch import staged
 from spokeflow.storage.warehouse import Warehouse
 
 
@@ -18,11 +20,9 @@ def rebuild_hourly(warehouse: Warehouse, months: MonthRange | None = None) -> No
 
     Everything is computed if no months are given, or if the table does not exist yet.
     """
-    trips, stations, table = warehouse.read(TRIPS), warehouse.read(STATIONS), warehouse.table(HOURLY_DEMAND)
-    if months is None or not table.exists():
-        table.overwrite(hourly_demand(trips, stations))
-    else:
-        table.overwrite(hourly_demand(trips, stations, months.start, months.end), months.labels)
+    table = warehouse.table(HOURLY_DEMAND)
+    start, end = (months.start, months.end) if months and table.exists() else (None, None)
+    table.overwrite(_from_rides(warehouse, start, end))
 
 
 def ensure_hourly(warehouse: Warehouse) -> None:
@@ -31,10 +31,26 @@ def ensure_hourly(warehouse: Warehouse) -> None:
         rebuild_hourly(warehouse)
 
 
-def stored_hourly(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
-    """The table's rows from the UTC date of ``since`` onwards, building the table first if need be."""
-    ensure_hourly(warehouse)
-    table = warehouse.table(HOURLY_DEMAND)
-    if since is None:
-        return table.read()
-    return table.read(first_partition=f"{since:%Y%m}").where(F.col("date") >= since.date())
+def recount_hours(warehouse: Warehouse, rides: DataFrame) -> None:
+    """Count again, from the stored rides, the station hours in which the given rides start or end."""
+    touched = demand.ride_ends(rides).select("short_name", "date", "hour").distinct()
+    months = [month for (month,) in touched.select(clock.month_label("date")).distinct().collect()]
+    if not months:
+        return
+    stored = warehouse.read(TRIPS, during=[MonthRange.spanning([month]).period for month in months])
+    counts = demand.per_hour(demand.ride_ends(stored)).join(touched, touched.columns, "left_semi")
+    with staged(demand.with_station_id(counts, warehouse.read(STATIONS))) as hours:
+        warehouse.table(HOURLY_DEMAND).upsert(hours)
+
+
+def hourly_rows(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
+    """Hourly demand from the UTC midnight ``since`` on: the table's rows, or without a table those of the rides."""
+    if not warehouse.table(HOURLY_DEMAND).exists():
+        return _from_rides(warehouse, since, None)
+    rows = warehouse.read(HOURLY_DEMAND, during=[(since, None)])
+    return rows if since is None else rows.where(F.col("date") >= since.date())
+
+
+def _from_rides(warehouse: Warehouse, start: datetime | None, end: datetime | None) -> DataFrame:
+    """Rides are partitioned by the months of both their ends, so pruning loses no late arrival."""
+    return demand.hourly_demand(warehouse.read(TRIPS, during=[(start, end)]), warehouse.read(STATIONS), start, end)

@@ -1,4 +1,8 @@
-"""Loading live feed polls: check each poll, refresh the stations, then store the new snapshots."""
+"""Loading live feed polls: check each poll, refresh the stations, then store the new snapshots.
+
+A short code belongs for good to the first station that had it. The table of code owners remembers
+that, so verdicts are the same however the polls are divided into runs or micro-batches.
+"""
 
 from __future__ import annotations
 
@@ -6,33 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.operators import gates, keyed, stations
-from spokeflow.schemas import POLL_LOG, REJECTED_INFORMATION, SNAPSHOTS, STATIONS
+from spokeflow.schemas import CODE_OWNERS, POLL_LOG, REJECTED_INFORMATION, SNAPSHOTS, STATIONS
 from spokeflow.sources import feeds
-from spokeflow.storage.scratch import staged
+from spokeflow.storage.scratch import scratch_scope, stage
 from spokeflow.storage.warehouse import Warehouse
 
 
-def ingest_polls(warehouse: Warehouse, polls: DataFrame, code_owners: DataFrame | None = None) -> None:
-    """Apply polls in ``poll_id`` order. Rejected ones end up in the poll log, with their reason.
-
-    ``code_owners`` says who holds which short code; by default the stored stations do.
-    """
-    with staged(feeds.parse_polls(feeds.distinct_polls(polls))) as parsed:
-        ingest_parsed(warehouse, parsed, code_owners)
+def ingest_polls(warehouse: Warehouse, polls: DataFrame) -> None:
+    """Apply polls in ``poll_id`` order. Rejected ones end up in the poll log, with their reason."""
+    with scratch_scope():
+        ingest_parsed(warehouse, stage(feeds.parse_polls(feeds.distinct_polls(polls))))
 
 
-def ingest_parsed(warehouse: Warehouse, parsed: DataFrame, code_owners: DataFrame | None = None) -> DataFrame:
+def ingest_parsed(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     """Apply distinct, parsed and staged polls, and return the accepted ones.
 
     A verdict depends on the stations table, which loading changes. It is therefore logged before
     anything else is written, and a retry follows the log. Stations come next, so that no snapshot
     ever refers to a missing one. Of several reports for one station and time, the first wins.
     """
-    stored, poll_log = warehouse.read(STATIONS), warehouse.table(POLL_LOG)
-    with staged(gates.information_faults(parsed, stored if code_owners is None else code_owners)) as faults:
-        poll_log.insert_absent(gates.poll_verdicts(parsed, faults, stored))
-    verdicts = poll_log.read()
-    _store_stations(warehouse, parsed.join(verdicts.where(~F.col("information_passed")), "poll_id", "left_anti"))
+    poll_log = warehouse.table(POLL_LOG)
+    with warehouse.table(STATIONS).writing(), scratch_scope():
+        faults = gates.information_faults(parsed, code_owners(warehouse))
+        poll_log.insert_absent(gates.poll_verdicts(parsed, faults, warehouse.read(STATIONS)))
+        verdicts = poll_log.read_beside(parsed)
+        _store_stations(warehouse, parsed.join(verdicts.where(~F.col("information_passed")), "poll_id", "left_anti"))
 
     accepted = parsed.join(verdicts.where(~F.col("accepted")), "poll_id", "left_anti")
     reports = feeds.station_status(accepted)
@@ -41,16 +43,18 @@ def ingest_parsed(warehouse: Warehouse, parsed: DataFrame, code_owners: DataFram
     return accepted
 
 
-def refresh_stations(warehouse: Warehouse, polls: DataFrame, code_owners: DataFrame | None = None) -> None:
-    """Apply only the station information of the polls, for those documents that pass their gate.
+def refresh_stations(warehouse: Warehouse, polls: DataFrame) -> None:
+    """Apply only the station information of the polls. Documents that fail their gate are recorded instead."""
+    with warehouse.table(STATIONS).writing(), scratch_scope():
+        parsed = stage(feeds.parse_polls(polls).drop("status"))
+        faults = gates.information_faults(parsed, code_owners(warehouse))
+        warehouse.table(REJECTED_INFORMATION).insert_absent(faults)
+        _store_stations(warehouse, parsed.join(faults, "poll_id", "left_anti"))
 
-    Rejections are recorded first and are final, even if a later poll frees the code that caused one.
-    """
-    owners = warehouse.read(STATIONS) if code_owners is None else code_owners
-    rejected = warehouse.table(REJECTED_INFORMATION)
-    with staged(feeds.parse_polls(polls).drop("status")) as parsed:
-        rejected.insert_absent(gates.information_faults(parsed, owners))
-        _store_stations(warehouse, parsed.join(rejected.read(), "poll_id", "left_anti"))
+
+def code_owners(warehouse: Warehouse) -> DataFrame:
+    """Every ``short_name`` with the ``station_id`` that has or had it."""
+    return stations.with_former_codes(warehouse.read(STATIONS), warehouse.read(CODE_OWNERS))
 
 
 def accepted_polls(warehouse: Warehouse) -> DataFrame:
@@ -62,5 +66,7 @@ def accepted_polls(warehouse: Warehouse) -> DataFrame:
 
 
 def _store_stations(warehouse: Warehouse, passing: DataFrame) -> None:
-    listings = stations.latest_listings(feeds.station_information(passing))
-    warehouse.table(STATIONS).merge(listings, stations.with_listings)
+    """Codes are recorded before the stations table can lose them."""
+    information = feeds.station_information(passing)
+    warehouse.table(CODE_OWNERS).insert_absent(stations.with_former_codes(information, warehouse.read(STATIONS)))
+    warehouse.table(STATIONS).merge(stations.latest_listings(information), stations.with_listings)

@@ -34,7 +34,7 @@ def refresh_all(
 def load_side_by_side(warehouse: Warehouse, polls: DataFrame, archives: DataFrame, as_of: datetime) -> None:
     """Run the live ingest and the backfill at the same time.
 
-    Both write the stations table; whichever commits second merges again on top of the other. Hourly
+    Both write the stations table; one that finds the other at it backs off and tries again. Hourly
     demand is rebuilt once both are done, so it sees the final owner of every short code.
     """
     loads = [

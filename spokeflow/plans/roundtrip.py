@@ -6,16 +6,17 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.models.clustering import StationClusterer
 from spokeflow.models.forecaster import Forecaster
 from spokeflow.models.isolation import IsolationForest
-from spokeflow.operators import keyed
+from spokeflow.models.silhouette import silhouettes
+from spokeflow.operators import demand_features, evaluation, keyed
 from spokeflow.periods import version_stamp
 from spokeflow.plans import scoring, training
-from spokeflow.plans.hourly import ensure_hourly
+from spokeflow.schemas import PREDICTIONS, SILHOUETTE_METRIC, STATION_CLUSTERS, TableSpec
 from spokeflow.session import run_together
 from spokeflow.storage.registry import Model
 from spokeflow.storage.scratch import stage
@@ -27,7 +28,6 @@ def save_and_reload(
 ) -> DataFrame:
     """Fit, save and load the three models. Returns each station's ``fitted_value`` and ``loaded_value`` per model."""
     version = version_stamp(as_of)
-    ensure_hourly(warehouse)
 
     def compare(fitted: Model, apply: Callable[..., DataFrame], inputs: DataFrame, output: str) -> DataFrame:
         warehouse.models.save(fitted, version)
@@ -59,3 +59,39 @@ def save_and_reload(
         return compare(model, StationClusterer.assign, space.usage, "cluster_id")
 
     return reduce(DataFrame.unionByName, run_together(warehouse.spark, [forecaster, detector, clusterer]))
+
+
+def verify_run(
+    warehouse: Warehouse, as_of: datetime, settings: training.TrainingSettings = training.DEFAULTS
+) -> DataFrame:
+    """The metrics that the run of ``as_of`` logged, each beside the ``loaded_value`` that its saved model gives now.
+
+    ``scored_rows`` counts the rows behind a metric, and ``stored_rows`` all results of the version.
+    """
+    version = version_stamp(as_of)
+
+    def sizes(scored: DataFrame, results: TableSpec, trees: int | None) -> list[Column]:
+        stored = warehouse.read(results).where(F.col("model_version") == version)
+        counts = [F.lit(rows.count()).cast("bigint") for rows in (scored, stored)]
+        return [counts[0].alias("scored_rows"), counts[1].alias("stored_rows"), F.lit(trees).cast("int").alias("trees")]
+
+    def forecaster() -> DataFrame:
+        model = warehouse.models.load(Forecaster, version)
+        _, test = training.demand_split(warehouse, as_of, settings)
+        backtest = model.predict(test).withColumn("baseline_value", F.col(demand_features.BASELINE))
+        errors = evaluation.backtest_metrics(backtest).selectExpr("metric_name", "metric_value AS loaded_value")
+        return errors.select("*", *sizes(test, PREDICTIONS, model.trees))
+
+    def clusterer() -> DataFrame:
+        space = training.usage_space(warehouse)
+        assigned = warehouse.models.load(StationClusterer, version).assign(space.usage)
+        scores = silhouettes(space.points(), assigned.selectExpr("station_id", "0 AS grouping", "cluster_id"))
+        mean = F.zeroifnull(F.avg("silhouette")).alias("loaded_value")
+        name = F.lit(SILHOUETTE_METRIC).alias("metric_name")
+        return scores.agg(name, mean, *sizes(space.usage, STATION_CLUSTERS, None))
+
+    # The anomaly detector logs no metric, but it too must load.
+    warehouse.models.load(IsolationForest, version)
+    recomputed = reduce(DataFrame.unionByName, run_together(warehouse.spark, [forecaster, clusterer]))
+    logged = training.logged_metrics(warehouse, as_of).drop("run_ts", "model_version")
+    return stage(logged.join(recomputed, "metric_name").select(*logged.columns, *recomputed.columns[1:]))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from spokeflow.errors import ModelNotFound
 from spokeflow.models.forecaster import Forecaster
-from spokeflow.operators import current
-from spokeflow.operators.live_features import earliest_snapshot_needed, live_features
-from spokeflow.periods import as_utc, coming_hour, day_label
-from spokeflow.plans.hourly import stored_hourly
+from spokeflow.operators.live_features import live_features, periods_in_reach
+from spokeflow.periods import as_utc, coming_hour
+from spokeflow.plans.hourly import hourly_rows
 from spokeflow.plans.results import store_predictions
 from spokeflow.schemas import PREDICTIONS, SNAPSHOTS, STATIONS
+from spokeflow.storage.scratch import staged
 from spokeflow.storage.warehouse import Warehouse
 
 
@@ -22,7 +22,8 @@ def predict_live(warehouse: Warehouse, as_of: datetime, version: str | None = No
     """Score every station that has a capacity, by default with the served version. Returns the stored rows."""
     version = served_forecast_version(warehouse) if version is None else version
     scored = warehouse.models.load(Forecaster, version).predict(live_inputs(warehouse, as_of))
-    store_predictions(warehouse, scored.withColumn("model_version", F.lit(version)), as_of)
+    with staged(scored.withColumn("model_version", F.lit(version))) as scores:
+        store_predictions(warehouse, scores, as_of)
     written = (
         (F.col("model_version") == version)
         & (F.col("target_ts") == coming_hour(as_of))
@@ -34,13 +35,21 @@ def predict_live(warehouse: Warehouse, as_of: datetime, version: str | None = No
 
 def served_forecast_version(warehouse: Warehouse) -> str:
     """The version that last wrote a prediction."""
-    served = current.served_version(warehouse.read(PREDICTIONS), PREDICTIONS).first()
-    if served is None:
-        raise ModelNotFound("no forecaster has written a prediction yet; train the models first")
-    return served.model_version
+    return last_forecast_write(warehouse)[0]
+
+
+def last_forecast_write(warehouse: Warehouse, likely_since: int | None = None) -> tuple[str, int]:
+    """That version, and when it wrote in epoch microseconds. With an earlier answer Parquet skips the older rows."""
+    predictions = warehouse.read(PREDICTIONS)
+    recent = [] if likely_since is None else [F.col("generated_at") >= F.timestamp_micros(F.lit(likely_since))]
+    for condition in [*recent, F.lit(True)]:
+        writes = predictions.where(condition).select(F.unix_micros("generated_at").alias("at"), "model_version")
+        if last := writes.agg(F.max(F.struct(*writes.columns))).first()[0]:
+            return last.model_version, last.at
+    raise ModelNotFound("no forecaster has written a prediction yet; train the models first")
 
 
 def live_inputs(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """The forecaster's inputs at ``as_of``. Only the last week's snapshot partitions are opened."""
-    snapshots = warehouse.table(SNAPSHOTS).read(first_partition=day_label(earliest_snapshot_needed(as_of)))
-    return live_features(warehouse.read(STATIONS), snapshots, stored_hourly(warehouse), as_of)
+    """The forecaster's inputs at ``as_of``. Only the days of snapshots that the three lags need are opened."""
+    snapshots = warehouse.read(SNAPSHOTS, during=periods_in_reach(as_of, as_of))
+    return live_features(warehouse.read(STATIONS), snapshots, hourly_rows(warehouse), as_of)

@@ -1,13 +1,13 @@
 """The daily training run: three models under one version, with their results and metrics.
 
-The version is the run's ``as_of``. Repeating a run reuses the models that it had already saved and
-writes the same keys again, so it completes the version without duplicates.
+The version is the run's ``as_of``. Repeating a run fits its models anew, on the tables and settings
+of the moment, and replaces the version's saved models, results and metrics without duplicates.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,9 +19,9 @@ from spokeflow.models.clustering import ClusterSettings, StationClusterer, Usage
 from spokeflow.models.forecaster import Forecaster, ForestSettings
 from spokeflow.models.isolation import IsolationForest, IsolationSettings, with_severity
 from spokeflow.operators import demand_features, evaluation, readiness, snapshot_features, usage
-from spokeflow.periods import Clock, as_utc, day_label, midnight_before, version_stamp
+from spokeflow.periods import Clock, as_utc, midnight_before, version_stamp
 from spokeflow.plans import results
-from spokeflow.plans.hourly import ensure_hourly, stored_hourly
+from spokeflow.plans.hourly import hourly_rows
 from spokeflow.schemas import MODEL_RUNS, SILHOUETTE_METRIC, SNAPSHOTS, STATIONS, TRIPS
 from spokeflow.session import one_row, run_together
 from spokeflow.storage.scratch import stage
@@ -50,7 +50,6 @@ def train_all(
     verdict = readiness.readiness(_snapshots_since(warehouse, as_of, days=1), warehouse.read(TRIPS), as_of).first()
     if not verdict.ready:
         raise NotEnoughData(f"not ready to train: {verdict.reason}")
-    ensure_hourly(warehouse)
     jobs = (partial(forecast_demand, now=now), detect_anomalies, cluster_stations)
     run_together(warehouse.spark, [partial(job, warehouse, as_of, settings) for job in jobs])
     return verdict.model_version
@@ -66,7 +65,7 @@ def forecast_demand(
     """
     version = version_stamp(as_of)
     train, test = demand_split(warehouse, as_of, settings)
-    model = warehouse.models.load_or_fit(Forecaster, version, train, settings.forest)
+    model = warehouse.models.save(Forecaster.fit(train, settings.forest), version)
     backtest = stage(
         model.predict(test).select(
             "station_id",
@@ -86,7 +85,7 @@ def detect_anomalies(warehouse: Warehouse, as_of: datetime, settings: TrainingSe
     """Fit the anomaly detector on the recent snapshots, and store a flag for each outlier among them."""
     version = version_stamp(as_of)
     rows = anomaly_inputs(warehouse, as_of, settings)
-    model = warehouse.models.load_or_fit(IsolationForest, version, rows, settings.isolation)
+    model = warehouse.models.save(IsolationForest.fit(rows, settings.isolation), version)
     outliers = anomaly_scores(model, rows).where("is_outlier")
     flags = outliers.select(
         "station_id",
@@ -103,7 +102,7 @@ def cluster_stations(warehouse: Warehouse, as_of: datetime, settings: TrainingSe
     """Group the stations by their usage over all history, and store the groups with their silhouette."""
     version = version_stamp(as_of)
     space = usage_space(warehouse)
-    model = warehouse.models.load_or_fit(StationClusterer, version, space, settings.clusters)
+    model = warehouse.models.save(StationClusterer.fit(space, settings.clusters), version)
     assignments = model.assign(space.usage).select(
         "station_id",
         "cluster_id",
@@ -146,7 +145,7 @@ def demand_split(
 ) -> tuple[DataFrame, DataFrame]:
     """The forecaster's complete feature rows as train and test sides, neither of them empty."""
     days = settings.demand_lookback_days
-    hourly = stored_hourly(warehouse, None if days is None else midnight_before(as_of, days))
+    hourly = hourly_rows(warehouse, None if days is None else midnight_before(as_of, days))
     rows = stage(demand_features.demand_features(hourly, warehouse.read(STATIONS)).dropna())
     cutoff = demand_features.split_cutoff(rows, settings.test_fraction).select(F.unix_seconds("cutoff_ts")).first()[0]
     if cutoff is None:
@@ -174,12 +173,12 @@ def anomaly_scores(model: IsolationForest, rows: DataFrame) -> DataFrame:
 
 def usage_space(warehouse: Warehouse) -> UsageSpace:
     """The clusterer's input."""
-    hourly = stored_hourly(warehouse)
+    hourly = hourly_rows(warehouse)
     return UsageSpace.of(usage.usage_features(hourly, warehouse.read(TRIPS), warehouse.read(STATIONS)))
 
 
 def _snapshots_since(warehouse: Warehouse, as_of: datetime, days: int) -> DataFrame:
-    snapshots = warehouse.table(SNAPSHOTS).read(first_partition=day_label(as_utc(as_of) - timedelta(days=days)))
+    snapshots = warehouse.read(SNAPSHOTS, during=[snapshot_features.recent_period(as_of, days)])
     return snapshot_features.recent_snapshots(snapshots, as_of, days)
 
 

@@ -8,3 +8,6 @@ from datetime import datetime, timezone
 
 # The moment that time-dependent queries describe, unless they are given another.
 DEFAULT_AS_OF = datetime(2025, 6, 4, 14, 30, tzinfo=timezone.utc)
+
+# The station that per-station queries describe, unless they are given another.
+DEFAULT_STATION = "7c1e5b90-42ad-4f63-0b17-e3a9d6c2f581"

@@ -9,11 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.functions.rules import RISK_TYPES
 from spokeflow.operators import current, evaluation, views
-from spokeflow.queries import DEFAULT_AS_OF
+from spokeflow.plans import history, hourly
+from spokeflow.queries import DEFAULT_AS_OF, DEFAULT_STATION
 from spokeflow.queries.demand import hourly_station_demand
 from spokeflow.queries.usage import usage_summary
-from spokeflow.schemas import ANOMALY_FLAGS, MODEL_RUNS, PREDICTIONS, SNAPSHOTS, STATION_CLUSTERS, STATIONS, TableSpec
-from spokeflow.storage.warehouse import read_table
+from spokeflow.schemas import (
+    ANOMALY_FLAGS,
+    HOURLY_DEMAND,
+    MODEL_RUNS,
+    PREDICTIONS,
+    SNAPSHOTS,
+    STATION_CLUSTERS,
+    STATIONS,
+    TRIPS,
+    TableSpec,
+)
+from spokeflow.storage.warehouse import Warehouse, read_table
 
 
 def mapped_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +78,21 @@ def station_detail(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
     return views.station_detail(*_read(spark, folder, STATIONS, SNAPSHOTS, STATION_CLUSTERS, PREDICTIONS), as_of)
 
 
+def station_history(
+    spark: SparkSession, folder: str, station_id: str = DEFAULT_STATION, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """One station's actual flow, forecasts and flags as a timeline, read from tables that are sorted by station.
+
+    A folder without stored hourly demand has these tables written to a working copy first.
+    """
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.table(HOURLY_DEMAND).exists():
+        warehouse = Warehouse.working_copy(spark, folder, STATIONS, TRIPS)
+        warehouse.start_from(folder, (PREDICTIONS, ANOMALY_FLAGS))
+        hourly.rebuild_hourly(warehouse)
+    return history.station_timeline(warehouse, station_id, as_of)
+
+
 def anomaly_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's timeline of flags across all versions."""
     return views.anomaly_history(read_table(spark, folder, ANOMALY_FLAGS))

@@ -1,5 +1,6 @@
 """The dashboard queries in plain DuckDB SQL."""
 
+from spokeflow.queries import DEFAULT_STATION
 from spokeflow.queries.demand_sql import AS_OF, HOURLY
 from spokeflow.queries.usage_sql import SERVED_CLUSTERS, USAGE
 
@@ -34,6 +35,19 @@ FROM served_predictions
 
 NEXT_HOUR_FORECAST = f"SELECT * EXCLUDE (kind, is_next_forecast) FROM ({LATEST_PREDICTIONS}) WHERE is_next_forecast"
 
+STATION_HISTORY = f"""
+WITH {HOURLY},
+items AS (
+    SELECT station_id, 'actual' AS series, ts, net_flow::DOUBLE AS value, NULL AS model_version, NULL AS risk_type
+    FROM hourly
+    UNION ALL SELECT station_id, kind, target_ts, predicted_value, model_version, NULL FROM ({LATEST_PREDICTIONS})
+    UNION ALL SELECT station_id, 'flag', ts, severity_score, model_version, risk_type FROM anomaly_flags
+)
+SELECT station_id, row_number() OVER (ORDER BY ts, series, model_version, risk_type) AS "position",
+    * EXCLUDE (station_id)
+FROM items WHERE station_id = '{DEFAULT_STATION}'
+"""
+
 RESULT_TIMES = {"model_predictions": "generated_at", "anomaly_flags": "ts", "station_clusters": "computed_at"}
 
 LATEST_MODEL_VERSIONS = " UNION ALL ".join(

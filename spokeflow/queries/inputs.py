@@ -1,4 +1,4 @@
-"""Demand as the input of queries: read from a warehouse that keeps it, and otherwise taken from the rides."""
+"""Demand as the input of queries. It is taken from the rides, so it never lags behind them."""
 
 from __future__ import annotations
 
@@ -7,23 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators import demand
-from spokeflow.plans.hourly import stored_hourly
-from spokeflow.schemas import HOURLY_DEMAND, STATIONS, TRIPS
-from spokeflow.storage.warehouse import Warehouse, read_table
+from spokeflow.schemas import STATIONS, TRIPS
+from spokeflow.storage.warehouse import read_table
 
 
 def ride_counts(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
-    """Rows that add up to hourly demand, from the UTC midnight ``since`` on. Sums need nothing more."""
-    warehouse = Warehouse(spark, folder)
-    if warehouse.table(HOURLY_DEMAND).exists():
-        return stored_hourly(warehouse, since)
-    return demand.ride_ends(read_table(spark, folder, TRIPS), start=since)
+    """Rows that add up to hourly demand, from ``since`` on. Sums need nothing more."""
+    return demand.ride_ends(read_table(spark, folder, TRIPS, during=[(since, None)]), start=since)
 
 
 def hourly_rows(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
-    """Hourly demand, keyed by whichever station identifier is at hand."""
-    counts = ride_counts(spark, folder, since)
-    return counts if "net_flow" in counts.columns else demand.per_hour(counts)
+    """Hourly demand by short code."""
+    return demand.per_hour(ride_counts(spark, folder, since))
 
 
 def identified(rows: DataFrame, folder: str) -> DataFrame:

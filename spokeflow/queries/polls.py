@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators import gates
+from spokeflow.operators.stations import with_former_codes
 from spokeflow.plans import ingest
-from spokeflow.schemas import FEED_POLLS, SNAPSHOTS, STATIONS
+from spokeflow.schemas import CODE_OWNERS, FEED_POLLS, SNAPSHOTS, STATIONS
 from spokeflow.sources import feeds
 from spokeflow.storage.scratch import stage
 from spokeflow.storage.warehouse import Warehouse, read_table
@@ -29,7 +30,7 @@ def read_station_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_feed_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each poll's station information may be written, and why not."""
-    return gates.information_gate(_parsed(spark, folder), read_table(spark, folder, STATIONS))
+    return gates.information_gate(_parsed(spark, folder), _code_owners(spark, folder))
 
 
 def status_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,7 @@ def status_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 def poll_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the ingest: which polls it would accept, and why it would reject the others."""
     parsed, stations = stage(_parsed_once(spark, folder)), read_table(spark, folder, STATIONS)
-    return gates.poll_verdicts(parsed, stage(gates.information_faults(parsed, stations)), stations)
+    return gates.poll_verdicts(parsed, gates.information_faults(parsed, _code_owners(spark, folder)), stations)
 
 
 def upsert_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +61,10 @@ def append_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.accepted_polls(_ingested(spark, folder))
 
 
+def _code_owners(spark: SparkSession, folder: str) -> DataFrame:
+    return with_former_codes(read_table(spark, folder, STATIONS), Warehouse(spark, folder).read(CODE_OWNERS))
+
+
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.parse_polls(read_table(spark, folder, FEED_POLLS))
 

@@ -51,7 +51,7 @@ status_verdicts AS (
 )"""
 
 INFORMATION_VERDICTS = """
-information_verdicts AS (
+own_faults AS MATERIALIZED (
     SELECT poll_id, coalesce(len(information), 0) AS entries, CASE
         WHEN information IS NULL THEN 'unreadable'
         WHEN len(information) = 0 THEN 'zero rows'
@@ -65,6 +65,30 @@ information_verdicts AS (
     END AS reason
     FROM lists
 ),
+open_claims AS (SELECT * FROM listings WHERE poll_id IN (SELECT poll_id FROM own_faults WHERE reason IS NULL)),
+contenders AS MATERIALIZED (
+    SELECT poll_id, row_number() OVER (ORDER BY poll_id) AS turn, list([short_name, station_id]) AS claims
+    FROM open_claims
+    WHERE short_name IN (SELECT short_name FROM open_claims GROUP BY 1 HAVING count(DISTINCT station_id) > 1)
+    GROUP BY poll_id
+),
+outrun AS MATERIALIZED (
+    WITH RECURSIVE applied (turn, poll_id, lost, granted) AS (
+        SELECT 0::BIGINT, NULL::BIGINT, false, []::VARCHAR[][]
+        UNION ALL
+        SELECT turn, poll_id, lost, if(lost, granted, granted || claims)
+        FROM (
+            SELECT c.turn, c.poll_id, granted, claims, len(list_filter(
+                claims, lambda claim: len(list_filter(granted, lambda g: g[1] = claim[1] AND g[2] <> claim[2])) > 0
+            )) > 0 AS lost
+            FROM applied a JOIN contenders c ON c.turn = a.turn + 1
+        )
+    )
+    SELECT poll_id, 'code taken' AS reason FROM applied WHERE lost
+),
+information_verdicts AS (
+    SELECT poll_id, entries, coalesce(f.reason, o.reason) AS reason FROM own_faults f LEFT JOIN outrun o USING (poll_id)
+),
 passing_listings AS (
     SELECT * FROM listings WHERE poll_id IN (SELECT poll_id FROM information_verdicts WHERE reason IS NULL)
 )"""

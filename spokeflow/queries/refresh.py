@@ -27,7 +27,7 @@ def full_refresh(
 def concurrent_station_writes(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Ingest and backfill at the same time, and return the stations table with the job that last wrote each row."""
     warehouse = Warehouse.working_copy(spark, folder, LEDGER, STATIONS, TRIPS, SNAPSHOTS)
-    before = warehouse.read(STATIONS).select("station_id", F.lit(True).alias("was_stored"))
+    before = read_table(spark, folder, STATIONS).select("station_id", F.lit(True).alias("was_stored"))
     polls, archives = read_table(spark, folder, FEED_POLLS), read_table(spark, folder, TRIP_ARCHIVES)
     refresh.load_side_by_side(warehouse, polls, archives, as_of)
     writer = F.when(F.col("poll_id").isNotNull(), "ingest").when(F.col("was_stored").isNull(), "backfill")

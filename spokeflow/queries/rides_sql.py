@@ -45,10 +45,33 @@ QUALIFY row_number() OVER (PARTITION BY short_name ORDER BY yyyymm, file_name, s
 
 INFER_LEGACY_STATIONS = f"""
 SELECT 'legacy:' || short_name AS station_id, short_name, name, NULL::DOUBLE AS lat, NULL::DOUBLE AS lon,
-    NULL::INTEGER AS capacity, {AS_OF} AS first_seen, {AS_OF} AS last_seen
+    NULL::INTEGER AS capacity, {AS_OF} AS first_seen, {AS_OF} AS last_seen,
+    'legacy:' || short_name NOT IN (SELECT station_id FROM stations) AS inserted
 FROM ({TRIP_STATION_NAMES}) ANTI JOIN stations USING (short_name)
 """
 
+GUARDED_TRIP_LOAD = f"""
+WITH codes AS (
+    SELECT short_name FROM stations WHERE short_name IS NOT NULL
+    UNION SELECT short_name FROM ({INFER_LEGACY_STATIONS}) WHERE inserted
+),
+checked AS (
+    SELECT yyyymm, file_name, row_no, ride_id, ride_id IS NULL OR started_at IS NULL OR ended_at IS NULL AS lacking,
+        start_station_id IS NOT NULL AND start_station_id NOT IN (SELECT * FROM codes)
+            OR end_station_id IS NOT NULL AND end_station_id NOT IN (SELECT * FROM codes) AS dangling
+    FROM (SELECT DISTINCT * FROM trip_rows)
+)
+SELECT yyyymm, file_name, row_no, ride_id, CASE
+    WHEN lacking THEN 'not_null'
+    WHEN ride_id IN (SELECT ride_id FROM trips) OR bool_or(NOT lacking AND NOT dangling) OVER (
+        PARTITION BY ride_id ORDER BY yyyymm, file_name, row_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) THEN 'duplicate'
+    WHEN dangling THEN 'foreign_key'
+    ELSE 'inserted'
+END AS outcome
+FROM checked
+"""
+
 APPEND_TRIPS = f"WITH {MERGED_TRIPS} SELECT * FROM merged_trips"
 
 MARK_MONTHS_LOADED = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators import evaluation, readings
 from spokeflow.operators import live_features as live
-from spokeflow.operators.snapshot_features import recent_snapshots, snapshot_features
+from spokeflow.operators.snapshot_features import recent_period, recent_snapshots, snapshot_features
 from spokeflow.queries import DEFAULT_AS_OF
 from spokeflow.queries.demand import hourly_station_demand
 from spokeflow.schemas import SNAPSHOTS, STATIONS
@@ -32,7 +32,7 @@ def proxy_vs_trip_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_features(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The forecaster's inputs for the coming hour."""
-    return live.live_features(*_live_inputs(spark, folder), as_of)
+    return live.live_features(*_live_inputs(spark, folder, as_of, as_of), as_of)
 
 
 def live_features_replay(
@@ -40,15 +40,15 @@ def live_features_replay(
 ) -> DataFrame:
     """The live inputs at this time of day on each of the last ``days`` days, none seeing its future."""
     moments = [as_of - timedelta(days=back) for back in range(days)]
-    return live.replayed_live_features(*_live_inputs(spark, folder), moments)
+    return live.replayed_live_features(*_live_inputs(spark, folder, min(moments), as_of), moments)
 
 
 def anomaly_features(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Occupancy, change and deviation from the station's own history, for the last 30 days of snapshots."""
-    recent = recent_snapshots(read_table(spark, folder, SNAPSHOTS), as_of)
+    recent = recent_snapshots(read_table(spark, folder, SNAPSHOTS, during=[recent_period(as_of)]), as_of)
     return snapshot_features(recent, read_table(spark, folder, STATIONS))
 
 
-def _live_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    stations, snapshots = read_table(spark, folder, STATIONS), read_table(spark, folder, SNAPSHOTS)
-    return stations, snapshots, hourly_station_demand(spark, folder)
+def _live_inputs(spark: SparkSession, folder: str, first: datetime, last: datetime) -> tuple[DataFrame, ...]:
+    snapshots = read_table(spark, folder, SNAPSHOTS, during=live.periods_in_reach(first, last))
+    return read_table(spark, folder, STATIONS), snapshots, hourly_station_demand(spark, folder)

@@ -12,7 +12,6 @@ from spokeflow import schemas
 from spokeflow.operators.demand_features import LAGS
 from spokeflow.periods import version_stamp
 from spokeflow.plans import training
-from spokeflow.plans.hourly import stored_hourly
 from spokeflow.plans.training import DEFAULTS, TrainingSettings
 from spokeflow.queries import DEFAULT_AS_OF
 from spokeflow.schemas import FEED_POLLS, SNAPSHOTS, STATIONS, TRIP_ARCHIVES, TRIP_ROWS, TRIPS
@@ -24,7 +23,7 @@ from spokeflow.streaming.replay import replay
 def stream_status_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshots that a stream of the polls adds, each with the poll that brought it."""
     warehouse = Warehouse.working_copy(spark, folder, STATIONS, SNAPSHOTS)
-    start = partial(polls.ingest_status, warehouse, fixed_stations=warehouse.read(STATIONS))
+    start = partial(polls.ingest_status, warehouse)
     replay(read_table(spark, folder, FEED_POLLS), FEED_POLLS, ["poll_id"], start)
     return warehouse.table(SNAPSHOTS).read(provenance=True).where(F.col("poll_id").isNotNull())
 
@@ -32,7 +31,7 @@ def stream_status_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_station_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stations table as a stream of the polls leaves it."""
     warehouse = Warehouse.working_copy(spark, folder, STATIONS)
-    start = partial(polls.upsert_stations, warehouse, fixed_stations=warehouse.read(STATIONS))
+    start = partial(polls.upsert_stations, warehouse)
     replay(read_table(spark, folder, FEED_POLLS), FEED_POLLS, ["poll_id"], start)
     return warehouse.read(STATIONS)
 
@@ -43,7 +42,7 @@ def stream_live_forecast(
     """The last score of every station and hour over a stream of the polls, from a forecaster trained at ``as_of``."""
     warehouse, version = Warehouse.working_copy(spark, folder, STATIONS, SNAPSHOTS, TRIPS), version_stamp(as_of)
     training.restore_forecaster(warehouse, as_of, version, settings)
-    forecast = polls.LiveForecast(warehouse, version, fixed_stations=warehouse.read(STATIONS))
+    forecast = polls.LiveForecast(warehouse, version)
     replay(read_table(spark, folder, FEED_POLLS), FEED_POLLS, ["poll_id"], forecast.start)
     scores = warehouse.table(schemas.PREDICTIONS).read(provenance=True)
     return scores.select(
@@ -80,4 +79,4 @@ def stream_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.working_copy(spark, folder, STATIONS, TRIPS)
     start = partial(rides.maintain_hourly_demand, warehouse)
     replay(read_table(spark, folder, TRIP_ROWS), TRIP_ROWS, TRIP_ROWS.key, start)
-    return stored_hourly(warehouse)
+    return warehouse.read(schemas.HOURLY_DEMAND)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokeflow.models.isolation import IsolationForest
-from spokeflow.operators import readiness
-from spokeflow.plans import roundtrip, scoring, training
+from spokeflow.operators import deliveries, readiness
+from spokeflow.plans import backfill, roundtrip, scoring, training
 from spokeflow.plans.training import DEFAULTS, TrainingSettings
 from spokeflow.queries import DEFAULT_AS_OF
 from spokeflow.queries.demand import demand_features
 from spokeflow.queries.stock import anomaly_features
 from spokeflow.queries.usage import usage_features
-from spokeflow.schemas import ANOMALY_FLAGS, MODEL_RUNS, PREDICTIONS, SNAPSHOTS, STATION_CLUSTERS, STATIONS, TRIPS
+from spokeflow.schemas import BASE_TABLES, PREDICTIONS, SNAPSHOTS, STATIONS, TRIP_ROWS, TRIPS
 from spokeflow.storage.scratch import stage
 from spokeflow.storage.warehouse import Warehouse, read_table
 
@@ -61,12 +63,27 @@ def train_and_score_models(
     spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, settings: TrainingSettings = DEFAULTS
 ) -> DataFrame:
     """Do the daily training run, and return the metrics that it logged."""
-    tables = (STATIONS, TRIPS, SNAPSHOTS, PREDICTIONS, ANOMALY_FLAGS, STATION_CLUSTERS, MODEL_RUNS)
-    warehouse = Warehouse.working_copy(spark, folder, *tables)
+    warehouse = Warehouse.working_copy(spark, folder, *BASE_TABLES)
     training.train_all(warehouse, as_of, settings)
     return training.logged_metrics(warehouse, as_of)
 
 
+def retrain_model_version(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, first_trees: int = 50, trees: int = 200
+) -> DataFrame:
+    """Train a version, merge the delivered rides and train it again; return both runs' verified metrics."""
+    warehouse = Warehouse.working_copy(spark, folder, *BASE_TABLES)
+
+    def run(number: int, forest_size: int) -> DataFrame:
+        settings = replace(DEFAULTS, forest=replace(DEFAULTS.forest, trees=forest_size))
+        training.train_all(warehouse, as_of, settings)
+        return roundtrip.verify_run(warehouse, as_of, settings).select(F.lit(number).alias("run"), "*")
+
+    first = run(1, first_trees)
+    backfill.add_rides(warehouse, read_table(spark, folder, TRIP_ROWS), deliveries.FILE_ORDER)
+    return first.unionByName(run(2, trees))
+
+
 def predict_live_demand(
     spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, settings: TrainingSettings = DEFAULTS
 ) -> DataFrame:

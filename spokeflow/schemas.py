@@ -9,8 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from spokeflow import partitioning
-from spokeflow.partitioning import UNPARTITIONED, Partitioning
+from spokeflow.partitioning import MONTH_OF_HOUR, Partitioning, day_of, month_of, week_of
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,7 +23,7 @@ class TableSpec:
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
-    partitions: Partitioning = UNPARTITIONED
+    partitions: Partitioning = Partitioning()
     key_decides_partition: bool = True
     provenance: Mapping[str, str] = field(default_factory=dict)
 
@@ -101,6 +100,9 @@ STATIONS = TableSpec(
     provenance={"poll_id": "bigint"},
 )
 
+# The first station that had each short code, which no other listed station may take.
+CODE_OWNERS = TableSpec("code_owners", {"short_name": "string", "station_id": "string"}, key=("short_name",))
+
 SNAPSHOTS = TableSpec(
     "station_status_snapshots",
     {
@@ -112,7 +114,7 @@ SNAPSHOTS = TableSpec(
         "is_returning": "boolean",
     },
     key=("station_id", "ts"),
-    partitions=partitioning.by_day("ts"),
+    partitions=Partitioning((day_of("ts", "day"),)),
     provenance={"poll_id": "bigint"},
 )
 
@@ -128,7 +130,7 @@ TRIPS = TableSpec(
         "member_casual": "string",
     },
     key=("ride_id",),
-    partitions=partitioning.by_month("started_at"),
+    partitions=Partitioning((month_of("started_at", "start_month"), month_of("ended_at", "end_month"))),
     key_decides_partition=False,
     provenance={"archive_id": "bigint"},
 )
@@ -150,7 +152,7 @@ HOURLY_DEMAND = TableSpec(
         "net_flow": "bigint",
     },
     key=("station_id", "date", "hour"),
-    partitions=partitioning.BY_MONTH_OF_DATE,
+    partitions=Partitioning((MONTH_OF_HOUR,)),
 )
 
 # Model results
@@ -170,7 +172,7 @@ PREDICTIONS = TableSpec(
         "generated_at": "timestamp",
     },
     key=("station_id", "target_ts", "model_version"),
-    partitions=partitioning.by_version_and_day("target_ts"),
+    partitions=Partitioning((day_of("target_ts", "target_day"),), by_version=True),
     provenance={
         "poll_id": "bigint",
         "hist_avg_hour_dow": "double",
@@ -190,7 +192,7 @@ ANOMALY_FLAGS = TableSpec(
         "model_version": "string",
     },
     key=("station_id", "ts", "risk_type", "model_version"),
-    partitions=partitioning.BY_VERSION,
+    partitions=Partitioning(by_version=True),
 )
 
 STATION_CLUSTERS = TableSpec(
@@ -203,7 +205,7 @@ STATION_CLUSTERS = TableSpec(
         "computed_at": "timestamp",
     },
     key=("station_id", "model_version"),
-    partitions=partitioning.BY_VERSION,
+    partitions=Partitioning(by_version=True),
 )
 
 MODEL_RUNS = TableSpec(
@@ -232,7 +234,7 @@ POLL_LOG = TableSpec(
         "reason": "string",
     },
     key=("poll_id",),
-    partitions=partitioning.by_month("polled_at"),
+    partitions=Partitioning((day_of("polled_at", "day"),)),
 )
 
 REJECTED_INFORMATION = TableSpec("rejected_information", {"poll_id": "bigint", "fault": "string"}, key=("poll_id",))
@@ -251,6 +253,8 @@ REJECTED_RIDES = TableSpec(
     key=("origin", "row_no"),
 )
 
+UNPLACED_CODES = TableSpec("unplaced_codes", {"short_name": "string", "reason": "string"}, key=("short_name", "reason"))
+
 # Tables kept by streams
 
 STATUS_BOARD = TableSpec("status_board", {**SNAPSHOTS.columns, "reports": "bigint"}, key=("station_id",))
@@ -268,7 +272,7 @@ SNAPSHOT_FEATURES = TableSpec(
         "deviation_from_hist_avg": "double",
     },
     key=("station_id", "ts"),
-    partitions=partitioning.by_week("ts"),
+    partitions=Partitioning((week_of("ts", "week"),)),
 )
 
 STOCK_HISTORY = TableSpec(
@@ -282,11 +286,12 @@ STOCK_HISTORY = TableSpec(
         "last_bikes": "bigint",
     },
     key=("station_id", "week_hour"),
+    provenance={"batch": "string"},
 )
 
 # The tables from which all others can be rebuilt; a new warehouse starts from these.
 BASE_TABLES = (STATIONS, SNAPSHOTS, TRIPS, LEDGER, PREDICTIONS, ANOMALY_FLAGS, STATION_CLUSTERS, MODEL_RUNS)
-DERIVED_TABLES = (HOURLY_DEMAND, STATUS_BOARD, SNAPSHOT_FEATURES, STOCK_HISTORY)
-LOG_TABLES = (POLL_LOG, REJECTED_INFORMATION, REJECTED_ARCHIVES, REJECTED_FILES, REJECTED_RIDES)
+DERIVED_TABLES = (CODE_OWNERS, HOURLY_DEMAND, STATUS_BOARD, SNAPSHOT_FEATURES, STOCK_HISTORY)
+LOG_TABLES = (POLL_LOG, REJECTED_INFORMATION, REJECTED_ARCHIVES, REJECTED_FILES, REJECTED_RIDES, UNPLACED_CODES)
 
 STORED_TABLES = {spec.name: spec for spec in (*BASE_TABLES, *DERIVED_TABLES, *LOG_TABLES)}

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# Spark's default type has no minimum and maximum statistics, so time filters could skip nothing.
+PARQUET_TIMESTAMPS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -32,6 +37,31 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+_overrides: dict[tuple[int, str], tuple[int, str | None]] = {}
+_overrides_lock = threading.Lock()
+
+
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a block. The caller's own value returns when the last such block ends."""
+    key = spark._jsparkSession.hashCode(), setting
+    with _overrides_lock:
+        blocks, before = _overrides.get(key) or (0, spark.conf.get(setting, None))
+        _overrides[key] = blocks + 1, before
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            blocks, before = _overrides.pop(key)
+            if blocks > 1:
+                _overrides[key] = blocks - 1, before
+            elif before is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, before)
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A single row to select constants from, without starting a Python worker as ``createDataFrame`` would."""
     return spark.range(1, numPartitions=1).drop("id")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.session import PARQUET_TIMESTAMPS, overriding
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -24,18 +24,16 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def absolute(self) -> str:
-        """The full address, which means the same in any working directory."""
-        file_system, path = self._resolve()
-        return file_system.makeQualified(path).toString()
-
     def names(self) -> list[str]:
         """The visible entries of this folder, sorted; none if it does not exist."""
+        return sorted(self.modification_times())
+
+    def modification_times(self) -> dict[str, float]:
+        """When each visible entry of this folder was last changed, in epoch seconds by the file system's clock."""
         file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        entries = file_system.listStatus(path) if file_system.exists(path) else []
+        times = {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+        return {name: time for name, time in times.items() if not name.startswith((".", "_"))}
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -46,73 +44,51 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> bool:
-        """Make this file appear with its whole content at once, or return False if it exists already.
-
-        Of several writers racing for one name exactly one wins. A local rename would replace the
-        winner's file, so local files are linked into place instead.
-        """
+    def write_text(self, text: str = "") -> None:
+        """Write a small UTF-8 file."""
         file_system, path = self._resolve()
-        draft = self._hadoop_path(f"{path.getParent().toString()}/.{uuid.uuid4().hex}.draft")
+        stream = file_system.create(path)
         try:
-            if file_system.getUri().getScheme() == "file":
-                return _link_new(Path(draft.toUri().getPath()), Path(path.toUri().getPath()), text)
-            stream = file_system.create(draft, False)
-            try:
-                stream.write(text.encode("utf-8"))
-            finally:
-                stream.close()
-            return not file_system.exists(path) and file_system.rename(draft, path)
+            stream.write(text.encode("utf-8"))
         finally:
-            file_system.delete(draft, False)
+            stream.close()
 
-    def write_parquet(self, rows: DataFrame, *partition_columns: str) -> None:
-        """Write rows to this new folder. Nothing reads it before the write returns, so it needs no success marker."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.partitionBy(*partition_columns).parquet(self.path)
+    def write_parquet(self, rows: DataFrame, *partition_columns: str, mode: str = "errorifexists") -> None:
+        """Write rows to this folder. The mode ``overwrite`` replaces only the partitions that get rows."""
+        with overriding(rows.sparkSession, *PARQUET_TIMESTAMPS):
+            writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*partition_columns).parquet(self.path)
 
-    def new_folder(self, label: str) -> OwnFolder:
+    def new_entry(self, label: str) -> OwnEntry:
         """A place below this folder that nobody else knows or has used."""
-        return OwnFolder(self, label)
-
-    def _hadoop_path(self, path: str):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        return OwnEntry(self, label)
 
     def _resolve(self):
-        path = self._hadoop_path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-class OwnFolder(Location):
-    """A folder with a random name made by this run: the only kind that is ever removed or rearranged."""
+class OwnEntry(Location):
+    """A file or folder with a random name made by this run: the only kind that is ever removed or rearranged."""
 
     def __init__(self, parent: Location, label: str):
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
     def remove(self) -> None:
-        """Remove the folder now."""
+        """Remove it now."""
         file_system, path = self._resolve()
         file_system.delete(path, True)
 
     def remove_at_exit(self) -> None:
-        """Remove the folder when the application ends."""
+        """Make it a folder if it is none yet, and remove that when the application ends."""
         file_system, path = self._resolve()
+        file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
     def move(self, source: str, target: str) -> None:
         """Move one entry of the folder to another place within it."""
         file_system, destination = (self / target)._resolve()
         file_system.mkdirs(destination.getParent())
-        if not file_system.rename(self._hadoop_path((self / source).path), destination):
+        if not file_system.rename((self / source)._resolve()[1], destination):
             raise OSError(f"could not move {source} to {target} in {self.path}")
-
-
-def _link_new(draft: Path, target: Path, text: str) -> bool:
-    target.parent.mkdir(parents=True, exist_ok=True)
-    draft.write_text(text, encoding="utf-8")
-    try:
-        os.link(draft, target)
-    except FileExistsError:
-        return False
-    return True

@@ -15,10 +15,6 @@ class Model(Protocol):
 
     NAME: ClassVar[str]
 
-    @classmethod
-    def fit(cls, data: Any, settings: Any, /) -> Self:
-        """Train a new model."""
-
     def save(self, folder: Location) -> dict[str, Any]:
         """Write bulky parts into ``folder`` and return the remaining parameters as JSON values."""
 
@@ -31,38 +27,34 @@ M = TypeVar("M", bound=Model)
 
 
 class ModelRegistry:
-    """A version appears only once it is completely saved, and is never replaced afterwards."""
+    """Each save of a version goes to a new numbered folder, and the last complete one counts."""
 
     def __init__(self, root: Location):
         self.root = root
 
     def has(self, kind: type[Model], version: str) -> bool:
         """Whether a model of this kind was saved under ``version``."""
-        return self._card(kind.NAME, version).exists()
+        return self._last_save(kind.NAME, version) is not None
 
-    def save(self, model: Model, version: str) -> bool:
-        """Save a model. Returns False, keeping the earlier model, if the version is taken."""
-        folder = (self.root / model.NAME).new_folder("files")
-        card = {"files": folder.name, "parameters": model.save(folder)}
-        saved = self._card(model.NAME, version).publish_text(json.dumps(card))
-        if not saved:
-            folder.remove()
-        return saved
+    def save(self, model: M, version: str) -> M:
+        """Save a model, in place of an earlier one of that version, and return it."""
+        saves = self._saves(model.NAME, version)
+        number = max((int(name.partition("-")[0]) for name in saves.names()), default=0) + 1
+        folder = saves.new_entry(f"{number:06d}")
+        (folder / "parameters.json").write_text(json.dumps(model.save(folder)))
+        (folder / "_SUCCESS").write_text()
+        return model
 
     def load(self, kind: type[M], version: str) -> M:
         """Load a model from storage alone."""
-        if not self.has(kind, version):
+        folder = self._last_save(kind.NAME, version)
+        if folder is None:
             raise ModelNotFound(f"no {kind.NAME} model was saved as version {version} in {self.root.path}")
-        card = json.loads(self._card(kind.NAME, version).read_text())
-        return kind.load(self.root / kind.NAME / card["files"], card["parameters"])
-
-    def load_or_fit(self, kind: type[M], version: str, data: Any, settings: Any) -> M:
-        """The model of a version: fitted and saved now, unless an earlier attempt at the run got that far."""
-        if not self.has(kind, version):
-            model = kind.fit(data, settings)
-            if self.save(model, version):
-                return model
-        return self.load(kind, version)
-
-    def _card(self, name: str, version: str) -> Location:
-        return self.root / name / f"version={quote(version, safe='')}.json"
+        return kind.load(folder, json.loads((folder / "parameters.json").read_text()))
+
+    def _saves(self, name: str, version: str) -> Location:
+        return self.root / name / f"version-{quote(version, safe='')}"
+
+    def _last_save(self, name: str, version: str) -> Location | None:
+        saves = self._saves(name, version)
+        return next((saves / save for save in reversed(saves.names()) if (saves / save / "_SUCCESS").exists()), None)

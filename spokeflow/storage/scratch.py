@@ -5,38 +5,43 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.errors import SpokeflowError
-from spokeflow.storage.files import Location, OwnFolder
+from spokeflow.storage.files import Location, OwnEntry
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[OwnEntry] | None] = ContextVar("scratch_scope", default=None)
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A fresh folder below ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnEntry:
+    """A fresh folder below ``spark.checkpoint.dir``. Only a session on one machine may leave that unset."""
     context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise SpokeflowError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="spokeflow-"))
-        root = context.getCheckpointDir()
-    return Location(spark, root).new_folder(label)
+    if root := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return Location(spark, root).new_entry(label)
+    if context.master.partition("[")[0] != "local":
+        raise SpokeflowError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Location(spark, Path(tempfile.gettempdir()).as_uri()).new_entry(f"spokeflow-{label}")
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them until the application ends.
+    """Compute ``rows`` once and keep them until the enclosing :func:`scratch_scope`, or else the application, ends.
 
     The result reads from Parquet: its lineage is cut, its columns can be pruned, and the planner
     knows its real size when it chooses a join.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
+    folder, scope = scratch_folder(rows.sparkSession, "stage"), _scope.get()
     try:
         return _written(rows, folder)
     finally:
-        folder.remove_at_exit()
+        if scope is None:
+            folder.remove_at_exit()
+        else:
+            scope.append(folder)
 
 
 @contextmanager
@@ -49,6 +54,19 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all that this thread stages within the block when it ends, so that long-running jobs leave nothing."""
+    folders: list[OwnEntry] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def _written(rows: DataFrame, folder: Location) -> DataFrame:
     folder.write_parquet(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

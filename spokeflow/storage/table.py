@@ -1,229 +1,155 @@
-"""Keyed writes to Parquet that survive a stop and a second writer.
+"""Keyed writes to plain partitioned Parquet, each of which can be repeated after a stop.
 
-Overwriting Parquet in place can lose rows if the job dies halfway. So each change is written to a
-new folder, and takes effect when a small numbered manifest names the folders that now make up the
-table. Only one writer can publish the next number; the loser merges again on top of the winner.
-Stored files are never changed or removed.
+Facts are anti-joined with the stored keys and appended. Everything else replaces the partitions
+that it touches. A stop in the middle of Spark's partition overwrite could lose rows, so their new
+content is staged first, and the next writer repeats an overwrite that was left unfinished.
 """
 
 from __future__ import annotations
 
-import bisect
-import itertools
-import json
 import logging
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
-from urllib.parse import unquote
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spokeflow.errors import WriteConflict
 from spokeflow.operators import keyed
+from spokeflow.partitioning import Period
 from spokeflow.schemas import TableSpec, ddl
-from spokeflow.storage.files import Location, OwnFolder
+from spokeflow.storage.files import Location
+from spokeflow.storage.turns import turn
 
 log = logging.getLogger(__name__)
 
-WRITE_ATTEMPTS = 10
-PARTITION_COLUMN = "part"
+SMALL_FILE_BYTES = 32 * 2**20
+COMPLETE, APPLIED = "_SUCCESS", "_APPLIED"
 
-# A function of the stored and the incoming rows. It is skipped when no stored row can be affected.
+# A function of the stored and the incoming rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class BatchMark(NamedTuple):
-    """Identifies a micro-batch, so that a table can ignore it when it is replayed."""
-
-    stream_id: str
-    batch_id: int
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """One state of a table.
+class Table:
+    """One table of a warehouse. The rows given to it must be unique by key.
 
-    ``folders`` lists the data folders of each partition. ``adopted`` is outside Parquet data that
-    belongs to the table too, except for its rows in the ``rewritten`` partitions.
+    Until it is first written, it reads as the rows of ``origin``; that write copies them in.
+    A DataFrame read from it is good until the partitions behind it are replaced.
     """
 
-    number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    adopted: str | None = None
-    rewritten: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-    def may_hold(self, partitions: Collection[str] | None) -> bool:
-        """Whether there can be rows in the given partitions (None for any)."""
-        return self.adopted is not None or any(partitions is None or label in partitions for label in self.folders)
-
-    def includes(self, mark: BatchMark | None) -> bool:
-        """Whether that micro-batch has been applied."""
-        return mark is not None and self.last_batches.get(mark.stream_id, -1) >= mark.batch_id
-
-    def followed_by(self, added: dict[str, str], replaced: Collection[str] | None, mark: BatchMark | None) -> Manifest:
-        """The next state: ``replaced`` partitions (None for all) are emptied, then ``added`` folders join."""
-        last_batches = {**self.last_batches, **dict([mark] if mark else [])}
-        if replaced is None:
-            return Manifest(self.number + 1, {label: [path] for label, path in added.items()}, None, [], last_batches)
-        folders = {label: paths for label, paths in self.folders.items() if label not in replaced}
-        folders |= {label: [*folders.get(label, []), path] for label, path in added.items()}
-        rewritten = sorted({*self.rewritten, *replaced}) if self.adopted else []
-        return Manifest(self.number + 1, folders, self.adopted, rewritten, last_batches)
-
-
-class Table:
-    """One table of a warehouse. Every write is atomic, and the rows given to it must be unique by key."""
-
-    def __init__(self, root: Location, spec: TableSpec):
+    def __init__(self, root: Location, spec: TableSpec, origin: Callable[[], DataFrame] | None = None):
         self.spark = root.spark
         self.spec = spec
         self.folder = root / spec.name
+        self._origin = origin
+        self._claims, self._pending = root / f"_work/{spec.name}/claims", root / f"_work/{spec.name}/pending"
 
     def exists(self) -> bool:
-        """Whether the table was ever written. One that was not reads as empty."""
-        return self._manifest_file(1).exists()
-
-    def read(self, provenance: bool = False, first_partition: str | None = None) -> DataFrame:
-        """The rows as of this call; later writes do not affect the result.
-
-        Partitions whose label sorts before ``first_partition`` are left out without being listed.
-        """
-        rows = self._scan(self._current(), first=first_partition)
-        return rows if provenance else rows.select(*self.spec.columns)
-
-    def adopt(self, path: str) -> None:
-        """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
-        if not self._publish(Manifest(number=1, adopted=path)):
-            raise WriteConflict(f"table {self.spec.name} exists already")
+        """Whether the table was ever written."""
+        return self.folder.exists()
+
+    def read(self, provenance: bool = False, during: Sequence[Period] = ()) -> DataFrame:
+        """The rows. Given periods, only the partitions that overlap one of them are opened."""
+        rows = self._scan()
+        if during:
+            rows = rows.where(reduce(or_, map(self.spec.partitions.overlaps, during)))
+        return rows.select(*(self.spec.stored_columns if provenance else self.spec.columns))
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, with provenance, of the partitions in which ``rows`` would lie."""
+        return self._read_partitions(self._partitions_of(rows))
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Keep other writers out, and first finish what a stopped one left. Every write does this by itself."""
+        with turn(self._claims):
+            for name in self._pending.names():
+                pending = self._pending / name
+                if (pending / COMPLETE).exists() and not (pending / APPLIED).exists():
+                    log.warning("finishing an interrupted write to %s; %s is then spare", self.spec.name, pending.path)
+                    self._apply(pending)
+            if self._origin and not self.exists():
+                self._write(self._origin(), "append")
+            yield
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that the caller knows to be new."""
+        with self.writing():
+            self._write(rows, "append")
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is new. Stored rows stay as they are."""
-        self.append(rows, lambda stored, incoming: keyed.absent_from(incoming, stored, self.spec.key))
+        with self.writing():
+            if self.exists():
+                prunes = self.spec.key_decides_partition and self.spec.partitions.times
+                rows = keyed.absent_from(rows, self.read_beside(rows) if prunes else self.read(), self.spec.key)
+            self._write(rows, "append")
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, replacing stored rows that have the same key."""
         self.merge(rows, lambda stored, incoming: keyed.upserted(stored, incoming, self.spec.key))
 
-    def append(self, rows: DataFrame, choose: Combine | None = None, mark: BatchMark | None = None) -> None:
-        """Add the rows, or only ``choose(stored, rows)``, without rewriting anything and once per ``mark``."""
-        self._change(rows, choose, rewrite=False, mark=mark)
-
-    def merge(self, rows: DataFrame, combine: Combine, mark: BatchMark | None = None) -> None:
-        """Replace the partitions that ``rows`` touch by ``combine(stored, rows)``, once per ``mark``."""
-        self._change(rows, combine, rewrite=True, mark=mark)
-
-    def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make ``rows`` the content of the given partitions, or of the whole table."""
-        added = self._partitions_in(self._write(rows))
-        for _ in range(WRITE_ATTEMPTS):
-            if self._publish(self._current().followed_by(added, partitions, None)):
-                return
-        raise self._gave_up()
+    def merge(self, rows: DataFrame, combine: Combine) -> None:
+        """Replace the partitions that ``rows`` touch by ``combine(stored, rows)``, which must be repeatable."""
+        with self.writing():
+            if not self.folder.names():
+                self._write(rows, "append")
+            elif touched := self._partitions_of(rows):
+                self.overwrite(combine(self._read_partitions(touched), self._typed(rows)))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the partitions that they touch. They may be derived from the table itself."""
+        with self.writing():
+            pending = self._pending.new_entry("rows")
+            pending.write_parquet(self._typed(rows))
+            self._apply(pending)
+            pending.remove()
 
     def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered into evenly sized files sorted by key.
-
-        A table with adopted data is rewritten whole, after which it no longer depends on that data.
-        """
-        for _ in range(WRITE_ATTEMPTS):
-            manifest = self._current()
-            scattered = [label for label, paths in manifest.folders.items() if len(paths) > 1]
-            chosen = None if manifest.adopted else scattered
-            if self._commit(manifest, self._write(self._scan(manifest, only=chosen), tidy=True), chosen, None):
-                return
-        raise self._gave_up()
-
-    def unused_folders(self) -> list[str]:
-        """Data folders outside the current state, for a retention policy to expire once they are old."""
-        used = {path.split("/")[0] for paths in self._current().folders.values() for path in paths}
-        return [(self.folder / name).path for name in self.folder.names() if name not in used]
-
-    def _change(self, rows: DataFrame, combine: Combine | None, rewrite: bool, mark: BatchMark | None) -> None:
-        """Write the incoming rows once, then combine them with the stored ones until a commit succeeds."""
-        landed = self._write(rows)
-        added = self._partitions_in(landed)
-        touched = list(added) if self.spec.key_decides_partition else None
-        for _ in range(WRITE_ATTEMPTS):
-            manifest = self._current()
-            if not added or manifest.includes(mark):
-                break
-            if combine is None or not manifest.may_hold(touched):
-                if self._publish(manifest.followed_by(added, [], mark)):
-                    return
-                continue
-            incoming = self._read_paths([landed.path]).drop(PARTITION_COLUMN)
-            result = self._write(combine(self._scan(manifest, only=touched), incoming))
-            if self._commit(manifest, result, touched if rewrite else [], mark):
-                break
-        else:
-            raise self._gave_up()
-        landed.remove()
-
-    def _commit(
-        self, base: Manifest, written: OwnFolder, replaced: Collection[str] | None, mark: BatchMark | None
-    ) -> bool:
-        """Publish a written folder on top of ``base``. Returns False if another writer got there first."""
-        added = self._partitions_in(written)
-        if not added and replaced == []:
-            written.remove()
-            return True
-        published = self._publish(base.followed_by(added, replaced, mark))
-        if not published:
-            log.info("%s was changed by another writer; merging again", self.spec.name)
-            written.remove()
-        return published
-
-    def _write(self, rows: DataFrame, tidy: bool = False) -> OwnFolder:
+        """Rewrite the partitions that appends have scattered over several small files."""
+        if not self.exists():
+            return
+        with self.writing():
+            small = self._scan().where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+            files = small.groupBy(self._partition()).agg(F.count_distinct("_metadata.file_path")).collect()
+            if scattered := [partition for partition, count in files if count > 1]:
+                self.overwrite(self._read_partitions(scattered))
+
+    def _apply(self, pending: Location) -> None:
+        self._write(self.spark.read.schema(ddl(self.spec.stored_columns)).parquet(pending.path), "overwrite")
+        (pending / APPLIED).write_text()
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Few files per partition, each sorted by key so that a lookup skips most of it."""
+        columns = list(self.spec.partitions.columns)
+        rows = self._typed(rows).withColumns(self.spec.partitions.derived())
+        arranged = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *self.spec.key)
+        self.folder.write_parquet(arranged, *columns, mode=mode)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
         unknown = self.spec.provenance.keys() - set(rows.columns)
-        typed = [
-            f"CAST({'NULL' if name in unknown else name} AS {kind}) AS {name}"
-            for name, kind in self.spec.stored_columns.items()
-        ]
-        rows = rows.selectExpr(*typed).withColumn(PARTITION_COLUMN, self.spec.partitions.label())
-        if tidy:
-            rows = rows.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, *self.spec.key)
-        folder = self.folder.new_folder("data")
-        folder.write_parquet(rows, PARTITION_COLUMN)
-        return folder
-
-    def _partitions_in(self, written: OwnFolder) -> dict[str, str]:
-        return {unquote(child.partition("=")[2]): f"{written.name}/{child}" for child in written.names()}
-
-    def _scan(self, manifest: Manifest, only: Collection[str] | None = None, first: str | None = None) -> DataFrame:
-        labels = [label for label in manifest.folders if (only is None or label in only) and label >= (first or "")]
-        rows = self._read_paths([(self.folder / path).path for label in labels for path in manifest.folders[label]])
-        if manifest.adopted is None:
-            return rows
-        adopted = self._read_paths([manifest.adopted])
-        if only is not None:
-            adopted = adopted.where(self.spec.partitions.within({*only} - {*manifest.rewritten}))
-        elif manifest.rewritten:
-            adopted = adopted.where(~self.spec.partitions.within(manifest.rewritten))
-        if first is not None:
-            adopted = adopted.where(self.spec.partitions.label() >= first)
-        return adopted.select(*self.spec.stored_columns).unionByName(rows)
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(ddl(self.spec.stored_columns)).parquet(*paths)
-        return rows if paths else rows.limit(0)
-
-    def _current(self) -> Manifest:
-        """Manifests are numbered without gaps, so a binary search finds the last without listing years of them."""
-
-        def unpublished(number: int) -> bool:
-            return not self._manifest_file(number).exists()
-
-        beyond = next(2**power for power in itertools.count() if unpublished(2**power))
-        last = bisect.bisect(range(beyond), False, lo=beyond // 2 + 1, key=unpublished) - 1
-        return Manifest(**json.loads(self._manifest_file(last).read_text())) if last else Manifest()
-
-    def _manifest_file(self, number: int) -> Location:
-        return self.folder / "_manifests" / f"{number:012d}.json"
-
-    def _publish(self, manifest: Manifest) -> bool:
-        return self._manifest_file(manifest.number).publish_text(json.dumps(asdict(manifest)))
-
-    def _gave_up(self) -> WriteConflict:
-        return WriteConflict(f"table {self.spec.name} was changed by others during {WRITE_ATTEMPTS} attempts to write")
+        columns = self.spec.stored_columns.items()
+        return rows.selectExpr(*[f"CAST({'NULL' if name in unknown else name} AS {to}) {name}" for name, to in columns])
+
+    def _scan(self) -> DataFrame:
+        """All rows with their partition columns."""
+        written = self.exists()
+        if self._origin and not written:
+            return self._typed(self._origin()).withColumns(self.spec.partitions.derived())
+        reader = self.spark.read.schema(ddl(self.spec.stored_columns | self.spec.partitions.columns))
+        rows = reader.parquet(self.folder.path) if written else reader.parquet().limit(0)
+        if self.spec.partitions.by_version:
+            # Spark reads the folder of an empty text as null.
+            rows = rows.withColumn("model_version", F.coalesce("model_version", F.lit("")))
+        return rows
+
+    def _partition(self) -> Column:
+        return F.concat_ws("/", *[F.col(name).cast("string") for name in self.spec.partitions.columns])
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        labelled = rows.withColumns(self.spec.partitions.derived())
+        return [partition for (partition,) in labelled.select(self._partition()).distinct().collect()]
+
+    def _read_partitions(self, partitions: list[str]) -> DataFrame:
+        return self._scan().where(self._partition().isin(partitions)).select(*self.spec.stored_columns)

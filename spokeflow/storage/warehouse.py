@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.errors import WriteConflict
+from spokeflow.partitioning import Period
 from spokeflow.schemas import STORED_TABLES, TableSpec, ddl
 from spokeflow.session import run_together
 from spokeflow.storage.files import Location
@@ -18,70 +19,61 @@ from spokeflow.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+Origins = Mapping[TableSpec, Callable[[], DataFrame]]
+
 
 class Warehouse:
-    """Tables and saved models below one root. It keeps no state in memory."""
+    """Tables and saved models below one root. ``origins`` give tables their rows until they are first written."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, origins: Origins | None = None):
         self.spark = spark
         self.root = Location(spark, root)
         self.models = ModelRegistry(self.root / "models")
+        self._origins = origins or {}
 
     @classmethod
     def working_copy(cls, spark: SparkSession, folder: str, *specs: TableSpec) -> Warehouse:
-        """A new warehouse in the shared scratch folder that starts from some tables of ``folder``.
-
-        It stays after the application ends, so that its models and quarantine tables can be inspected.
-        """
-        warehouse = cls(spark, scratch_folder(spark, "warehouse").path)
-        log.info("working on a copy of %s in %s", folder, warehouse.root.path)
-        warehouse.start_from(folder, specs)
-        return warehouse
+        """A warehouse in the shared scratch folder that starts from some tables of ``folder``.
 
-    def start_from(self, folder: str, specs: Iterable[TableSpec], copy: bool = False) -> None:
-        """Take over tables of ``folder``, which stays untouched.
-
-        Plain Parquet is adopted where it lies, unless ``copy`` asks for an independent, partitioned copy.
+        Only the tables that a job writes are copied. It is removed when the application ends.
         """
-        copies = []
-        for spec in specs:
-            table, plain = self.table(spec), _plain_table(self.spark, folder, spec)
-            if table.exists():
-                raise WriteConflict(f"table {spec.name} exists already in {self.root.path}")
-            if plain.exists() and not copy:
-                table.adopt(plain.absolute())
-            else:
-                copies.append(partial(table.overwrite, read_table(self.spark, folder, spec)))
+        root = scratch_folder(spark, "warehouse")
+        root.remove_at_exit()
+        log.info("working on a copy of %s in %s", folder, root.path)
+        return cls(spark, root.path, {spec: partial(read_table, spark, folder, spec) for spec in specs})
+
+    def start_from(self, folder: str, specs: Collection[TableSpec]) -> None:
+        """Copy in tables of ``folder``, which stays untouched."""
+        if taken := [spec.name for spec in specs if self.table(spec).exists()]:
+            raise WriteConflict(f"{self.root.path} has these tables already: {', '.join(taken)}")
+        copies = [partial(self.table(spec).append, read_table(self.spark, folder, spec)) for spec in specs]
         run_together(self.spark, copies)
 
     def exists(self) -> bool:
         """Whether any table has been written here."""
-        return any(self.table(spec).exists() for spec in STORED_TABLES.values())
+        return not STORED_TABLES.keys().isdisjoint(self.root.names())
 
     def table(self, spec: TableSpec) -> Table:
         """The table declared by ``spec``."""
-        return Table(self.root, spec)
+        return Table(self.root, spec, self._origins.get(spec))
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """A table's current rows."""
-        return self.table(spec).read()
+    def read(self, spec: TableSpec, during: Sequence[Period] = ()) -> DataFrame:
+        """A table's current rows, or those of the partitions that overlap the given periods."""
+        return self.table(spec).read(during=during)
 
 
-def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, spec: TableSpec, during: Sequence[Period] = ()) -> DataFrame:
     """Read a table from a folder with one ``<name>.parquet`` per table, or from a warehouse.
 
-    In a warehouse, a table that no job has written yet is empty. Anywhere else it is an error.
+    ``during`` lets a warehouse skip partitions; callers still filter the rows. In a warehouse, a
+    table that no job has written yet is empty. Anywhere else it is an error.
     """
-    plain, warehouse = _plain_table(spark, folder, spec), Warehouse(spark, folder)
+    plain, warehouse = Location(spark, folder) / f"{spec.name}.parquet", Warehouse(spark, folder)
     if spec.name in STORED_TABLES and not plain.exists() and warehouse.exists():
-        return warehouse.read(spec)
+        return warehouse.read(spec, during)
     return read_parquet(spark, plain.path, spec)
 
 
 def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a Parquet file or folder with a table's declared columns."""
     return spark.read.schema(ddl(spec.columns)).parquet(path)
-
-
-def _plain_table(spark: SparkSession, folder: str, spec: TableSpec) -> Location:
-    return Location(spark, folder) / f"{spec.name}.parquet"

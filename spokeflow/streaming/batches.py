@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.schemas import TableSpec, ddl
-from spokeflow.storage.table import BatchMark
+
+
+class BatchMark(NamedTuple):
+    """Identifies a micro-batch, also when it is replayed after a restart."""
+
+    stream_id: str
+    batch_id: int
 
 
 @dataclass(frozen=True)

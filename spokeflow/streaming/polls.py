@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import datetime, timezone
 from functools import lru_cache, partial
 
@@ -13,74 +14,78 @@ from spokeflow.functions import clock
 from spokeflow.models.forecaster import Forecaster
 from spokeflow.operators import keyed
 from spokeflow.operators.demand import seasonal_means
-from spokeflow.operators.live_features import earliest_snapshot_needed, polled_live_features
-from spokeflow.periods import day_label
+from spokeflow.operators.live_features import periods_in_reach, polled_live_features
 from spokeflow.plans import ingest
-from spokeflow.plans.hourly import stored_hourly
-from spokeflow.plans.scoring import served_forecast_version
-from spokeflow.schemas import PREDICTIONS, SNAPSHOTS, STATIONS
+from spokeflow.plans.hourly import ensure_hourly
+from spokeflow.plans.scoring import last_forecast_write
+from spokeflow.schemas import HOURLY_DEMAND, PREDICTIONS, SNAPSHOTS, STATIONS
 from spokeflow.sources import feeds
-from spokeflow.storage.scratch import staged
-from spokeflow.storage.table import BatchMark
+from spokeflow.storage.scratch import scratch_scope, stage, staged
 from spokeflow.storage.warehouse import Warehouse
 from spokeflow.streaming.batches import StreamRun
 
 
-def ingest_status(
-    warehouse: Warehouse, polls: DataFrame, run: StreamRun, fixed_stations: DataFrame | None = None
-) -> StreamingQuery:
-    """Check each poll, refresh the stations and store every new report once.
-
-    Short codes are checked against the table as it stands, or against ``fixed_stations``, which makes
-    the verdicts independent of how the polls are batched.
-    """
-    return run.start(polls, lambda batch, _: ingest.ingest_polls(warehouse, batch, fixed_stations))
+def ingest_status(warehouse: Warehouse, polls: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Check each poll, refresh the stations and store every new report once."""
+    return run.start(polls, lambda batch, _: ingest.ingest_polls(warehouse, batch))
 
 
-def upsert_stations(
-    warehouse: Warehouse, polls: DataFrame, run: StreamRun, fixed_stations: DataFrame | None = None
-) -> StreamingQuery:
-    """Keep only the stations table current. ``fixed_stations`` is as in :func:`ingest_status`."""
-    return run.start(polls, lambda batch, _: ingest.refresh_stations(warehouse, batch, fixed_stations))
+def upsert_stations(warehouse: Warehouse, polls: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Keep only the stations table current."""
+    return run.start(polls, lambda batch, _: ingest.refresh_stations(warehouse, batch))
 
 
 class LiveForecast:
     """Ingests polls and rescores the coming hour for the stations that they report. It trains nothing.
 
-    Without a ``version`` it follows the served one, and so picks up each new training run.
-    ``fixed_stations`` is as in :func:`ingest_status`, and also supplies the capacities.
+    Without a ``version`` it follows the served one, and so picks up each new training run. Stations
+    and capacities are those of its first start, kept beside the checkpoint, so that no score depends
+    on batching. A new checkpoint takes in the stations that have opened since.
     """
 
-    def __init__(self, warehouse: Warehouse, version: str | None = None, fixed_stations: DataFrame | None = None):
+    def __init__(self, warehouse: Warehouse, version: str | None = None):
         self.warehouse = warehouse
         self.version = version
-        self.fixed_stations = fixed_stations
         self._model = lru_cache(maxsize=1)(partial(warehouse.models.load, Forecaster))
+        self._last_write: int | None = None
+        self._means: tuple[set[str], DataFrame] | None = None
+        self._means_files = ExitStack()
 
     def start(self, polls: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream, or continue it from the checkpoint of ``run``."""
-        return run.start(polls, self._handle)
-
-    def _handle(self, polls: DataFrame, _: BatchMark) -> None:
-        with staged(feeds.parse_polls(feeds.distinct_polls(polls))) as parsed:
-            accepted = ingest.ingest_parsed(self.warehouse, parsed, self.fixed_stations)
-            stations = self.warehouse.read(STATIONS) if self.fixed_stations is None else self.fixed_stations
-            with staged(_requests(accepted, stations)) as requests:
-                self._score(requests)
+        ensure_hourly(self.warehouse)
+        starting = Warehouse(self.warehouse.spark, f"{run.checkpoint}/start").table(STATIONS)
+        with starting.writing():
+            if not starting.exists():
+                starting.overwrite(self.warehouse.read(STATIONS))
+        return run.start(polls, lambda batch, _: self._handle(batch, starting.read()))
+
+    def _handle(self, polls: DataFrame, stations: DataFrame) -> None:
+        with scratch_scope():
+            accepted = ingest.ingest_parsed(self.warehouse, stage(feeds.parse_polls(feeds.distinct_polls(polls))))
+            self._score(stage(_requests(accepted, stations)))
 
     def _score(self, requests: DataFrame) -> None:
-        seconds, target_hours = F.unix_seconds("as_of"), F.collect_set(clock.utc_hour("target_ts"))
-        first, last, hours_of_day = requests.agg(F.min(seconds), F.max(seconds), target_hours).first()
-        if not hours_of_day:
+        first, last = requests.agg(F.min(F.unix_seconds("as_of")), F.max(F.unix_seconds("as_of"))).first()
+        if first is None:
             return
         period = datetime.fromtimestamp(first, timezone.utc), datetime.fromtimestamp(last, timezone.utc)
-        first_day = day_label(earliest_snapshot_needed(period[0]))
-        snapshots = self.warehouse.table(SNAPSHOTS).read(provenance=True, first_partition=first_day)
-        means = seasonal_means(stored_hourly(self.warehouse).where(F.col("hour").isin(hours_of_day)))
-        version = self.version or served_forecast_version(self.warehouse)
-        scores = self._model(version).predict(polled_live_features(requests, snapshots, means, period))
+        snapshots = self.warehouse.table(SNAPSHOTS).read(provenance=True, during=periods_in_reach(*period))
+        version = self.version
+        if version is None:
+            version, self._last_write = last_forecast_write(self.warehouse, self._last_write)
+        scores = self._model(version).predict(polled_live_features(requests, snapshots, self._seasonal_means(), period))
         scores = scores.withColumns({"model_version": F.lit(version), "generated_at": F.col("as_of")})
-        self.warehouse.table(PREDICTIONS).merge(scores, _later_poll_wins)
+        self.warehouse.table(PREDICTIONS).merge(stage(scores), _later_poll_wins)
+
+    def _seasonal_means(self) -> DataFrame:
+        """The means over all history, which is read again only when its files have changed."""
+        hourly = self.warehouse.read(HOURLY_DEMAND)
+        files = set(hourly.inputFiles())
+        if self._means is None or self._means[0] != files:
+            self._means_files.close()
+            self._means = files, self._means_files.enter_context(staged(seasonal_means(hourly)))
+        return self._means[1]
 
 
 def _requests(accepted: DataFrame, stations: DataFrame) -> DataFrame:

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeflow.operators import deliveries, demand, keyed
+from spokeflow.operators import deliveries
 from spokeflow.periods import Clock, MonthRange
 from spokeflow.plans import backfill
-from spokeflow.plans.hourly import ensure_hourly
-from spokeflow.schemas import HOURLY_DEMAND, LEDGER, STATIONS, TRIPS
+from spokeflow.plans.hourly import ensure_hourly, recount_hours
+from spokeflow.schemas import LEDGER
 from spokeflow.sources import archives as zips
-from spokeflow.storage.scratch import staged
-from spokeflow.storage.table import BatchMark
+from spokeflow.storage.scratch import scratch_scope
 from spokeflow.storage.warehouse import Warehouse
-from spokeflow.streaming.batches import StreamRun
+from spokeflow.streaming.batches import BatchMark, StreamRun
 
 
 def load_archives(
@@ -36,8 +35,9 @@ def load_archives(
         recent = set(MonthRange.before(as_of, lookback_months).labels)
         loaded = warehouse.read(LEDGER).where(F.col("yyyymm").isin(recent)).select("yyyymm").collect()
         wanted = zips.of_months(batch, recent - {row.yyyymm for row in loaded})
-        backfill.quarantine_archives(warehouse, wanted)
-        with staged(zips.read_records(wanted)) as records:
+        with scratch_scope():
+            verdicts, records = zips.unpack(wanted)
+            backfill.quarantine_archives(warehouse, verdicts)
             backfill.add_placeholders(warehouse, records, deliveries.LANDING_ORDER, as_of)
             backfill.add_rides(warehouse, records, deliveries.LANDING_ORDER)
 
@@ -45,23 +45,14 @@ def load_archives(
 
 
 def maintain_hourly_demand(warehouse: Warehouse, records: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Count each new ride into hourly demand once, however late it is. Stored rides are never recounted.
+    """Store each new ride once, however late it is, and keep hourly demand in step.
 
-    The counts are added before the rides are stored, and only once per batch. A replay therefore
-    either finds the same rides new and skips the addition, or finds nothing new. No other job may
-    add rides while this stream runs.
+    The hours that a batch touches are counted again from the stored rides, so a replay changes nothing.
     """
     ensure_hourly(warehouse)
 
-    def handle(batch: DataFrame, mark: BatchMark) -> None:
-        backfill.quarantine_records(warehouse, batch, deliveries.FILE_ORDER)
-        trips = warehouse.table(TRIPS)
-        with (
-            staged(deliveries.first_rides(batch, deliveries.FILE_ORDER)) as offered,
-            staged(keyed.absent_from(offered, trips.read(), TRIPS.key)) as new_rides,
-        ):
-            counts = demand.hourly_demand(new_rides, warehouse.read(STATIONS))
-            warehouse.table(HOURLY_DEMAND).merge(counts, demand.added_up, mark)
-            trips.append(new_rides, mark=mark)
+    def handle(batch: DataFrame, _: BatchMark) -> None:
+        backfill.add_rides(warehouse, batch, deliveries.FILE_ORDER)
+        recount_hours(warehouse, deliveries.complete(batch))
 
     return run.start(records, handle)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeflow.operators.snapshot_features import joined_histories, snapshot_features, stock_history
+from spokeflow.operators.snapshot_features import advanced_history, snapshot_features, stock_history
 from spokeflow.schemas import SNAPSHOT_FEATURES, SNAPSHOTS, STATIONS, STATUS_BOARD, STOCK_HISTORY
-from spokeflow.storage.table import BatchMark
+from spokeflow.storage.scratch import staged
 from spokeflow.storage.warehouse import Warehouse
-from spokeflow.streaming.batches import StreamRun
+from spokeflow.streaming.batches import BatchMark, StreamRun
 
 
 def maintain_status_board(warehouse: Warehouse, snapshots: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -32,8 +32,9 @@ def describe_snapshots(warehouse: Warehouse, snapshots: DataFrame, run: StreamRu
     history = warehouse.table(STOCK_HISTORY)
 
     def handle(batch: DataFrame, mark: BatchMark) -> None:
-        features = snapshot_features(batch, warehouse.read(STATIONS), history.read())
-        warehouse.table(SNAPSHOT_FEATURES).append(features, mark=mark)
-        history.merge(stock_history(batch), joined_histories, mark)
+        with history.writing(), staged(snapshot_features(batch, warehouse.read(STATIONS), history.read())) as features:
+            warehouse.table(SNAPSHOT_FEATURES).insert_absent(features)
+            summary = stock_history(batch).withColumn("batch", F.lit(f"{mark.stream_id}/{mark.batch_id}"))
+            history.merge(summary, advanced_history)
 
     return run.start(snapshots, handle)

@@ -55,8 +55,8 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Rows) -> DataFrame:
 
 
 def fill(warehouse: Warehouse, spec: TableSpec, rows: Rows) -> None:
-    """Make rows the content of a warehouse table."""
-    warehouse.table(spec).overwrite(frame(warehouse.spark, spec, rows).coalesce(1))
+    """Add rows to a warehouse table."""
+    warehouse.table(spec).append(frame(warehouse.spark, spec, rows).coalesce(1))
 
 
 def write_tables(folder: Path, tables: Mapping[TableSpec, Rows]) -> str:

@@ -61,19 +61,19 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def stop_before(monkeypatch: pytest.MonkeyPatch) -> Callable[[TableSpec], AbstractContextManager[None]]:
-    """Expect the enclosed job to die just before it commits to the given table."""
+    """Expect the enclosed job to die just before it changes the given table."""
 
     @contextmanager
     def stopping(spec: TableSpec) -> Iterator[None]:
-        publish = Location.publish_text
+        write = Location.write_parquet
 
-        def dying(location: Location, text: str) -> bool:
-            if f"/{spec.name}/" in location.path:
+        def dying(location: Location, *arguments, **options) -> None:
+            if location.path.endswith(f"/{spec.name}"):
                 raise OSError("simulated stop")
-            return publish(location, text)
+            write(location, *arguments, **options)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-            patch.setattr(Location, "publish_text", dying)
+            patch.setattr(Location, "write_parquet", dying)
             yield
 
     return stopping

@@ -7,6 +7,7 @@ import random
 from datetime import timedelta
 
 from spokeflow import schemas
+from spokeflow.queries import DEFAULT_STATION
 from spokeflow.schemas import TableSpec
 from tests.building import (
     DAY,
@@ -36,7 +37,7 @@ CODES = ["1.1", "1.10", "1.1 ", "a", "A", "", "7", "8", "9", "10", "11"]
 IDS = [
     *("s0", "S0", "s0 "),
     *("\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\N{BICYCLE}"),
-    *("9007199254740993", "s8", "s9", "s10"),
+    *("9007199254740993", "s8", "s9", DEFAULT_STATION),
 ]
 VERSIONS = ["20250601T000000Z", "20250602T000000Z", "20250603T000000Z"]
 LABELS = ["commuter hub", "leisure / weekend", "Commuter Hub"]

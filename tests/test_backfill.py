@@ -7,7 +7,7 @@ import io
 import re
 import zipfile
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -16,7 +16,7 @@ import pytest
 from spokeflow.periods import MonthRange
 from spokeflow.plans import backfill
 from spokeflow.plans.hourly import rebuild_hourly
-from spokeflow.queries import polls_sql, refresh, rides, streams
+from spokeflow.queries import demand, polls_sql, refresh, rides, streams
 from spokeflow.schemas import (
     HOURLY_DEMAND,
     LEDGER,
@@ -25,7 +25,9 @@ from spokeflow.schemas import (
     RIDE_FIELDS,
     STATIONS,
     TRIP_ARCHIVES,
+    TRIP_ROWS,
     TRIPS,
+    UNPLACED_CODES,
 )
 from tests.building import LONG_AGO, NOW, archive, at, csv_line, export, fill, frame, ride, station
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -85,6 +87,40 @@ def test_a_backfill_that_stops_at_every_step_in_turn_still_ends_the_same(warehou
     assert_fully_loaded(warehouse)
 
 
+def test_demand_shows_both_ends_of_a_ride_across_a_months_end(spark, warehouse, landed):
+    backfill.backfill(warehouse, landed, NOW)
+    arrival = ("a", date(2025, 6, 1), 0, 0, 1, -1)
+    rebuilt_range = rows_of(warehouse.read(HOURLY_DEMAND))
+    assert_rows(demand.hourly_station_demand(spark, warehouse.root.path), [*rebuilt_range, arrival])
+    rebuild_hourly(warehouse, MonthRange.spanning(["202506"]))
+    assert_rows(warehouse.read(HOURLY_DEMAND), [*rebuilt_range, arrival])
+
+
+def test_a_guarded_load_accounts_for_every_record_and_every_unknown_code(spark, warehouse, stop_before):
+    fill(warehouse, STATIONS, [station("a", "1"), station("legacy:taken", "2")])
+    fill(warehouse, TRIPS, [ride("stored", "faulty", None, NOW)])
+    cases = [
+        (ride("r", "1", None, NOW) | {"ended_at": None}, "not_null"),
+        (ride("r", "1", "unnamed", NOW), "foreign_key"),
+        (ride("r", "new", None, NOW, start_station_name="New"), "inserted"),
+        (ride("r", "unnamed", None, NOW), "duplicate"),
+        (ride("stored", "1", "1", NOW), "duplicate"),
+        (ride("R", None, "taken", NOW, end_station_name="Taken"), "foreign_key"),
+    ]
+    rows = [row | {"yyyymm": "202506", "file_name": "a.csv", "row_no": no} for no, (row, _) in enumerate(cases)]
+    with stop_before(TRIPS):
+        backfill.load_guarded(warehouse, frame(spark, TRIP_ROWS, rows), NOW)
+    judged = backfill.load_guarded(warehouse, frame(spark, TRIP_ROWS, rows * 2), NOW)
+    assert rows_of(judged, "row_no", "outcome") == [(no, outcome) for no, (_, outcome) in enumerate(cases)]
+    assert backfill.load_guarded(warehouse, frame(spark, TRIP_ROWS, rows), NOW).where("outcome = 'inserted'").isEmpty()
+
+    assert rows_of(warehouse.read(TRIPS), "ride_id", "start_station_id") == [("r", "new"), ("stored", "faulty")]
+    assert rows_of(warehouse.read(STATIONS), "short_name") == [("1",), ("2",), ("new",)]
+    assert_rows(warehouse.read(UNPLACED_CODES), [("taken", "id taken"), ("unnamed", "never named")])
+    set_aside = rows_of(warehouse.read(REJECTED_RIDES), "row_no", "reason")
+    assert set_aside == [(0, "not_null"), (1, "foreign_key"), (5, "foreign_key")]
+
+
 def test_month_arithmetic_crosses_years():
     assert MonthRange.before(at("2026-03-15"), 3).labels == ["202512", "202601", "202602"]
     assert MonthRange.before(at("2026-03-15"), 0).labels == []
@@ -215,8 +251,9 @@ def test_the_archive_stream_matches_the_model(spark, folder, model):
 
 def test_ingest_and_backfill_side_by_side_keep_each_others_stations(spark, folder, model):
     stations = refresh.concurrent_station_writes(spark, folder)
-    _, _, added, _ = model.backfilled()
-    assert added
-    assert_rows(stations.where("written_by = 'backfill'").select("short_name", "station_id"), added.items())
     others = stations.where("written_by IS DISTINCT FROM 'backfill'").drop("written_by")
     assert_matches_sql(others, folder, polls_sql.UPSERT_STATIONS)
+    # Either job may get its turn first. A code that the ingest has freed by then needs a placeholder too.
+    after_ingest = replace(model, codes=dict(rows_of(others.dropna(subset="short_name"), "short_name", "station_id")))
+    added = dict(rows_of(stations.where("written_by = 'backfill'"), "short_name", "station_id"))
+    assert added and added in [network.backfilled()[2] for network in (model, after_ingest)]

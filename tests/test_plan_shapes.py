@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
+from spokeflow.operators import gates
 from spokeflow.queries import dashboard, demand, polls, rides, stock, usage
 from spokeflow.queries.catalog import all_queries
+from spokeflow.schemas import FEED_POLLS, SNAPSHOTS, STATIONS, TRIP_ARCHIVES
+from spokeflow.sources import archives, feeds
+from spokeflow.storage.warehouse import read_table
+from tests.building import DAY, NOW, fill, snapshot, station
 
 READ_ONLY = [query for query in all_queries().values() if query.__module__ in (dashboard.__name__, stock.__name__)]
 
@@ -61,8 +67,25 @@ def test_snapshots_are_scanned_once_with_their_time_bounds_pushed_down(plan_of):
         assert "GreaterThanOrEqual(ts" in scan
 
 
+@pytest.mark.parametrize("query, days", [(stock.live_features, [0, 1, 7]), (stock.anomaly_features, range(31))])
+def test_a_warehouse_opens_only_the_days_of_snapshots_that_are_needed(warehouse, capsys, query, days):
+    fill(warehouse, STATIONS, [station("a")])
+    fill(warehouse, SNAPSHOTS, [snapshot("a", NOW - back * DAY, 1) for back in range(39)])
+    for back in set(range(39)) - set(days):
+        # A made-up corruption, so that opening the file would fail the query.
+        (file,) = Path(warehouse.table(SNAPSHOTS).folder.path).glob(f"day={NOW - back * DAY:%F}/*.parquet")
+        file.write_bytes(b"not Parquet")
+    result = query(warehouse.spark, warehouse.root.path)
+    result.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*day#", capsys.readouterr().out) and result.collect()
+
+
 def test_each_document_is_parsed_once_and_unused_ones_are_not_read(plan_of):
-    for query in (polls.station_feed_gate, polls.read_station_information):
+    def gate_findings(spark, folder):
+        parsed = feeds.parse_polls(read_table(spark, folder, FEED_POLLS))
+        return gates.information_findings(parsed, read_table(spark, folder, STATIONS))
+
+    for query in (gate_findings, polls.read_station_information):
         plan = plan_of(query, "formatted")
         assert plan.count("from_json") == 1 and "status_json" not in plan
 
@@ -71,6 +94,7 @@ def test_planning_a_backfill_does_not_read_archive_contents(plan_of):
     assert "content" not in plan_of(rides.missing_months)
 
 
-def test_archives_are_validated_in_place_and_spread_before_parsing(plan_of):
-    assert shuffles(plan_of(rides.validate_trip_archives)) == 0
-    assert re.search("_field_texts.*Exchange.*_record_blocks", plan_of(rides.read_trip_archives), re.DOTALL)
+def test_members_are_spread_before_they_are_inflated_once_and_blocks_before_the_jvm_parses_them(plan_of):
+    plan = plan_of(lambda spark, folder: archives.read_contents(read_table(spark, folder, TRIP_ARCHIVES)))
+    steps = re.findall(r"split\(|Exchange|(?<=MapInArrow )\w+|Python", plan)
+    assert steps == ["split(", "Exchange", "inflate", "Exchange", "cut_up"]

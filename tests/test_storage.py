@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import os
+import time
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from spokeflow.errors import ModelNotFound, SpokeflowError, WriteConflict
 from spokeflow.models.clustering import Scaler, StationClusterer
-from spokeflow.operators import demand, keyed
-from spokeflow.schemas import ANOMALY_FLAGS, HOURLY_DEMAND, SNAPSHOTS, TRIPS
-from spokeflow.session import run_together
-from spokeflow.storage import scratch
+from spokeflow.schemas import ANOMALY_FLAGS, SNAPSHOTS, STATIONS, TRIPS
+from spokeflow.session import PARQUET_TIMESTAMPS, run_together
+from spokeflow.storage import scratch, turns
 from spokeflow.storage.files import Location
-from spokeflow.storage.table import BatchMark
-from spokeflow.storage.warehouse import Warehouse, read_table
-from tests.building import DAY, NOW, at, fill, frame, hourly_row, record_of, ride, snapshot, write_tables
+from spokeflow.storage.warehouse import Warehouse
+from tests.building import DAY, NOW, at, fill, frame, record_of, ride, snapshot, station, write_tables
 from tests.comparing import rows_of
 
 
@@ -42,7 +42,7 @@ def files_in(folder):
 def test_upsert_replaces_matching_rows_and_leaves_other_partitions_files_alone(spark, warehouse):
     table = warehouse.table(ANOMALY_FLAGS)
     table.upsert(flags(spark, ("a", "1", 0.1), ("b", "1", 0.2), ("a", "2", 0.3)))
-    other_version = {path for path in table.read().inputFiles() if "=v2/" in path}
+    other_version = {path for path in table.read().inputFiles() if "model_version=2/" in path}
     for _ in range(2):
         table.upsert(flags(spark, ("a", "1", 0.9), ("c", "1", 0.8)))
     assert stored_flags(warehouse) == [("a", "1", 0.9), ("a", "2", 0.3), ("b", "1", 0.2), ("c", "1", 0.8)]
@@ -72,77 +72,71 @@ def test_writes_that_add_nothing_leave_no_trace(spark, warehouse):
     assert files_in(warehouse.root.path) == before
 
 
-def test_adopted_data_is_merged_with_but_never_changed(spark, warehouse, tmp_path_factory):
-    rows = [flag("a", "1", 0.1), flag("b", "1", 0.2), flag("a", "2", 0.3)]
-    source = write_tables(tmp_path_factory.mktemp("source"), {ANOMALY_FLAGS: rows})
-    before = files_in(source)
-    warehouse.start_from(source, [ANOMALY_FLAGS])
-    table = warehouse.table(ANOMALY_FLAGS)
-    table.upsert(flags(spark, ("a", "1", 0.8)))
-    table.upsert(flags(spark, ("c", "1", 0.9)))
-    expected = [("a", "1", 0.8), ("a", "2", 0.3), ("b", "1", 0.2), ("c", "1", 0.9)]
-    assert stored_flags(warehouse) == expected
+def test_new_facts_are_written_once_and_old_copies_do_not_pile_up(spark, warehouse, monkeypatch):
+    fill(warehouse, TRIPS, [ride("r1", None, None, NOW)])
+    for name in "abc":
+        warehouse.table(STATIONS).upsert(frame(spark, STATIONS, [station(name)]))
+    assert len(list(Path(warehouse.root.path).rglob("*.parquet"))) == 2
 
-    table.compact()
-    assert stored_flags(warehouse) == expected
-    assert not any(folder in path for path in table.read().inputFiles() for folder in [source, *table.unused_folders()])
-    assert len(table.unused_folders()) == 2 and files_in(source) == before
+    targets = []
+    monkeypatch.setattr(Location, "write_parquet", lambda location, *_, mode: targets.append((location.path, mode)))
+    warehouse.table(TRIPS).insert_absent(frame(spark, TRIPS, [ride("r2", None, None, NOW)]))
+    assert targets == [(f"{warehouse.root.path}/trips", "append")]
+
+
+def test_timestamps_have_statistics_whatever_the_session_says(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set(PARQUET_TIMESTAMPS[0], "INT96")
+    fill(Warehouse(plain, str(tmp_path)), SNAPSHOTS, [snapshot("a", NOW, 1)])
+    (file,) = tmp_path.glob(f"{SNAPSHOTS.name}/day=2025-06-04/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(1).statistics.min == NOW
+    assert plain.conf.get(PARQUET_TIMESTAMPS[0]) == "INT96"
+
+
+def test_a_working_copy_is_made_on_the_first_write_and_never_changes_its_source(spark, tmp_path):
+    source = write_tables(tmp_path, {ANOMALY_FLAGS: [flag("a", "1", 0.1), flag("b", "1", 0.2), flag("a", "2", 0.3)]})
+    before, warehouse = files_in(source), Warehouse.working_copy(spark, source, ANOMALY_FLAGS)
+    assert len(stored_flags(warehouse)) == 3 and not warehouse.exists()
+    warehouse.table(ANOMALY_FLAGS).upsert(flags(spark, ("a", "1", 0.8), ("c", "1", 0.9)))
+    assert stored_flags(warehouse) == [("a", "1", 0.8), ("a", "2", 0.3), ("b", "1", 0.2), ("c", "1", 0.9)]
+    assert files_in(source) == before
     with pytest.raises(WriteConflict):
         warehouse.start_from(source, [ANOMALY_FLAGS])
 
 
-def test_only_the_touched_days_of_adopted_snapshots_are_scanned(spark, warehouse, tmp_path_factory, capsys):
+def test_only_the_touched_days_of_snapshots_are_read(spark, warehouse):
     midnight, instant = at("2025-06-04"), timedelta(microseconds=1)
     times = [midnight - instant, midnight, midnight + DAY - instant, midnight + DAY]
-    source = write_tables(tmp_path_factory.mktemp("source"), {SNAPSHOTS: [snapshot("a", ts, 1) for ts in times]})
-    warehouse.start_from(source, [SNAPSHOTS])
-
-    def choose(stored, incoming):
-        stored.explain("formatted")
-        assert rows_of(stored, "ts") == [(times[1],), (times[2],)]
-        return incoming
-
-    warehouse.table(SNAPSHOTS).append(frame(spark, SNAPSHOTS, [snapshot("a", NOW, 2)]), choose)
-    assert "GreaterThanOrEqual(ts" in capsys.readouterr().out
+    fill(warehouse, SNAPSHOTS, [snapshot("a", ts, 1) for ts in times])
+    beside = warehouse.table(SNAPSHOTS).read_beside(frame(spark, SNAPSHOTS, [snapshot("a", NOW, 2)]))
+    during = warehouse.read(SNAPSHOTS, during=[(NOW, midnight + DAY)])
+    assert rows_of(beside, "ts") == rows_of(during, "ts") == [(times[1],), (times[2],)]
 
 
 def test_compaction_rewrites_only_scattered_partitions(spark, warehouse):
     table = warehouse.table(ANOMALY_FLAGS)
+    table.compact()
     rows = [("a", "2", 0.5), *[(name, "1", 0.5) for name in "bcdefg"]]
     for row in rows:
         table.append(flags(spark, row))
-    (tidy_already,) = [path for path in table.read().inputFiles() if "=v2/" in path]
+    (tidy_already,) = [path for path in table.read().inputFiles() if "model_version=2/" in path]
     table.compact()
     assert stored_flags(warehouse) == rows
     assert len(table.read().inputFiles()) == 2 and tidy_already in table.read().inputFiles()
 
 
-def test_a_stop_before_the_commit_changes_nothing(spark, warehouse, stop_before):
-    warehouse.table(ANOMALY_FLAGS).upsert(flags(spark, ("a", "1", 0.1)))
-    with stop_before(ANOMALY_FLAGS):
-        warehouse.table(ANOMALY_FLAGS).upsert(flags(spark, ("a", "1", 0.9)))
-    assert stored_flags(warehouse) == [("a", "1", 0.1)]
-
-
-def test_a_reader_keeps_the_state_it_started_from(spark, warehouse):
-    warehouse.table(ANOMALY_FLAGS).upsert(flags(spark, ("a", "1", 0.1)))
-    earlier = read_table(spark, warehouse.root.path, ANOMALY_FLAGS)
-    warehouse.table(ANOMALY_FLAGS).upsert(flags(spark, ("a", "1", 0.9)))
-    assert rows_of(earlier, "severity_score") == [(0.1,)]
-
-
-def test_a_writer_that_is_overtaken_merges_again(spark, warehouse):
+def test_the_next_writer_finishes_an_overwrite_that_stopped_halfway(spark, warehouse, stop_before):
     table = warehouse.table(ANOMALY_FLAGS)
-    table.upsert(flags(spark, ("a", "1", 0.1)))
-    rivals = [flags(spark, ("rival", "1", 0.2))]
-
-    def overtaken(stored, incoming):
-        if rivals:
-            table.upsert(rivals.pop())
-        return keyed.upserted(stored, incoming, ANOMALY_FLAGS.key)
-
-    table.merge(flags(spark, ("mine", "1", 0.3)), overtaken)
-    assert stored_flags(warehouse) == [("a", "1", 0.1), ("mine", "1", 0.3), ("rival", "1", 0.2)]
+    table.upsert(flags(spark, ("a", "1", 0.1), ("b", "1", 0.2)))
+    with stop_before(ANOMALY_FLAGS):
+        table.upsert(flags(spark, ("a", "1", 0.9)))
+    assert stored_flags(warehouse) == [("a", "1", 0.1), ("b", "1", 0.2)]
+    # The worst moment to stop: the old partition is gone and the new one is not there yet.
+    for file in Path(table.folder.path).rglob("*.parquet"):
+        file.unlink()
+    for name in "cd":
+        table.upsert(flags(spark, (name, "1", 0.3)))
+    assert stored_flags(warehouse) == [("a", "1", 0.9), ("b", "1", 0.2), ("c", "1", 0.3), ("d", "1", 0.3)]
 
 
 def test_simultaneous_writers_lose_nothing(spark, warehouse):
@@ -151,12 +145,16 @@ def test_simultaneous_writers_lose_nothing(spark, warehouse):
     assert stored_flags(warehouse) == rows
 
 
-def test_exactly_one_of_many_publishers_wins(spark, tmp_path):
-    target = Location(spark, str(tmp_path / "with space" / "winner.json"))
-    with ThreadPoolExecutor(8) as pool:
-        won = list(pool.map(target.publish_text, map(str, range(16))))
-    assert won.count(True) == 1 and target.read_text() == str(won.index(True))
-    assert [path.name for path in files_in(tmp_path)] == ["winner.json"]
+def test_a_live_claim_keeps_writers_out_and_that_of_a_killed_job_expires(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(turns, "PATIENCE_SECONDS", 0)
+    claims, rival = Location(spark, str(tmp_path)), tmp_path / "claim-of-another-job"
+    rival.touch()
+    with pytest.raises(WriteConflict), turns.turn(claims):
+        pass
+    os.utime(rival, (0, time.time() - turns.EXPIRY_SECONDS - 5))
+    with turns.turn(claims), turns.turn(claims):
+        assert len(claims.names()) == 2
+    assert claims.names() == [rival.name]
 
 
 def test_tables_work_on_a_file_system_that_is_not_the_local_one(spark, tmp_path):
@@ -165,28 +163,21 @@ def test_tables_work_on_a_file_system_that_is_not_the_local_one(spark, tmp_path)
     for severity in (0.1, 0.2):
         mounted.table(ANOMALY_FLAGS).upsert(flags(spark, ("a", "1", severity)))
     assert stored_flags(mounted) == [("a", "1", 0.2)]
-    assert [(mounted.root / "once.json").publish_text(text) for text in "ab"] == [True, False]
-
-
-def test_a_replayed_batch_is_applied_once_per_stream(spark, warehouse):
-    counts = frame(spark, HOURLY_DEMAND, [hourly_row("a", NOW, 1)])
-    for mark in [BatchMark("x", 0), BatchMark("x", 0), BatchMark("x", 1), BatchMark("y", 0), BatchMark("x", 1)]:
-        warehouse.table(HOURLY_DEMAND).merge(counts, demand.added_up, mark)
-    assert rows_of(warehouse.read(HOURLY_DEMAND), "departures") == [(3,)]
 
 
-def test_model_versions_are_kept_apart_and_never_replaced(warehouse):
-    first, second = [StationClusterer(Scaler([0.1], [1 / 3]), [[0.2]], [label], 2, 0.5) for label in "ab"]
-    assert warehouse.models.save(first, "v1") and warehouse.models.save(second, "../v2")
-    assert not warehouse.models.save(second, "v1")
-    assert [warehouse.models.load(StationClusterer, version) for version in ("v1", "../v2")] == [first, second]
+def test_a_saved_model_replaces_only_its_own_version_and_only_once_it_is_complete(warehouse):
+    first, second, third = [StationClusterer(Scaler([0.1], [1 / 3]), [[0.2]], [label], 2, 0.5) for label in "abc"]
+    for model, version in [(first, "v1"), (second, "../v2"), (third, "v1")]:
+        warehouse.models.save(model, version)
+    (warehouse.models.root / f"{first.NAME}/version-v1/000003-stopped/parameters.json").write_text("{")
+    assert [warehouse.models.load(StationClusterer, version) for version in ("v1", "../v2")] == [third, second]
     with pytest.raises(ModelNotFound, match="v3"):
         warehouse.models.load(StationClusterer, "v3")
 
 
 def test_staged_rows_are_removed_afterwards(spark):
-    with scratch.staged(spark.range(3)) as rows:
-        files = [Location(spark, path) for path in rows.inputFiles()]
+    with scratch.scratch_scope(), scratch.staged(spark.range(3)) as rows:
+        files = [Location(spark, path) for path in rows.union(scratch.stage(rows)).inputFiles()]
         assert rows.count() == 3
     assert files and not any(file.exists() for file in files)
 

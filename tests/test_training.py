@@ -10,10 +10,12 @@ from spokeflow.errors import ModelNotFound, NotEnoughData
 from spokeflow.models.clustering import ClusterSettings
 from spokeflow.models.forecaster import Forecaster, ForestSettings
 from spokeflow.operators import evaluation
+from spokeflow.operators.demand_features import INPUTS
 from spokeflow.plans import scoring, training
 from spokeflow.queries import demand_sql, refresh, streams, streams_sql
 from spokeflow.queries import training as queries
 from spokeflow.schemas import ANOMALY_FLAGS, MODEL_RUNS, PREDICTIONS, SNAPSHOTS, STATION_CLUSTERS, STATIONS, TRIPS
+from spokeflow.storage.warehouse import Warehouse
 from tests.building import (
     DAY,
     HOUR,
@@ -33,7 +35,7 @@ from tests.building import (
     station,
     write_tables,
 )
-from tests.comparing import assert_matches_sql, rows_of, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.networks import patterned_network
 
 VERSION, NEXT_HOUR = "20250604T143000Z", NOW + 30 * MINUTE
@@ -51,7 +53,9 @@ def tables(tmp_path_factory):
     earlier = [("unsized", NEXT_HOUR, 1.0, "served", NOW - HOUR), ("new", NEXT_HOUR, 99.0, "served", NOW - HOUR)]
     earlier += [("new", NOW, 2.0, "unserved", NOW - DAY)]
     delivered = export(csv_line("r", "77", "78", "2025-05-10 08:00:00"))
+    late = {"yyyymm": "202506", "file_name": "late.csv"}
     more = {
+        schemas.TRIP_ROWS: [ride(f"late{no}", "leisure0", None, NOW - no * HOUR, row_no=no, **late) for no in range(99)],
         PREDICTIONS: [record_of(PREDICTIONS, *row) for row in earlier],
         schemas.FEED_POLLS: [poll(1, [listing("opened", "77")], [report("opened", 4)])],
         schemas.TRIP_ARCHIVES: [archive(1, "202505", {"a.csv": delivered})],
@@ -69,23 +73,32 @@ def test_the_forecaster_beats_both_naive_forecasts_on_held_out_hours(spark, tabl
     assert np.abs(predicted - actual).mean() < 0.7 * min(np.abs(baseline - actual).mean(), np.abs(actual).mean())
 
 
-def test_groves_divide_the_rows_only_into_equally_served_shares_of_enough_rows():
-    assert [ForestSettings().shares(rows) for rows in (1, 8_191, 8_192, 30_000, 10**12)] == [1, 1, 2, 4, 8]
-    assert ForestSettings(min_share_rows=None).shares(10**12) == 1
-    assert sum(ForestSettings().grove_sizes()) == 200
+def test_every_tree_draws_from_all_train_rows(spark):
+    inputs = [f"id % 7 AS {name}" for name in INPUTS]
+    train = spark.range(40_000).selectExpr("string(id) AS station_id", "id AS ts", "id % 3 AS net_flow", *inputs)
+    model = Forecaster.fit(train, ForestSettings(trees=16, max_depth=1))
+    drawn = [tree._java_obj.rootNode().impurityStats().count() for grove in model.groves for tree in grove.trees]
+    assert drawn == pytest.approx([40_000] * 16, rel=0.03) and sum(ForestSettings().grove_sizes()) == 200
 
 
-def test_groves_that_divide_the_rows_are_as_accurate_and_do_not_depend_on_partitioning(warehouse, tables):
-    warehouse.start_from(tables, schemas.BASE_TABLES)
-    train, test = training.demand_split(warehouse, NOW)
+def test_the_forest_does_not_depend_on_partitioning(spark, tables):
+    train, test = training.demand_split(Warehouse.working_copy(spark, tables, STATIONS, TRIPS), NOW)
 
-    def errors(rows, min_share_rows):
-        model = Forecaster.fit(rows, ForestSettings(trees=20, max_depth=4, groves=2, min_share_rows=min_share_rows))
+    def errors(rows):
+        model = Forecaster.fit(rows, ForestSettings(trees=20, max_depth=4, groves=2))
         return model.predict(test).agg(evaluation.mae("predicted_value")).first()[0]
 
-    divided = errors(train, 100)
-    assert divided == pytest.approx(errors(train.repartition(5), 100))
-    assert divided == pytest.approx(errors(train, None), rel=0.15)
+    assert errors(train) == pytest.approx(errors(train.repartition(5)))
+
+
+def test_retraining_a_version_follows_the_new_rides_and_settings(spark, tables):
+    runs = queries.retrain_model_version(spark, tables, first_trees=2, trees=3).toPandas()
+    first, second = [rows.set_index("metric_name").sort_index() for _, rows in runs.groupby("run")]
+    np.testing.assert_allclose(runs["loaded_value"], runs["metric_value"])
+    assert [rows["trees"].fillna(0).tolist() for rows in (first, second)] == [[2, 2, 0], [3, 3, 0]]
+    assert (first["metric_value"] != second["metric_value"]).all()
+    assert first["stored_rows"].equals(first["scored_rows"]) and second["stored_rows"]["silhouette_score"] == 10
+    assert second["stored_rows"]["mae"] > second["scored_rows"]["mae"] > first["scored_rows"]["mae"]
 
 
 def test_a_run_logs_its_errors_beside_the_baseline(spark, tables):
@@ -130,7 +143,8 @@ def test_a_stopped_run_is_completed_without_duplicates(warehouse, tables, stop_b
         training.train_all(warehouse, NOW, SMALL)
     written = [rows_of(warehouse.read(spec)) for spec in RESULT_TABLES[:3]]
     assert training.train_all(warehouse, NOW, SMALL) == VERSION
-    assert [rows_of(warehouse.read(spec)) for spec in RESULT_TABLES[:3]] == written
+    for spec, rows in zip(RESULT_TABLES, written):
+        assert_rows(warehouse.read(spec), rows)
     assert warehouse.read(MODEL_RUNS).count() == 3
     assert [grove.getNumTrees for grove in warehouse.models.load(Forecaster, VERSION).groves] == [2, 1]
 
