@@ -16,8 +16,8 @@ from spokeflow.llm.toxicity import ToxicityModel
 
 # Unrelated profiles of 2,048 dimensions have cosines of about 0.02 either way.
 MIN_LANGUAGE_SCORE = 0.1
-# The least that a passage of fifty short words takes.
-PASSAGE_BYTES = 200
+# About the least that a passage of fifty words takes, and more than a stock sentence does.
+PASSAGE_BYTES = 240
 
 
 def keep_languages(
