@@ -41,7 +41,7 @@ class ModelRegistry:
         saves = self._saves(model.NAME, version)
         number = max((int(name.partition("-")[0]) for name in saves.names()), default=0) + 1
         folder = saves.new_entry(f"{number:06d}")
-        (folder / "parameters.json").write_text(json.dumps(model.save(folder)))
+        (folder / "parameters.json").write_text(json.dumps(model.save(folder / "files")))
         (folder / "_SUCCESS").write_text()
         return model
 
@@ -50,7 +50,7 @@ class ModelRegistry:
         folder = self._last_save(kind.NAME, version)
         if folder is None:
             raise ModelNotFound(f"no {kind.NAME} model was saved as version {version} in {self.root.path}")
-        return kind.load(folder, json.loads((folder / "parameters.json").read_text()))
+        return kind.load(folder / "files", json.loads((folder / "parameters.json").read_text()))
 
     def _saves(self, name: str, version: str) -> Location:
         return self.root / name / f"version-{quote(version, safe='')}"
