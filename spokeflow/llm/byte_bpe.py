@@ -172,7 +172,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN,
     """Add ``packed_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens``.
 
     Null and empty texts have no ids. Texts of any length are encoded whole, each row on its own,
-    and of pairs with equal rank the leftmost merges first.
+    and of pairs with equal rank the leftmost merges first. An empty table stays empty, and the added
+    columns replace namesakes.
     """
     spark = docs.sparkSession
     encoder = per_worker(spark, BytePairEncoder, parse_ranks(read_vocabulary(spark, vocabulary)), pattern)

@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every node then jumps to its root's root. Rows are dealt by node and never by root, so even a
     component that holds most of the graph stays spread over the cluster.
     """
-    pointers = edges.toDF("node", "root").mapInArrow(_contract_batches, _FIELDS)
+    # Sorted, so that a task which is run again contracts the same batches.
+    pointers = edges.toDF("node", "root").sortWithinPartitions("node", "root").mapInArrow(_contract_batches, _FIELDS)
     while True:
         pointers = settle(pointers.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, _FIELDS))
         if _are_stars(pointers):

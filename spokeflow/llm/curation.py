@@ -25,10 +25,13 @@ def keep_languages(
 ) -> DataFrame:
     """The documents that resemble a language learned from their own ``lang`` column, or one of ``languages``.
 
-    Texts that are null or have no letter go. If no row names a language, nothing can be identified and all go.
+    Texts that are null or have no letter go. If no row names a language, only those do.
     """
-    wanted = F.col("lang_pred") != UNDETERMINED if languages is None else F.col("lang_pred").isin(*languages)
-    return _keep(docs, LanguageIdentifier.fit(docs).predict, wanted & (F.col("score") >= min_score))
+    identifier = LanguageIdentifier.fit(docs)
+    if not identifier.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    wanted = F.col("lang_pred") != UNDETERMINED if languages is None else F.col("lang_pred").isin(list(languages))
+    return _keep(docs, identifier.predict, wanted & (F.col("score") >= min_score))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -50,14 +50,17 @@ Arcs = list[tuple[str, float]]
 
 @dataclass(frozen=True)
 class CharacterCounts:
-    """How often each run of ``order`` characters occurs in lower-cased words that are framed by spaces."""
+    """How often each run of up to ``order`` characters occurs in lower-cased words that are framed by spaces."""
 
     order: int
     counts: dict[str, int]
 
     @classmethod
-    def of(cls, docs: DataFrame, order: int = 5, max_grams: int = 200_000, text_col: str = "text") -> CharacterCounts:
-        """Count over the plain words of all texts. The model keeps the ``max_grams`` most frequent runs."""
+    def of(cls, docs: DataFrame, order: int = 5, max_grams: int = 300_000, text_col: str = "text") -> CharacterCounts:
+        """Count over the plain words of all texts.
+
+        The ``max_grams`` most frequent runs are listed. A rarer one counts through its shorter endings.
+        """
         if order < 2:
             raise ValueError("order must be at least 2")
         limit_batches(docs.sparkSession)
@@ -66,6 +69,8 @@ class CharacterCounts:
         framed = words.select(F.concat(F.lit(" " * (order - 1)), "word", F.lit(" ")).alias("framed"), "uses")
         runs = F.regexp_extract_all("framed", F.lit(f"(?=(.{{{order}}}))."))
         grams = framed.select(F.explode(runs).alias("gram"), "uses").groupBy("gram").agg(F.sum("uses").alias("uses"))
+        endings = F.array(*[F.substring("gram", start, order) for start in range(1, order + 1)])
+        grams = grams.withColumn("gram", F.explode(endings)).groupBy("gram").agg(F.sum("uses").alias("uses"))
         kept = grams.orderBy(F.desc("uses"), "gram").limit(max_grams).repartition(1).toArrow()
         return cls(order, dict(zip(kept["gram"].to_pylist(), kept["uses"].to_pylist())))
 
@@ -75,13 +80,11 @@ class CharacterModel:
 
     def __init__(self, order: int, counts: dict[str, int]):
         self.start = " " * (order - 1)
-        self._counts, self._totals, self._followers = Counter(), Counter(), Counter()
+        self._counts, self._listed, self._followers = counts, Counter(), Counter()
         for gram, uses in counts.items():
-            for cut in range(order):
-                self._counts[gram[cut:]] += uses
-        for gram, uses in self._counts.items():
-            self._totals[gram[:-1]] += uses
-            self._followers[gram[:-1]] += 1
+            context = gram[:-1]
+            self._listed[context] += uses
+            self._followers[context] += 1
         self._costs: dict[str, float] = {}
 
     def advance(self, context: str, letters: str) -> tuple[str, float]:
@@ -98,9 +101,12 @@ class CharacterModel:
     def _cost(self, gram: str) -> float:
         probability = 1 / 256
         for cut in reversed(range(len(gram))):
-            if followers := self._followers.get(gram[cut:-1]):
-                seen = self._counts.get(gram[cut:], 0)
-                probability = (seen + followers * probability) / (self._totals[gram[cut:-1]] + followers)
+            context = gram[cut:-1]
+            if followers := self._followers.get(context):
+                # A context of spaces opens a word, and there are as many of those as spaces that close one.
+                listed = self._listed[context]
+                total = max(self._counts.get(context.rstrip() or " ", 0), listed) + followers
+                probability = (self._counts.get(gram[cut:], 0) + (total - listed) * probability) / total
         if len(self._costs) >= _REMEMBERED_COSTS:
             self._costs.clear()
         self._costs[gram] = -math.log(probability)

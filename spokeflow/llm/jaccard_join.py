@@ -57,7 +57,8 @@ def near_duplicate_groups(
     Exactly one row of each component is its representative, the one with that id. A text that is
     null or has no words has no shingles and links to nothing; one with too few words has a single
     shingle. A similarity equal to the threshold links. Every row is a document of its own, even if
-    its id is null or repeated, and texts of any length count whole.
+    its id is null or repeated, and texts of any length count whole. An empty table stays empty, and
+    the added columns replace namesakes.
     """
     keyed = KeyedRows.of(docs, id_col)
     join = _PrefixJoin(keyed, text_col, similarity)

@@ -136,16 +136,17 @@ class LanguageIdentifier:
         """Add ``lang_pred`` and ``score``, the cosine of the whole text with that language (at least 0).
 
         A text that is null or has no letter gets ``und`` and 0, as does every text if no language was
-        learned. Of languages with equal cosines the first in text order wins.
+        learned. Of languages with equal cosines the first in text order wins. Repeated rows are judged
+        alike, an empty table stays empty, and the added columns replace namesakes.
         """
-        names = np.array([*self.languages, UNDETERMINED], object)
+        names, profiler, prototypes = np.array([*self.languages, UNDETERMINED], object), self.profiler, self.prototypes
 
         def nearest(texts: pa.Array) -> list[np.ndarray]:
-            if not self.languages:
+            if not len(prototypes):
                 return [names.repeat(len(texts)), np.zeros(len(texts))]
-            profiles = self.profiler.bundle(texts, np.arange(len(texts)), len(texts))
+            profiles = profiler.bundle(texts, np.arange(len(texts)), len(texts))
             norms = np.linalg.norm(profiles, axis=1)
-            cosines = (profiles @ self.prototypes.T / np.maximum(norms, 1)[:, None]).round(12)
+            cosines = (profiles @ prototypes.T / np.maximum(norms, 1)[:, None]).round(12)
             return [names[np.where(norms > 0, cosines.argmax(axis=1), -1)], cosines.max(axis=1).clip(0, 1)]
 
         fields = "lang_pred string, score double"

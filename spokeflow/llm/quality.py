@@ -124,7 +124,11 @@ class QualityFilter:
         return cls(forest, best[len(best) // 2] / SCORE_STEPS) if gain.max() else cls(forest)
 
     def judge(self, statistics: DataFrame) -> DataFrame:
-        """Add ``anomaly_score`` and ``kept``: the base rules pass, and the score is below the threshold."""
+        """Add ``anomaly_score`` and ``kept``: the base rules pass, and the score is below the threshold.
+
+        So a null or empty text is never kept, nor is one exactly at the threshold. Repeated rows are
+        judged alike, an empty table stays empty, and the added columns replace namesakes.
+        """
         scored = statistics.withColumn("anomaly_score", _anomaly_score(self.forest))
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < float(self.threshold)))
 

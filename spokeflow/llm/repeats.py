@@ -28,6 +28,8 @@ from spokeflow.storage.scratch import staged
 MIN_LENGTH = 400
 ANCHORS_PER_PART = 1024
 _ANCHORS_AT_ONCE = 4096
+# Contexts are cut from a text in stretches this long, which bounds a row even if every byte is an anchor.
+_STRETCH_BYTES = 1 << 15
 
 
 def remove_repeats(
@@ -43,7 +45,8 @@ def remove_repeats(
     ``kept_bytes`` (all other bytes) and ``kept_text`` (those, less the remains of characters that a
     span cuts). All occurrences go, the first too. They may overlap or lie in one document, but never
     cross documents. A null text has no bytes and its ``kept_text`` is null. Every row is a document
-    of its own, even if its id is null or repeated, so a repeated long row loses all its text.
+    of its own, even if its id is null or repeated, so a repeated long row loses all its text. Texts
+    of any length count whole, an empty table stays empty, and the added columns replace namesakes.
 
     A rank with more than ``anchors_per_part`` anchors is compared in parts; the result is the same.
     """
@@ -145,9 +148,10 @@ def _compared(anchors: DataFrame, texts: DataFrame, anchoring: Anchoring) -> Dat
             strings = fingerprints(eight_byte_words(data), offsets[rows] + before - distances, length)
             yield spans(docs[rows], pos[rows] - distances, pos[rows] - distances + length, pa.array(strings))
 
-    per_doc = anchors.groupBy("doc").agg(F.collect_list(F.struct(*anchors.drop("doc").columns)).alias("anchors"))
+    listed = F.collect_list(F.struct(*anchors.drop("doc").columns)).alias("anchors")
+    stretches = anchors.repartition("doc").groupBy("doc", F.expr(f"pos DIV {_STRETCH_BYTES}")).agg(listed)
     cut = f"transform(anchors, a -> struct(a, substring(bytes, a.pos - a.far + 1, a.far - a.near + {length}) AS cut))"
-    contexts = texts.join(per_doc, "doc").selectExpr("doc", f"inline({cut})").select("doc", "a.*", "cut")
+    contexts = texts.join(stretches, "doc").selectExpr("doc", f"inline({cut})").select("doc", "a.*", "cut")
     aligned = f"rpad(lpad(cut, {before + length} - near, X'00'), {before + length}, X'00')"
     parts = contexts.repartition("part").sortWithinPartitions("part")
     return parts.withColumn("context", F.expr(aligned)).drop("cut").mapInArrow(

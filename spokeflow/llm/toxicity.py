@@ -88,6 +88,7 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 on.
 
         Whole texts are read, each row on its own. A null or empty text scores as one without cues does.
+        Repeated rows score alike, an empty table stays empty, and the added columns replace namesakes.
         """
         characters, base_weight = self.characters, self.base_weight
         memo = per_worker(docs.sparkSession, _cue_memo, characters.order, characters.counts, self.cues)

@@ -28,7 +28,6 @@ TRACKING_PARAMETERS = r"(?i)^(utm_[^=]*|gclid|fbclid|msclkid|ref)(=|\z)"
 
 BLOCK_WORDS = 4
 MAX_BROADCAST_BLOCKS = 1 << 20
-LISTED_URLS_PER_TASK = 500_000
 
 
 class Rule(NamedTuple):
@@ -116,11 +115,8 @@ class Blocklist:
     def mark(self, rows: DataFrame, url_col: str, name: str, max_broadcast: int = MAX_BROADCAST_BLOCKS) -> DataFrame:
         """Add the boolean ``name``: whether the canonical URL is listed."""
         screened, match = self.screen(rows, url_col, name, max_broadcast), spare_name()
-        urls = self.urls.toDF(match)
-        tasks = self.size // LISTED_URLS_PER_TASK + 1
-        if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-            urls = urls.repartition(tasks, match)
-        checked = screened.where(column(name)).join(urls.hint("shuffle_hash"), column(url_col) == F.col(match), "left")
+        urls = self.urls.toDF(match).hint("shuffle_hash")
+        checked = screened.where(column(name)).join(urls, column(url_col) == F.col(match), "left")
         checked = checked.withColumn(name, F.col(match).isNotNull()).drop(match)
         return screened.where(~column(name)).union(checked)
 
@@ -130,7 +126,8 @@ def filter_urls(pages: DataFrame, blocklist: Blocklist, rules: Sequence[Rule] =
 
     The longest fitting rule decides. Without one, a listed URL is blocked and any other allowed. A
     URL that is null or lacks ``://`` has an empty host and path and is never listed. URLs of any
-    length are read whole, and repeated rows each keep their own result.
+    length are read whole, and repeated rows each keep their own result. An empty table stays empty,
+    an empty list blocks nothing, and the added columns replace namesakes.
     """
     url = column(url_col)
     parsed = pages.withColumns({"host": host_of(url), "path": path_of(url), "canonical_url": canonical_url(url)})

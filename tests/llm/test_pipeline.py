@@ -1,5 +1,8 @@
 """The corpus pipeline on planted cases. The insults are made up for the test."""
 
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -47,6 +50,18 @@ def test_each_stage_catches_its_cases_and_nothing_else(spark, corpus, tmp_path):
     assert sorted(set(ids("packing"))) == ids("repeated_passages") and ids("packing").count(-1) > 1
 
 
+def test_without_language_labels_only_texts_without_letters_go(spark):
+    docs = documents(spark, ["Some text", "12", None], lang=pa.nulls(3, pa.string()))
+    assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == ["Some text"]
+
+
+def test_later_stages_take_null_and_empty_texts_too(spark, corpus):
+    docs = documents(spark, [None, "", ""], [None, 1, 1])
+    for _, step in corpus_pipeline.STAGES[1:-1]:
+        assert Counter(step(spark, docs, corpus).collect()) == Counter(docs.collect())
+    assert [row.n_tokens for row in corpus_pipeline.pack_batches(spark, docs, corpus).collect()] == [1, 1, 1]
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, corpus, tmp_path):
     for table in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{corpus}/{table}").limit(0).write.parquet(str(tmp_path / table))

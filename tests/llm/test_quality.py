@@ -60,7 +60,8 @@ def test_labels_place_the_threshold(spark):
 
 
 def test_query_on_the_sample_corpus(spark, sample_tables):
-    rows, good = queries.quality_verdicts(spark, sample_tables).collect(), sample_column(sample_tables, "labels", "quality")
+    rows = queries.quality_verdicts(spark, sample_tables).collect()
+    good = sample_column(sample_tables, "labels", "quality")
     expected = {doc_id: brute_force(text) for doc_id, text in sample_texts(sample_tables).items()}
     assert {row.doc_id: row[1:7] for row in rows} == expected
     assert not any(row.kept and row.base_failed for row in rows)

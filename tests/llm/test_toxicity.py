@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -43,7 +44,15 @@ def model(training):
 
 def test_character_counts_cover_all_words(spark):
     counts = CharacterCounts.of(documents(spark, ["Ab, ab!", "a 4u 𝐀", None]), order=2).counts
-    assert counts == {" a": 3, "ab": 2, "b ": 2, "a ": 1, " 𝐀": 1, "𝐀 ": 1}
+    assert counts == {" a": 3, "ab": 2, "b ": 2, "a ": 1, " 𝐀": 1, "𝐀 ": 1, "a": 3, "b": 2, "𝐀": 1, " ": 4}
+
+
+@pytest.mark.parametrize("listed", [40, 400, None])
+def test_probabilities_add_up_however_few_runs_are_listed(model, listed):
+    counts = dict(Counter(model.characters.counts).most_common(listed))
+    characters = CharacterModel(model.characters.order, counts)
+    for context in ("   t", " the", "ring", "qqqq"):
+        assert sum(np.exp(-characters.advance(context, chr(code))[1]) for code in range(256)) == pytest.approx(1)
 
 
 def test_disguises_are_undone_and_plain_text_stays(spark, model):
