@@ -12,10 +12,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.llm import curation, jaccard_join
-from spokeflow.llm.frames import settle
 from spokeflow.llm.queries import END_ID, WORD_VOCABULARY, read_table
 from spokeflow.llm.tokenizing import vocabulary_path
 from spokeflow.session import build_session
+from spokeflow.storage.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The batch plan for the folder's ``documents``. Each stage's result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = settle(step(spark, docs, sf_dir))
+    for name, step in STAGES:
+        folder = scratch_folder(spark, name)
+        folder.remove_at_exit()
+        with scratch_scope():
+            folder.write_parquet(step(spark, docs, sf_dir), mode="append")
+        docs = spark.read.parquet(folder.path)
     return docs
 
 
