@@ -14,4 +14,4 @@ class ModelNotFound(SpokeflowError, LookupError):
 
 
 class WriteConflict(SpokeflowError, RuntimeError):
-    """A table is taken: it exists already, or another writer does not let go of it."""
+    """Another writer does not let go of a table."""

@@ -259,6 +259,12 @@ UNPLACED_CODES = TableSpec("unplaced_codes", {"short_name": "string", "reason":
 
 STATUS_BOARD = TableSpec("status_board", {**SNAPSHOTS.columns, "reports": "bigint"}, key=("station_id",))
 
+SEASONAL_MEANS = TableSpec(
+    "seasonal_means",
+    {"station_id": "string", "day_of_week": "int", "hour": "int", "hist_avg_hour_dow": "double"},
+    key=("day_of_week", "hour", "station_id"),
+)
+
 SNAPSHOT_FEATURES = TableSpec(
     "snapshot_features",
     {
@@ -291,7 +297,7 @@ STOCK_HISTORY = TableSpec(
 
 # The tables from which all others can be rebuilt; a new warehouse starts from these.
 BASE_TABLES = (STATIONS, SNAPSHOTS, TRIPS, LEDGER, PREDICTIONS, ANOMALY_FLAGS, STATION_CLUSTERS, MODEL_RUNS)
-DERIVED_TABLES = (CODE_OWNERS, HOURLY_DEMAND, STATUS_BOARD, SNAPSHOT_FEATURES, STOCK_HISTORY)
+DERIVED_TABLES = (CODE_OWNERS, HOURLY_DEMAND, SEASONAL_MEANS, STATUS_BOARD, SNAPSHOT_FEATURES, STOCK_HISTORY)
 LOG_TABLES = (POLL_LOG, REJECTED_INFORMATION, REJECTED_ARCHIVES, REJECTED_FILES, REJECTED_RIDES, UNPLACED_CODES)
 
 STORED_TABLES = {spec.name: spec for spec in (*BASE_TABLES, *DERIVED_TABLES, *LOG_TABLES)}

@@ -25,7 +25,7 @@ from spokeflow.storage.turns import turn
 log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 32 * 2**20
-COMPLETE, APPLIED = "_SUCCESS", "_APPLIED"
+COMPLETE, APPLIED = "_COMPLETE", "_APPLIED"
 
 # A function of the stored and the incoming rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -102,7 +102,12 @@ class Table:
         """Make ``rows`` the content of the partitions that they touch. They may be derived from the table itself."""
         with self.writing():
             pending = self._pending.new_entry("rows")
-            pending.write_parquet(self._typed(rows))
+            try:
+                pending.write_parquet(self._typed(rows))
+            except Exception:
+                pending.remove()
+                raise
+            (pending / COMPLETE).write_text()
             self._apply(pending)
             pending.remove()
 

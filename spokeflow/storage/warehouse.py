@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.errors import WriteConflict
 from spokeflow.partitioning import Period
 from spokeflow.schemas import STORED_TABLES, TableSpec, ddl
 from spokeflow.session import run_together
@@ -43,10 +42,8 @@ class Warehouse:
         return cls(spark, root.path, {spec: partial(read_table, spark, folder, spec) for spec in specs})
 
     def start_from(self, folder: str, specs: Collection[TableSpec]) -> None:
-        """Copy in tables of ``folder``, which stays untouched."""
-        if taken := [spec.name for spec in specs if self.table(spec).exists()]:
-            raise WriteConflict(f"{self.root.path} has these tables already: {', '.join(taken)}")
-        copies = [partial(self.table(spec).append, read_table(self.spark, folder, spec)) for spec in specs]
+        """Copy in tables of ``folder``, which stays untouched. Rows that are here already stay as they are."""
+        copies = [partial(self.table(spec).insert_absent, read_table(self.spark, folder, spec)) for spec in specs]
         run_together(self.spark, copies)
 
     def exists(self) -> bool:

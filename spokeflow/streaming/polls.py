@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from datetime import datetime, timezone
 from functools import lru_cache, partial
 
@@ -18,9 +17,9 @@ from spokeflow.operators.live_features import periods_in_reach, polled_live_feat
 from spokeflow.plans import ingest
 from spokeflow.plans.hourly import ensure_hourly
 from spokeflow.plans.scoring import last_forecast_write
-from spokeflow.schemas import HOURLY_DEMAND, PREDICTIONS, SNAPSHOTS, STATIONS
+from spokeflow.schemas import HOURLY_DEMAND, PREDICTIONS, SEASONAL_MEANS, SNAPSHOTS, STATIONS
 from spokeflow.sources import feeds
-from spokeflow.storage.scratch import scratch_scope, stage, staged
+from spokeflow.storage.scratch import scratch_scope, stage
 from spokeflow.storage.warehouse import Warehouse
 from spokeflow.streaming.batches import StreamRun
 
@@ -48,8 +47,7 @@ class LiveForecast:
         self.version = version
         self._model = lru_cache(maxsize=1)(partial(warehouse.models.load, Forecaster))
         self._last_write: int | None = None
-        self._means: tuple[set[str], DataFrame] | None = None
-        self._means_files = ExitStack()
+        self._averaged_files: set[str] | None = None
 
     def start(self, polls: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream, or continue it from the checkpoint of ``run``."""
@@ -79,13 +77,13 @@ class LiveForecast:
         self.warehouse.table(PREDICTIONS).merge(stage(scores), _later_poll_wins)
 
     def _seasonal_means(self) -> DataFrame:
-        """The means over all history, which is read again only when its files have changed."""
-        hourly = self.warehouse.read(HOURLY_DEMAND)
+        """The table of means over all history, which is read again only when its files have changed."""
+        hourly, means = self.warehouse.read(HOURLY_DEMAND), self.warehouse.table(SEASONAL_MEANS)
         files = set(hourly.inputFiles())
-        if self._means is None or self._means[0] != files:
-            self._means_files.close()
-            self._means = files, self._means_files.enter_context(staged(seasonal_means(hourly)))
-        return self._means[1]
+        if files != self._averaged_files:
+            means.overwrite(seasonal_means(hourly))
+            self._averaged_files = files
+        return means.read()
 
 
 def _requests(accepted: DataFrame, stations: DataFrame) -> DataFrame:

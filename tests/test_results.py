@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from spokeflow.plans import results
 from spokeflow.schemas import ANOMALY_FLAGS, MODEL_RUNS, PREDICTIONS, STATION_CLUSTERS
 from tests.building import HOUR, LONG_AGO, NOW, fill, frame, record_of
@@ -10,7 +12,8 @@ from tests.comparing import assert_rows
 
 def assert_merged(warehouse, spec, store, replaced, kept, batch):
     fill(warehouse, spec, [record_of(spec, *row) for row in [replaced, *kept]])
-    store(frame(warehouse.spark, spec, [record_of(spec, *row) for row in batch]).drop("generated_at", "computed_at"))
+    incoming = frame(warehouse.spark, spec, [record_of(spec, *row) for row in batch])
+    store(warehouse, incoming.drop("generated_at", "computed_at"))
     assert_rows(warehouse.read(spec), kept + batch)
 
 
@@ -18,22 +21,22 @@ def test_predictions(warehouse):
     kept = [("a", NOW + HOUR, 2.0, "v1", LONG_AGO), ("a", NOW, 3.0, "v2", LONG_AGO)]
     batch = [("a", NOW, 8.0, "v1", NOW), ("b", NOW, 9.0, "v1", NOW)]
     old = ("a", NOW, 1.0, "v1", LONG_AGO)
-    assert_merged(warehouse, PREDICTIONS, lambda rows: results.store_predictions(warehouse, rows, NOW), old, kept, batch)
+    assert_merged(warehouse, PREDICTIONS, partial(results.store_predictions, as_of=NOW), old, kept, batch)
 
 
 def test_flags(warehouse):
     kept = [("a", NOW, "overflow", 0.2, "v1"), ("a", NOW, "stockout", 0.3, "v2")]
     old, new = ("a", NOW, "stockout", 0.1, "v1"), ("a", NOW, "stockout", 0.9, "v1")
-    assert_merged(warehouse, ANOMALY_FLAGS, lambda rows: results.store_flags(warehouse, rows), old, kept, [new])
+    assert_merged(warehouse, ANOMALY_FLAGS, results.store_flags, old, kept, [new])
 
 
 def test_clusters(warehouse):
     kept = [("b", 0, "old", "v1", LONG_AGO), ("a", 0, "old", "v2", LONG_AGO)]
     old, new = ("a", 0, "old", "v1", LONG_AGO), ("a", 3, "new", "v1", NOW)
-    assert_merged(warehouse, STATION_CLUSTERS, lambda rows: results.store_clusters(warehouse, rows, NOW), old, kept, [new])
+    assert_merged(warehouse, STATION_CLUSTERS, partial(results.store_clusters, as_of=NOW), old, kept, [new])
 
 
 def test_metrics_whose_null_baseline_overwrites(warehouse):
     kept = [("model", NOW, "rmse", 3.0, 4.0), ("model", LONG_AGO, "mae", 5.0, 6.0)]
     old, new = ("model", NOW, "mae", 1.0, 2.0), ("model", NOW, "mae", 0.5, None)
-    assert_merged(warehouse, MODEL_RUNS, lambda rows: results.store_metrics(warehouse, rows), old, kept, [new])
+    assert_merged(warehouse, MODEL_RUNS, results.store_metrics, old, kept, [new])

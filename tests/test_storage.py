@@ -98,10 +98,10 @@ def test_a_working_copy_is_made_on_the_first_write_and_never_changes_its_source(
     before, warehouse = files_in(source), Warehouse.working_copy(spark, source, ANOMALY_FLAGS)
     assert len(stored_flags(warehouse)) == 3 and not warehouse.exists()
     warehouse.table(ANOMALY_FLAGS).upsert(flags(spark, ("a", "1", 0.8), ("c", "1", 0.9)))
-    assert stored_flags(warehouse) == [("a", "1", 0.8), ("a", "2", 0.3), ("b", "1", 0.2), ("c", "1", 0.9)]
-    assert files_in(source) == before
-    with pytest.raises(WriteConflict):
-        warehouse.start_from(source, [ANOMALY_FLAGS])
+    expected = [("a", "1", 0.8), ("a", "2", 0.3), ("b", "1", 0.2), ("c", "1", 0.9)]
+    assert stored_flags(warehouse) == expected and files_in(source) == before
+    warehouse.start_from(source, [ANOMALY_FLAGS])
+    assert stored_flags(warehouse) == expected
 
 
 def test_only_the_touched_days_of_snapshots_are_read(spark, warehouse):

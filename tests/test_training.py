@@ -53,9 +53,9 @@ def tables(tmp_path_factory):
     earlier = [("unsized", NEXT_HOUR, 1.0, "served", NOW - HOUR), ("new", NEXT_HOUR, 99.0, "served", NOW - HOUR)]
     earlier += [("new", NOW, 2.0, "unserved", NOW - DAY)]
     delivered = export(csv_line("r", "77", "78", "2025-05-10 08:00:00"))
-    late = {"yyyymm": "202506", "file_name": "late.csv"}
+    late = [ride(f"late{no}", "leisure0", None, NOW - no * HOUR, row_no=no) for no in range(99)]
     more = {
-        schemas.TRIP_ROWS: [ride(f"late{no}", "leisure0", None, NOW - no * HOUR, row_no=no, **late) for no in range(99)],
+        schemas.TRIP_ROWS: [row | {"yyyymm": "202506", "file_name": "late.csv"} for row in late],
         PREDICTIONS: [record_of(PREDICTIONS, *row) for row in earlier],
         schemas.FEED_POLLS: [poll(1, [listing("opened", "77")], [report("opened", 4)])],
         schemas.TRIP_ARCHIVES: [archive(1, "202505", {"a.csv": delivered})],

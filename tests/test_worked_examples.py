@@ -105,7 +105,13 @@ EXPECTED = {
         ("c", date(2025, 5, 10), 1, 1, True),
     ],
     usage.usage_summary: [("a", 5 / 3, 1.5, 1, 1.5 / 1.001), ("b", 1, 0, 0, 0), ("c", 1, None, 1, None)],
-    usage.hour_profile: [("a", 8, 3, True), ("a", 23, 1, False), ("b", 0, 0, True), ("b", 8, 0, False), ("c", 23, 1, True)],
+    usage.hour_profile: [
+        ("a", 8, 3, True),
+        ("a", 23, 1, False),
+        ("b", 0, 0, True),
+        ("b", 8, 0, False),
+        ("c", 23, 1, True),
+    ],
     usage.avg_trip_duration: [("a", 3, 10.0)],
     usage.usage_features: [
         ("a", 5 / 3, 1.5 / 1.001, 8, 10, 1),
@@ -163,7 +169,11 @@ EXPECTED = {
         ("c", "balanced / mixed", 1, None, 1, None),
     ],
     dashboard.network_kpis: [(3, LATER)],
-    dashboard.network_centroid: [("commuter hub", 2, 3.5, 35), ("leisure / weekend", 2, 4, 40), ("balanced / mixed", 1, 6, 60)],
+    dashboard.network_centroid: [
+        ("commuter hub", 2, 3.5, 35),
+        ("leisure / weekend", 2, 4, 40),
+        ("balanced / mixed", 1, 6, 60),
+    ],
     dashboard.facet_values: [
         ("cluster_label", "commuter hub", 1),
         ("cluster_label", "leisure / weekend", 2),
@@ -171,7 +181,11 @@ EXPECTED = {
         ("metric_name", "RMSE", 1),
         ("metric_name", "mae", 2),
     ],
-    dashboard.predicted_vs_actual: [("a", MONDAY, "v2", 5, 2), ("a", NEXT_MONDAY, "v2", -4, 0), ("a", NOW, "v2", 1, None)],
+    dashboard.predicted_vs_actual: [
+        ("a", MONDAY, "v2", 5, 2),
+        ("a", NEXT_MONDAY, "v2", -4, 0),
+        ("a", NOW, "v2", 1, None),
+    ],
     dashboard.forecast_errors: [("v1", 1, 1, 0.5, 0.5), ("v2", 5, 2, 3.5, math.sqrt(12.5)), ("v3", 1, 0, None, None)],
     dashboard.station_forecast_errors: [("a", 1, 4, 2)],
 }
@@ -203,7 +217,7 @@ def test_a_stations_timeline_interleaves_its_series(spark, network):
 
 def test_the_baseline_is_scored_on_the_last_fifth_of_the_complete_rows(spark, tmp_path):
     """Hours 168 to 177 are complete, so 176 and 177 are tested: 4 and 1 rides against 1 and 5 a week before."""
-    sizes = {9: 5, 176: 4}
-    trips = [ride(f"{hour}-{n}", "1", None, MONDAY + hour * HOUR) for hour in range(178) for n in range(sizes.get(hour, 1))]
+    sizes = dict.fromkeys(range(178), 1) | {9: 5, 176: 4}
+    trips = [ride(f"{hour}-{n}", "1", None, MONDAY + hour * HOUR) for hour in sizes for n in range(sizes[hour])]
     folder = write_tables(tmp_path, {schemas.STATIONS: [station("a", "1")], schemas.TRIPS: trips})
     assert_rows(demand.naive_baseline(spark, folder), [(2, 3.5, math.sqrt(12.5))])
