@@ -69,15 +69,17 @@ def ordered_sets(texts: DataFrame, words: int, threshold: Fraction, max_matches:
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(describe_block, _SET_FIELDS)
 
 
-def choose_matches(frequencies: np.ndarray, size: int, overlap: int, max_matches: int) -> int:
+def choose_matches(frequencies: np.ndarray, size: int, threshold: Fraction, max_matches: int) -> int:
     """How many tokens a document should ask a candidate to share with its prefix.
 
-    ``frequencies`` are those of its shared tokens, ascending, and a partner has at least ``overlap``
-    of them. Asking for m matches takes a prefix of all but the last overlap - m tokens. That reads
-    more postings, but at most one in m of them can lead to a candidate. The cheapest m is taken.
+    ``frequencies`` are those of its shared tokens, ascending. Asking for m matches makes the prefix
+    m - 1 tokens longer. That meets more postings, but at most one in m of them can lead to a
+    candidate. The cheapest m is taken. Postings are estimated for partners of the document's own
+    size, since the join discards the tokens that come too late for the overlap that those need.
     """
-    matches = np.arange(1, min(max_matches, overlap) + 1)
-    postings = np.cumsum(frequencies - 1)[len(frequencies) - overlap + matches - 1]
+    matches = np.arange(1, min(max_matches, math.ceil(threshold * size)) + 1)
+    overlap = math.ceil(2 * size * threshold / (1 + threshold))
+    postings = np.append(0, np.cumsum(frequencies - 1))[np.maximum(len(frequencies) - overlap + matches, 0)]
     candidates = np.minimum.accumulate(postings / matches)
     return int(matches[np.argmin(postings + candidates * size / SHINGLES_PER_POSTING)])
 
@@ -111,7 +113,7 @@ def _described(
         ordered = np.sort(classes[own].astype(np.int64) << _CLASS_SHIFT | (shingles[own] >> 8).astype(np.int64))
         tokens.append(ordered[size - shared[doc] :])
         frequencies = np.exp2((tokens[-1] >> _CLASS_SHIFT) / _CLASSES_PER_DOUBLING)
-        matches[doc] = choose_matches(frequencies, size, math.ceil(threshold * size), max_matches)
+        matches[doc] = choose_matches(frequencies, size, threshold, max_matches)
         if shared[doc] == size:
             digests[doc] = hashlib.blake2b(shingles[own], digest_size=16).digest()
     return pa.table(

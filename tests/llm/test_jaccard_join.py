@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, scatter
 
 def shingles(text, size=5):
     words = (text or "").encode().lower().split()
-    return frozenset(hash(tuple(words[start : start + size])) for start in range(max(len(words) - size, 0) + 1) if words)
+    starts = range(max(len(words) - size, 0) + 1) if words else []
+    return frozenset(hash(tuple(words[start : start + size])) for start in starts)
 
 
 def links(sets, percent=80):
@@ -105,11 +106,11 @@ def test_empty_table(spark):
 
 
 def test_a_prefix_grows_only_while_that_is_cheaper_than_verifying():
-    rare, common = np.full(500, 3.0), np.full(500, 10_000.0)
-    assert choose_matches(rare, 500, 400, 6) == 6
-    assert choose_matches(np.concatenate((rare[:103], common[103:])), 500, 400, 6) == 3
-    assert choose_matches(np.concatenate((rare[:101], common[101:])), 500, 400, 6) == 1
-    assert choose_matches(rare[:1], 1, 1, 6) == 1
+    def matches(rare, size=450):
+        return choose_matches(np.where(np.arange(size) < rare, 3.0, 10_000.0), size, Similarity().ratio, 6)
+
+    # A partner of the same size shares 400 of 450 tokens, so the first 51 are needed anyway.
+    assert [matches(450), matches(53), matches(51), matches(1, size=1)] == [6, 3, 1, 1]
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
