@@ -7,7 +7,6 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.frames import column
 from spokeflow.llm.language import UNDETERMINED, LanguageIdentifier
 from spokeflow.llm.length_buckets import plan_batches
 from spokeflow.llm.repeats import cut_repeats
@@ -52,5 +51,5 @@ def batch_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
     """Filter by what ``judge`` adds. The rows travel as a struct, so that it cannot replace one of their columns."""
-    wrapped = docs.select(F.struct(*map(column, docs.columns)).alias("document"), "text")
+    wrapped = docs.select(F.struct("*").alias("document"), "text")
     return judge(wrapped).where(passes).select("document.*")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -26,8 +27,25 @@ from spokeflow.llm.words import WordMemo, word_bounds
 
 # Signs and the letters that they are written for.
 LOOKALIKES = {
-    **{"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g"},
-    **{"@": "a", "$": "s", "!": "il", "|": "li", "+": "t", "(": "c", "<": "c", "€": "e", "£": "l", "*": "aeiou"},
+    "0": "o",
+    "1": "il",
+    "2": "z",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "6": "gb",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "il",
+    "|": "li",
+    "+": "t",
+    "<": "c",
+    "€": "e",
+    "£": "l",
+    "*": "aeiou",
 }
 
 # The channel's costs, as negative natural logarithms of probabilities.
@@ -35,6 +53,8 @@ SUBSTITUTE = 3.0
 REPEAT, REPEAT_AGAIN = 5.0, 0.5
 INSERT_SIGN, INSERT_SPACE = 2.0, 0.5
 SIGN_BETWEEN_WORDS = 1.0
+# Added for passing over a lookalike within a word, where it is seldom an accident.
+STRAY_LOOKALIKE = 6.0
 
 # Paths that cost this much more than the best one are not followed.
 BEAM = 10.0
@@ -185,6 +205,7 @@ def restore_texts(docs: DataFrame, characters: CharacterCounts, text_col: str =
 
 def lattice(written: str) -> Iterator[Arcs]:
     """The readings, with their costs, of each run of letters without a repeat and of each other character."""
+    word_end = len(written.rstrip(string.punctuation))
     for match in _SEGMENTS.finditer(written):
         segment, first = match[0], match[0][0]
         if first.isalpha() or len(segment) > 1 or unicodedata.category(first)[0] == "M":
@@ -192,7 +213,9 @@ def lattice(written: str) -> Iterator[Arcs]:
         elif first.isspace():
             arcs = {" ": 0.0, "": INSERT_SPACE}
         else:
-            arcs = {" ": SIGN_BETWEEN_WORDS, "": INSERT_SIGN, **dict.fromkeys(LOOKALIKES.get(first, ""), SUBSTITUTE)}
+            arcs = dict.fromkeys(LOOKALIKES.get(first, ""), SUBSTITUTE)
+            stray = STRAY_LOOKALIKE if arcs and match.start() < word_end else 0.0
+            arcs |= {" ": SIGN_BETWEEN_WORDS + stray, "": INSERT_SIGN + stray}
         if written.endswith(first, 0, match.start()):
             stretch = REPEAT_AGAIN if written.endswith(first * 2, 0, match.start()) else REPEAT
             arcs[segment[1:]] = min(stretch, arcs.get(segment[1:], stretch))

@@ -62,6 +62,12 @@ def test_disguises_are_undone_and_plain_text_stays(spark, model):
     assert restored == [*(f"the {word} they" for word in DISGUISES.values()), plain, "", ""]
 
 
+def test_lookalikes_are_read_as_letters_even_if_dropping_them_leaves_a_commoner_word(spark):
+    characters = CharacterCounts.of(documents(spark, ["dot ser " * 100 + "idiot loser"]))
+    restore = Deobfuscator(characters.order, characters.counts).restore
+    assert list(map(restore, ["1d10t", "!d!ot", "10ser", "ser!!"])) == [["idiot"], ["idiot"], ["loser"], ["ser"]]
+
+
 @pytest.mark.parametrize("written", ["1d10t", "the$$", "sh33r", "a.n.l.y", "looo5er", "w h o"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
     characters = CharacterModel(model.characters.order, model.characters.counts)
