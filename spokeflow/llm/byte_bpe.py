@@ -73,7 +73,10 @@ class RankQueue:
 
 
 class BytePairEncoder:
-    """Encodes texts as the ``tiktoken`` library does without special tokens."""
+    """Encodes texts as the ``tiktoken`` library does without special tokens.
+
+    Which code points are letters follows the Unicode version of the ``regex`` package.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks

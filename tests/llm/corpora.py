@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import settings
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ ODD_TEXTS = [
     "日本語のテキスト 🚲🚲 <|endoftext|> end.\nNext\n \nline  ",
 ]
 
+# Libraries of different ages disagree about the code points that Unicode has assigned most recently.
+ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+repeatable = settings(max_examples=300, deadline=None, derandomize=True, database=None)
+
 
 def prose(seed: int, words: int, lang: str = "aa") -> str:
     """Random words of an invented language."""

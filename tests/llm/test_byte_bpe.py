@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from spokeflow.llm import byte_bpe, queries
 from spokeflow.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoder, RankQueue, parse_ranks
 from spokeflow.llm.tokenizing import vocabulary_path
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_clashes
+from tests.llm.corpora import ANY_TEXT, ODD_TEXTS, documents, prose, repeatable, sample_texts, with_clashes
 
 VOCABULARY = vocabulary_path(queries.BYTE_VOCABULARY)
 
@@ -39,6 +39,7 @@ def encoded(encoder, texts):
     return [part.tolist() for part in np.split(ids, offsets[1:-1])]
 
 
+@repeatable
 @given(st.lists(st.tuples(st.integers(0, 299_999), st.integers(0, 5))))
 def test_queue_gives_lowest_rank_then_leftmost_position(entries):
     queue = RankQueue(300_000)
@@ -47,8 +48,8 @@ def test_queue_gives_lowest_rank_then_leftmost_position(entries):
     assert list(iter(queue.pop, None)) == sorted(entries)
 
 
-@settings(deadline=None, max_examples=400)
-@given(st.lists(st.text() | st.text("as' \n\t.!1é  \u0085\x1c　"), min_size=1, max_size=4))
+@repeatable
+@given(st.lists(ANY_TEXT | st.text("as' \n\t.!1é  \u0085\x1c　"), min_size=1, max_size=4))
 def test_ids_equal_the_library(encoder, library, texts):
     assert encoded(encoder, texts) == list(map(library.encode_ordinary, texts))
 

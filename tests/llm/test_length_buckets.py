@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from spokeflow.llm import queries
 from spokeflow.llm.length_buckets import fill_batches, optimal_buckets, plan_batches
 from spokeflow.llm.tokenizing import vocabulary_path, with_token_ids
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, scattered, with_clashes
+from tests.llm.corpora import ODD_TEXTS, documents, prose, repeatable, sample_texts, scattered, with_clashes
 
 
 def padded_size(histogram, boundaries):
@@ -28,6 +28,7 @@ def assert_full_batches(plan, budget):
             assert len(rows) == budget // max(length, 1)
 
 
+@repeatable
 @given(st.dictionaries(st.integers(0, 60), st.integers(1, 50), min_size=1, max_size=10), st.integers(1, 5))
 def test_boundaries_need_the_least_padding(histogram, buckets):
     chosen, longest = optimal_buckets(histogram, buckets), max(histogram)

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from spokeflow.llm import queries
@@ -16,7 +16,7 @@ from spokeflow.llm.anchors import Anchoring
 from spokeflow.llm.batches import unpack_bytes
 from spokeflow.llm.prefix_doubling import double, rank_ties
 from spokeflow.llm.repeats import remove_repeats
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, scattered, with_clashes
+from tests.llm.corpora import ODD_TEXTS, documents, prose, repeatable, sample_texts, scattered, with_clashes
 
 
 def brute_force(texts, length):
@@ -85,7 +85,7 @@ def test_doubling_ranks_like_sorting_the_prefixes(spark):
     assert all((ranks[a] < ranks[b]) == (prefixes[a] < prefixes[b]) for a in ranks for b in ranks)
 
 
-@settings(deadline=None, max_examples=60)
+@repeatable
 @given(st.lists(st.text("ab\x00", max_size=120), min_size=1, max_size=4), st.integers(1, 60))
 def test_every_string_has_one_anchor_at_a_place_that_its_content_decides(texts, length):
     anchoring = Anchoring(length)

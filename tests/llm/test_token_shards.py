@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -13,7 +13,7 @@ from spokeflow.llm import queries
 from spokeflow.llm.token_shards import TokenShards, write_token_shards
 from spokeflow.llm.tokenizing import TextEncoder, vocabulary_path
 from spokeflow.llm.wavelet import WaveletMatrix
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, scattered, with_clashes
+from tests.llm.corpora import ANY_TEXT, ODD_TEXTS, documents, prose, repeatable, sample_texts, scattered, with_clashes
 
 VOCABULARY = vocabulary_path(queries.WORD_VOCABULARY)
 
@@ -34,8 +34,8 @@ def library_and_encoder(request):
     return library, encoder
 
 
-@settings(deadline=None, max_examples=200)
-@given(st.text() | st.text("aS' \n.!1é́  \x1cΣ") | st.sampled_from(ODD_TEXTS[1:]))
+@repeatable
+@given(ANY_TEXT | st.text("aS' \n.!1é́  \x1cΣ") | st.sampled_from(ODD_TEXTS[1:]))
 def test_remembered_words_give_the_ids_of_whole_texts(library_and_encoder, text):
     library, encoder = library_and_encoder
     assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
