@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from spokeflow.functions.constants import constant
 from spokeflow.llm.batches import offsets_of, pack_bytes, slices
 from spokeflow.llm.frames import column, limit_batches, text_of
-from spokeflow.llm.tokenizing import SLICE_BYTES, TextEncoder
+from spokeflow.llm.tokenizing import SLICE_BYTES, task_encoder
 from spokeflow.llm.wavelet import WaveletMatrix
 
 # ``range_start`` counts the tokens of the earlier shards that the same task wrote.
@@ -62,7 +62,7 @@ def write_token_shards(
     """
     spark = docs.sparkSession
     limit_batches(spark)
-    encoder, schema = TextEncoder.for_tasks(spark, vocabulary, end_id), _arrow_schema(SHARD_FIELDS)
+    encoder, schema = task_encoder(spark, vocabulary, end_id), _arrow_schema(SHARD_FIELDS)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         for batch in batches:

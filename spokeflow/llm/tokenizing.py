@@ -46,11 +46,6 @@ class TextEncoder:
         self.by_piece = self._agrees_on_pieces()
         self._memo = WordMemo(self._packed_ids) if self.by_piece else WordMemo(self._packed_ids, capacity=0)
 
-    @classmethod
-    def for_tasks(cls, spark: SparkSession, path: str, end_id: int | None) -> Callable[[], TextEncoder]:
-        """A function that gives a task the encoder of the vocabulary file at ``path``."""
-        return per_worker(spark, cls, read_vocabulary(spark, path), end_id)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id if there is one, and each text's offsets."""
         data, offsets = self._memo(*(split_pieces(texts) if self.by_piece else _unsplit(texts)))
@@ -75,9 +70,14 @@ class TextEncoder:
         return b"".join(self._packed_ids(pieces.to_pylist())) == self._packed_ids([probe])[0]
 
 
+def task_encoder(spark: SparkSession, path: str, end_id: int | None) -> Callable[[], TextEncoder]:
+    """A function that gives a task the encoder of the vocabulary file at ``path``."""
+    return per_worker(spark, TextEncoder, read_vocabulary(spark, path), end_id)
+
+
 def with_token_ids(docs: DataFrame, vocabulary: str, end_id: int | None = None, text_col: str = "text") -> DataFrame:
     """Add ``token_ids``, ending in ``end_id`` if one is given. A null text counts as empty."""
-    encoder = TextEncoder.for_tasks(docs.sparkSession, vocabulary, end_id)
+    encoder = task_encoder(docs.sparkSession, vocabulary, end_id)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         return [pack_lists(*encoder().encode(texts))]
@@ -87,7 +87,7 @@ def with_token_ids(docs: DataFrame, vocabulary: str, end_id: int | None = None,
 
 def with_token_counts(docs: DataFrame, vocabulary: str, end_id: int | None = None, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, the length of the list that :func:`with_token_ids` would add."""
-    encoder = TextEncoder.for_tasks(docs.sparkSession, vocabulary, end_id)
+    encoder = task_encoder(docs.sparkSession, vocabulary, end_id)
 
     def count(texts: pa.Array) -> list[np.ndarray]:
         return [np.diff(encoder().encode(texts)[1])]
