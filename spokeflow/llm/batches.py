@@ -94,6 +94,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
         yield pa.concat_batches(held)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks, and would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def eight_byte_words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on as one number, with zeros beyond the end."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))

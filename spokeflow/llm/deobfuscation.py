@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.batches import pack_bytes, unpack_bytes
-from spokeflow.llm.frames import BATCH_BYTES, limit_batches, per_worker, text_of, with_computed
+from spokeflow.llm.batches import pack_bytes, release_memory, unpack_bytes
+from spokeflow.llm.frames import BATCH_BYTES, map_batches, per_worker, text_of, with_computed
 from spokeflow.llm.words import WordMemo, word_bounds
 
 # Signs and the letters that they are written for.
@@ -62,8 +62,9 @@ BEAM = 10.0
 _PLAIN_MARKS = ".,;:?\"'()[]{}#%&*"
 _LETTER, _REPEATED = re.compile(r"[^\W\d_]"), re.compile(r"(.)\1")
 _SEGMENTS = re.compile(r"(?:([^\W\d_])(?!\1))*[^\W\d_]|.", re.DOTALL)
-_WORDS_AT_ONCE = 1 << 20
-_REMEMBERED_COSTS = 1 << 18
+_WORDS_AT_ONCE = 1 << 19
+_REMEMBERED_COSTS = 1 << 17
+REMEMBERED_PIECES = 300_000
 
 Arcs = list[tuple[str, float]]
 
@@ -83,8 +84,7 @@ class CharacterCounts:
         """
         if order < 2:
             raise ValueError("order must be at least 2")
-        limit_batches(docs.sparkSession)
-        words = docs.select(text_of(text_col)).mapInArrow(_count_words, "word string, uses bigint")
+        words = map_batches(docs.select(text_of(text_col)), _count_words, "word string, uses bigint")
         words = words.groupBy("word").agg(F.sum("uses").alias("uses"))
         framed = words.select(F.concat(F.lit(" " * (order - 1)), "word", F.lit(" ")).alias("framed"), "uses")
         runs = F.regexp_extract_all("framed", F.lit(f"(?=(.{{{order}}}))."))
@@ -193,7 +193,11 @@ def restore_texts(docs: DataFrame, characters: CharacterCounts, text_col: str =
 
     def build(order: int, counts: dict[str, int]) -> WordMemo:
         restore = Deobfuscator(order, counts).restore
-        return WordMemo(lambda pieces: [" ".join([*restore(piece.decode()), ""]).encode() for piece in pieces], 300_000)
+
+        def spelled_out(pieces: list[bytes]) -> list[bytes]:
+            return [" ".join([*restore(piece.decode()), ""]).encode() for piece in pieces]
+
+        return WordMemo(spelled_out, REMEMBERED_PIECES)
 
     memo = per_worker(docs.sparkSession, build, characters.order, characters.counts)
 
@@ -238,5 +242,6 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(map(len, held)) >= _WORDS_AT_ONCE:
             yield from summed(held)
             held = []
+            release_memory()
     if held:
         yield from summed(held)

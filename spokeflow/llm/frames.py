@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import wraps
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from spokeflow.session import overriding
 from spokeflow.storage.scratch import stage
 
 T = TypeVar("T")
+Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
@@ -77,6 +79,19 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object)
     return built
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` on small batches, in a worker that holds on to no memory before or after the task."""
+    limit_batches(rows.sparkSession)
+
+    @wraps(function)
+    def run(incoming: Batches) -> Batches:
+        batches.release_memory()
+        yield from function(incoming)
+        batches.release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def with_computed(
     rows: DataFrame,
     source: Column,
@@ -98,6 +113,7 @@ def with_computed(
             for part in batches.slices(values, max_bytes, max_rows):
                 arrays = [pa.array(result, field.type) for result, field in zip(compute(part), arrow_fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+            batches.release_memory()
 
     # The function is deterministic. Saying otherwise stops a later filter from evaluating it a second time.
     result = spare_name()

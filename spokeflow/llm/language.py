@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.batches import GOLDEN, mix, offsets_of, slices, unpack_bytes
-from spokeflow.llm.frames import column, limit_batches, text_of, with_computed
+from spokeflow.llm.frames import column, map_batches, text_of, with_computed
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -100,7 +100,6 @@ class LanguageIdentifier:
         Each task forwards one sum per language, so a dominant language costs nothing extra. The sums
         are whole numbers, which makes the model independent of partitioning.
         """
-        limit_batches(docs.sparkSession)
 
         def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: dict[str, np.ndarray] = {}
@@ -117,7 +116,7 @@ class LanguageIdentifier:
 
         labelled = docs.select(column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")).dropna()
         totals = (
-            labelled.mapInArrow(partial_sums, "lang string, profile array<bigint>")
+            map_batches(labelled, partial_sums, "lang string, profile array<bigint>")
             .select("lang", F.posexplode("profile").alias("dimension", "value"))
             .groupBy("lang", "dimension")
             .agg(F.sum("value").alias("value"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.anchors import Anchoring
 from spokeflow.llm.batches import eight_byte_words, fingerprints, slices, unpack_bytes, whole_groups
-from spokeflow.llm.frames import KeyedRows, bytes_of, column, limit_batches, settle, totals_to_join
+from spokeflow.llm.frames import KeyedRows, bytes_of, column, map_batches, settle, totals_to_join
 from spokeflow.llm.prefix_doubling import double, rank_ties
 from spokeflow.storage.scratch import staged
 
@@ -73,7 +73,6 @@ def repeated_spans(texts: DataFrame, min_length: int, anchors_per_part: int = AN
     """For rows of a unique ``doc`` and its ``bytes``, the maximal repeated spans: ``doc``, ``start``, ``end``."""
     if min_length < 1 or anchors_per_part < 1:
         raise ValueError("min_length and anchors_per_part must be positive")
-    limit_batches(texts.sparkSession)
     anchoring = Anchoring(min_length)
     texts = texts.where(F.octet_length("bytes") >= min_length)
 
@@ -102,7 +101,7 @@ def _anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
                 yield pa.record_batch({"doc": docs[owners], **columns})
                 docs = docs[len(part) :]
 
-    return texts.mapInArrow(pick, "doc bigint, pos int, jump int, far int, near int, seed bigint")
+    return map_batches(texts, pick, "doc bigint, pos int, jump int, far int, near int, seed bigint")
 
 
 def _doubtful_anchors(ties: DataFrame, inner: DataFrame, min_length: int, anchors_per_part: int) -> DataFrame:
@@ -154,9 +153,8 @@ def _compared(anchors: DataFrame, texts: DataFrame, anchoring: Anchoring) -> Dat
     contexts = texts.join(stretches, "doc").selectExpr("doc", f"inline({cut})").select("doc", "a.*", "cut")
     aligned = f"rpad(lpad(cut, {before + length} - near, X'00'), {before + length}, X'00')"
     parts = contexts.repartition("part").sortWithinPartitions("part")
-    return parts.withColumn("context", F.expr(aligned)).drop("cut").mapInArrow(
-        compare, "doc bigint, start int, end int, string bigint"
-    )
+    parts = parts.withColumn("context", F.expr(aligned)).drop("cut")
+    return map_batches(parts, compare, "doc bigint, start int, end int, string bigint")
 
 
 def _merged(spans: DataFrame) -> DataFrame:

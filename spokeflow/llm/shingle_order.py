@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.batches import offsets_of, pack_bytes, pack_lists, run_starts, slices, unpack_bytes
+from spokeflow.llm.batches import offsets_of, pack_bytes, pack_lists, release_memory, run_starts, slices, unpack_bytes
 from spokeflow.llm.frames import limit_batches, shuffle_partitions
 from spokeflow.llm.shingles import shingle_sets
 
@@ -85,6 +85,7 @@ def choose_matches(frequencies: np.ndarray, size: int, threshold: Fraction, max_
 
 
 def _shingles(docs: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
+    release_memory()
     parts = [shingle_sets(texts, words) for chunk in docs["text"].chunks for texts in slices(chunk)]
     sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
     return np.concatenate([shingles for shingles, _ in parts]), offsets_of(sizes)

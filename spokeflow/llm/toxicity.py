@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.batches import owners_of, run_starts
-from spokeflow.llm.deobfuscation import CharacterCounts, Deobfuscator, restore_texts, written_pieces
+from spokeflow.llm.deobfuscation import REMEMBERED_PIECES, CharacterCounts, Deobfuscator, restore_texts, written_pieces
 from spokeflow.llm.frames import BATCH_BYTES, column, per_worker, settle, text_of, with_computed, with_label
 from spokeflow.llm.words import WordMemo
 
@@ -118,7 +118,7 @@ def _cue_memo(order: int, counts: dict[str, int], cues: dict[str, float]) -> Wor
                     found.append(hashlib.blake2b(word.encode(), digest_size=8).digest() + struct.pack("<d", weight))
         return b"".join(found)
 
-    return WordMemo(lambda pieces: list(map(hits, pieces)))
+    return WordMemo(lambda pieces: list(map(hits, pieces)), REMEMBERED_PIECES)
 
 
 def _distinct_examples(restored: DataFrame) -> DataFrame:
