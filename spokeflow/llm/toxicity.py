@@ -136,9 +136,9 @@ def _distinct_examples(restored: DataFrame) -> DataFrame:
 def _cue_uses(examples: DataFrame) -> DataFrame:
     """For each possible cue and example, the number of its distinct ``words`` that have the cue."""
     stems = [f"IF(length(word) >= {length}, left(word, {length}), NULL)" for length in STEM_LENGTHS]
-    words = examples.select("example", "toxic", F.explode("words").alias("word"))
+    words = examples.repartition("example").select("example", "toxic", F.explode("words").alias("word"))
     cues = words.selectExpr("example", "toxic", f"explode(array({', '.join(stems)}, word || ' ')) AS cue").dropna()
-    return cues.repartition("cue").groupBy("cue", "example", "toxic").agg(F.count("*").alias("words"))
+    return cues.groupBy("cue", "example", "toxic").agg(F.count("*").alias("words"))
 
 
 def _telling_cues(uses: DataFrame, clean_weight: float, max_cues: int) -> DataFrame:
