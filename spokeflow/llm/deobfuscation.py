@@ -60,7 +60,7 @@ STRAY_LOOKALIKE = 6.0
 BEAM = 10.0
 
 _PLAIN_MARKS = ".,;:?\"'()[]{}#%&*"
-_LETTER, _REPEATED = re.compile(r"[^\W\d_]"), re.compile(r"(.)\1")
+_LETTER, _REPEATED = re.compile(r"[^\W\d_]"), re.compile(r"(.)(?=\1)")
 _SEGMENTS = re.compile(r"(?:([^\W\d_])(?!\1))*[^\W\d_]|.", re.DOTALL)
 _WORDS_AT_ONCE = 1 << 19
 _REMEMBERED_COSTS = 1 << 17
@@ -141,7 +141,7 @@ class Deobfuscator:
 
     def restore(self, written: str) -> list[str]:
         """The most likely words behind one piece from :func:`written_pieces`; none if it has no letter."""
-        written = unicodedata.normalize("NFKC", written).lower().strip(_PLAIN_MARKS)
+        written = plain_form(written)
         if written.isalpha() and not _REPEATED.search(written):
             return [written]
         return self._cheapest_path(lattice(written)).split() if _LETTER.search(written) else []
@@ -173,6 +173,16 @@ class Deobfuscator:
         return "".join(reversed(steps))
 
 
+def plain_form(written: str) -> str:
+    """A piece as the decoder sees it: ordinary lower-case characters, without the marks around it."""
+    return unicodedata.normalize("NFKC", written).lower().strip(_PLAIN_MARKS)
+
+
+def outline(letters: str) -> str:
+    """The letters with each run shortened to one. All readings of a piece without signs have the same outline."""
+    return _REPEATED.sub("", letters)
+
+
 def written_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and each text's offsets. Three or more lone characters in a row stay one piece."""
     data, offsets = unpack_bytes(texts)

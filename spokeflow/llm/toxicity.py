@@ -8,6 +8,7 @@ the text toxic with the cue's own chance. So one insult counts as much in a long
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import struct
 from dataclasses import dataclass
@@ -18,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.batches import owners_of, run_starts
-from spokeflow.llm.deobfuscation import REMEMBERED_PIECES, CharacterCounts, Deobfuscator, restore_texts, written_pieces
+from spokeflow.llm.deobfuscation import (
+    REMEMBERED_PIECES,
+    CharacterCounts,
+    Deobfuscator,
+    outline,
+    plain_form,
+    restore_texts,
+    written_pieces,
+)
 from spokeflow.llm.frames import BATCH_BYTES, column, per_worker, settle, text_of, with_computed, with_label
 from spokeflow.llm.words import WordMemo
 
@@ -105,13 +114,23 @@ class ToxicityModel:
 
 
 def _cue_memo(order: int, counts: dict[str, int], cues: dict[str, float]) -> WordMemo:
-    """Translates a written piece to a hash and a weight for each of its restored words that has cues."""
+    """Translates a written piece to a hash and a weight for each of its restored words that has cues.
+
+    A lattice is not searched if its outline shows that none of its paths has a cue, which changes no score.
+    """
     restore = Deobfuscator(order, counts).restore
     openings = {cue[: STEM_LENGTHS[0]].rstrip() for cue in cues}
+    by_initial = itertools.groupby(sorted(cues), lambda cue: cue[0])
+    outlines = {initial: tuple(map(outline, alike)) for initial, alike in by_initial}
+
+    def may_have_cue(plain: str) -> bool:
+        return not plain.isalpha() or (plain[0] in outlines and f"{outline(plain)} ".startswith(outlines[plain[0]]))
 
     def hits(piece: bytes) -> bytes:
-        found = []
-        for word in restore(piece.decode()):
+        written, found = piece.decode(), []
+        if not may_have_cue(plain_form(written)):
+            return b""
+        for word in restore(written):
             if word[: STEM_LENGTHS[0]] in openings:
                 stems = [word[:length] for length in STEM_LENGTHS if length <= len(word)]
                 if weight := sum(cues.get(cue, 0.0) for cue in [*stems, word + " "]):

@@ -95,6 +95,19 @@ def test_disguised_insults_are_found_anywhere_and_clean_rows_left_alone(spark, m
     assert model.score(docs.limit(0)).collect() == []
 
 
+def test_scores_equal_those_of_the_fully_restored_texts(spark, model):
+    cues = {"los": 0.1, "loos": 0.2, "sso": 0.4, "ooo": 0.8, "lo ": 1.6, "soll ": 3.2, "e ": 6.4}
+    spellings = ["".join(signs) for size in range(1, 6) for signs in itertools.product("loSe0.", repeat=size)]
+    scored = ToxicityModel(model.characters, cues, 0.0).score(documents(spark, spellings))
+    rows = restore_texts(scored, model.characters).collect()
+
+    def weight(restored):
+        return sum(cues[cue] for word in set(restored.split()) for cue in cues if f"{word} ".startswith(cue))
+
+    assert [row.score for row in rows] == pytest.approx([-np.expm1(-weight(row.restored)) for row in rows])
+    assert 0 < sum(row.score > 0 for row in rows) < len(rows)
+
+
 def test_without_toxic_examples_nothing_is_toxic(training):
     docs, labels = training
     for model in (ToxicityModel.fit(docs, labels.where("toxic = 0")), ToxicityModel.fit(docs.limit(0), labels)):
