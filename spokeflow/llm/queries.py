@@ -1,6 +1,6 @@
 """Ready-made corpus queries. Each takes a session and a folder with one ``NAME.parquet`` per table.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic) and
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and
 ``embeddings`` (vec_id, embedding). Bulky results are reported by size and digest.
 """
 
@@ -13,6 +13,7 @@ from spokeflow.llm import byte_bpe, curation
 from spokeflow.llm.frames import bytes_of
 from spokeflow.llm.jaccard_join import near_duplicate_groups
 from spokeflow.llm.language import LanguageIdentifier
+from spokeflow.llm.mixing import mix_sources, repeating_weights
 from spokeflow.llm.quality import QualityFilter
 from spokeflow.llm.quality_rules import with_rule_statistics
 from spokeflow.llm.repeats import remove_repeats
@@ -25,6 +26,7 @@ from spokeflow.storage.scratch import scratch_folder, stage
 WORD_VOCABULARY, END_ID = "word_bpe_49k.json", 1
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 FOLDS = 5
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +112,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = QualityFilter.fit(statistics, read_table(spark, folder, "labels").where(~held_out())).judge(statistics)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score", held_out())
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of the corpus's size whose sources weigh 5, 2, 1 in turn."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    mixture = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS))
+    return mixture.documents().select("doc_id", "size", "source_size", "target", "taken", "source")
