@@ -6,56 +6,102 @@ withdraws and tries again. That needs no atomic rename, so it also holds on an o
 
 from __future__ import annotations
 
+import logging
 import random
 import threading
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+
+from py4j.protocol import Py4JError
 
 from spokeflow.errors import WriteConflict
 from spokeflow.storage.files import Location, OwnEntry
 
+log = logging.getLogger(__name__)
+
 # A claim is renewed while its writer works, and is ignored once a killed writer has left it alone this long.
 RENEWAL_SECONDS, EXPIRY_SECONDS = 15, 120
 PATIENCE_SECONDS = 3_600
 
-_held: set[tuple[int, str]] = set()
+
+class Claim:
+    """A writer's hold on a table. The writer gives it up two renewals before others would ignore it."""
+
+    def __init__(self, entry: OwnEntry, written_at: float):
+        self.entry = entry
+        self._written_at = written_at
+
+    @property
+    def lapsed(self) -> bool:
+        """Whether it went unrenewed for too long. It then stays lapsed, since another writer may have begun."""
+        return time.monotonic() - self._written_at > EXPIRY_SECONDS - 2 * RENEWAL_SECONDS
+
+    def confirm(self) -> None:
+        """Fail unless the claim still holds."""
+        if self.lapsed:
+            raise WriteConflict(f"the claim {self.entry.path} could not be renewed in time; run the job again")
+
+    def renew_until(self, finished: threading.Event) -> None:
+        """Keep the claim fresh through passing failures. If it lapses, cancel the writer's Spark jobs."""
+        while not finished.wait(RENEWAL_SECONDS):
+            if self.lapsed:
+                self.entry.spark.sparkContext.cancelJobsWithTag(self.entry.name)
+                continue
+            started = time.monotonic()
+            try:
+                self.entry.write_text()
+            except (OSError, Py4JError) as error:
+                log.warning("could not renew %s: %s", self.entry.path, error)
+            else:
+                self._written_at = self._written_at if self.lapsed else started
+
+
+_held: dict[tuple[int, str], Claim] = {}
 
 
 @contextmanager
 def turn(claims: Location) -> Iterator[None]:
-    """Run a block while no other thread or job holds a claim in this folder. Such blocks may be nested."""
+    """Run a block while no other thread or job holds a claim in this folder.
+
+    Such blocks may be nested. Each fails on entry and on exit if the claim has lapsed.
+    """
     holder = threading.get_ident(), claims.path
-    if holder in _held:
-        yield
-        return
-    claim, finished = _claim(claims), threading.Event()
+    with nullcontext(_held[holder]) if holder in _held else _holding(claims, holder) as claim:
+        claim.confirm()
+        try:
+            yield
+        finally:
+            claim.confirm()
 
-    def renew() -> None:
-        while not finished.wait(RENEWAL_SECONDS):
-            claim.write_text()
 
-    renewal = threading.Thread(target=renew, daemon=True)
+@contextmanager
+def _holding(claims: Location, holder: tuple[int, str]) -> Iterator[Claim]:
+    claim, finished, context = _claim(claims), threading.Event(), claims.spark.sparkContext
+    renewal = threading.Thread(target=claim.renew_until, args=[finished], daemon=True)
     renewal.start()
-    _held.add(holder)
+    _held[holder] = claim
     try:
-        yield
+        context.addJobTag(claim.entry.name)
+        yield claim
     finally:
-        _held.remove(holder)
+        del _held[holder]
         finished.set()
         renewal.join()
-        claim.remove()
+        context.removeJobTag(claim.entry.name)
+        claim.entry.remove()
 
 
-def _claim(claims: Location) -> OwnEntry:
-    claim, deadline = claims.new_entry("claim"), time.monotonic() + PATIENCE_SECONDS
+def _claim(claims: Location) -> Claim:
+    entry, deadline = claims.new_entry("claim"), time.monotonic() + PATIENCE_SECONDS
     while True:
-        claim.write_text()
+        written_at = time.monotonic()
+        entry.write_text()
         times = claims.modification_times()
-        now = times.pop(claim.name)
+        now = times.pop(entry.name)
         if all(now - renewed > EXPIRY_SECONDS for renewed in times.values()):
-            return claim
-        claim.remove()
+            return Claim(entry, written_at)
+        entry.remove()
         if time.monotonic() > deadline:
             raise WriteConflict(f"another writer kept its claim in {claims.path} for {PATIENCE_SECONDS} seconds")
         time.sleep(random.uniform(0.05, 0.5))
