@@ -4,108 +4,87 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import add
 from typing import Any, ClassVar
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokeflow.operators.demand_features import INPUTS, TARGET
 from spokeflow.schemas import FORECAST_MODEL
-from spokeflow.session import run_together
 from spokeflow.storage.files import Location
+from spokeflow.storage.scratch import ensure_checkpoint_folder
 
-# Every training task sends a full set of node histograms per pass, however few rows it has.
-# Tasks are therefore kept large: one per core at most, unless that would exceed the upper size.
-MIN_ROWS_PER_TASK = 150_000
-MAX_ROWS_PER_TASK = 2_000_000
-
-# Spark ML adds the partition number to a seed, so the seeds of two groves must lie far apart.
-SEEDS_PER_GROVE = 2**24
+# Every training task sends a full set of node histograms per pass, however few rows it has. So the
+# tasks grow only with the square root of the rows, until they reach the upper size.
+ROWS_PER_SQUARED_TASK = 1_000
+MAX_ROWS_PER_TASK = 250_000
 
 ROW_KEY = ("station_id", "ts")
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's shape. Its trees are fitted in ``groves``, side by side, and each draws from all train rows."""
+    """The forest's shape, and how it is fitted.
+
+    A task holds ``histogram_mb`` of node statistics; with more, fewer passes over the rows are needed.
+    A lost executor costs at most ``passes_per_checkpoint`` of them.
+    """
 
     trees: int = 200
     max_depth: int = 12
     seed: int = 0
     max_bins: int = 128
-    groves: int = 8
-
-    def grove_sizes(self) -> list[int]:
-        """The trees dealt out evenly over the groves."""
-        return [len(range(grove, self.trees, self.groves)) for grove in range(min(self.groves, self.trees))]
+    histogram_mb: int = 128
+    passes_per_checkpoint: int = 10
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """One forest, held as several Spark ML forests.
-
-    A single fit of a deep forest leaves the cluster idle between its passes; concurrent fits fill those gaps.
-    """
+    """A Spark ML forest. All trees are fitted together, from one binned and cached copy of all train rows."""
 
     NAME: ClassVar[str] = FORECAST_MODEL
 
-    groves: tuple[RandomForestRegressionModel, ...]
+    forest: RandomForestRegressionModel
 
     @classmethod
     def fit(cls, train: DataFrame, settings: ForestSettings = ForestSettings()) -> Forecaster:
         """Fit on complete feature rows. Their order is fixed first, so a lost partition redraws the same bootstrap."""
         spark = train.sparkSession
+        ensure_checkpoint_folder(spark)
         tasks = _training_tasks(train.count(), spark.sparkContext.defaultParallelism)
-        rows = _assembled(train.repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY)).select("features", TARGET)
-
-        def fit_grove(grove: int, trees: int) -> RandomForestRegressionModel:
-            learner = RandomForestRegressor(
-                labelCol=TARGET,
-                predictionCol=f"grove_{grove}",
-                numTrees=trees,
-                maxDepth=settings.max_depth,
-                maxBins=settings.max_bins,
-                featureSubsetStrategy="all",
-                seed=settings.seed + grove * SEEDS_PER_GROVE,
-                cacheNodeIds=True,
-                checkpointInterval=-1,
-            )
-            return learner.fit(rows)
-
-        fits = [partial(fit_grove, grove, trees) for grove, trees in enumerate(settings.grove_sizes())]
-        rows.persist()
-        try:
-            return cls(tuple(run_together(spark, fits)))
-        finally:
-            rows.unpersist()
+        learner = RandomForestRegressor(
+            labelCol=TARGET,
+            predictionCol="predicted_value",
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            featureSubsetStrategy="all",
+            seed=settings.seed,
+            maxMemoryInMB=settings.histogram_mb,
+            cacheNodeIds=True,
+            checkpointInterval=settings.passes_per_checkpoint,
+        )
+        return cls(learner.fit(_assembled(train.repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY))))
 
     @property
     def trees(self) -> int:
-        """The number of trees in all groves."""
-        return sum(grove.getNumTrees for grove in self.groves)
+        """The number of trees."""
+        return self.forest.getNumTrees
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_value``, the mean over all trees."""
-        votes = reduce(lambda rows, grove: grove.transform(rows), self.groves, _assembled(features))
-        total = reduce(add, [F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves])
-        return votes.select(*features.columns, (total / self.trees).alias("predicted_value"))
+        return self.forest.transform(_assembled(features)).select(*features.columns, "predicted_value")
 
     def save(self, folder: Location) -> dict[str, Any]:
-        """Write each grove in Spark ML's own format."""
-        writes = [partial(grove.save, (folder / f"grove-{index}").path) for index, grove in enumerate(self.groves)]
-        run_together(folder.spark, writes)
-        return {"groves": len(self.groves)}
+        """Write the forest in Spark ML's own format."""
+        self.forest.save(folder.path)
+        return {}
 
     @classmethod
     def load(cls, folder: Location, parameters: dict[str, Any]) -> Forecaster:
-        """Read the groves back."""
-        paths = [(folder / f"grove-{index}").path for index in range(parameters["groves"])]
-        reads = [partial(RandomForestRegressionModel.load, path) for path in paths]
-        return cls(tuple(run_together(folder.spark, reads)))
+        """Read the forest back."""
+        return cls(RandomForestRegressionModel.load(folder.path))
 
 
 def _assembled(features: DataFrame) -> DataFrame:
@@ -113,4 +92,4 @@ def _assembled(features: DataFrame) -> DataFrame:
 
 
 def _training_tasks(rows: int, cores: int) -> int:
-    return max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows / MAX_ROWS_PER_TASK), 2)
+    return max(min(math.isqrt(rows // ROWS_PER_SQUARED_TASK), cores), math.ceil(rows / MAX_ROWS_PER_TASK), 2)

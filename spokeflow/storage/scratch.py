@@ -11,9 +11,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.errors import SpokeflowError
+from spokeflow.session import overriding
 from spokeflow.storage.files import Location, OwnEntry
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[OwnEntry] | None] = ContextVar("scratch_scope", default=None)
 
@@ -28,6 +30,14 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnEntry:
     return Location(spark, Path(tempfile.gettempdir()).as_uri()).new_entry(f"spokeflow-{label}")
 
 
+def ensure_checkpoint_folder(spark: SparkSession) -> None:
+    """Let Spark ML write its checkpoints to the shared folder. Without a folder it would silently write none."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        folder = scratch_folder(spark, "checkpoints")
+        folder.remove_at_exit()
+        spark.sparkContext.setCheckpointDir(folder.path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them until the enclosing :func:`scratch_scope`, or else the application, ends.
 
@@ -44,6 +54,12 @@ def stage(rows: DataFrame) -> DataFrame:
             scope.append(folder)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Stage rows in the shared folder, and free the shuffle files behind them, which nothing needs any more."""
+    with overriding(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        return stage(rows)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`stage`, but the files are removed when the block ends."""

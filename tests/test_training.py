@@ -44,7 +44,7 @@ RESULT_TABLES = (PREDICTIONS, ANOMALY_FLAGS, STATION_CLUSTERS, MODEL_RUNS)
 
 # For tests of bookkeeping rather than of accuracy.
 SMALL = training.TrainingSettings(
-    forest=ForestSettings(trees=3, max_depth=3, groves=2), clusters=ClusterSettings(candidates=(2, 3), starts=2)
+    forest=ForestSettings(trees=3, max_depth=3), clusters=ClusterSettings(candidates=(2, 3), starts=2)
 )
 
 
@@ -77,15 +77,33 @@ def test_every_tree_draws_from_all_train_rows(spark):
     inputs = [f"id % 7 AS {name}" for name in INPUTS]
     train = spark.range(40_000).selectExpr("string(id) AS station_id", "id AS ts", "id % 3 AS net_flow", *inputs)
     model = Forecaster.fit(train, ForestSettings(trees=16, max_depth=1))
-    drawn = [tree._java_obj.rootNode().impurityStats().count() for grove in model.groves for tree in grove.trees]
-    assert drawn == pytest.approx([40_000] * 16, rel=0.03) and sum(ForestSettings().grove_sizes()) == 200
+    drawn = [tree._java_obj.rootNode().impurityStats().count() for tree in model.forest.trees]
+    assert drawn == pytest.approx([40_000] * 16, rel=0.03) and ForestSettings().trees == 200
+
+
+def test_the_rows_are_binned_once_and_the_fit_is_checkpointed(spark):
+    inputs = [f"hash(id, '{name}') % 9 AS {name}" for name in (*INPUTS, "net_flow")]
+    train, context = spark.range(2_000).selectExpr("string(id) AS station_id", "id AS ts", *inputs), spark.sparkContext
+
+    def stages(passes):
+        context.setJobGroup(f"forest-{passes}", "a forest for the test")
+        try:
+            Forecaster.fit(train, ForestSettings(trees=16, max_depth=4, passes_per_checkpoint=passes))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(f"forest-{passes}"))
+        return [tracker.getStageInfo(max(job.stageIds)).name for job in jobs]
+
+    # One job finds the bins and one splits each level. Every checkpoint adds another.
+    assert [sum("collectAsMap" in name for name in stages(passes)) for passes in (99, 2)] == [5, 7]
 
 
 def test_the_forest_does_not_depend_on_partitioning(spark, tables):
     train, test = training.demand_split(Warehouse.working_copy(spark, tables, STATIONS, TRIPS), NOW)
 
     def errors(rows):
-        model = Forecaster.fit(rows, ForestSettings(trees=20, max_depth=4, groves=2))
+        model = Forecaster.fit(rows, ForestSettings(trees=20, max_depth=4))
         return model.predict(test).agg(evaluation.mae("predicted_value")).first()[0]
 
     assert errors(train) == pytest.approx(errors(train.repartition(5)))
@@ -146,7 +164,7 @@ def test_a_stopped_run_is_completed_without_duplicates(warehouse, tables, stop_b
     for spec, rows in zip(RESULT_TABLES, written):
         assert_rows(warehouse.read(spec), rows)
     assert warehouse.read(MODEL_RUNS).count() == 3
-    assert [grove.getNumTrees for grove in warehouse.models.load(Forecaster, VERSION).groves] == [2, 1]
+    assert warehouse.models.load(Forecaster, VERSION).trees == 3
 
     planted = {("commuter0", NOW - 105 * MINUTE, "stockout"), ("leisure0", NOW - 165 * MINUTE, "overflow")}
     assert planted <= set(rows_of(warehouse.read(ANOMALY_FLAGS), "station_id", "ts", "risk_type"))
