@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.operators.claims import outrun
 from spokeflow.schemas import POLL_LOG
 from spokeflow.sources import feeds
 from spokeflow.storage.scratch import stage
@@ -31,7 +32,8 @@ def information_gate(parsed: DataFrame, code_owners: DataFrame) -> DataFrame:
     """
     findings = stage(information_findings(parsed, code_owners))
     claims = findings.where(F.isnull("reason")).select("poll_id", F.inline("new_claims"))
-    judged = findings.join(_outrun_polls(claims).withColumn("outrun", F.lit(CODE_TAKEN)), "poll_id", "left")
+    beaten = outrun(claims.toDF("request", "thing", "holder")).toDF("poll_id")
+    judged = findings.join(beaten.withColumn("outrun", F.lit(CODE_TAKEN)), "poll_id", "left")
     return _verdict(judged.withColumn("reason", F.coalesce("reason", "outrun")))
 
 
@@ -81,27 +83,6 @@ def poll_verdicts(parsed: DataFrame, faults: DataFrame, stations: DataFrame) ->
     return findings.withColumns(verdict).select(*POLL_LOG.columns)
 
 
-def _outrun_polls(claims: DataFrame) -> DataFrame:
-    """The polls that claim a code which an earlier passing poll gave to another station.
-
-    A refused poll claims nothing, so verdicts can depend on each other. Each round passes the polls
-    that come before every rival, and refuses those rivals. Without a contested code one round is all.
-    """
-    outrun = claims.select("poll_id").limit(0)
-    while True:
-        firsts = claims.groupBy("short_name", "station_id").agg(F.min("poll_id").alias("rival_poll"))
-        place = F.row_number().over(Window.partitionBy("short_name").orderBy("rival_poll"))
-        rivals = firsts.withColumn("place", place).where("place = 2").select("short_name", "rival_poll")
-        if rivals.isEmpty():
-            return outrun
-        contested = stage(claims.join(rivals, "short_name"))
-        waiting = contested.where("poll_id >= rival_poll").select("poll_id")
-        settled = contested.join(waiting, "poll_id", "left_anti").selectExpr("short_name", "station_id AS owner_id")
-        beaten = contested.join(settled.distinct(), "short_name").where("station_id != owner_id")
-        losers = beaten.select("poll_id").distinct()
-        outrun, claims = outrun.union(losers), contested.drop("rival_poll").join(losers, "poll_id", "left_anti")
-
-
 def _verdict(findings: DataFrame) -> DataFrame:
     return findings.select("poll_id", "entries", F.col("reason").isNull().alias("passed"), "reason")
 
