@@ -42,6 +42,9 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A cast to double alone would also take "NaN", "1d" and hexadecimal numbers.
+DECIMAL_TEXT = r"\A[\s\d.eE+-]*\z"
+
 # Report times beyond this would overflow timestamp arithmetic, and count as absent.
 MAX_EPOCH_SECONDS = 9 * 10**12
 
@@ -74,7 +77,8 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     for name, fields in {"information": INFORMATION_FIELDS, "status": STATUS_FIELDS}.items():
         texts = ddl(dict.fromkeys(fields, "string"))
         polls = _with_data(polls, f"{name}_json", f"struct<stations array<struct<{texts}>>>")
-        lists.append(_typed_entries(f"{name}_json.stations", fields).alias(name))
+        polls = polls.withColumn(name, _typed_entries(f"{name}_json.stations", fields))
+        lists.append(F.when(~_lost_a_number(f"{name}_json.stations", name, fields), F.col(name)).alias(name))
     return polls.select("poll_id", "feed_name", "polled_at", *lists)
 
 
@@ -136,15 +140,21 @@ def _with_data(polls: DataFrame, document: str, data_schema: str) -> DataFrame:
 
 
 def _typed_entries(entries: str, fields: dict[str, str]) -> Column:
-    casts = {"string": "{}", "double": "try_cast({} AS double)", NUMBER: f"try_cast({{}} AS {NUMBER})"}
-    casts["int"] = f"try_cast({casts[NUMBER]} AS int)"
+    casts = {
+        "string": "{0}",
+        "double": f"try_cast(IF({{0}} RLIKE r'{DECIMAL_TEXT}', {{0}}, NULL) AS double)",
+        "int": f"try_cast(try_cast({{0}} AS {NUMBER}) AS int)",
+        NUMBER: f"try_cast({{0}} AS {NUMBER})",
+    }
     typed = ", ".join(f"{casts[kind].format(f'entry.{name}')} AS {name}" for name, kind in fields.items())
-    no_number = " OR ".join(
-        f"entry.{name} IS NOT NULL AND {casts[NUMBER if kind == 'double' else kind].format(f'entry.{name}')} IS NULL"
-        for name, kind in fields.items()
-        if kind != "string"
-    )
-    return F.expr(f"IF(exists({entries}, entry -> {no_number}), NULL, transform({entries}, entry -> struct({typed})))")
+    return F.expr(f"transform({entries}, entry -> struct({typed}))")
+
+
+def _lost_a_number(texts: str, typed: str, fields: dict[str, str]) -> Column:
+    """Whether any entry has a text that gave no finite number. The casts' results are compared, not made again."""
+    lost = [f"text.{name} IS NOT NULL AND entry.{name} IS NULL" for name, kind in fields.items() if kind != "string"]
+    lost += [f"abs(entry.{name}) <=> double('inf')" for name, kind in fields.items() if kind == "double"]
+    return F.expr(f"array_contains(zip_with({texts}, {typed}, (text, entry) -> {' OR '.join(lost)}), true)")
 
 
 def _is_set(flag: Column) -> Column:

@@ -179,3 +179,10 @@ def test_information_gate_protects_short_codes(spark):
     stored = frame(spark, STATIONS, [station("7", "1.10"), station("x")])
     verdicts = gates.information_gate(parsed(spark, polls * 2), stored)
     assert reasons(verdicts) == [reason for _, reason in cases]
+
+
+def test_any_finite_coordinate_loads_and_no_other(spark):
+    spellings = [1e300, "-1e300", 5e-324, " 40.7 ", "1e999", "Infinity", "NaN", "1d", "0x1p3", ""]
+    polls = parsed(spark, [poll(number, [listing("a", lat=lat)]) for number, lat in enumerate(spellings)])
+    assert rows_of(feeds.station_information(polls), "poll_id", "lat") == list(enumerate([1e300, -1e300, 5e-324, 40.7]))
+    assert reasons(gates.information_gate(polls, frame(spark, STATIONS, []))) == [None] * 4 + ["unreadable"] * 6
