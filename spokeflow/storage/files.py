@@ -24,6 +24,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def scheme(self) -> str:
+        """The scheme of its file system, also where the path names none."""
+        return self._resolve()[0].getUri().getScheme()
+
     def names(self) -> list[str]:
         """The visible entries of this folder, sorted; none if it does not exist."""
         return sorted(self.modification_times())
@@ -56,7 +60,7 @@ class Location:
     def write_parquet(self, rows: DataFrame, *partition_columns: str, mode: str = "errorifexists") -> None:
         """Write rows to this folder. The mode ``overwrite`` replaces only the partitions that get rows."""
         with overriding(rows.sparkSession, *PARQUET_TIMESTAMPS):
-            writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+            writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
             writer.partitionBy(*partition_columns).parquet(self.path)
 
     def new_entry(self, label: str) -> OwnEntry:

@@ -94,7 +94,11 @@ def test_planning_a_backfill_does_not_read_archive_contents(plan_of):
     assert "content" not in plan_of(rides.missing_months)
 
 
-def test_members_are_spread_before_they_are_inflated_once_and_blocks_before_the_jvm_parses_them(plan_of):
+def test_only_the_members_of_large_archives_are_shuffled_and_the_jvm_parses_records_where_they_are_inflated(plan_of):
     plan = plan_of(lambda spark, folder: archives.read_contents(read_table(spark, folder, TRIP_ARCHIVES)))
     steps = re.findall(r"split\(|Exchange|(?<=MapInArrow )\w+|Python", plan)
-    assert steps == ["split(", "Exchange", "inflate", "Exchange", "cut_up"]
+    assert steps == ["split(", "in_place", "inflate", "Exchange", "_cut_up"]
+
+
+def test_each_number_of_a_feed_is_cast_once(plan_of):
+    assert plan_of(polls.read_station_status, "formatted").count("as decimal(38,6))") == 3
