@@ -19,11 +19,12 @@ from spokeflow.models.clustering import ClusterSettings
 from spokeflow.models.forecaster import ForestSettings
 from spokeflow.operators import audit, deliveries
 from spokeflow.periods import Clock, MonthRange, as_utc
-from spokeflow.plans import backfill, hourly, ingest, refresh, scoring, training
+from spokeflow.plans import backfill, hourly, ingest, placeholders, refresh, scoring, training
 from spokeflow.queries.catalog import all_queries
 from spokeflow.session import build_session
 from spokeflow.sources.archives import ARCHIVE_SUFFIX, read_archive_folder
 from spokeflow.sources.feeds import read_poll_folder
+from spokeflow.storage.table import FileLimits
 from spokeflow.storage.warehouse import Warehouse, read_parquet
 from spokeflow.streaming import polls, rides, snapshots
 from spokeflow.streaming.batches import StreamRun, read_landing
@@ -61,14 +62,21 @@ def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load landed feed polls."""
     landed = _polls(warehouse, args)
-    ingest.ingest_polls(warehouse, landed)
+    ingest.ingest_polls(warehouse, landed, _limits(args))
     verdicts = warehouse.read(schemas.POLL_LOG).join(landed, "poll_id", "left_semi")
     verdicts.groupBy("accepted", "reason").count().orderBy("reason").show(truncate=False)
 
 
+def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Replace placeholders by the live stations that claim their codes, and move their history over."""
+    placeholders.merge_placeholders(warehouse, _polls(warehouse, args))
+    print(f"{warehouse.read(schemas.STATION_MERGES).count()} placeholders have been replaced so far")
+
+
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the monthly ride archives that are still missing."""
-    loaded = backfill.backfill(warehouse, _archives(warehouse, args), args.now(), args.lookback_months, args.time_zone)
+    landed = _archives(warehouse, args)
+    loaded = backfill.backfill(warehouse, landed, args.now(), args.lookback_months, args.time_zone, args.guarded)
     print(f"loaded {sum(loaded.values())} records for {len(loaded)} months")
 
 
@@ -77,7 +85,7 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     rows = read_parquet(warehouse.spark, args.rows, schemas.TRIP_ROWS)
     judged = backfill.load_guarded(warehouse, rows, args.now())
     hourly.ensure_hourly(warehouse)
-    hourly.recount_hours(warehouse, deliveries.complete(judged))
+    hourly.recount_days(warehouse, deliveries.complete(judged))
     judged.groupBy("outcome").count().orderBy("outcome").show()
 
 
@@ -107,12 +115,12 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a stream over a landing folder, continuing where it last stopped."""
     if args.name == "forecast":
-        start = polls.LiveForecast(warehouse).start
+        start = polls.LiveForecast(warehouse, limits=_limits(args)).start
     else:
         streams = {
-            "status": polls.ingest_status,
+            "status": partial(polls.ingest_status, limits=_limits(args)),
             "stations": polls.upsert_stations,
-            "archives": partial(rides.load_archives, now=args.now),
+            "archives": partial(rides.load_archives, now=args.now, guarded=args.guarded),
             "hourly": rides.maintain_hourly_demand,
             "board": snapshots.maintain_status_board,
             "features": snapshots.describe_snapshots,
@@ -166,10 +174,14 @@ def _polls(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _archives(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     if args.zip_folder:
-        return read_archive_folder(warehouse.spark, args.zip_folder, args.zip_suffix)
+        return read_archive_folder(warehouse.spark, args.zip_folder, args.zip_suffix, not args.whole_files)
     return read_parquet(warehouse.spark, args.archives, schemas.TRIP_ARCHIVES)
 
 
+def _limits(args: argparse.Namespace) -> FileLimits:
+    return FileLimits(args.small_file_mib * 2**20, args.max_small_files)
+
+
 def _settings(args: argparse.Namespace) -> training.TrainingSettings:
     return training.TrainingSettings(
         demand_lookback_days=None if args.all_history else args.lookback_days,
@@ -197,14 +209,15 @@ def _month(text: str) -> str:
 def _parser() -> argparse.ArgumentParser:
     commands = {
         "init": (_init, _init_options),
-        "ingest": (_ingest, _poll_options),
-        "backfill": (_backfill, _time_options, _archive_options, _backfill_options),
+        "ingest": (_ingest, _poll_options, _upkeep_options),
+        "merge-placeholders": (_merge, _poll_options),
+        "backfill": (_backfill, _time_options, _archive_options, _backfill_options, _guard_options),
         "load": (_load, _time_options, _load_options),
         "rebuild": (_rebuild, _rebuild_options),
         "train": (_train, _time_options, _training_options),
         "predict": (_predict, _time_options, _predict_options),
         "refresh": (_refresh, _time_options, _poll_options, _archive_options, _training_options),
-        "stream": (_stream, _time_options, _stream_options),
+        "stream": (_stream, _time_options, _stream_options, _upkeep_options, _guard_options),
         "audit": (_audit,),
         "compact": (_compact, _compact_options),
         "query": (_query, _time_options, _query_options),
@@ -229,6 +242,16 @@ def _backfill_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--time-zone", default="UTC", help="the zone of the times in the exports")
 
 
+def _guard_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--guarded", action="store_true", help="refuse archived rides that name an unknown station")
+
+
+def _upkeep_options(parser: argparse.ArgumentParser) -> None:
+    size, count = FileLimits.small_bytes // 2**20, FileLimits.max_small_files
+    parser.add_argument("--small-file-mib", type=int, default=size, help="a file of snapshots is small below this")
+    parser.add_argument("--max-small-files", type=int, default=count, help="a day with more of them is rewritten")
+
+
 def _load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rows", required=True, help="decoded ride records, as Parquet")
 
@@ -277,6 +300,7 @@ def _archive_options(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--archives", help="landed archives, as Parquet")
     source.add_argument("--zip-folder", help="a folder of downloaded monthly zip files")
     parser.add_argument("--zip-suffix", default=ARCHIVE_SUFFIX, help="what follows YYYYMM in their names")
+    parser.add_argument("--whole-files", action="store_true", help="read them through Hadoop instead of by byte range")
 
 
 def _training_options(parser: argparse.ArgumentParser) -> None:

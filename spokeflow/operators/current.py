@@ -1,14 +1,12 @@
 """What is current: the newest state of each station, and the model version each result table serves.
 
 A table serves the version that holds its newest row, which need not be its greatest version. The
-version enters plans as a scalar subquery, so it stays lazy and still reaches the scan as a filter.
+functions on flags and predictions take the rows of that version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +26,20 @@ def served_version(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def served_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows of the served version. Older versions never fill its gaps."""
+    """The rows of the served version, which enters the plan as a subquery. Older versions never fill its gaps."""
     return rows.where(F.col("model_version") == served_version(rows, spec).scalar())
 
 
-def served_versions(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """One row per result table, even an empty one: its served version, newest time and that version's size."""
-    summaries = []
-    for spec, rows in tables.items():
-        versions = rows.groupBy("model_version").agg(F.max(RECENCY[spec]).alias("newest"), F.count("*").alias("rows"))
-        recency = F.struct("newest", "model_version")
-        summaries.append(
-            versions.agg(
-                F.lit(spec.name).alias("table_name"),
-                F.max_by("model_version", recency).alias("model_version"),
-                F.max("newest").alias("latest_ts"),
-                F.coalesce(F.max_by("rows", recency), F.lit(0)).alias("version_rows"),
-            )
-        )
-    return reduce(DataFrame.unionByName, summaries)
+def row_summaries(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each row of a result table as a summary of itself, for :func:`newest_version`."""
+    return rows.select("model_version", F.unix_micros(RECENCY[spec]).alias("newest"), F.lit(1).alias("rows"))
+
+
+def newest_version(summaries: DataFrame) -> DataFrame:
+    """From parts of versions with their ``newest`` time and ``rows``, one such row for the whole served version."""
+    versions = summaries.groupBy("model_version").agg(F.max("newest").alias("newest"), F.sum("rows").alias("rows"))
+    top = versions.agg(F.max(F.struct("newest", "model_version", "rows")).alias("top"))
+    return top.select("top.model_version", "top.newest", F.zeroifnull("top.rows").alias("rows"))
 
 
 def latest_status(snapshots: DataFrame) -> DataFrame:
@@ -59,30 +52,20 @@ def newest_flags(flags: DataFrame) -> DataFrame:
     return keyed.last_per_key(flags, ["station_id"], ["ts", F.col("risk_type") == OVERFLOW])
 
 
-def latest_flags(flags: DataFrame) -> DataFrame:
-    """Each station's newest flag in the served version."""
-    return newest_flags(served_rows(flags, ANOMALY_FLAGS))
-
-
-def latest_clusters(clusters: DataFrame) -> DataFrame:
-    """Each station's usage group in the served version."""
-    return served_rows(clusters, STATION_CLUSTERS).drop("computed_at")
-
-
 def backtests(predictions: DataFrame, as_of: datetime) -> DataFrame:
-    """The served version's predictions for hours that have begun."""
-    return served_rows(predictions, PREDICTIONS).where(F.col("target_ts") <= F.lit(as_utc(as_of)))
+    """The predictions for hours that have begun."""
+    return predictions.where(F.col("target_ts") <= F.lit(as_utc(as_of)))
 
 
 def next_forecasts(predictions: DataFrame, as_of: datetime) -> DataFrame:
-    """Each station's headline forecast: the served version's prediction furthest beyond ``as_of``."""
-    live = served_rows(predictions, PREDICTIONS).where(F.col("target_ts") > F.lit(as_utc(as_of)))
+    """Each station's headline forecast: its prediction furthest beyond ``as_of``."""
+    live = predictions.where(F.col("target_ts") > F.lit(as_utc(as_of)))
     return keyed.last_per_key(live, ["station_id"], ["target_ts"])
 
 
 def latest_predictions(predictions: DataFrame, as_of: datetime) -> DataFrame:
-    """The served version's predictions, marked as ``live`` or ``backtest`` and as headline or not."""
+    """The predictions, marked as ``live`` or ``backtest`` and as headline or not."""
     headlines = next_forecasts(predictions, as_of).select("station_id", "target_ts", F.lit(True).alias("headline"))
     kind = F.when(F.col("target_ts") > F.lit(as_utc(as_of)), "live").otherwise("backtest")
-    marked = served_rows(predictions, PREDICTIONS).join(headlines, ["station_id", "target_ts"], "left")
+    marked = predictions.join(headlines, ["station_id", "target_ts"], "left")
     return marked.select(*PREDICTIONS.columns, kind.alias("kind"), F.isnotnull("headline").alias("is_next_forecast"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
-from spokeflow.operators import keyed
+from spokeflow.operators import bloom, keyed
 from spokeflow.periods import MonthRange
 from spokeflow.schemas import RIDE_FIELDS, TRIP_ROWS, TRIPS
 from spokeflow.sources import archives
@@ -19,7 +19,7 @@ LOOKBACK_MONTHS = 12
 REQUIRED_FIELDS = ("ride_id", "started_at", "ended_at")
 STATION_CODES = ("start_station_id", "end_station_id")
 
-NOT_NULL, DUPLICATE, FOREIGN_KEY, INSERTED = "not_null", "duplicate", "foreign_key", "inserted"
+OUTCOMES = NOT_NULL, DUPLICATE, FOREIGN_KEY, INSERTED = "not_null", "duplicate", "foreign_key", "inserted"
 
 # The columns that put a delivery's files in order. Within a file, ``row_no`` does.
 ARCHIVE_ORDER = ("yyyymm", "archive_id", "member")
@@ -62,27 +62,33 @@ def missing_field() -> Column:
 
 def set_aside(records: DataFrame, file_order: Sequence[str], reason: Column) -> DataFrame:
     """The records that have a ``reason`` to be set aside, each once and with its ``origin``."""
-    origin = F.concat_ws("/", *file_order)
     faulty = records.where(reason.isNotNull())
-    faulty = faulty.select(origin.alias("origin"), "row_no", reason.alias("reason"), *RIDE_FIELDS)
+    faulty = faulty.select(_origin(file_order).alias("origin"), "row_no", reason.alias("reason"), *RIDE_FIELDS)
     return faulty.dropDuplicates(["origin", "row_no"])
 
 
-def with_outcomes(rows: DataFrame, trips: DataFrame, stations: DataFrame) -> DataFrame:
+def with_outcomes(
+    rows: DataFrame, file_order: Sequence[str], trips: DataFrame, stations: DataFrame, set_aside_before: DataFrame
+) -> DataFrame:
     """Each distinct delivered record with its ``outcome``: the first rule that it breaks, or else ``inserted``.
 
     It is a ``duplicate`` if its ride is stored or comes from an earlier inserted record, so a refused
-    record never blocks a valid one. Only the few unknown codes are joined to the records.
+    record never blocks a valid one. A record once set aside for an unknown code stays refused, even
+    if the code has become known since.
     """
-    records, place = rows.dropDuplicates(list(TRIP_ROWS.key)), F.struct(*TRIP_ROWS.key)
-    codes = rows.select(F.explode(F.array(*STATION_CODES)).alias("short_name")).distinct()
-    unknown = stage(codes.join(stations, "short_name", "left_anti").withColumn("unknown", F.lit(True)))
+    key = [*file_order, "row_no"]
+    refused = set_aside_before.where(F.col("reason") == FOREIGN_KEY).selectExpr("origin", "row_no", "true AS dangling")
+    records = rows.dropDuplicates(key).withColumn("origin", _origin(file_order))
+    records = records.join(refused, ["origin", "row_no"], "left")
+    doubtful = stage(_doubtful_codes(rows, stations, file_order[0]))
     for code in STATION_CODES:
-        records = records.join(unknown.toDF(code, f"unknown_{code}"), code, "left")
-    dangling = F.coalesce(*[f"unknown_{code}" for code in STATION_CODES], F.lit(False))
+        unknown = F.col("doubt") & ~(F.col("known_from") <= F.col(file_order[0])).eqNullSafe(True)
+        records = records.join(doubtful.withColumnRenamed("short_name", code), code, "left")
+        records = records.withColumn("dangling", F.col("dangling") | unknown).drop("doubt", "known_from")
+    dangling, place = F.col("dangling").eqNullSafe(True), F.struct(*key)
 
     first_valid = complete(records).where(~dangling).groupBy("ride_id").agg(F.min(place).alias("first_valid"))
-    stored = trips.select("ride_id", F.lit(True).alias("stored")).join(rows.select("ride_id").distinct(), "ride_id")
+    stored = bloom.narrowed(trips, rows, TRIPS.key, rows.count()).withColumn("stored", F.lit(True))
     outcome = (
         F.when(missing_field().isNotNull(), NOT_NULL)
         .when(F.col("stored") | (F.col("first_valid") < place), DUPLICATE)
@@ -93,6 +99,13 @@ def with_outcomes(rows: DataFrame, trips: DataFrame, stations: DataFrame) -> Dat
     return records.join(per_ride, "ride_id", "left").select(*rows.columns, outcome.alias("outcome"))
 
 
+def outcomes_per_archive(judged: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Each ``loaded`` archive with its month and the number of its records that had each outcome."""
+    counts = {f"{outcome}_rows": F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES}
+    tallies = judged.groupBy("archive_id").agg(*[count.alias(name) for name, count in counts.items()])
+    return loaded.select("archive_id", "yyyymm").join(tallies, "archive_id", "left").fillna(0, list(counts))
+
+
 def first_rides(records: DataFrame, file_order: Sequence[str]) -> DataFrame:
     """The first complete record of each ride, cut down to the columns of the trips table."""
     kept = [name for name in TRIPS.stored_columns if name in records.columns]
@@ -141,3 +154,21 @@ def reconcile_months(ledger: DataFrame, trips: DataFrame, hourly: DataFrame) ->
         F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")
     )
     return ledger.select("yyyymm", "row_count").join(rides, "yyyymm", "left").join(flows, "yyyymm", "left").fillna(0)
+
+
+def _origin(file_order: Sequence[str]) -> Column:
+    return F.concat_ws("/", *file_order)
+
+
+def _doubtful_codes(rows: DataFrame, stations: DataFrame, delivery: str) -> DataFrame:
+    """The few codes of the rows that no station has, or that are used before the delivery that they are ``known_from``.
+
+    A placeholder that records the ``delivery`` which named it counts only from there on. So a stream
+    judges an archive alike whether or not later ones share its batch.
+    """
+    uses = rows.select(F.explode(F.array(*STATION_CODES)).alias("short_name"), delivery).dropna()
+    since = F.col(delivery) if delivery in stations.columns else F.lit(None).cast(rows.schema[delivery].dataType)
+    known = stations.select("short_name", "station_id", since.alias("known_from"))
+    codes = uses.groupBy("short_name").agg(F.min(delivery).alias("first_use")).join(known, "short_name", "left")
+    doubtful = codes.where("station_id IS NULL OR first_use < known_from")
+    return doubtful.select("short_name", "known_from", F.lit(True).alias("doubt"))

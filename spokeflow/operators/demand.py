@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
+from spokeflow.partitioning import DayFilter
 
 
 def ride_ends(trips: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -46,6 +47,11 @@ def hourly_demand(
     return with_station_id(per_hour(ride_ends(trips, start, end)), stations)
 
 
+def hourly_demand_on(trips: DataFrame, stations: DataFrame, days: DayFilter) -> DataFrame:
+    """The hourly demand of some days. ``trips`` needs only the rides that start or end on one of them."""
+    return with_station_id(per_hour(ride_ends(trips).where(days(F.col("date")))), stations)
+
+
 def station_key(rows: DataFrame) -> str:
     """Which of a station's two identifiers the rows carry."""
     return "station_id" if "station_id" in rows.columns else "short_name"
@@ -71,5 +77,19 @@ def seasonal_means(hourly: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_totals(hourly: DataFrame) -> DataFrame:
+    """Per month, station and hour of the week: the active hours and their summed net flow. Months add up."""
+    month, day_of_week = clock.month_label("date").alias("yyyymm"), F.weekday("date").alias("day_of_week")
+    return hourly.groupBy(month, "station_id", day_of_week, "hour").agg(
+        F.count("*").alias("observed_hours"), F.sum("net_flow").alias("total_net_flow")
+    )
+
+
+def merged_means(totals: DataFrame) -> DataFrame:
+    """The means of :func:`seasonal_means`, from :func:`seasonal_totals`."""
+    mean = F.sum("total_net_flow") / F.sum("observed_hours")
+    return totals.groupBy("station_id", "day_of_week", "hour").agg(mean.alias("hist_avg_hour_dow"))
+
+
 def _end(code: str, time: str, departures: int) -> Column:
     return F.struct(F.col(code).alias("short_name"), F.col(time).alias("at"), F.lit(departures).alias("departures"))

@@ -14,7 +14,6 @@ from spokeflow.functions import clock
 from spokeflow.operators import current, readings
 from spokeflow.operators.demand import net_flow_series
 from spokeflow.operators.demand_features import BASELINE, TARGET
-from spokeflow.schemas import PREDICTIONS
 
 STATION_HOUR = ["station_id", "target_ts"]
 
@@ -51,30 +50,27 @@ def backtest_metrics(backtest: DataFrame) -> DataFrame:
 
 
 def predicted_vs_actual(predictions: DataFrame, hourly: DataFrame, as_of: datetime) -> DataFrame:
-    """The served version's past predictions, each beside its hour's real net flow or null."""
-    actuals = _actuals(hourly, predictions.select("target_ts"))
-    paired = current.backtests(predictions, as_of).join(actuals, STATION_HOUR, "left")
+    """One version's past predictions, each beside its hour's real net flow or null."""
+    paired = current.backtests(predictions, as_of).join(_actuals(hourly), STATION_HOUR, "left")
     return paired.select(*STATION_HOUR, "model_version", "predicted_value", TARGET)
 
 
 def errors_by_version(predictions: DataFrame, hourly: DataFrame) -> DataFrame:
     """The pooled errors of every stored forecast version."""
     return (
-        predictions.join(_actuals(hourly, predictions.select("target_ts")), STATION_HOUR, "left")
+        predictions.join(_actuals(hourly), STATION_HOUR, "left")
         .groupBy("model_version")
         .agg(F.count("*").alias("predictions"), F.count(TARGET).alias("scored"), *_all_errors("predicted_value"))
     )
 
 
 def errors_by_station(predictions: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Per station, the served version's error beside that of repeating the same hour of last week."""
+    """Per station, one version's error beside that of repeating the same hour of last week."""
     week = clock.HOURS_PER_WEEK
     a_week_before = Window.partitionBy("station_id").orderBy(clock.epoch_hour("target_ts")).rangeBetween(-week, -week)
-    actuals = _actuals(hourly, predictions.select("target_ts"), margin_days=7)
-    actuals = actuals.withColumn("last_week", F.max(TARGET).over(a_week_before))
+    actuals = _actuals(hourly).withColumn("last_week", F.max(TARGET).over(a_week_before))
     return (
-        current.served_rows(predictions, PREDICTIONS)
-        .join(actuals.where(F.col("last_week").isNotNull()), STATION_HOUR)
+        predictions.join(actuals.where(F.col("last_week").isNotNull()), STATION_HOUR)
         .groupBy("station_id")
         .agg(
             F.count("*").alias("scored"),
@@ -88,7 +84,7 @@ def proxy_gaps(snapshots: DataFrame, hourly: DataFrame) -> DataFrame:
     """Per station, how far the flow seen in snapshots (used live) is from that in rides (used in training)."""
     proxies = readings.flow_proxy(snapshots).dropna(subset=["flow_proxy"]).withColumnRenamed("hour_ts", "target_ts")
     return (
-        proxies.join(_actuals(hourly, snapshots.select("ts"), margin_days=1), STATION_HOUR)
+        proxies.join(_actuals(hourly), STATION_HOUR)
         .groupBy("station_id")
         .agg(
             F.count("*").alias("paired_hours"),
@@ -98,16 +94,8 @@ def proxy_gaps(snapshots: DataFrame, hourly: DataFrame) -> DataFrame:
     )
 
 
-def _actuals(hourly: DataFrame, times: DataFrame, margin_days: int = 0) -> DataFrame:
-    """The net flow on the days spanned by a column of ``times``.
-
-    Those are few of the days on record, and the bounds drop the others before any ride is shuffled.
-    """
-    day = clock.utc_date(times.columns[0])
-    bounds = F.struct((F.min(day) - margin_days).alias("first"), (F.max(day) + margin_days).alias("last"))
-    span = times.agg(bounds).scalar()
-    spanned = hourly.where(F.col("date").between(span["first"], span["last"]))
-    return net_flow_series(spanned).withColumnRenamed("ts", "target_ts")
+def _actuals(hourly: DataFrame) -> DataFrame:
+    return net_flow_series(hourly).withColumnRenamed("ts", "target_ts")
 
 
 def _error(forecast: str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
+from spokeflow.operators.demand import seasonal_means
 from spokeflow.operators.demand_features import INPUTS, LAGS
 from spokeflow.operators.readings import TOLERANCE, near_probes, nearest_reading
 from spokeflow.partitioning import Period
@@ -27,10 +28,14 @@ HOUR_OF_WEEK = ["day_of_week", "hour"]
 
 def live_features(stations: DataFrame, snapshots: DataFrame, hourly: DataFrame, as_of: datetime) -> DataFrame:
     """One row per station with a known capacity, for the first full hour after ``as_of``."""
+    return features_from_means(stations, snapshots, seasonal_means(hourly), as_of)
+
+
+def features_from_means(stations: DataFrame, snapshots: DataFrame, means: DataFrame, as_of: datetime) -> DataFrame:
+    """Like :func:`live_features`, where the seasonal means are at hand."""
     target = coming_hour(as_of)
-    same_hour = hourly.where((F.col("hour") == target.hour) & (F.weekday("date") == target.weekday()))
-    means = same_hour.groupBy("station_id").agg(F.avg("net_flow").alias("hist_avg_hour_dow"))
-    requests = _every_station(stations, [as_of]).join(means, "station_id", "left")
+    same_hour = means.where((F.col("hour") == target.hour) & (F.col("day_of_week") == target.weekday()))
+    requests = _every_station(stations, [as_of]).join(same_hour.drop(*HOUR_OF_WEEK), "station_id", "left")
     pairs = near_probes(_in_reach(snapshots, as_of, as_of), _shared_probes(stations.sparkSession, [as_of]))
     return _with_lags(requests, pairs).select("station_id", "target_ts", *INPUTS)
 

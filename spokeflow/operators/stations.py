@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions import rules
 from spokeflow.operators import keyed
+from spokeflow.operators.claims import outrun
 from spokeflow.periods import as_utc
 from spokeflow.schemas import CODE_OWNERS, STATIONS
+from spokeflow.storage.scratch import stage
 
 FEED_FIELDS = ("short_name", "name", "lat", "lon", "capacity")
 
@@ -47,7 +49,10 @@ def with_former_codes(stations: DataFrame, former: DataFrame) -> DataFrame:
 
 
 def used_codes(records: DataFrame, file_order: Sequence[str]) -> DataFrame:
-    """Every short code in ride records, with its first name if it has one: by file, starts before ends, then row."""
+    """Every short code in ride records, with its first name if it has one: by file, starts before ends, then row.
+
+    The first column of ``file_order`` tells where that name was found.
+    """
 
     def side(prefix: str, rank: int) -> Column:
         code, name = F.col(f"{prefix}_station_id"), F.col(f"{prefix}_station_name")
@@ -59,8 +64,8 @@ def used_codes(records: DataFrame, file_order: Sequence[str]) -> DataFrame:
         .groupBy("short_name", "name", *file_order, "side")
         .agg(F.min("row_no").alias("row_no"))
     )
-    order = F.struct(F.isnull("name"), *file_order, "side", "row_no")
-    return first_rows.groupBy("short_name").agg(F.min_by("name", order).alias("name"))
+    order = [F.isnull("name"), *file_order, "side", "row_no"]
+    return keyed.first_per_key(first_rows, ["short_name"], order, ["short_name", "name", file_order[0]])
 
 
 def placeholders(codes: DataFrame, stations: DataFrame, as_of: datetime) -> DataFrame:
@@ -70,10 +75,32 @@ def placeholders(codes: DataFrame, stations: DataFrame, as_of: datetime) -> Data
     """
     unknown = codes.join(stations, "short_name", "left_anti").select(
         rules.placeholder_id("short_name").alias("station_id"),
-        "short_name",
-        "name",
+        *codes.columns,
         *[F.lit(None).cast(STATIONS.columns[name]).alias(name) for name in ("lat", "lon", "capacity")],
         *[F.lit(as_utc(as_of)).alias(name) for name in ("first_seen", "last_seen")],
     )
     checked = unknown.join(stations.select("station_id", F.lit("id taken").alias("reason")), "station_id", "left")
     return checked.withColumn("reason", F.when(F.isnull("name"), "never named").otherwise(F.col("reason")))
+
+
+def placeholder_claims(information: DataFrame, stations: DataFrame) -> DataFrame:
+    """The first listing of each new station with a placeholder's code, as the row that would take its place.
+
+    In the order of the listings, a claim wins unless an earlier winner has its code or its id.
+    ``reason`` tells which, and is null for winners.
+    """
+    stand_ins = stations.where(F.col("station_id") == rules.placeholder_id("short_name"))
+    stand_ins = stand_ins.select("short_name", "first_seen", F.col("station_id").alias("replaced_id"))
+    real = information.where(~F.col("station_id").startswith(rules.placeholder_id(F.lit(""))))
+    # Listings repeat with every poll, and are reduced to the first before they meet the stations.
+    first = keyed.first_per_key(real, ["short_name", "station_id"], ["poll_id", "position"])
+    new = first.join(stand_ins, "short_name").join(stations, "station_id", "left_anti")
+    claims = stage(new.withColumns({"request": F.struct("poll_id", "position"), "last_seen": F.col("polled_at")}))
+
+    both = "stack(2, 'code ' || short_name, station_id, 'id ' || station_id, short_name) AS (thing, holder)"
+    judged = claims.join(outrun(claims.selectExpr("request", both)).withColumn("lost", F.lit(True)), "request", "left")
+    winners = judged.where(F.isnull("lost")).select("short_name", F.col("request").alias("winner"))
+    reason = F.when(F.col("winner") < F.col("request"), "code taken").when(F.col("lost"), "id taken")
+    return judged.join(winners, "short_name", "left").select(
+        *STATIONS.columns, "replaced_id", "poll_id", reason.alias("reason")
+    )

@@ -1,4 +1,7 @@
-"""The data behind the operations dashboard. Every view covers all stations; filter it to show one."""
+"""The data behind the operations dashboard. Every view covers all stations; filter it to show one.
+
+``flags``, ``clusters`` and ``predictions`` are the rows of the served version, unless a view says otherwise.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions import rules
 from spokeflow.operators import current, ranking
+from spokeflow.periods import as_utc, coming_hour
 from spokeflow.schemas import CLUSTERING_MODEL, FORECAST_MODEL, SILHOUETTE_METRIC
 
 # Where the map is centred when it shows no station: latitude, longitude.
@@ -36,7 +40,7 @@ def station_overview(
 
     Choosing ``labels`` keeps those usage groups, and the stations that have none.
     """
-    risks = current.latest_flags(flags).select("station_id", "risk_type", "severity_score")
+    risks = current.newest_flags(flags).select("station_id", "risk_type", "severity_score")
     with_state = mapped_stations(stations).join(current.latest_status(snapshots), "station_id", "left")
     overview = _with_label(with_state.join(risks, "station_id", "left"), clusters)
     if labels is not None:
@@ -52,7 +56,7 @@ def rebalancing_priority(
     risk_types: Collection[str] = rules.RISK_TYPES,
 ) -> DataFrame:
     """All stations whose latest flag is of a chosen type, numbered from the most severe."""
-    flagged = current.latest_flags(flags).where(F.col("risk_type").isin(list(risk_types)))
+    flagged = current.newest_flags(flags).where(F.col("risk_type").isin(list(risk_types)))
     stock = current.latest_status(snapshots).select("station_id", *STOCK)
     in_context = flagged.join(mapped_stations(stations), "station_id", "left").join(stock, "station_id", "left")
     listed = _with_label(in_context, clusters).select(
@@ -68,6 +72,31 @@ def rebalancing_priority(
     return ranking.number_all(listed, [F.desc("severity_score"), "station_id"], "priority")
 
 
+def stock_risk(stations: DataFrame, snapshots: DataFrame, predictions: DataFrame, as_of: datetime) -> DataFrame:
+    """The stations with a forecast for the coming hour and a report by ``as_of``, numbered from the least headroom.
+
+    A positive forecast takes bicycles away and frees docks. ``headroom`` is what is then left of the
+    scarcer of the two; below 0 it is a shortfall.
+    """
+    forecasts = predictions.where(F.col("target_ts") == coming_hour(as_of))
+    stock = current.latest_status(snapshots.where(F.col("ts") <= as_utc(as_of)))
+    bikes, docks = F.col(STOCK[0]) - F.col("predicted_value"), F.col(STOCK[1]) + F.col("predicted_value")
+    known = forecasts.join(stations, "station_id").join(stock, "station_id")
+    projected = known.select(
+        "station_id",
+        "name",
+        "target_ts",
+        F.col("ts").alias("reported_at"),
+        *STOCK,
+        "predicted_value",
+        bikes.alias("projected_bikes"),
+        docks.alias("projected_docks"),
+        F.least(bikes, docks).alias("headroom"),
+        F.when(bikes < docks, rules.STOCKOUT).otherwise(rules.OVERFLOW).alias("risk_type"),
+    )
+    return ranking.number_all(projected, ["headroom", "station_id"], "priority")
+
+
 def station_detail(
     stations: DataFrame, snapshots: DataFrame, clusters: DataFrame, predictions: DataFrame, as_of: datetime
 ) -> DataFrame:
@@ -104,7 +133,7 @@ def model_run_history(runs: DataFrame) -> DataFrame:
 
 def cluster_usage_profile(summary: DataFrame, clusters: DataFrame) -> DataFrame:
     """The usage summary of each station that has a usage group."""
-    labels = current.latest_clusters(clusters).select("station_id", "cluster_label")
+    labels = clusters.select("station_id", "cluster_label")
     return labels.join(summary, "station_id")
 
 
@@ -131,8 +160,8 @@ def network_centroid(stations: DataFrame, clusters: DataFrame, labels: Sequence[
 def facet_values(stations: DataFrame, clusters: DataFrame, flags: DataFrame, runs: DataFrame) -> DataFrame:
     """The sorted choices of the dashboard's three filters."""
     sources = {
-        "cluster_label": current.latest_clusters(clusters).join(mapped_stations(stations), "station_id", "left_semi"),
-        "risk_type": current.latest_flags(flags),
+        "cluster_label": clusters.join(mapped_stations(stations), "station_id", "left_semi"),
+        "risk_type": current.newest_flags(flags),
         "metric_name": runs.where(F.col("model_name") == FORECAST_MODEL),
     }
     values = [rows.select(F.lit(facet).alias("facet"), F.col(facet).alias("value")) for facet, rows in sources.items()]
@@ -141,4 +170,4 @@ def facet_values(stations: DataFrame, clusters: DataFrame, flags: DataFrame, run
 
 
 def _with_label(rows: DataFrame, clusters: DataFrame) -> DataFrame:
-    return rows.join(current.latest_clusters(clusters).select("station_id", "cluster_label"), "station_id", "left")
+    return rows.join(clusters.select("station_id", "cluster_label"), "station_id", "left")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
@@ -16,10 +16,13 @@ from spokeflow.functions import clock
 # From a start up to, not including, an end. None leaves that side open.
 Period = tuple[datetime | None, datetime | None]
 
+# Tells whether a UTC date is wanted. It may ask a subquery, which then prunes partitions as the query runs.
+DayFilter = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class TimeColumn:
-    """A partition column that holds the UTC day, week or month in which a row's ``instant`` lies."""
+    """A partition column that holds the UTC day or week in which a row's ``instant`` lies."""
 
     name: str
     kind: str
@@ -36,21 +39,20 @@ class TimeColumn:
         return condition
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Partitioning:
-    """A table's folders are named after its model version, its ``times``, or both.
+    """A table's folders are named after some of its ``own`` columns, its ``times``, or both.
 
     A table with neither has one partition, so that every table is replaced in the same way.
     """
 
     times: tuple[TimeColumn, ...] = ()
-    by_version: bool = False
+    own: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> dict[str, str]:
         """The partition columns and their types."""
-        version = {"model_version": "string"} if self.by_version else {}
-        return version | {time.name: time.kind for time in self.times} or {"part": "string"}
+        return dict(self.own) | {time.name: time.kind for time in self.times} or {"part": "string"}
 
     def derived(self) -> dict[str, Column]:
         """The values of the partition columns that rows do not have themselves."""
@@ -62,6 +64,11 @@ class Partitioning:
         """Whether a partition can hold a row with a time in the period."""
         return reduce(or_, [time.overlaps(*period) for time in self.times] or [F.lit(True)])
 
+    def on_days(self, wanted: DayFilter) -> Column:
+        """Whether a partition can hold a row with a time on a wanted day."""
+        days = [wanted(F.col(time.name)) if time.label is clock.utc_date else F.lit(True) for time in self.times]
+        return reduce(or_, days or [F.lit(True)])
+
 
 def day_of(ts: str, name: str) -> TimeColumn:
     """The UTC date of a timestamp column."""
@@ -71,11 +78,3 @@ def day_of(ts: str, name: str) -> TimeColumn:
 def week_of(ts: str, name: str) -> TimeColumn:
     """The Monday of the UTC week of a timestamp column."""
     return TimeColumn(name, "date", lambda instant: F.trunc(clock.utc_date(instant), "week"), lambda: F.col(ts))
-
-
-def month_of(ts: str, name: str) -> TimeColumn:
-    """The UTC month of a timestamp column, as YYYYMM."""
-    return TimeColumn(name, "string", clock.utc_month, lambda: F.col(ts))
-
-
-MONTH_OF_HOUR = TimeColumn("month", "string", clock.utc_month, clock.hour_start)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,16 @@ from spokeflow.functions.constants import constant
 from spokeflow.operators import deliveries, stations
 from spokeflow.periods import MonthRange, as_utc
 from spokeflow.plans.hourly import rebuild_hourly
-from spokeflow.schemas import LEDGER, REJECTED_ARCHIVES, REJECTED_FILES, REJECTED_RIDES, STATIONS, TRIPS, UNPLACED_CODES
+from spokeflow.schemas import (
+    ARCHIVE_LOADS,
+    LEDGER,
+    REJECTED_ARCHIVES,
+    REJECTED_FILES,
+    REJECTED_RIDES,
+    STATIONS,
+    TRIPS,
+    UNPLACED_CODES,
+)
 from spokeflow.session import one_row, run_together
 from spokeflow.sources import archives as zips
 from spokeflow.sources import ride_files
@@ -24,6 +33,10 @@ from spokeflow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The two loaders of archives, and the order in which each takes the files.
+BACKFILL, STREAM = "backfill", "stream"
+FILE_ORDERS = {BACKFILL: deliveries.ARCHIVE_ORDER, STREAM: deliveries.LANDING_ORDER}
+
 
 def backfill(
     warehouse: Warehouse,
@@ -31,9 +44,13 @@ def backfill(
     as_of: datetime,
     lookback_months: int = deliveries.LOOKBACK_MONTHS,
     time_zone: str = "UTC",
+    guarded: bool = False,
 ) -> dict[str, int]:
-    """Load the missing months and rebuild their hourly demand. Returns the records read per month."""
-    records_read = load_missing_months(warehouse, archives, as_of, lookback_months, time_zone)
+    """Load the missing months and rebuild their hourly demand. Returns the records read per month.
+
+    If ``guarded``, no ride that names an unknown station is stored; see :func:`store_archives`.
+    """
+    records_read = load_missing_months(warehouse, archives, as_of, lookback_months, time_zone, guarded)
     finish_months(warehouse, records_read, as_of)
     return records_read
 
@@ -44,6 +61,7 @@ def load_missing_months(
     as_of: datetime,
     lookback_months: int = deliveries.LOOKBACK_MONTHS,
     time_zone: str = "UTC",
+    guarded: bool = False,
 ) -> dict[str, int]:
     """First half of a backfill: store placeholders and rides. A month with a refused archive is left for later."""
     plan = deliveries.month_plan(archives, warehouse.read(LEDGER), as_of, lookback_months)
@@ -51,12 +69,27 @@ def load_missing_months(
     if not missing:
         return {}
     with scratch_scope():
-        verdicts, records = zips.unpack(zips.of_months(archives, missing), time_zone)
-        months = sorted(missing - quarantine_archives(warehouse, verdicts))
-        records = records.where(F.col("yyyymm").isin(months))
-        add_placeholders(warehouse, records, deliveries.ARCHIVE_ORDER, as_of)
-        add_rides(warehouse, records, deliveries.ARCHIVE_ORDER)
-        return dict.fromkeys(months, 0) | dict(records.groupBy("yyyymm").count().collect())
+        unpacked = zips.unpack(zips.of_months(archives, missing), time_zone)
+        months = sorted(missing - quarantine_archives(warehouse, unpacked.verdicts))
+        loaded = zips.Unpacked(*(rows.where(F.col("yyyymm").isin(months)) for rows in unpacked))
+        store_archives(warehouse, BACKFILL, loaded, as_of, guarded)
+        return dict.fromkeys(months, 0) | dict(loaded.records.groupBy("yyyymm").count().collect())
+
+
+def store_archives(warehouse: Warehouse, loader: str, unpacked: zips.Unpacked, as_of: datetime, guarded: bool) -> None:
+    """Store the placeholders and then the new rides of the valid archives.
+
+    If ``guarded``, a record with a code that no station has is set aside like an incomplete one, and
+    each archive's records are counted by outcome in the table of archive loads.
+    """
+    order = FILE_ORDERS[loader]
+    add_placeholders(warehouse, unpacked.records, order, as_of)
+    if not guarded:
+        add_rides(warehouse, unpacked.records, order)
+        return
+    with _judging(warehouse, unpacked.records, order) as judged:
+        counts = deliveries.outcomes_per_archive(judged, unpacked.verdicts.where("passed"))
+        warehouse.table(ARCHIVE_LOADS).insert_absent(counts.withColumn("loader", F.lit(loader)))
 
 
 def finish_months(warehouse: Warehouse, records_read: Mapping[str, int], as_of: datetime) -> None:
@@ -82,10 +115,10 @@ def quarantine_archives(warehouse: Warehouse, verdicts: DataFrame) -> set[str]:
 def read_ride_files(warehouse: Warehouse, folder: str, time_zone: str = "UTC") -> DataFrame:
     """The records of a folder of unpacked exports. Files without the exact header are recorded and left out."""
     odd = ride_files.inspect_files(warehouse.spark, folder)
-    if odd.refused:
-        refused = warehouse.spark.createDataFrame(pa.table({"path": odd.refused}))
+    refused = odd.where("refused")
+    if count := refused.count():
         warehouse.table(REJECTED_FILES).upsert(refused.withColumn("reason", F.lit(UNEXPECTED_COLUMNS)))
-        log.warning("refused %d files; see %s", len(odd.refused), REJECTED_FILES.name)
+        log.warning("refused %d files; see %s", count, REJECTED_FILES.name)
     return ride_files.read_records(warehouse.spark, folder, odd, time_zone)
 
 
@@ -116,19 +149,27 @@ def add_rides(warehouse: Warehouse, records: DataFrame, file_order: Sequence[str
 
 
 def load_guarded(warehouse: Warehouse, rows: DataFrame, as_of: datetime) -> DataFrame:
-    """Store only the delivered records that keep every integrity rule, and return all with their ``outcome``.
+    """Store only the delivered records that keep every integrity rule, and return all with their ``outcome``."""
+    add_placeholders(warehouse, rows, deliveries.FILE_ORDER, as_of)
+    with _judging(warehouse, rows, deliveries.FILE_ORDER) as judged:
+        return judged
 
-    Placeholders come first. Faulty records are set aside before any ride is stored, because a retry
-    may judge them to be duplicates by then.
+
+@contextmanager
+def _judging(warehouse: Warehouse, records: DataFrame, file_order: Sequence[str]) -> Iterator[DataFrame]:
+    """Give a block the records with their ``outcome``, and store the inserted ones after it.
+
+    Faulty records are set aside and the block runs before any ride is stored, because a retry would
+    find duplicates by then.
     """
-    add_placeholders(warehouse, rows, deliveries.FILE_ORDER, as_of)
-    trips, outcome = warehouse.table(TRIPS), F.col("outcome")
+    trips, rejected, outcome = warehouse.table(TRIPS), warehouse.table(REJECTED_RIDES), F.col("outcome")
     with trips.writing():
-        judged = stage(deliveries.with_outcomes(rows, trips.read(), warehouse.read(STATIONS)))
+        known = warehouse.table(STATIONS).read(provenance=True)
+        judged = stage(deliveries.with_outcomes(records, file_order, trips.read(), known, rejected.read()))
         broken_rule = F.when(outcome.isin(deliveries.NOT_NULL, deliveries.FOREIGN_KEY), outcome)
-        warehouse.table(REJECTED_RIDES).insert_absent(deliveries.set_aside(judged, deliveries.FILE_ORDER, broken_rule))
+        rejected.insert_absent(deliveries.set_aside(judged, file_order, broken_rule))
+        yield judged
         trips.append(judged.where(outcome == deliveries.INSERTED))
-    return judged
 
 
 def mark_loaded(warehouse: Warehouse, row_counts: DataFrame, as_of: datetime) -> None:

@@ -8,8 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.operators import current, demand, ranking
+from spokeflow.operators import demand, ranking
 from spokeflow.periods import as_utc
+from spokeflow.plans.versions import served_rows
 from spokeflow.schemas import ANOMALY_FLAGS, HOURLY_DEMAND, PREDICTIONS
 from spokeflow.storage.warehouse import Warehouse
 
@@ -21,7 +22,7 @@ def station_timeline(warehouse: Warehouse, station_id: str, as_of: datetime) ->
     files are sorted by station, so Parquet's statistics skip most rows of the others.
     """
     hours = demand.net_flow_series(warehouse.read(HOURLY_DEMAND))
-    forecasts = current.served_rows(warehouse.read(PREDICTIONS), PREDICTIONS)
+    forecasts = served_rows(warehouse.table(PREDICTIONS))
     forecasts = forecasts.withColumn("series", F.when(F.col("target_ts") > as_utc(as_of), "live").otherwise("backtest"))
     series = [
         hours.selectExpr("station_id", "'actual' AS series", "ts", "double(net_flow) AS value"),

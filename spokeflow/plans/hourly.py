@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions import clock
 from spokeflow.operators import demand
 from spokeflow.periods import MonthRange
 from spokeflow.schemas import HOURLY_DEMAND, STATIONS, TRIPS
-from spokeflow.storage.scratch import staged
 from spokeflow.storage.warehouse import Warehouse
 
 
@@ -21,8 +19,9 @@ def rebuild_hourly(warehouse: Warehouse, months: MonthRange | None = None) -> No
     Everything is computed if no months are given, or if the table does not exist yet.
     """
     table = warehouse.table(HOURLY_DEMAND)
-    start, end = (months.start, months.end) if months and table.exists() else (None, None)
-    table.overwrite(_from_rides(warehouse, start, end))
+    with table.writing():
+        start, end = (months.start, months.end) if months and table.exists() else (None, None)
+        table.overwrite(_from_rides(warehouse, start, end))
 
 
 def ensure_hourly(warehouse: Warehouse) -> None:
@@ -31,16 +30,22 @@ def ensure_hourly(warehouse: Warehouse) -> None:
         rebuild_hourly(warehouse)
 
 
-def recount_hours(warehouse: Warehouse, rides: DataFrame) -> None:
-    """Count again, from the stored rides, the station hours in which the given rides start or end."""
-    touched = demand.ride_ends(rides).select("short_name", "date", "hour").distinct()
-    months = [month for (month,) in touched.select(clock.month_label("date")).distinct().collect()]
-    if not months:
-        return
-    stored = warehouse.read(TRIPS, during=[MonthRange.spanning([month]).period for month in months])
-    counts = demand.per_hour(demand.ride_ends(stored)).join(touched, touched.columns, "left_semi")
-    with staged(demand.with_station_id(counts, warehouse.read(STATIONS))) as hours:
-        warehouse.table(HOURLY_DEMAND).upsert(hours)
+def recount_days(warehouse: Warehouse, rides: DataFrame) -> None:
+    """Count again, from the stored rides, the days on which the given rides start or end.
+
+    Rides and hours are both partitioned by day, so no other day is read or written. Nothing is added
+    to stored counts, which makes a repeat harmless.
+    """
+    days = [day for (day,) in demand.ride_ends(rides).select(F.unix_date("date")).distinct().collect()]
+
+    def touched(date: Column) -> Column:
+        return F.unix_date(date).isin(days)
+
+    if days:
+        table = warehouse.table(HOURLY_DEMAND)
+        with table.writing():
+            stored = warehouse.table(TRIPS).read(on_days=touched)
+            table.overwrite(demand.hourly_demand_on(stored, warehouse.read(STATIONS), touched))
 
 
 def hourly_rows(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
@@ -52,5 +57,5 @@ def hourly_rows(warehouse: Warehouse, since: datetime | None = None) -> DataFram
 
 
 def _from_rides(warehouse: Warehouse, start: datetime | None, end: datetime | None) -> DataFrame:
-    """Rides are partitioned by the months of both their ends, so pruning loses no late arrival."""
+    """Rides are partitioned by the days of both their ends, so pruning loses no late arrival."""
     return demand.hourly_demand(warehouse.read(TRIPS, during=[(start, end)]), warehouse.read(STATIONS), start, end)

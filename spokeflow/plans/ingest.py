@@ -6,23 +6,31 @@ that, so verdicts are the same however the polls are divided into runs or micro-
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions import clock
 from spokeflow.operators import gates, keyed, stations
 from spokeflow.schemas import CODE_OWNERS, POLL_LOG, REJECTED_INFORMATION, SNAPSHOTS, STATIONS
+from spokeflow.session import run_together
 from spokeflow.sources import feeds
 from spokeflow.storage.scratch import scratch_scope, stage
+from spokeflow.storage.table import FileLimits
 from spokeflow.storage.warehouse import Warehouse
 
 
-def ingest_polls(warehouse: Warehouse, polls: DataFrame) -> None:
-    """Apply polls in ``poll_id`` order. Rejected ones end up in the poll log, with their reason."""
+def ingest_polls(warehouse: Warehouse, polls: DataFrame, limits: FileLimits = FileLimits()) -> None:
+    """Apply polls in ``poll_id`` order. Rejected ones end up in the poll log, with their reason.
+
+    Every run adds files, so it ends by merging those of the days that have more small ones than ``limits`` allow.
+    """
     with scratch_scope():
-        ingest_parsed(warehouse, stage(feeds.parse_polls(feeds.distinct_polls(polls))))
+        ingest_parsed(warehouse, stage(feeds.parse_polls(feeds.distinct_polls(polls))), limits)
 
 
-def ingest_parsed(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+def ingest_parsed(warehouse: Warehouse, parsed: DataFrame, limits: FileLimits = FileLimits()) -> DataFrame:
     """Apply distinct, parsed and staged polls, and return the accepted ones.
 
     A verdict depends on the stations table, which loading changes. It is therefore logged before
@@ -40,6 +48,7 @@ def ingest_parsed(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     reports = feeds.station_status(accepted)
     first = keyed.first_per_key(reports, SNAPSHOTS.key, ["poll_id", "position"], list(SNAPSHOTS.stored_columns))
     warehouse.table(SNAPSHOTS).insert_absent(first)
+    run_together(warehouse.spark, [partial(warehouse.table(spec).compact, limits) for spec in (SNAPSHOTS, POLL_LOG)])
     return accepted
 
 
@@ -65,6 +74,20 @@ def accepted_polls(warehouse: Warehouse) -> DataFrame:
     return accepted.join(inserted, "poll_id", "left").fillna({"inserted": 0})
 
 
+def snapshot_days(warehouse: Warehouse, limits: FileLimits = FileLimits()) -> DataFrame:
+    """Per UTC date: what its snapshots hold, and in how many small files they lie."""
+    table = warehouse.table(SNAPSHOTS)
+    small_files = F.count_if(F.col("bytes") < limits.small_bytes).cast("int").alias("small_files")
+    days = table.read().groupBy(clock.utc_date("ts").alias("date"))
+    contents = days.agg(
+        F.count("*").alias("snapshots"),
+        F.count_distinct("station_id").alias("stations"),
+        F.sum("num_bikes_available").alias("bikes"),
+        F.sum("num_docks_available").alias("docks"),
+    )
+    return contents.join(table.files().groupBy(F.col("day").alias("date")).agg(small_files), "date")
+
+
 def _store_stations(warehouse: Warehouse, passing: DataFrame) -> None:
     """Codes are recorded before the stations table can lose them."""
     information = feeds.station_information(passing)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from spokeflow.errors import ModelNotFound
 from spokeflow.models.forecaster import Forecaster
-from spokeflow.operators.live_features import live_features, periods_in_reach
+from spokeflow.operators.live_features import features_from_means, periods_in_reach
 from spokeflow.periods import as_utc, coming_hour
-from spokeflow.plans.hourly import hourly_rows
+from spokeflow.plans import seasons, versions
 from spokeflow.plans.results import store_predictions
 from spokeflow.schemas import PREDICTIONS, SNAPSHOTS, STATIONS
 from spokeflow.storage.scratch import staged
@@ -35,21 +35,12 @@ def predict_live(warehouse: Warehouse, as_of: datetime, version: str | None = No
 
 def served_forecast_version(warehouse: Warehouse) -> str:
     """The version that last wrote a prediction."""
-    return last_forecast_write(warehouse)[0]
-
-
-def last_forecast_write(warehouse: Warehouse, likely_since: int | None = None) -> tuple[str, int]:
-    """That version, and when it wrote in epoch microseconds. With an earlier answer Parquet skips the older rows."""
-    predictions = warehouse.read(PREDICTIONS)
-    recent = [] if likely_since is None else [F.col("generated_at") >= F.timestamp_micros(F.lit(likely_since))]
-    for condition in [*recent, F.lit(True)]:
-        writes = predictions.where(condition).select(F.unix_micros("generated_at").alias("at"), "model_version")
-        if last := writes.agg(F.max(F.struct(*writes.columns))).first()[0]:
-            return last.model_version, last.at
+    if served := versions.served(warehouse.table(PREDICTIONS)):
+        return served.model_version
     raise ModelNotFound("no forecaster has written a prediction yet; train the models first")
 
 
 def live_inputs(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """The forecaster's inputs at ``as_of``. Only the days of snapshots that the three lags need are opened."""
+    """The forecaster's inputs at ``as_of``, from the seasonal totals and the days of snapshots that the lags need."""
     snapshots = warehouse.read(SNAPSHOTS, during=periods_in_reach(as_of, as_of))
-    return live_features(warehouse.read(STATIONS), snapshots, hourly_rows(warehouse), as_of)
+    return features_from_means(warehouse.read(STATIONS), snapshots, seasons.means_for(warehouse, as_of, as_of), as_of)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.functions.rules import RISK_TYPES
 from spokeflow.operators import current, evaluation, views
 from spokeflow.plans import history, hourly
+from spokeflow.plans.versions import read_served, served_summary
 from spokeflow.queries import DEFAULT_AS_OF, DEFAULT_STATION
-from spokeflow.queries.demand import hourly_station_demand
+from spokeflow.queries.inputs import demand_on_days_of
 from spokeflow.queries.usage import usage_summary
 from spokeflow.schemas import (
     ANOMALY_FLAGS,
@@ -39,27 +41,27 @@ def latest_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's newest risk flag in the served version."""
-    return current.latest_flags(read_table(spark, folder, ANOMALY_FLAGS))
+    return current.newest_flags(read_served(spark, folder, ANOMALY_FLAGS))
 
 
 def latest_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's usage group in the served version."""
-    return current.latest_clusters(read_table(spark, folder, STATION_CLUSTERS))
+    return read_served(spark, folder, STATION_CLUSTERS).drop("computed_at")
 
 
 def latest_predictions(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """All forecasts of the served version, marked as live or backtest."""
-    return current.latest_predictions(read_table(spark, folder, PREDICTIONS), as_of)
+    return current.latest_predictions(read_served(spark, folder, PREDICTIONS), as_of)
 
 
 def next_hour_forecast(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The headline forecast of every station that has a live one."""
-    return current.next_forecasts(read_table(spark, folder, PREDICTIONS), as_of)
+    return current.next_forecasts(read_served(spark, folder, PREDICTIONS), as_of)
 
 
 def latest_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The model version that each result table serves."""
-    return current.served_versions({spec: read_table(spark, folder, spec) for spec in current.RECENCY})
+    return reduce(DataFrame.union, [served_summary(spark, folder, spec) for spec in current.RECENCY])
 
 
 def station_overview(spark: SparkSession, folder: str, labels: Collection[str] | None = None) -> DataFrame:
@@ -73,6 +75,11 @@ def rebalancing_priority(spark: SparkSession, folder: str, risk_types: Collectio
     return views.rebalancing_priority(*tables, risk_types)
 
 
+def next_hour_stock_risk(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The stations in the order of how near to empty or full the live forecast will take their current stock."""
+    return views.stock_risk(*_read(spark, folder, STATIONS, SNAPSHOTS, PREDICTIONS), as_of)
+
+
 def station_detail(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """For every station name: current stock, usage group and live forecast."""
     return views.station_detail(*_read(spark, folder, STATIONS, SNAPSHOTS, STATION_CLUSTERS, PREDICTIONS), as_of)
@@ -105,7 +112,7 @@ def model_run_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_usage_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each grouped station's daily usage, to see whether the archetypes make sense."""
-    clusters = read_table(spark, folder, STATION_CLUSTERS)
+    clusters = read_served(spark, folder, STATION_CLUSTERS)
     return views.cluster_usage_profile(usage_summary(spark, folder), clusters)
 
 
@@ -126,19 +133,24 @@ def facet_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def predicted_vs_actual(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The served version's past forecasts beside what really happened."""
-    predictions = read_table(spark, folder, PREDICTIONS)
-    return evaluation.predicted_vs_actual(predictions, hourly_station_demand(spark, folder), as_of)
+    predictions = read_served(spark, folder, PREDICTIONS)
+    demand = demand_on_days_of(current.backtests(predictions, as_of).select("target_ts"), folder)
+    return evaluation.predicted_vs_actual(predictions, demand, as_of)
 
 
 def forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The errors of every stored forecast version."""
-    return evaluation.errors_by_version(read_table(spark, folder, PREDICTIONS), hourly_station_demand(spark, folder))
+    predictions = read_table(spark, folder, PREDICTIONS)
+    return evaluation.errors_by_version(predictions, demand_on_days_of(predictions.select("target_ts"), folder))
 
 
 def station_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Where the served forecaster does better or worse than repeating last week."""
-    return evaluation.errors_by_station(read_table(spark, folder, PREDICTIONS), hourly_station_demand(spark, folder))
+    predictions = read_served(spark, folder, PREDICTIONS)
+    demand = demand_on_days_of(predictions.select("target_ts"), folder, shifts=(-7, 0))
+    return evaluation.errors_by_station(predictions, demand)
 
 
 def _read(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
-    return [read_table(spark, folder, spec) for spec in specs]
+    """The tables, and of those with versions only the served one."""
+    return [(read_served if spec in current.RECENCY else read_table)(spark, folder, spec) for spec in specs]

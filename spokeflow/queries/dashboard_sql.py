@@ -162,3 +162,21 @@ JOIN hourly h ON h.station_id = p.station_id AND h.ts = p.target_ts
 JOIN hourly w ON w.station_id = p.station_id AND w.ts = p.target_ts - INTERVAL 168 HOUR
 GROUP BY p.station_id
 """
+
+NEXT_HOUR_STOCK_RISK = f"""
+WITH {SERVED_PREDICTIONS},
+stock AS (
+    SELECT * FROM station_status_snapshots WHERE ts <= {AS_OF}
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY ts DESC) = 1
+),
+projected AS (
+    SELECT station_id, name, target_ts, ts AS reported_at, num_bikes_available, num_docks_available, predicted_value,
+        num_bikes_available - predicted_value AS projected_bikes,
+        num_docks_available + predicted_value AS projected_docks,
+        least(projected_bikes, projected_docks) AS headroom,
+        if(projected_bikes < projected_docks, 'stockout', 'overflow') AS risk_type
+    FROM stations JOIN served_predictions USING (station_id) JOIN stock USING (station_id)
+    WHERE target_ts = date_trunc('hour', {AS_OF}) + INTERVAL 1 HOUR
+)
+SELECT row_number() OVER (ORDER BY headroom, station_id) AS priority, * FROM projected
+"""

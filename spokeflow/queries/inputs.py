@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokeflow.functions import clock
 from spokeflow.operators import demand
 from spokeflow.schemas import STATIONS, TRIPS
 from spokeflow.storage.warehouse import read_table
@@ -21,6 +25,19 @@ def hourly_rows(spark: SparkSession, folder: str, since: datetime | None = None)
     return demand.per_hour(ride_counts(spark, folder, since))
 
 
+def demand_on_days_of(times: DataFrame, folder: str, shifts: Sequence[int] = (0,)) -> DataFrame:
+    """Hourly demand on the UTC days of a single column of ``times``, each moved by each of ``shifts``.
+
+    Those are few of the days on record. They enter the plan as a subquery, by whose result a
+    warehouse prunes the rides' partitions. Other rides are dropped before anything is shuffled.
+    """
+    spark, day = times.sparkSession, clock.utc_date(times.columns[0])
+    days = times.select(F.explode(F.array(*[day + shift for shift in shifts]))).agg(F.collect_set("col"))
+    wanted = partial(F.array_contains, days.scalar())
+    trips = read_table(spark, folder, TRIPS, on_days=wanted)
+    return demand.hourly_demand_on(trips, read_table(spark, folder, STATIONS), wanted)
+
+
 def identified(rows: DataFrame, folder: str) -> DataFrame:
     """A summary of either of the above, keyed by ``station_id``."""
     return demand.with_station_id(rows, read_table(rows.sparkSession, folder, STATIONS))

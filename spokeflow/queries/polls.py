@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators import gates
 from spokeflow.operators.stations import with_former_codes
-from spokeflow.plans import ingest
-from spokeflow.schemas import CODE_OWNERS, FEED_POLLS, SNAPSHOTS, STATIONS
+from spokeflow.plans import hourly, ingest, placeholders
+from spokeflow.schemas import CODE_OWNERS, FEED_POLLS, HOURLY_DEMAND, SNAPSHOTS, STATIONS, TRIPS
 from spokeflow.sources import feeds
 from spokeflow.storage.scratch import stage
 from spokeflow.storage.warehouse import Warehouse, read_table
@@ -61,6 +61,15 @@ def append_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.accepted_polls(_ingested(spark, folder))
 
 
+def merge_placeholder_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The stations, with the size of their history, after live ones have replaced the placeholders of their codes."""
+    warehouse = Warehouse.working_copy(spark, folder, TRIPS)
+    warehouse.start_from(folder, {STATIONS, *placeholders.HISTORY} - {HOURLY_DEMAND})
+    hourly.rebuild_hourly(warehouse)
+    placeholders.merge_placeholders(warehouse, read_table(spark, folder, FEED_POLLS))
+    return placeholders.stations_with_history(warehouse)
+
+
 def _code_owners(spark: SparkSession, folder: str) -> DataFrame:
     return with_former_codes(read_table(spark, folder, STATIONS), Warehouse(spark, folder).read(CODE_OWNERS))
 

@@ -1,5 +1,7 @@
 """The poll queries in plain DuckDB SQL."""
 
+from spokeflow.queries.demand_sql import HOURLY_STATION_DEMAND
+
 ENTRIES = """
 polls AS MATERIALIZED (
     SELECT poll_id, feed_name, polled_at,
@@ -182,3 +184,42 @@ WITH {INGEST}
 SELECT poll_id, feed_name, offered, (SELECT count(*) FROM added_snapshots a WHERE a.poll_id = v.poll_id) AS inserted
 FROM verdicts v WHERE reason IS NULL
 """
+
+_HISTORY_KEYS = {
+    "hourly_rows": (f"({HOURLY_STATION_DEMAND})", "date, hour"),
+    "snapshot_rows": ("station_status_snapshots", "ts"),
+    "prediction_rows": ("model_predictions", "target_ts, model_version"),
+    "flag_rows": ("anomaly_flags", "ts, risk_type, model_version"),
+    "cluster_rows": ("station_clusters", "model_version"),
+}
+_HISTORY_COUNTS = ", ".join(
+    f"(SELECT count(DISTINCT ({key})) FROM {table} h WHERE h.station_id IN (s.station_id, s.replaced_id)) AS {name}"
+    for name, (table, key) in _HISTORY_KEYS.items()
+)
+
+MERGE_PLACEHOLDER_STATIONS = f"""
+WITH RECURSIVE claims AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY poll_id, position) AS number, * FROM (
+        SELECT i.*, s.first_seen, s.station_id AS replaced_id
+        FROM ({READ_STATION_INFORMATION}) i JOIN stations s USING (short_name)
+        WHERE s.station_id = 'legacy:' || short_name AND NOT starts_with(i.station_id, 'legacy:')
+            AND i.station_id NOT IN (SELECT station_id FROM stations)
+        QUALIFY row_number() OVER (PARTITION BY short_name, i.station_id ORDER BY poll_id, position) = 1
+    )
+),
+walk(step, codes, ids, won) AS (
+    SELECT 0::BIGINT, []::VARCHAR[], []::VARCHAR[], false
+    UNION ALL
+    SELECT number, if(free, codes || [short_name], codes), if(free, ids || [station_id], ids), free FROM (
+        SELECT *, NOT list_contains(codes, short_name) AND NOT list_contains(ids, station_id) AS free
+        FROM walk JOIN claims ON number = step + 1
+    )
+),
+winners AS (SELECT claims.* FROM claims JOIN walk ON number = step WHERE won),
+merged AS (
+    SELECT station_id, short_name, name, lat, lon, capacity, first_seen, polled_at AS last_seen, replaced_id
+    FROM winners
+    UNION ALL SELECT *, NULL FROM stations WHERE station_id NOT IN (SELECT replaced_id FROM winners)
+)
+SELECT *, {_HISTORY_COUNTS} FROM merged s
+"""

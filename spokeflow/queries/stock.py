@@ -11,6 +11,7 @@ from spokeflow.operators import live_features as live
 from spokeflow.operators.snapshot_features import recent_period, recent_snapshots, snapshot_features
 from spokeflow.queries import DEFAULT_AS_OF
 from spokeflow.queries.demand import hourly_station_demand
+from spokeflow.queries.inputs import demand_on_days_of
 from spokeflow.schemas import SNAPSHOTS, STATIONS
 from spokeflow.storage.warehouse import read_table
 
@@ -27,7 +28,8 @@ def flow_proxy(spark: SparkSession, folder: str) -> DataFrame:
 
 def proxy_vs_trip_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Per station, the gap between that estimate and the net flow of the rides."""
-    return evaluation.proxy_gaps(read_table(spark, folder, SNAPSHOTS), hourly_station_demand(spark, folder))
+    snapshots = read_table(spark, folder, SNAPSHOTS)
+    return evaluation.proxy_gaps(snapshots, demand_on_days_of(snapshots.select("ts"), folder, shifts=(-1, 0, 1)))
 
 
 def live_features(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

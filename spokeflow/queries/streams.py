@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from spokeflow import schemas
 from spokeflow.operators.demand_features import LAGS
 from spokeflow.periods import version_stamp
-from spokeflow.plans import training
+from spokeflow.plans import backfill, ingest, training
 from spokeflow.plans.training import DEFAULTS, TrainingSettings
 from spokeflow.queries import DEFAULT_AS_OF
 from spokeflow.schemas import FEED_POLLS, SNAPSHOTS, STATIONS, TRIP_ARCHIVES, TRIP_ROWS, TRIPS
+from spokeflow.session import run_together
+from spokeflow.storage.table import FileLimits
 from spokeflow.storage.warehouse import Warehouse, read_table
 from spokeflow.streaming import polls, rides, snapshots
 from spokeflow.streaming.replay import replay
@@ -28,6 +30,17 @@ def stream_status_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table(SNAPSHOTS).read(provenance=True).where(F.col("poll_id").isNotNull())
 
 
+def snapshot_table_upkeep(
+    spark: SparkSession, folder: str, limits: FileLimits = FileLimits(), batches: int = 12
+) -> DataFrame:
+    """Each day's snapshots and small files after a stream of many small batches, which tidies up as it goes."""
+    warehouse = Warehouse.working_copy(spark, folder)
+    warehouse.start_from(folder, (STATIONS, SNAPSHOTS))
+    start = partial(polls.ingest_status, warehouse, limits=limits)
+    replay(read_table(spark, folder, FEED_POLLS), FEED_POLLS, ["poll_id"], start, batches)
+    return ingest.snapshot_days(warehouse, limits)
+
+
 def stream_station_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stations table as a stream of the polls leaves it."""
     warehouse = Warehouse.working_copy(spark, folder, STATIONS)
@@ -74,6 +87,19 @@ def stream_trip_archives(spark: SparkSession, folder: str, as_of: datetime = DEF
     return warehouse.table(TRIPS).read(provenance=True).where(F.col("archive_id").isNotNull())
 
 
+def guarded_archive_load(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What became of each archive's records when the backfill, and apart from it the stream, enforce the rules."""
+    landed = read_table(spark, folder, TRIP_ARCHIVES)
+    monthly, streamed = (Warehouse.working_copy(spark, folder, schemas.LEDGER, STATIONS, TRIPS) for _ in range(2))
+    start = partial(rides.load_archives, streamed, now=lambda: as_of, guarded=True)
+    loads = [
+        partial(backfill.backfill, monthly, landed, as_of, guarded=True),
+        partial(replay, landed, TRIP_ARCHIVES, ["archive_id"], start),
+    ]
+    run_together(spark, loads)
+    return monthly.read(schemas.ARCHIVE_LOADS).union(streamed.read(schemas.ARCHIVE_LOADS))
+
+
 def stream_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly demand table after a stream of the delivered ride records."""
     warehouse = Warehouse.working_copy(spark, folder, STATIONS, TRIPS)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.models import clustering, silhouette
 from spokeflow.models.clustering import Sweep, UsageSpace
-from spokeflow.operators import current, usage
+from spokeflow.operators import usage
+from spokeflow.plans.versions import read_served
 from spokeflow.queries.inputs import hourly_rows, identified, ride_counts
 from spokeflow.schemas import STATION_CLUSTERS, STATIONS, TRIPS
 from spokeflow.storage.warehouse import read_table
@@ -57,7 +58,7 @@ def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def refine_station_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The served groups brought up to date with today's usage, keeping their numbers."""
-    served = current.latest_clusters(read_table(spark, folder, STATION_CLUSTERS))
+    served = read_served(spark, folder, STATION_CLUSTERS)
     return clustering.refine(_space(spark, folder), served)
 
 
@@ -69,7 +70,7 @@ def label_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly how well each station fits its served group, from -1 to 1."""
-    served = current.latest_clusters(read_table(spark, folder, STATION_CLUSTERS))
+    served = read_served(spark, folder, STATION_CLUSTERS)
     return silhouette.silhouettes(_space(spark, folder).points(), _by_version(served)).drop("grouping")
 
 

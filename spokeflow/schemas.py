@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from spokeflow.partitioning import MONTH_OF_HOUR, Partitioning, day_of, month_of, week_of
+from spokeflow.functions import clock
+from spokeflow.partitioning import Partitioning, TimeColumn, day_of, week_of
 
 
 @dataclass(frozen=True, eq=False)
@@ -97,7 +98,7 @@ STATIONS = TableSpec(
         "last_seen": "timestamp",
     },
     key=("station_id",),
-    provenance={"poll_id": "bigint"},
+    provenance={"poll_id": "bigint", "archive_id": "bigint"},
 )
 
 # The first station that had each short code, which no other listed station may take.
@@ -130,7 +131,7 @@ TRIPS = TableSpec(
         "member_casual": "string",
     },
     key=("ride_id",),
-    partitions=Partitioning((month_of("started_at", "start_month"), month_of("ended_at", "end_month"))),
+    partitions=Partitioning((day_of("started_at", "start_day"), day_of("ended_at", "end_day"))),
     key_decides_partition=False,
     provenance={"archive_id": "bigint"},
 )
@@ -152,15 +153,32 @@ HOURLY_DEMAND = TableSpec(
         "net_flow": "bigint",
     },
     key=("station_id", "date", "hour"),
-    partitions=Partitioning((MONTH_OF_HOUR,)),
+    partitions=Partitioning((TimeColumn("day", "date", clock.utc_date, clock.hour_start),)),
 )
 
+# Each month's share of the seasonal means, and which files of hourly demand each month was summed from.
+SEASONAL_TOTALS = TableSpec(
+    "seasonal_totals",
+    {
+        "yyyymm": "string",
+        "station_id": "string",
+        "day_of_week": "int",
+        "hour": "int",
+        "observed_hours": "bigint",
+        "total_net_flow": "bigint",
+    },
+    key=("yyyymm", "day_of_week", "hour", "station_id"),
+    partitions=Partitioning(own={"yyyymm": "string"}),
+)
+SUMMED_MONTHS = TableSpec("summed_months", {"yyyymm": "string", "fingerprint": "bigint"}, key=("yyyymm",))
+
 # Model results
 
 FORECAST_MODEL = "demand_forecast"
 ANOMALY_MODEL = "anomaly_detection"
 CLUSTERING_MODEL = "clustering"
 SILHOUETTE_METRIC = "silhouette_score"
+BY_VERSION = {"model_version": "string"}
 
 PREDICTIONS = TableSpec(
     "model_predictions",
@@ -172,7 +190,7 @@ PREDICTIONS = TableSpec(
         "generated_at": "timestamp",
     },
     key=("station_id", "target_ts", "model_version"),
-    partitions=Partitioning((day_of("target_ts", "target_day"),), by_version=True),
+    partitions=Partitioning((day_of("target_ts", "target_day"),), own=BY_VERSION),
     provenance={
         "poll_id": "bigint",
         "hist_avg_hour_dow": "double",
@@ -192,7 +210,7 @@ ANOMALY_FLAGS = TableSpec(
         "model_version": "string",
     },
     key=("station_id", "ts", "risk_type", "model_version"),
-    partitions=Partitioning(by_version=True),
+    partitions=Partitioning(own=BY_VERSION),
 )
 
 STATION_CLUSTERS = TableSpec(
@@ -205,7 +223,7 @@ STATION_CLUSTERS = TableSpec(
         "computed_at": "timestamp",
     },
     key=("station_id", "model_version"),
-    partitions=Partitioning(by_version=True),
+    partitions=Partitioning(own=BY_VERSION),
 )
 
 MODEL_RUNS = TableSpec(
@@ -255,16 +273,34 @@ REJECTED_RIDES = TableSpec(
 
 UNPLACED_CODES = TableSpec("unplaced_codes", {"short_name": "string", "reason": "string"}, key=("short_name", "reason"))
 
+ARCHIVE_LOADS = TableSpec(
+    "archive_loads",
+    {
+        "loader": "string",
+        "archive_id": "bigint",
+        "yyyymm": "string",
+        "not_null_rows": "bigint",
+        "duplicate_rows": "bigint",
+        "foreign_key_rows": "bigint",
+        "inserted_rows": "bigint",
+    },
+    key=("loader", "archive_id"),
+)
+
+# The stations that took the place of a placeholder, and the claims to one that came too late.
+STATION_MERGES = TableSpec(
+    "station_merges", {**STATIONS.columns, "replaced_id": "string", "poll_id": "bigint"}, key=("station_id",)
+)
+LOST_CLAIMS = TableSpec(
+    "lost_claims",
+    {"short_name": "string", "station_id": "string", "poll_id": "bigint", "reason": "string"},
+    key=("short_name", "station_id"),
+)
+
 # Tables kept by streams
 
 STATUS_BOARD = TableSpec("status_board", {**SNAPSHOTS.columns, "reports": "bigint"}, key=("station_id",))
 
-SEASONAL_MEANS = TableSpec(
-    "seasonal_means",
-    {"station_id": "string", "day_of_week": "int", "hour": "int", "hist_avg_hour_dow": "double"},
-    key=("day_of_week", "hour", "station_id"),
-)
-
 SNAPSHOT_FEATURES = TableSpec(
     "snapshot_features",
     {
@@ -292,12 +328,15 @@ STOCK_HISTORY = TableSpec(
         "last_bikes": "bigint",
     },
     key=("station_id", "week_hour"),
+    partitions=Partitioning(own={"week_hour": "int"}),
     provenance={"batch": "string"},
 )
 
 # The tables from which all others can be rebuilt; a new warehouse starts from these.
 BASE_TABLES = (STATIONS, SNAPSHOTS, TRIPS, LEDGER, PREDICTIONS, ANOMALY_FLAGS, STATION_CLUSTERS, MODEL_RUNS)
-DERIVED_TABLES = (CODE_OWNERS, HOURLY_DEMAND, SEASONAL_MEANS, STATUS_BOARD, SNAPSHOT_FEATURES, STOCK_HISTORY)
-LOG_TABLES = (POLL_LOG, REJECTED_INFORMATION, REJECTED_ARCHIVES, REJECTED_FILES, REJECTED_RIDES, UNPLACED_CODES)
+DERIVED_TABLES = (CODE_OWNERS, HOURLY_DEMAND, SEASONAL_TOTALS, SUMMED_MONTHS)
+STREAM_TABLES = (STATUS_BOARD, SNAPSHOT_FEATURES, STOCK_HISTORY)
+LOG_TABLES = (POLL_LOG, ARCHIVE_LOADS, STATION_MERGES)
+QUARANTINE = (REJECTED_INFORMATION, REJECTED_ARCHIVES, REJECTED_FILES, REJECTED_RIDES, UNPLACED_CODES, LOST_CLAIMS)
 
-STORED_TABLES = {spec.name: spec for spec in (*BASE_TABLES, *DERIVED_TABLES, *LOG_TABLES)}
+STORED_TABLES = {spec.name: spec for spec in (*BASE_TABLES, *DERIVED_TABLES, *STREAM_TABLES, *LOG_TABLES, *QUARANTINE)}

@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 import re
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.sources.ride_records import HEADER, OPEN_QUOTE, TEXT_SCHEMA, typed_fields, with_field_texts
+from spokeflow.sources.ride_records import HEADER, OPEN_QUOTE, typed_fields, with_field_texts
+from spokeflow.storage.scratch import stage
 
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 MONTH_FOLDER = r"/(?:yyyymm=)?([0-9]{6})/[^/]+\z"
 PATH = "_metadata.file_path"
+RECORDS_PER_BATCH = 10_000
 
 
-class OddFiles(NamedTuple):
-    """The paths of the files that lack the exact header, and of the others that have line breaks inside quotes."""
-
-    refused: list[str]
-    multi_line: list[str]
-
-
-def inspect_files(spark: SparkSession, folder: str) -> OddFiles:
-    """Check all files. One row per file is collected, no more than Spark's own listing holds.
+def inspect_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each odd file: it is ``refused`` if it lacks the exact header, or has line breaks inside quotes.
 
     Spark's header check ignores case and fails the whole job, so the first lines are compared here.
     Its reader also hides a byte order mark, which shows as bytes that no line accounts for.
@@ -33,30 +30,58 @@ def inspect_files(spark: SparkSession, folder: str) -> OddFiles:
     unmarked = F.sum(F.octet_length("value") + 1) >= F.max("_metadata.file_size")
     findings = (
         lines.withColumn("place", place)
-        .groupBy(PATH)
-        .agg(F.min_by("is_header", "place") & unmarked, F.bool_or(F.col("value").rlike(OPEN_QUOTE)))
-        .collect()
+        .groupBy(F.col(PATH).alias("path"))
+        .agg(
+            (F.min_by("is_header", "place") & unmarked).alias("has_header"),
+            F.bool_or(F.col("value").rlike(OPEN_QUOTE)).alias("multi_line"),
+        )
     )
-    accepted = {path: multi_line for path, has_header, multi_line in findings if has_header}
-    listed = {re.sub(":///", ":/", path, count=1) for path in lines.inputFiles()}
-    return OddFiles(sorted(listed - accepted.keys()), sorted(filter(accepted.get, accepted)))
+    # An empty file has no line, and shows only in the listing that Spark made for the scan.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(lines.inputFiles(), pa.string())}))
+    files = listed.select(F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path")).join(findings, "path", "left")
+    verdicts = files.withColumn("refused", ~F.col("has_header").eqNullSafe(True))
+    return stage(verdicts.where("refused OR multi_line").select("path", "refused"))
 
 
-def read_records(spark: SparkSession, folder: str, odd: OddFiles, time_zone: str = "UTC") -> DataFrame:
+def read_records(spark: SparkSession, folder: str, odd: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """The typed records, with their folder's month, of the files that :func:`inspect_files` did not refuse.
 
     A large file is split over many tasks, unless it has line breaks inside quotes itself.
     """
-    lines = _lines(spark, folder).where(~F.col(PATH).isin(odd.refused + odd.multi_line) & ~F.col("is_header"))
-    records = lines.select(F.regexp_replace("value", r"\r\z", "").alias("record"), F.col(PATH).alias("path"))
-    texts = with_field_texts(records.where(F.col("record") != ""))
-    if odd.multi_line:
-        whole = spark.read.options(**CSV_FILES).csv(folder, TEXT_SCHEMA, header=True, escape='"', multiLine=True)
-        texts = texts.unionByName(whole.where(F.col(PATH).isin(odd.multi_line)).withColumn("path", F.col(PATH)))
+    lines = _lines(spark, folder).withColumns({"path": F.col(PATH), "split": F.col("_metadata.file_block_start")})
+    records = lines.where(~F.col("is_header")).join(odd, "path", "left_anti").select("path", "value")
+    multi_line = odd.where(~F.col("refused"))
+    if not multi_line.isEmpty():
+        broken = lines.withColumn("place", F.monotonically_increasing_id()).join(multi_line, "path", "left_semi")
+        in_order = broken.repartition("path").sortWithinPartitions("path", "split", "place").select("path", "value")
+        records = records.union(in_order.mapInArrow(_rejoined, "path string, value string"))
+    records = records.select("path", F.regexp_replace("value", r"\r\z", "").alias("record"))
     month = F.nullif(F.regexp_extract("path", MONTH_FOLDER, 1), F.lit(""))
+    texts = with_field_texts(records.where(F.col("record") != ""))
     return texts.select(*typed_fields(time_zone), month.alias("yyyymm"))
 
 
+def _rejoined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's lines after the header, with those that continue a quoted field joined to the line before."""
+    left_open = re.compile(OPEN_QUOTE.removesuffix(r"\z")).fullmatch
+
+    def records() -> Iterator[dict]:
+        lines = (row for batch in batches for row in batch.to_pylist())
+        for path, own in itertools.groupby(lines, lambda row: row["path"]):
+            held = []
+            for row in itertools.islice(own, 1, None):
+                held.append(row["value"])
+                if not left_open(held[0] if len(held) == 1 else f'"{held[-1]}'):
+                    yield {"path": path, "value": "\n".join(held)}
+                    held = []
+            if held:
+                yield {"path": path, "value": "\n".join(held)}
+
+    remaining = records()
+    while some := list(itertools.islice(remaining, RECORDS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.options(**CSV_FILES).text(folder, lineSep="\n")
     return lines.withColumn("is_header", F.trim("value", F.lit(" \t\r")) == HEADER)

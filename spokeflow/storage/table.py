@@ -8,29 +8,47 @@ content is staged first, and the next writer repeats an overwrite that was left
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.operators import keyed
-from spokeflow.partitioning import Period
+from spokeflow.operators import bloom, keyed
+from spokeflow.partitioning import DayFilter, Period
 from spokeflow.schemas import TableSpec, ddl
+from spokeflow.session import overriding
 from spokeflow.storage.files import Location
+from spokeflow.storage.scratch import scratch_scope
 from spokeflow.storage.turns import turn
 
 log = logging.getLogger(__name__)
 
-SMALL_FILE_BYTES = 32 * 2**20
+MERGED_FILE_BYTES = 128 * 2**20
+# Opening a file costs more than filling it with a few rows, so even a small write is worth several tasks.
+SMALL_WRITE_TASKS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+FILE_COLUMNS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 COMPLETE, APPLIED = "_COMPLETE", "_APPLIED"
 
 # A function of the stored and the incoming rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class FileLimits:
+    """A partition may have at most ``max_small_files`` files below ``small_bytes``."""
+
+    small_bytes: int = 16 * 2**20
+    max_small_files: int = 4
+
+    def __post_init__(self) -> None:
+        if self.max_small_files < 1:
+            raise ValueError("a partition with few rows needs one small file")
+
+
 class Table:
     """One table of a warehouse. The rows given to it must be unique by key.
 
@@ -49,13 +67,23 @@ class Table:
         """Whether the table was ever written."""
         return self.folder.exists()
 
-    def read(self, provenance: bool = False, during: Sequence[Period] = ()) -> DataFrame:
-        """The rows. Given periods, only the partitions that overlap one of them are opened."""
+    def read(
+        self, provenance: bool = False, during: Sequence[Period] = (), on_days: DayFilter | None = None
+    ) -> DataFrame:
+        """The rows. Given periods or days, only the partitions that can hold one of them are opened."""
         rows = self._scan()
         if during:
             rows = rows.where(reduce(or_, map(self.spec.partitions.overlaps, during)))
+        if on_days:
+            rows = rows.where(self.spec.partitions.on_days(on_days))
         return rows.select(*(self.spec.stored_columns if provenance else self.spec.columns))
 
+    def files(self) -> DataFrame:
+        """The ``name``, ``bytes`` and partition columns of each data file of a written table. None is opened."""
+        columns = self.spec.partitions.columns
+        listing = self.spark.read.format("binaryFile").schema(ddl(FILE_COLUMNS | columns))
+        return listing.load(self.folder.path).selectExpr("_metadata.file_name AS name", "length AS bytes", *columns)
+
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows, with provenance, of the partitions in which ``rows`` would lie."""
         return self._read_partitions(self._partitions_of(rows))
@@ -80,11 +108,8 @@ class Table:
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is new. Stored rows stay as they are."""
-        with self.writing():
-            if self.exists():
-                prunes = self.spec.key_decides_partition and self.spec.partitions.times
-                rows = keyed.absent_from(rows, self.read_beside(rows) if prunes else self.read(), self.spec.key)
-            self._write(rows, "append")
+        with self.writing(), scratch_scope():
+            self._write(self._absent(self._typed(rows)) if self.exists() else rows, "append")
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, replacing stored rows that have the same key."""
@@ -98,39 +123,68 @@ class Table:
             elif touched := self._partitions_of(rows):
                 self.overwrite(combine(self._read_partitions(touched), self._typed(rows)))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the partitions that they touch. They may be derived from the table itself."""
+    def overwrite(self, rows: DataFrame, files: int | None = None) -> None:
+        """Make ``rows`` the content of the partitions that they touch, in at most so many ``files`` each.
+
+        They may be derived from the table itself.
+        """
         with self.writing():
             pending = self._pending.new_entry("rows")
             try:
-                pending.write_parquet(self._typed(rows))
+                with turn(self._claims):
+                    pending.write_parquet(self._typed(rows))
             except Exception:
                 pending.remove()
                 raise
             (pending / COMPLETE).write_text()
-            self._apply(pending)
+            self._apply(pending, files)
             pending.remove()
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered over several small files."""
-        if not self.exists():
-            return
-        with self.writing():
-            small = self._scan().where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
-            files = small.groupBy(self._partition()).agg(F.count_distinct("_metadata.file_path")).collect()
-            if scattered := [partition for partition, count in files if count > 1]:
-                self.overwrite(self._read_partitions(scattered))
+    def compact(self, limits: FileLimits = FileLimits(max_small_files=1)) -> None:
+        """Rewrite the partitions that have more small files than the limits allow, and no other.
 
-    def _apply(self, pending: Location) -> None:
-        self._write(self.spark.read.schema(ddl(self.spec.stored_columns)).parquet(pending.path), "overwrite")
+        Merged rows can compress so much better that the new files are small again, so this repeats.
+        """
+        target = max(MERGED_FILE_BYTES, 4 * limits.small_bytes)
+        small_files = F.count_if(F.col("bytes") < limits.small_bytes).alias("small_files")
+        with self.writing():
+            while self.exists():
+                sizes = self.files().groupBy(self._partition()).agg(F.sum("bytes"), F.count("*"), small_files)
+                crowded = sizes.where(F.col("small_files") > limits.max_small_files).collect()
+                wanted = {partition: min(size // target, files - 1) for partition, size, files, _ in crowded}
+                if slight := [partition for partition, files in wanted.items() if files <= 1]:
+                    self.overwrite(self._read_partitions(slight), files=1)
+                if len(slight) == len(wanted):
+                    return
+                for partition in wanted.keys() - slight:
+                    self.overwrite(self._read_partitions([partition]), wanted[partition])
+
+    def _absent(self, rows: DataFrame) -> DataFrame:
+        """Tables that grow with time are narrowed to the batch first, so that only its keys are shuffled."""
+        key = list(self.spec.key)
+        if not self.spec.partitions.times:
+            return keyed.absent_from(rows, self.read(), key)
+        if self.spec.key_decides_partition:
+            sizes = self._partitions_of(rows)
+            stored, count = self._read_partitions(sizes), sum(sizes.values())
+        else:
+            stored, count = self.read(), rows.count()
+        return rows.join(bloom.narrowed(stored, rows, key, count), key, "left_anti") if count else rows.limit(0)
+
+    def _apply(self, pending: Location, files: int | None = None) -> None:
+        self._write(self.spark.read.schema(ddl(self.spec.stored_columns)).parquet(pending.path), "overwrite", files)
         (pending / APPLIED).write_text()
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, files: int | None = None) -> None:
         """Few files per partition, each sorted by key so that a lookup skips most of it."""
         columns = list(self.spec.partitions.columns)
         rows = self._typed(rows).withColumns(self.spec.partitions.derived())
-        arranged = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *self.spec.key)
-        self.folder.write_parquet(arranged, *columns, mode=mode)
+        if files is None:
+            rows = rows.hint("rebalance", *columns)
+        else:
+            rows = rows.repartition(*columns) if files == 1 else rows.repartitionByRange(files, *self.spec.key)
+        with turn(self._claims), overriding(rows.sparkSession, *SMALL_WRITE_TASKS):
+            self.folder.write_parquet(rows.sortWithinPartitions(*columns, *self.spec.key), *columns, mode=mode)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         unknown = self.spec.provenance.keys() - set(rows.columns)
@@ -144,7 +198,7 @@ class Table:
             return self._typed(self._origin()).withColumns(self.spec.partitions.derived())
         reader = self.spark.read.schema(ddl(self.spec.stored_columns | self.spec.partitions.columns))
         rows = reader.parquet(self.folder.path) if written else reader.parquet().limit(0)
-        if self.spec.partitions.by_version:
+        if "model_version" in self.spec.partitions.own:
             # Spark reads the folder of an empty text as null.
             rows = rows.withColumn("model_version", F.coalesce("model_version", F.lit("")))
         return rows
@@ -152,9 +206,9 @@ class Table:
     def _partition(self) -> Column:
         return F.concat_ws("/", *[F.col(name).cast("string") for name in self.spec.partitions.columns])
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        labelled = rows.withColumns(self.spec.partitions.derived())
-        return [partition for (partition,) in labelled.select(self._partition()).distinct().collect()]
+    def _partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of the rows would lie in each partition."""
+        return dict(rows.withColumns(self.spec.partitions.derived()).groupBy(self._partition()).count().collect())
 
-    def _read_partitions(self, partitions: list[str]) -> DataFrame:
-        return self._scan().where(self._partition().isin(partitions)).select(*self.spec.stored_columns)
+    def _read_partitions(self, partitions: Iterable[str]) -> DataFrame:
+        return self._scan().where(self._partition().isin(list(partitions))).select(*self.spec.stored_columns)

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.partitioning import Period
+from spokeflow.partitioning import DayFilter, Period
 from spokeflow.schemas import STORED_TABLES, TableSpec, ddl
 from spokeflow.session import run_together
 from spokeflow.storage.files import Location
@@ -59,16 +59,23 @@ class Warehouse:
         return self.table(spec).read(during=during)
 
 
-def read_table(spark: SparkSession, folder: str, spec: TableSpec, during: Sequence[Period] = ()) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, spec: TableSpec, during: Sequence[Period] = (), on_days: DayFilter | None = None
+) -> DataFrame:
     """Read a table from a folder with one ``<name>.parquet`` per table, or from a warehouse.
 
-    ``during`` lets a warehouse skip partitions; callers still filter the rows. In a warehouse, a
-    table that no job has written yet is empty. Anywhere else it is an error.
+    ``during`` and ``on_days`` let a warehouse skip partitions; callers still filter the rows. In a
+    warehouse, a table that no job has written yet is empty. Anywhere else it is an error.
     """
+    if table := warehouse_table(spark, folder, spec):
+        return table.read(during=during, on_days=on_days)
+    return read_parquet(spark, (Location(spark, folder) / f"{spec.name}.parquet").path, spec)
+
+
+def warehouse_table(spark: SparkSession, folder: str, spec: TableSpec) -> Table | None:
+    """The table if the folder is a warehouse, and None if the folder has it as plain Parquet or not at all."""
     plain, warehouse = Location(spark, folder) / f"{spec.name}.parquet", Warehouse(spark, folder)
-    if spec.name in STORED_TABLES and not plain.exists() and warehouse.exists():
-        return warehouse.read(spec, during)
-    return read_parquet(spark, plain.path, spec)
+    return warehouse.table(spec) if spec.name in STORED_TABLES and not plain.exists() and warehouse.exists() else None
 
 
 def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -12,21 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 from spokeflow.functions import clock
 from spokeflow.models.forecaster import Forecaster
 from spokeflow.operators import keyed
-from spokeflow.operators.demand import seasonal_means
 from spokeflow.operators.live_features import periods_in_reach, polled_live_features
-from spokeflow.plans import ingest
-from spokeflow.plans.hourly import ensure_hourly
-from spokeflow.plans.scoring import last_forecast_write
-from spokeflow.schemas import HOURLY_DEMAND, PREDICTIONS, SEASONAL_MEANS, SNAPSHOTS, STATIONS
+from spokeflow.plans import ingest, seasons
+from spokeflow.plans.scoring import served_forecast_version
+from spokeflow.schemas import PREDICTIONS, SNAPSHOTS, STATIONS
 from spokeflow.sources import feeds
 from spokeflow.storage.scratch import scratch_scope, stage
+from spokeflow.storage.table import FileLimits
 from spokeflow.storage.warehouse import Warehouse
 from spokeflow.streaming.batches import StreamRun
 
 
-def ingest_status(warehouse: Warehouse, polls: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Check each poll, refresh the stations and store every new report once."""
-    return run.start(polls, lambda batch, _: ingest.ingest_polls(warehouse, batch))
+def ingest_status(
+    warehouse: Warehouse, polls: DataFrame, run: StreamRun, limits: FileLimits = FileLimits()
+) -> StreamingQuery:
+    """Check each poll, refresh the stations, store every new report once, and keep small files within ``limits``."""
+    return run.start(polls, lambda batch, _: ingest.ingest_polls(warehouse, batch, limits))
 
 
 def upsert_stations(warehouse: Warehouse, polls: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -42,16 +43,14 @@ class LiveForecast:
     on batching. A new checkpoint takes in the stations that have opened since.
     """
 
-    def __init__(self, warehouse: Warehouse, version: str | None = None):
+    def __init__(self, warehouse: Warehouse, version: str | None = None, limits: FileLimits = FileLimits()):
         self.warehouse = warehouse
         self.version = version
+        self.limits = limits
         self._model = lru_cache(maxsize=1)(partial(warehouse.models.load, Forecaster))
-        self._last_write: int | None = None
-        self._averaged_files: set[str] | None = None
 
     def start(self, polls: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream, or continue it from the checkpoint of ``run``."""
-        ensure_hourly(self.warehouse)
         starting = Warehouse(self.warehouse.spark, f"{run.checkpoint}/start").table(STATIONS)
         with starting.writing():
             if not starting.exists():
@@ -60,7 +59,8 @@ class LiveForecast:
 
     def _handle(self, polls: DataFrame, stations: DataFrame) -> None:
         with scratch_scope():
-            accepted = ingest.ingest_parsed(self.warehouse, stage(feeds.parse_polls(feeds.distinct_polls(polls))))
+            parsed = stage(feeds.parse_polls(feeds.distinct_polls(polls)))
+            accepted = ingest.ingest_parsed(self.warehouse, parsed, self.limits)
             self._score(stage(_requests(accepted, stations)))
 
     def _score(self, requests: DataFrame) -> None:
@@ -69,22 +69,12 @@ class LiveForecast:
             return
         period = datetime.fromtimestamp(first, timezone.utc), datetime.fromtimestamp(last, timezone.utc)
         snapshots = self.warehouse.table(SNAPSHOTS).read(provenance=True, during=periods_in_reach(*period))
-        version = self.version
-        if version is None:
-            version, self._last_write = last_forecast_write(self.warehouse, self._last_write)
-        scores = self._model(version).predict(polled_live_features(requests, snapshots, self._seasonal_means(), period))
+        version = served_forecast_version(self.warehouse) if self.version is None else self.version
+        means = seasons.means_for(self.warehouse, *period)
+        scores = self._model(version).predict(polled_live_features(requests, snapshots, means, period))
         scores = scores.withColumns({"model_version": F.lit(version), "generated_at": F.col("as_of")})
         self.warehouse.table(PREDICTIONS).merge(stage(scores), _later_poll_wins)
 
-    def _seasonal_means(self) -> DataFrame:
-        """The table of means over all history, which is read again only when its files have changed."""
-        hourly, means = self.warehouse.read(HOURLY_DEMAND), self.warehouse.table(SEASONAL_MEANS)
-        files = set(hourly.inputFiles())
-        if files != self._averaged_files:
-            means.overwrite(seasonal_means(hourly))
-            self._averaged_files = files
-        return means.read()
-
 
 def _requests(accepted: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station and target hour only the last poll is scored, since it would replace the others anyway."""

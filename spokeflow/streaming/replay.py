@@ -27,7 +27,8 @@ def replay(
 ) -> None:
     """Land all rows as consecutive ranges of ``order``, and run the stream after each.
 
-    The stream stops after every delivery and continues from its checkpoint for the next.
+    The stream stops after every delivery and continues from its checkpoint for the next. No delivery
+    is empty, so there are fewer only if there are fewer distinct keys.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
@@ -42,9 +43,12 @@ def replay(
 
 
 def _delivery(rows: DataFrame, order: Sequence[Column | str], deliveries: int) -> Column:
-    """The number of boundaries below a row's key. Rows with equal keys arrive together."""
+    """The number of boundaries up to a row's key. Rows with equal keys arrive together."""
     keys = rows.select(*order)
-    sample = sorted(keys.orderBy(F.rand(0)).limit(BOUNDARY_SAMPLE * deliveries).collect())
+    for candidates in (keys, keys.distinct()):
+        sample = sorted(set(candidates.orderBy(F.rand(0)).limit(BOUNDARY_SAMPLE * deliveries).collect()))
+        if len(sample) >= deliveries:
+            break
     boundaries = [sample[len(sample) * part // deliveries] for part in range(1, deliveries) if sample]
     key = F.struct(*order).cast(keys.schema)
-    return sum(((key > F.struct(*map(F.lit, bound)).cast(keys.schema)).cast("int") for bound in boundaries), F.lit(0))
+    return sum(((key >= F.struct(*map(F.lit, bound)).cast(keys.schema)).cast("int") for bound in boundaries), F.lit(0))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokeflow.operators import deliveries
 from spokeflow.periods import Clock, MonthRange
 from spokeflow.plans import backfill
-from spokeflow.plans.hourly import ensure_hourly, recount_hours
+from spokeflow.plans.hourly import ensure_hourly, recount_days
 from spokeflow.schemas import LEDGER
 from spokeflow.sources import archives as zips
 from spokeflow.storage.scratch import scratch_scope
@@ -23,11 +23,13 @@ def load_archives(
     run: StreamRun,
     now: Clock,
     lookback_months: int = deliveries.LOOKBACK_MONTHS,
+    guarded: bool = False,
 ) -> StreamingQuery:
     """Store the new rides of each valid archive of a recent month that is not in the ledger.
 
     A refused archive holds up no other. The ledger is left to the backfill, because a stream cannot
-    know when a month is complete.
+    know when a month is complete. If ``guarded``, a ride is refused if it has a code that no station
+    has and neither its own nor an earlier archive names.
     """
 
     def handle(batch: DataFrame, _: BatchMark) -> None:
@@ -36,10 +38,9 @@ def load_archives(
         loaded = warehouse.read(LEDGER).where(F.col("yyyymm").isin(recent)).select("yyyymm").collect()
         wanted = zips.of_months(batch, recent - {row.yyyymm for row in loaded})
         with scratch_scope():
-            verdicts, records = zips.unpack(wanted)
-            backfill.quarantine_archives(warehouse, verdicts)
-            backfill.add_placeholders(warehouse, records, deliveries.LANDING_ORDER, as_of)
-            backfill.add_rides(warehouse, records, deliveries.LANDING_ORDER)
+            unpacked = zips.unpack(wanted)
+            backfill.quarantine_archives(warehouse, unpacked.verdicts)
+            backfill.store_archives(warehouse, backfill.STREAM, unpacked, as_of, guarded)
 
     return run.start(archives, handle)
 
@@ -47,12 +48,12 @@ def load_archives(
 def maintain_hourly_demand(warehouse: Warehouse, records: DataFrame, run: StreamRun) -> StreamingQuery:
     """Store each new ride once, however late it is, and keep hourly demand in step.
 
-    The hours that a batch touches are counted again from the stored rides, so a replay changes nothing.
+    The days that a batch touches are counted again from the stored rides, so a replay changes nothing.
     """
     ensure_hourly(warehouse)
 
     def handle(batch: DataFrame, _: BatchMark) -> None:
         backfill.add_rides(warehouse, batch, deliveries.FILE_ORDER)
-        recount_hours(warehouse, deliveries.complete(batch))
+        recount_days(warehouse, deliveries.complete(batch))
 
     return run.start(records, handle)

@@ -18,6 +18,7 @@ from spokeflow.plans import backfill
 from spokeflow.plans.hourly import rebuild_hourly
 from spokeflow.queries import demand, polls_sql, refresh, rides, streams
 from spokeflow.schemas import (
+    ARCHIVE_LOADS,
     HOURLY_DEMAND,
     LEDGER,
     REJECTED_ARCHIVES,
@@ -87,6 +88,15 @@ def test_a_backfill_that_stops_at_every_step_in_turn_still_ends_the_same(warehou
     assert_fully_loaded(warehouse)
 
 
+def test_a_guarded_backfill_keeps_its_counts_through_a_stop_after_the_rides(warehouse, landed, stop_before):
+    with stop_before(LEDGER):
+        backfill.backfill(warehouse, landed, NOW, guarded=True)
+    assert backfill.backfill(warehouse, landed, NOW, guarded=True) == {"202503": 0, "202505": 5}
+    may = [(1, "202505", 1, 0, 0, 1), (2, "202505", 0, 2, 0, 0), (3, "202505", 0, 0, 0, 1)]
+    assert_rows(warehouse.read(ARCHIVE_LOADS), [("backfill", *row) for row in (*may, (4, "202503", 0, 0, 0, 0))])
+    assert rows_of(warehouse.read(TRIPS), "ride_id") == [("edge",), ("stored",), ("twice",)]
+
+
 def test_demand_shows_both_ends_of_a_ride_across_a_months_end(spark, warehouse, landed):
     backfill.backfill(warehouse, landed, NOW)
     arrival = ("a", date(2025, 6, 1), 0, 0, 1, -1)
@@ -257,3 +267,29 @@ def test_ingest_and_backfill_side_by_side_keep_each_others_stations(spark, folde
     after_ingest = replace(model, codes=dict(rows_of(others.dropna(subset="short_name"), "short_name", "station_id")))
     added = dict(rows_of(stations.where("written_by = 'backfill'"), "short_name", "station_id"))
     assert added and added in [network.backfilled()[2] for network in (model, after_ingest)]
+
+
+def test_the_guarded_loaders_match_the_model(spark, folder, model):
+    refused = {month for _, month, _, passed, _ in model.verdicts if not passed}
+    valid = {number: month for number, month, _, passed, _ in model.verdicts if passed and model.is_missing(month)}
+    stored_ids = set(pq.read_table(f"{folder}/stations.parquet")["station_id"].to_pylist())
+    monthly = sorted((number for number in valid if valid[number] not in refused), key=valid.get)
+
+    def named(numbers):
+        rows = [row for row in model.records if row["archive_id"] in numbers]
+        codes = {row[f"{end}_station_id"] for row in rows for end in ("start", "end") if row[f"{end}_station_name"]}
+        return {code for code in codes if f"legacy:{code}" not in stored_ids}
+
+    expected = []
+    for loader, numbers, ahead in (("backfill", monthly, named(set(monthly))), ("stream", valid, set())):
+        known, rides_so_far = {None, *model.codes, *ahead}, set(model.trips)
+        for number in numbers:
+            known, counts = known | named({number}), [0] * 4
+            for row in (row for row in model.records if row["archive_id"] == number):
+                incomplete = not all(row[name] for name in ("ride_id", "started_at", "ended_at"))
+                dangling = not {row["start_station_id"], row["end_station_id"]} <= known
+                outcome = [incomplete, row["ride_id"] in rides_so_far, dangling, True].index(True)
+                counts[outcome] += 1
+                rides_so_far |= {row["ride_id"]} if outcome == 3 else set()
+            expected.append((loader, number, valid[number], *counts))
+    assert_rows(streams.guarded_archive_load(spark, folder), expected)

@@ -157,6 +157,39 @@ def test_a_live_claim_keeps_writers_out_and_that_of_a_killed_job_expires(spark,
     assert claims.names() == [rival.name]
 
 
+@pytest.fixture
+def failing_renewals(monkeypatch):
+    """Quick claims, whose renewals fail as long as the returned list is not empty."""
+    monkeypatch.setattr(turns, "RENEWAL_SECONDS", 0.2)
+    monkeypatch.setattr(turns, "EXPIRY_SECONDS", 4)
+    failures, write = [], Location.write_text
+
+    def unreliable(location, text=""):
+        if failures and "/claims/" in location.path:
+            raise failures.pop()
+        write(location, text)
+
+    monkeypatch.setattr(Location, "write_text", unreliable)
+    return failures
+
+
+def test_a_claim_outlasts_a_failed_renewal(warehouse, failing_renewals):
+    with warehouse.table(ANOMALY_FLAGS).writing():
+        failing_renewals.append(OSError("simulated outage"))
+        time.sleep(turns.EXPIRY_SECONDS)
+    assert not failing_renewals
+
+
+def test_a_writer_whose_claim_has_lapsed_is_stopped_and_writes_nothing(spark, warehouse, failing_renewals):
+    table = warehouse.table(ANOMALY_FLAGS)
+    with pytest.raises(WriteConflict, match="renewed"), table.writing():
+        failing_renewals.extend([OSError("simulated outage")] * 99)
+        with pytest.raises(Exception) as stopped_by:
+            spark.range(10**10, numPartitions=1).selectExpr("max(xxhash64(id))").collect()
+        table.append(flags(spark, ("a", "1", 0.1)))
+    assert stopped_by.match("cancelled") and not table.exists()
+
+
 def test_tables_work_on_a_file_system_that_is_not_the_local_one(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
     mounted = Warehouse(spark, "viewfs://cluster/shared/warehouse")

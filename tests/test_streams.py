@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spokeflow import schemas
+from spokeflow.plans.hourly import ensure_hourly
 from spokeflow.schemas import FEED_POLLS, HOURLY_DEMAND, SNAPSHOTS, STATIONS, TRIP_ARCHIVES, TRIP_ROWS, TRIPS
 from spokeflow.streaming import polls, rides, snapshots
 from spokeflow.streaming.batches import StreamRun, read_landing
@@ -105,6 +106,48 @@ def test_a_refused_archive_holds_up_no_other_of_its_month(warehouse, deliver):
     assert rows_of(warehouse.read(schemas.REJECTED_ARCHIVES), "archive_id") == [(1,)]
 
 
+def test_a_guarded_stream_knows_a_code_from_the_archive_that_names_it(warehouse, deliver, stop_before):
+    def landed(archive_id, ride_id, name):
+        line = csv_line(ride_id, "7", "", "2025-05-10 08:00:00").replace("Stop 7", name)
+        return archive(archive_id, "202505", {"a.csv": export(line)})
+
+    batch = [landed(1, "early", ""), landed(2, "naming", "Pier"), landed(3, "later", "")]
+    for rows, table in ((batch, schemas.REJECTED_RIDES), ([], TRIPS)):
+        with stop_before(table):
+            deliver(rides.load_archives, TRIP_ARCHIVES, rows, now=lambda: NOW, guarded=True)
+    # The code becomes a real station before the retry, which must not let the refused ride in.
+    warehouse.table(STATIONS).overwrite(frame(warehouse.spark, STATIONS, [station("real", "7")]))
+    deliver(rides.load_archives, TRIP_ARCHIVES, [], now=lambda: NOW, guarded=True)
+    assert rows_of(warehouse.read(TRIPS), "ride_id") == [("later",), ("naming",)]
+    assert rows_of(warehouse.read(schemas.REJECTED_RIDES), "ride_id", "reason") == [("early", "foreign_key")]
+    counts = rows_of(warehouse.read(schemas.ARCHIVE_LOADS), "archive_id", "foreign_key_rows", "inserted_rows")
+    assert counts == [(1, 1, 0), (2, 0, 1), (3, 0, 1)]
+
+
+def test_a_late_ride_rewrites_only_its_own_days_and_a_replay_changes_nothing(warehouse, deliver):
+    fill(warehouse, STATIONS, [station("a", "1")])
+    fill(warehouse, TRIPS, [ride(f"r{back}", "1", None, NOW - back * DAY) for back in range(4)])
+    ensure_hourly(warehouse)
+    before = set(rows_of(warehouse.table(HOURLY_DEMAND).files(), "day", "name"))
+    overnight = record(1, "late", "1", NOW - 2 * DAY) | {"end_station_id": "1", "ended_at": NOW - DAY}
+    for _ in range(2):
+        deliver(rides.maintain_hourly_demand, TRIP_ROWS, [overnight])
+        flows = [(1, 1, 0), (2, 2, 0), (3, 1, 1), (4, 1, 0)]
+        assert_rows(warehouse.read(HOURLY_DEMAND).selectExpr("day(date)", "departures", "arrivals"), flows)
+    changed = before ^ set(rows_of(warehouse.table(HOURLY_DEMAND).files(), "day", "name"))
+    assert {day for day, _ in changed} == {date(2025, 6, 2), date(2025, 6, 3)}
+
+
+def test_a_replay_of_few_keys_delivers_each_apart_however_often_one_repeats(spark):
+    batches = []
+
+    def start(stream, run):
+        return run.start(stream, lambda batch, _: batches.append(rows_of(batch.distinct(), "poll_id")))
+
+    replay(frame(spark, FEED_POLLS, [poll(1), *[poll(2)] * 5000, poll(3)]), FEED_POLLS, ["poll_id"], start, 12)
+    assert batches == [[(1,)], [(2,)], [(3,)]]
+
+
 def test_a_stream_with_an_interval_keeps_running_and_picks_up_new_files(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions import rules
 from spokeflow.operators import audit, current, ranking, views
-from spokeflow.schemas import ANOMALY_FLAGS, HOURLY_DEMAND, SNAPSHOTS, STATION_CLUSTERS, STATIONS
+from spokeflow.schemas import ANOMALY_FLAGS, HOURLY_DEMAND, PREDICTIONS, SNAPSHOTS, STATIONS, STATION_CLUSTERS
 from spokeflow.session import one_row
-from tests.building import DAY, NOW, frame, hourly_row, record_of, station
+from tests.building import DAY, MINUTE, NOW, frame, hourly_row, record_of, snapshot, station
 from tests.comparing import assert_rows, rows_of
 
 
@@ -36,7 +36,8 @@ def test_the_served_flags_are_those_of_the_version_with_the_newest_snapshot(spar
         ("a", NOW, "overflow", 0.1, "older run"),
         ("b", NOW - DAY, "stockout", 0.9, "recent run"),
     )
-    assert_rows(current.latest_flags(stored), [("a", NOW, "overflow", 0.1, "older run")])
+    served = current.served_rows(stored, ANOMALY_FLAGS)
+    assert_rows(current.newest_flags(served), [("a", NOW, "overflow", 0.1, "older run")])
 
 
 def test_a_usage_filter_also_keeps_stations_without_a_group(spark):
@@ -48,6 +49,22 @@ def test_priorities_cover_only_the_chosen_risks_and_keep_unmapped_stations(spark
     assert rows_of(listed, "priority", "station_id", "station") == [(1, "hidden", None), (2, "b", "Dock b")]
 
 
+def test_stock_risk_applies_the_coming_hours_forecast_to_the_last_report_that_is_not_in_the_future(spark):
+    target = NOW + 30 * MINUTE
+    flows = [("draining", target, 4.5), ("filling", target, -3.0), ("even", target, 0.0), ("silent", target, 9.0)]
+    flows += [("stale forecast", target - DAY, 9.0), ("closed", target, 9.0)]
+    stock = {"draining": 3, "filling": 18, "even": 10, "stale forecast": 1, "closed": 1}
+    reports = [snapshot(name, NOW - DAY, bikes) for name, bikes in stock.items()] + [snapshot("draining", target, 19)]
+    ranked = views.stock_risk(
+        frame(spark, STATIONS, [station(name) for name, _, _ in flows[:-1]]),
+        frame(spark, SNAPSHOTS, reports),
+        frame(spark, PREDICTIONS, [record_of(PREDICTIONS, *flow, "v", NOW) for flow in flows]),
+        NOW,
+    )
+    expected = [(1, "draining", -1.5, "stockout"), (2, "filling", -1.0, "overflow"), (3, "even", 10.0, "overflow")]
+    assert rows_of(ranked, "priority", "station_id", "headroom", "risk_type") == expected
+
+
 def test_archetype_thresholds_are_exclusive(spark):
     cases = [(1.31, 1.0), (1.31, 0.0), (1.3, 1.0), (0.8, 1.0), (0.79, 1.0)]
     labels = values(spark, [rules.archetype(F.lit(ratio), F.lit(trips)) for ratio, trips in cases])
