@@ -6,7 +6,7 @@ both squared norms less twice the inner product, the same statistics bound the i
 above. Finer segments give tighter bounds, and only the candidates that survive them all are scored.
 
 Queries and candidates are cut into blocks, and each pair of blocks is one task's tile, so neither
-side is ever broadcast or held whole.
+side is ever broadcast or held whole. Within a tile, bounds are matrix products over many queries.
 """
 
 from __future__ import annotations
@@ -22,66 +22,82 @@ from spokeflow.storage.scratch import stage
 
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 
+SEGMENT_LENGTHS = (256, 64, 16, 4, 2)
+
 # Below this squared norm, every inner product and squared distance fits a signed 64-bit integer.
-MAX_SQUARED_NORM = 2.0**60
+_SAFE_SQUARED_NORM = 2.0**60
+_MAX_SCORE = 2**63 - 1
 _ROUNDING_MARGIN = 1e-9
+_PAIRS_AT_ONCE = 1 << 16
 _TILE_FIELDS = "query_row bigint, query_id bigint, vec_id bigint, score bigint"
 
 
 class SegmentPyramid:
-    """A matrix of vectors with their segment statistics at several resolutions, coarsest first."""
+    """A matrix of whole-numbered vectors with their segment statistics at several resolutions, coarsest first."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        self.squared_norms = np.einsum("ij,ij->i", vectors, vectors)
-        lengths = [length for length in (256, 64, 16, 4) if length < vectors.shape[1]] or [vectors.shape[1]]
+        self.vectors = vectors.astype(float)
+        self.squared_norms = np.einsum("ij,ij->i", self.vectors, self.vectors)
+        lengths = [length for length in SEGMENT_LENGTHS if length < vectors.shape[1]] or [vectors.shape[1]]
         self.levels = [self._statistics(length) for length in lengths]
 
     def _statistics(self, length: int) -> np.ndarray:
         """Means and deviations, scaled so that the squared distance of two rows is the lower bound."""
-        padded = np.pad(self.vectors.astype(float), ((0, 0), (0, -self.vectors.shape[1] % length)))
+        padded = np.pad(self.vectors, ((0, 0), (0, -self.vectors.shape[1] % length)))
         segments = padded.reshape(len(padded), -1, length)
         return np.hstack((segments.mean(axis=2), segments.std(axis=2))) * np.sqrt(length)
 
 
 def search_block(
-    queries: SegmentPyramid, query: int, candidates: SegmentPyramid, alive: np.ndarray, k: int, metric: str
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """One query's best ``k`` among the ``alive`` candidates, their scores, and how many survived all bounds.
+    queries: SegmentPyramid, asking: np.ndarray, candidates: SegmentPyramid, alive: np.ndarray, k: int, metric: str
+) -> tuple[np.ndarray, int]:
+    """The best ``k`` of each ``asking`` query among the candidates that its row of ``alive`` allows.
 
-    Scores are the higher the better. Ties go to the earlier candidate.
+    Returns rows of queries, candidates and scores, and how many pairs survived all bounds. Scores are
+    the higher the better, and ties go to the earlier candidate.
     """
+    columns, to_beat = np.arange(alive.shape[1]), np.full((len(asking), 1), -np.inf)
 
-    def scores(rows: np.ndarray, products: np.ndarray) -> np.ndarray:
-        if metric == INNER_PRODUCT:
-            return products
-        return 2 * products - candidates.squared_norms[rows] - queries.squared_norms[query]
+    def ranges(products: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and greatest score that rounded products allow. One that overflowed allows any."""
+        norms = queries.squared_norms[asking, None] + candidates.squared_norms[chosen]
+        scores, margin = products if metric == INNER_PRODUCT else 2 * products - norms, _ROUNDING_MARGIN * norms
+        return np.fmax(scores - margin, -np.inf), np.fmin(scores + margin, np.inf)
 
-    def exact(rows: np.ndarray) -> np.ndarray:
-        return scores(rows, candidates.vectors.take(rows, axis=0) @ queries.vectors[query])
+    def kth_best(scores: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        return np.partition(np.where(allowed, scores, -np.inf), -k)[:, [-k]] if scores.shape[1] >= k else to_beat
 
-    margin = _ROUNDING_MARGIN * float(queries.squared_norms[query] + candidates.squared_norms.max())
     for of_queries, of_candidates in zip(queries.levels, candidates.levels):
-        if len(alive) <= k:
-            break
-        bounds = scores(alive, of_candidates.take(alive, axis=0) @ of_queries[query])
+        _, bounds = ranges(of_queries[asking] @ of_candidates[columns].T, columns)
         # The most promising candidates are scored at once: the kth best of them is the score to beat.
-        tried = min(8 * k, len(alive))
-        to_beat = np.sort(exact(alive[np.argpartition(bounds, -tried)[-tried:]]))[-k]
-        alive = alive[bounds + margin >= to_beat]
-    found = exact(alive)
-    best = np.argsort(-found, kind="stable")[:k]
-    return alive[best], found[best], len(alive)
-
-
-def quantize(rows: DataFrame, scale: float, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``vec_id`` and ``vector``, with floor(scale * x) for each component x, of the rows that can take part."""
-    scaled = F.transform(column(vector_col), lambda x: x.cast("double") * scale)
-    vectors = rows.select(column(id_col).cast("bigint").alias("vec_id"), scaled.alias("vector"))
-    # A null component makes the sum null, and NaN compares above every number.
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squared_norm < MAX_SQUARED_NORM))
-    return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
+        if count := min(8 * k, len(columns)):
+            tried = np.argpartition(bounds, -count)[:, -count:]
+            products = np.einsum("qcd,qd->qc", candidates.vectors[columns[tried]], queries.vectors[asking])
+            sure, _ = ranges(products, columns[tried])
+            to_beat = np.maximum(to_beat, kth_best(sure, np.take_along_axis(alive, tried, axis=1)))
+        alive = alive & (bounds >= to_beat)
+        columns, alive = columns[alive.any(axis=0)], alive[:, alive.any(axis=0)]
+
+    sure, possible = ranges(queries.vectors[asking] @ candidates.vectors[columns].T, columns)
+    query, candidate = np.nonzero(alive & (possible >= kth_best(sure, alive)))
+    query, candidate = asking[query], columns[candidate]
+    scores = _exact_scores(queries, query, candidates, candidate, metric)
+    order = np.lexsort((candidate, -scores, query))
+    best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    return np.stack((query[best], candidate[best], scores[best])), int(alive.sum())
+
+
+def _exact_scores(
+    queries: SegmentPyramid, query: np.ndarray, candidates: SegmentPyramid, candidate: np.ndarray, metric: str
+) -> np.ndarray:
+    """Scores in whole numbers, unbounded ones for large vectors. A score beyond 64 bits is held at the limit."""
+    safe = np.maximum(queries.squared_norms[query], candidates.squared_norms[candidate]) < _SAFE_SQUARED_NORM
+    scores = np.zeros(len(query), np.int64)
+    for pairs, whole in ((safe, np.int64), (~safe, np.frompyfunc(int, 1, 1))):
+        x, y = whole(queries.vectors[query[pairs]]), whole(candidates.vectors[candidate[pairs]])
+        exact = (x * y if metric == INNER_PRODUCT else -(x - y) * (x - y)).sum(axis=1)
+        scores[pairs] = exact.clip(-_MAX_SCORE, _MAX_SCORE)
+    return scores
 
 
 def exact_top_k(
@@ -101,26 +117,29 @@ def exact_top_k(
     first, or the squared Euclidean distance, lowest first. Ties go to the smaller ``vec_id``. A block
     holds about ``block_values`` components.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the
-    vector is so large that a score could overflow. Shorter vectors, empty ones too, are padded with
-    zeros. Repeated rows each take part. An empty side gives no rows; other columns are ignored.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. Vectors
+    of any size do, and the query fails only if a score that it would return does not fit 64 bits.
+    Shorter vectors, empty ones too, are padded with zeros. Repeated rows each take part. An empty
+    side gives no rows; other columns are ignored.
     """
     if k < 1 or metric not in (INNER_PRODUCT, EUCLIDEAN):
         raise ValueError(f"k must be positive, and metric {INNER_PRODUCT} or {EUCLIDEAN}")
 
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        found = [np.zeros((4, 0), np.int64)]
+        offered, found = offered.sort_by("vec_id"), [np.zeros((3, 0), np.int64)]
+        query_ids, ids = asking["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
         if len(asking) and len(offered):
-            offered = offered.sort_by("vec_id")
-            ids, (of_queries, of_candidates) = offered["vec_id"].to_numpy(), _pyramids(asking, offered)
-            for query, (row, query_id) in enumerate(zip(asking["row"].to_numpy(), asking["vec_id"].to_numpy())):
-                alive = np.flatnonzero((ids != query_id) | (not exclude_own_id))
-                best, scores, _ = search_block(of_queries, query, of_candidates, alive, k, metric)
-                found.append(np.stack((np.full_like(best, row), np.full_like(best, query_id), ids[best], scores)))
-        return pa.table(list(np.hstack(found)), names=["query_row", "query_id", "vec_id", "score"])
-
-    asking, query_blocks = _in_blocks(quantize(queries, scale, id_col, vector_col), block_values, "query_block")
-    offered, blocks = _in_blocks(quantize(candidates, scale, id_col, vector_col), block_values, "block")
+            with np.errstate(over="ignore", invalid="ignore"):
+                of_queries, of_candidates = _pyramids(scale, asking, offered)
+                for some in np.array_split(np.arange(len(asking)), len(asking) * len(ids) // _PAIRS_AT_ONCE + 1):
+                    alive = (query_ids[some, None] != ids) | (not exclude_own_id)
+                    found.append(search_block(of_queries, some, of_candidates, alive, k, metric)[0])
+        query, candidate, scores = np.hstack(found)
+        columns = [asking["row"].to_numpy()[query], query_ids[query], ids[candidate], scores]
+        return pa.table(columns, names=["query_row", "query_id", "vec_id", "score"])
+
+    asking, query_blocks = _in_blocks(_taking_part(queries, id_col, vector_col), block_values, "query_block")
+    offered, blocks = _in_blocks(_taking_part(candidates, id_col, vector_col), block_values, "block")
     asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     offered = offered.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     tile = ["query_block", "block"]
@@ -128,10 +147,18 @@ def exact_top_k(
 
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     score = F.col("score") if metric == INNER_PRODUCT else -F.col("score")
+    overflow = F.raise_error(F.format_string("the score of %s and %s does not fit 64 bits", "query_id", "vec_id"))
+    score = F.when(F.abs(score) < _MAX_SCORE, score).otherwise(overflow)
     best = per_tile.withColumn("rank", rank).where(F.col("rank") <= k)
     return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
+def _taking_part(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    vectors = rows.select(column(id_col).cast("bigint").alias("vec_id"), column(vector_col).alias("vector"))
+    # NaN compares above every number, and a null component makes the test null.
+    return vectors.where("vec_id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
+
+
 def _in_blocks(vectors: DataFrame, block_values: int, name: str) -> tuple[DataFrame, int]:
     """Deal the rows to blocks by a row number, so that equal ids or vectors cannot crowd one."""
     numbered = stage(vectors.withColumn("row", F.monotonically_increasing_id()))
@@ -140,12 +167,12 @@ def _in_blocks(vectors: DataFrame, block_values: int, name: str) -> tuple[DataFr
     return numbered.withColumn(name, F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")), blocks
 
 
-def _pyramids(*tables: pa.Table) -> list[SegmentPyramid]:
+def _pyramids(scale: float, *tables: pa.Table) -> list[SegmentPyramid]:
     unpacked = [unpack_lists(table["vector"]) for table in tables]
     width = max(np.diff(offsets).max(initial=1) for _, offsets in unpacked)
     pyramids = []
     for values, offsets in unpacked:
-        matrix, owners = np.zeros((len(offsets) - 1, width), np.int64), owners_of(offsets)
+        matrix, owners = np.zeros((len(offsets) - 1, width)), owners_of(offsets)
         matrix[owners, np.arange(len(values)) - offsets[owners]] = values
-        pyramids.append(SegmentPyramid(matrix))
+        pyramids.append(SegmentPyramid(np.floor(scale * matrix)))
     return pyramids

@@ -14,20 +14,20 @@ FIELDS = "vec_id bigint, embedding array<double>"
 
 
 def test_bounds_tighten_from_coarse_to_fine_and_never_pass_the_distance():
-    pyramid = SegmentPyramid(np.random.default_rng(0).integers(-500, 500, (200, 70)))
+    pyramid = SegmentPyramid(np.random.default_rng(0).integers(-500, 500, (200, 270)))
     distances = [((level - level[0]) ** 2).sum(axis=1) for level in [*pyramid.levels, pyramid.vectors]]
-    assert len(distances) == 4 and (np.diff(distances, axis=0) > -1e-6).all()
+    assert len(distances) == 6 and (np.diff(distances, axis=0) > -1e-6).all()
 
 
 @pytest.mark.parametrize("metric", [INNER_PRODUCT, EUCLIDEAN])
 def test_few_smooth_vectors_survive_the_bounds(metric):
     pyramid = SegmentPyramid(np.random.default_rng(0).integers(-9, 10, (2000, 128)).cumsum(axis=1))
-    assert search_block(pyramid, 0, pyramid, np.arange(1, 2000), 5, metric)[2] < 40
+    assert search_block(pyramid, np.arange(1), pyramid, np.arange(2000)[None] > 0, 5, metric)[1] < 40
 
 
-@pytest.mark.parametrize("metric", [INNER_PRODUCT, EUCLIDEAN])
-def test_tiles_give_the_result_of_all_pairs(spark, metric):
-    vectors = np.random.default_rng(1).normal(size=(300, 21))
+@pytest.mark.parametrize("metric, width", [(INNER_PRODUCT, 21), (EUCLIDEAN, 21), (INNER_PRODUCT, 300)])
+def test_tiles_give_the_result_of_all_pairs(spark, metric, width):
+    vectors = np.random.default_rng(1).normal(size=(300, width))
     vectors[::3] = vectors[0]
     rows, whole = spark.createDataFrame(list(enumerate(vectors.tolist())), FIELDS), np.floor(1024 * vectors).astype(int)
     expected = []
@@ -37,13 +37,13 @@ def test_tiles_give_the_result_of_all_pairs(spark, metric):
         sign = -1 if metric == INNER_PRODUCT else 1
         expected += [(query, rank, other, sign * cost) for rank, (cost, other) in enumerate(best, 1)]
     with scattered(spark):
-        found = exact_top_k(rows.where("vec_id % 5 = 0"), rows, 4, metric, block_values=1000).collect()
+        found = exact_top_k(rows.where("vec_id % 5 = 0"), rows, 4, metric, block_values=48 * width).collect()
     assert sorted(found) == expected
 
 
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     usable = [(0, [1.0, 2.0]), (1, [-0.0001]), (2, []), (3, [1.0, 0.0, 5.0]), (3, [1.0, 0.0, 5.0])]
-    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30]), (None, [1.0])]
+    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (None, [1.0])]
     rows = with_clashes(spark.createDataFrame(usable + unusable, FIELDS), "vector", "score", "row", "block")
     query = rows.where("vec_id = 0")
     expected = [(0, 1, 3, 1024**2), (0, 2, 3, 1024**2), (0, 3, 2, 0), (0, 4, 1, -1024)]
@@ -51,6 +51,15 @@ def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     assert exact_top_k(query, rows.limit(0)).collect() == exact_top_k(rows.limit(0), rows).collect() == []
 
 
+def test_large_vectors_are_ranked_exactly_and_only_a_returned_overflow_fails(spark):
+    vectors = [[1.0, 1.0], [2e6, 0.0], [1e30, -1e30], [2.0**42, 2.0**-10], [2.0**42, 0.0], [-1.0, 0.0], [-1e200, 0.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), FIELDS)
+    found = [row[2:] for row in sorted(exact_top_k(rows.where("vec_id = 0"), rows, 5).collect())]
+    assert found == [(3, 2**62 + 1024), (4, 2**62), (1, 2_097_152_000_000), (2, 0), (5, -(1024**2))]
+    with pytest.raises(Exception, match="score of 0 and 6 does not fit"):
+        exact_top_k(rows.where("vec_id = 0"), rows, 6).collect()
+
+
 def test_query_agrees_with_its_sql(spark, sample_tables):
     found = queries.nearest_embeddings(spark, sample_tables)
     assert assert_matches_sql(found, sample_tables, queries_sql.NEAREST_EMBEDDINGS) > 0
