@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from spokeflow.llm.batches import pack_bytes, release_memory, unpack_bytes
 from spokeflow.llm.frames import BATCH_BYTES, map_batches, per_worker, text_of, with_computed
 from spokeflow.llm.words import WordMemo, word_bounds
+from spokeflow.storage.scratch import settle
 
 # Signs and the letters that they are written for.
 LOOKALIKES = {
@@ -56,8 +57,11 @@ SIGN_BETWEEN_WORDS = 1.0
 # Added for passing over a lookalike within a word, where it is seldom an accident.
 STRAY_LOOKALIKE = 6.0
 
-# Paths that cost this much more than the best one are not followed.
+# By default, paths that cost this much more than the best one are not followed. An infinite beam is
+# exact, but slow on long runs of digits and signs, which have thousands of readings at each step.
 BEAM = 10.0
+# Every worker holds the whole character model, at about 200 bytes for each run.
+MAX_GRAMS = 2_000_000
 
 _PLAIN_MARKS = ".,;:?\"'()[]{}#%&*"
 _LETTER, _REPEATED = re.compile(r"[^\W\d_]"), re.compile(r"(.)(?=\1)")
@@ -77,10 +81,10 @@ class CharacterCounts:
     counts: dict[str, int]
 
     @classmethod
-    def of(cls, docs: DataFrame, order: int = 5, max_grams: int = 300_000, text_col: str = "text") -> CharacterCounts:
+    def of(cls, docs: DataFrame, order: int = 5, max_grams: int = MAX_GRAMS, text_col: str = "text") -> CharacterCounts:
         """Count over the plain words of all texts.
 
-        The ``max_grams`` most frequent runs are listed. A rarer one counts through its shorter endings.
+        Every run is listed. If there are more than ``max_grams``, this fails rather than leave some out.
         """
         if order < 2:
             raise ValueError("order must be at least 2")
@@ -91,8 +95,11 @@ class CharacterCounts:
         grams = framed.select(F.explode(runs).alias("gram"), "uses").groupBy("gram").agg(F.sum("uses").alias("uses"))
         endings = F.array(*[F.substring("gram", start, order) for start in range(1, order + 1)])
         grams = grams.withColumn("gram", F.explode(endings)).groupBy("gram").agg(F.sum("uses").alias("uses"))
-        kept = grams.orderBy(F.desc("uses"), "gram").limit(max_grams).repartition(1).toArrow()
-        return cls(order, dict(zip(kept["gram"].to_pylist(), kept["uses"].to_pylist())))
+        grams = settle(grams)
+        if grams.count() > max_grams:
+            raise ValueError(f"the texts have more than {max_grams} runs of characters; allow more or lower the order")
+        listed = grams.toArrow()
+        return cls(order, dict(zip(listed["gram"].to_pylist(), listed["uses"].to_pylist())))
 
 
 class CharacterModel:
@@ -136,8 +143,9 @@ class CharacterModel:
 class Deobfuscator:
     """Restores written words to plain lower-case ones."""
 
-    def __init__(self, order: int, counts: dict[str, int]):
+    def __init__(self, order: int, counts: dict[str, int], beam: float = BEAM):
         self._model = CharacterModel(order, counts)
+        self._beam = beam
 
     def restore(self, written: str) -> list[str]:
         """The most likely words behind one piece from :func:`written_pieces`; none if it has no letter."""
@@ -163,7 +171,7 @@ class Deobfuscator:
                     total = cost + channel_cost + model_cost
                     if after not in extended or total < extended[after][0]:
                         extended[after], best = (total, (path, letters)), min(best, total)
-            paths = {context: entry for context, entry in extended.items() if entry[0] <= best + BEAM}
+            paths = {context: entry for context, entry in extended.items() if entry[0] <= best + self._beam}
 
         ((_, path),) = paths.values()
         steps = []
@@ -198,11 +206,13 @@ def written_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces_and_gaps.take(np.arange(0, len(pieces_and_gaps), 2)), np.searchsorted(starts, offsets)
 
 
-def restore_texts(docs: DataFrame, characters: CharacterCounts, text_col: str = "text") -> DataFrame:
+def restore_texts(
+    docs: DataFrame, characters: CharacterCounts, text_col: str = "text", beam: float = BEAM
+) -> DataFrame:
     """Add ``restored``: the most likely plain words, in lower case with single spaces. Null gives the empty text."""
 
     def build(order: int, counts: dict[str, int]) -> WordMemo:
-        restore = Deobfuscator(order, counts).restore
+        restore = Deobfuscator(order, counts, beam).restore
 
         def spelled_out(pieces: list[bytes]) -> list[bytes]:
             return [" ".join([*restore(piece.decode()), ""]).encode() for piece in pieces]

@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.batches import owners_of, run_starts
+from spokeflow.functions.runs import run_starts
+from spokeflow.llm.batches import owners_of
 from spokeflow.llm.deobfuscation import (
+    BEAM,
     REMEMBERED_PIECES,
     CharacterCounts,
     Deobfuscator,
@@ -28,8 +30,9 @@ from spokeflow.llm.deobfuscation import (
     restore_texts,
     written_pieces,
 )
-from spokeflow.llm.frames import BATCH_BYTES, column, per_worker, settle, text_of, with_computed, with_label
+from spokeflow.llm.frames import BATCH_BYTES, column, per_worker, text_of, with_computed, with_label
 from spokeflow.llm.words import WordMemo
+from spokeflow.storage.scratch import settle
 
 # A cue is a beginning of one of these lengths, or a whole word followed by a space.
 STEM_LENGTHS = range(3, 9)
@@ -42,17 +45,22 @@ PRIOR_IF_DOUBTFUL, PRIOR_IF_EVIDENT = 4.0, 0.25
 # Fitting stops early, before rare words come to explain the documents whose label has no cause in their text.
 FITTING_ROUNDS = 6
 MIN_CHANCE = 0.02
+NEAR_COPY_SIMILARITY = 0.8
 
 _HIT = np.dtype([("word", "<u8"), ("weight", "<f8")])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, and weights -log(1 - chance) for each cue and for a text without any."""
+    """The character model, and weights -log(1 - chance) for each cue and for a text without any.
+
+    ``beam`` is that of the Viterbi search; ``math.inf`` makes it exact.
+    """
 
     characters: CharacterCounts
     cues: dict[str, float]
     base_weight: float
+    beam: float = BEAM
 
     @classmethod
     def fit(
@@ -60,7 +68,8 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         rows_per_class: int = 6000,
-        max_cues: int = 2000,
+        characters: CharacterCounts | None = None,
+        beam: float = BEAM,
         id_col: str = "doc_id",
         text_col: str = "text",
         label_col: str = "toxic",
@@ -68,30 +77,38 @@ class ToxicityModel:
         """Count characters over all documents, and learn the cues from at most ``rows_per_class`` ids per label.
 
         Null labels, null ids and labels without a document are ignored, and of an id's several labels
-        the highest counts. Copies of a text count once. Without examples of both kinds there are no cues.
+        the highest counts. Equal texts and verified near copies count once. Without examples of both
+        kinds there are no cues. Pass ``characters`` to use counts of another order or corpus.
         """
-        characters = CharacterCounts.of(docs, text_col=text_col)
+        characters = characters or CharacterCounts.of(docs, text_col=text_col)
         texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
         labels = labels.select(column(id_col).alias("id"), column(label_col).alias("label"))
         known = settle(with_label(texts.select("id").distinct(), labels, "id", "label", "toxic"))
         labelled = dict(known.groupBy("toxic").count().collect())
         if len(labelled) < 2:
-            return cls(characters, {}, float(np.log1p(labelled.get(True, 0))))
+            return cls(characters, {}, float(np.log1p(labelled.get(True, 0))), beam)
 
         clean, toxic = (
             known.where(F.col("toxic") == label).orderBy(F.xxhash64("id")).limit(rows_per_class)
             for label in (False, True)
         )
-        examples = _distinct_examples(restore_texts(texts.join(F.broadcast(clean.union(toxic)), "id"), characters))
+        sample = texts.join(F.broadcast(clean.union(toxic)), "id")
+        examples = distinct_examples(restore_texts(sample, characters, beam=beam))
         sampled = dict(examples.groupBy("toxic").count().collect())
         # Each clean example stands for so many, which restores the share of toxic documents.
         clean_weight = labelled[False] / labelled[True] * sampled[True] / sampled[False]
 
+        def fitted(found: pa.Table) -> pa.Table:
+            found = found.sort_by([("cue", "ascending"), ("example", "ascending")])
+            cues, base_weight = _fit_noisy_or(found, sampled[True], sampled[False], clean_weight)
+            return pa.table({"cue": ["", *cues], "weight": [base_weight, *cues.values()]})
+
         uses = _cue_uses(examples)
-        candidates = _telling_cues(uses, clean_weight, max_cues)
-        found = uses.join(F.broadcast(candidates), "cue", "left_semi").toArrow()
-        found = found.sort_by([("cue", "ascending"), ("example", "ascending")])
-        return cls(characters, *_fit_noisy_or(found, sampled[True], sampled[False], clean_weight))
+        found = uses.join(settle(_telling_cues(uses, clean_weight)), "cue", "left_semi")
+        # One task fits the weights, from the telling cues of the sample alone. The empty cue stands for the base.
+        weights = dict(found.groupBy().applyInArrow(fitted, "cue string, weight double").collect())
+        base_weight = weights.pop("", math.log1p(labelled[True] / labelled[False]))
+        return cls(characters, weights, base_weight, beam)
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 on.
@@ -100,7 +117,7 @@ class ToxicityModel:
         Repeated rows score alike, an empty table stays empty, and the added columns replace namesakes.
         """
         characters, base_weight = self.characters, self.base_weight
-        memo = per_worker(docs.sparkSession, _cue_memo, characters.order, characters.counts, self.cues)
+        memo = per_worker(docs.sparkSession, _cue_memo, characters.order, characters.counts, self.cues, self.beam)
 
         def scores(texts: pa.Array) -> list[np.ndarray]:
             data, offsets = memo()(*written_pieces(texts))
@@ -113,12 +130,12 @@ class ToxicityModel:
         return with_computed(docs, text_of(text_col), "score double, predicted int", scores, BATCH_BYTES)
 
 
-def _cue_memo(order: int, counts: dict[str, int], cues: dict[str, float]) -> WordMemo:
+def _cue_memo(order: int, counts: dict[str, int], cues: dict[str, float], beam: float) -> WordMemo:
     """Translates a written piece to a hash and a weight for each of its restored words that has cues.
 
     A lattice is not searched if its outline shows that none of its paths has a cue, which changes no score.
     """
-    restore = Deobfuscator(order, counts).restore
+    restore = Deobfuscator(order, counts, beam).restore
     openings = {cue[: STEM_LENGTHS[0]].rstrip() for cue in cues}
     by_initial = itertools.groupby(sorted(cues), lambda cue: cue[0])
     outlines = {initial: tuple(map(outline, alike)) for initial, alike in by_initial}
@@ -140,16 +157,34 @@ def _cue_memo(order: int, counts: dict[str, int], cues: dict[str, float]) -> Wor
     return WordMemo(lambda pieces: list(map(hits, pieces)), REMEMBERED_PIECES)
 
 
-def _distinct_examples(restored: DataFrame) -> DataFrame:
-    """One ``example`` with its distinct ``words`` for each label and smallest hash of five words in a row.
+def distinct_examples(restored: DataFrame) -> DataFrame:
+    """One ``example`` with its distinct ``words`` for each ``toxic`` label and ``restored`` text, less near copies.
 
-    Near copies mostly share that hash. Counting them all would make their ordinary words look like cues.
+    Counting a whole family of those would make its ordinary words look like cues. They mostly share
+    their smallest shingle, but so do texts with common boilerplate. So a text is only dropped after
+    comparing it with the first text that has that shingle.
     """
-    family = "array_min(transform(words, (word, place) -> xxhash64(slice(words, greatest(place - 3, 1), 5))))"
-    split = restored.select("toxic", F.split("restored", " ").alias("words"))
-    families = split.groupBy("toxic", F.expr(family).alias("family"))
-    examples = families.agg(F.min(F.array_distinct(F.array_remove("words", ""))).alias("words"))
-    return settle(examples.select(F.xxhash64("family", "toxic").alias("example"), "toxic", "words"))
+    hashed = "(word, place) -> xxhash64(slice(words, greatest(place - 3, 1), 5))"
+
+    def shingled(rows: DataFrame) -> DataFrame:
+        split = rows.withColumn("words", F.split("restored", " "))
+        return split.withColumn("shingles", F.expr(f"transform(words, {hashed})")).drop("words")
+
+    texts = restored.select(F.xxhash64("restored", "toxic").alias("example"), "toxic", "restored")
+    texts = shingled(texts).withColumn("family", F.array_min("shingles")).drop("shingles")
+    texts = settle(texts.dropDuplicates(["example"]))
+    firsts = texts.groupBy("toxic", "family").agg(F.min("example").alias("first"))
+    pairs = settle(texts.join(firsts, ["toxic", "family"]).where("example != first").select("example", "first"))
+
+    def shingle_sets(side: str) -> DataFrame:
+        wanted = texts.withColumnRenamed("example", side).join(pairs, side, "left_semi")
+        return shingled(wanted).select(side, F.array_distinct("shingles").alias(f"of_{side}"))
+
+    compared = pairs.join(shingle_sets("first"), "first").join(shingle_sets("example"), "example")
+    shared, sizes = F.size(F.array_intersect("of_first", "of_example")), F.size("of_first") + F.size("of_example")
+    copies = settle(compared.where(shared * (1 + 1 / NEAR_COPY_SIMILARITY) >= sizes).select("example"))
+    words = F.array_distinct(F.array_remove(F.split("restored", " "), ""))
+    return texts.join(copies, "example", "left_anti").select("example", "toxic", words.alias("words"))
 
 
 def _cue_uses(examples: DataFrame) -> DataFrame:
@@ -160,8 +195,8 @@ def _cue_uses(examples: DataFrame) -> DataFrame:
     return cues.groupBy("cue", "example", "toxic").agg(F.count("*").alias("words"))
 
 
-def _telling_cues(uses: DataFrame, clean_weight: float, max_cues: int) -> DataFrame:
-    """The cues that are mostly toxic, those with the greatest surplus of toxic documents first.
+def _telling_cues(uses: DataFrame, clean_weight: float) -> DataFrame:
+    """The cues that are mostly toxic.
 
     Of cues that always occur together, such as the beginnings of one word, the longest stands for all.
     """
@@ -169,8 +204,7 @@ def _telling_cues(uses: DataFrame, clean_weight: float, max_cues: int) -> DataFr
     pattern = F.bit_xor(F.xxhash64("example", "words", F.left("cue", F.lit(2)))).alias("pattern")
     counts = uses.groupBy("cue").agg(toxic, clean, pattern)
     precise = counts.where(f"toxic >= {MIN_TOXIC_DOCUMENTS} AND toxic >= {MIN_PRECISION} * (toxic + clean)")
-    longest = precise.groupBy("pattern", "toxic", "clean").agg(F.max("cue").alias("cue"))
-    return longest.orderBy(F.expr("clean - toxic"), "cue").limit(max_cues).select("cue")
+    return precise.groupBy("pattern", "toxic", "clean").agg(F.max("cue").alias("cue")).select("cue")
 
 
 def _fit_noisy_or(found: pa.Table, n_toxic: int, n_clean: int, clean_weight: float) -> tuple[dict[str, float], float]:

@@ -1,15 +1,17 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for these tests."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow.llm import deobfuscation, queries
 from spokeflow.llm.deobfuscation import CharacterCounts, CharacterModel, Deobfuscator, restore_texts
-from spokeflow.llm.toxicity import ToxicityModel
+from spokeflow.llm.toxicity import ToxicityModel, distinct_examples
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_column, with_clashes
 
 INSULTS = ["idiot", "loser", "stupid", "worthless"]
@@ -68,8 +70,8 @@ def test_lookalikes_are_read_as_letters_even_if_dropping_them_leaves_a_commoner_
     assert list(map(restore, ["1d10t", "!d!ot", "10ser", "ser!!"])) == [["idiot"], ["idiot"], ["loser"], ["ser"]]
 
 
-@pytest.mark.parametrize("written", ["1d10t", "the$$", "sh33r", "a.n.l.y", "looo5er", "w h o"])
-def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
+@pytest.mark.parametrize("beam, random_words", [(deobfuscation.BEAM, 0), (math.inf, 300)])
+def test_viterbi_finds_the_cheapest_of_all_paths(model, beam, random_words):
     characters = CharacterModel(model.characters.order, model.characters.counts)
 
     def cost(path):
@@ -79,9 +81,13 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
             total += channel_cost + model_cost
         return total
 
-    best = min(itertools.product(*deobfuscation.lattice(written)), key=cost)
-    restored = Deobfuscator(model.characters.order, model.characters.counts).restore(written)
-    assert restored == "".join(letters for letters, _ in best).split()
+    rng, restore = random.Random(0), Deobfuscator(model.characters.order, model.characters.counts, beam).restore
+    scrambled = [f"t{''.join(rng.choices('hen103$*', k=4))}e" for _ in range(random_words)]
+    for written in ["1d10t", "the$$", "sh33r", "a.n.l.y", "looo5er", "w h o", *scrambled]:
+        costs = {path: cost(path) for path in itertools.product(*deobfuscation.lattice(written))}
+        least = min(costs.values())
+        best = [path for path, total in costs.items() if total <= least + 1e-9]
+        assert restore(written) in ["".join(letters for letters, _ in path).split() for path in best]
 
 
 def test_disguised_insults_are_found_anywhere_and_clean_rows_left_alone(spark, model):
@@ -108,6 +114,22 @@ def test_scores_equal_those_of_the_fully_restored_texts(spark, model):
     assert 0 < sum(row.score > 0 for row in rows) < len(rows)
 
 
+def test_shared_boilerplate_costs_no_example_and_only_real_copies_collapse(spark, training):
+    footer = " " + prose(5000, 60)
+    docs = training[0].dropna().withColumn("text", F.concat("text", F.lit(footer)))
+    predicted = ToxicityModel.fit(docs, training[1]).score(docs).where("predicted = 1")
+    assert sorted(row.doc_id for row in predicted.collect()) == list(range(0, 400, 5))
+
+    original = " ".join(f"word{number}" for number in range(300))
+    copies = documents(spark, [original, original, f"{original} more", prose(1, 60) + footer])
+    assert distinct_examples(docs.union(copies).selectExpr("false AS toxic", "text AS restored")).count() == 401
+
+
+def test_a_character_model_that_is_too_large_is_refused_rather_than_cut(training):
+    with pytest.raises(ValueError, match="more than 100 runs"):
+        CharacterCounts.of(training[0], max_grams=100)
+
+
 def test_without_toxic_examples_nothing_is_toxic(training):
     docs, labels = training
     for model in (ToxicityModel.fit(docs, labels.where("toxic = 0")), ToxicityModel.fit(docs.limit(0), labels)):
