@@ -13,15 +13,20 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.components import connected_components
-from spokeflow.llm.frames import KeyedRows, column, settle, text_of, totals_to_join
+from spokeflow.llm import crowds
+from spokeflow.llm.frames import KeyedRows, column, text_of
 from spokeflow.llm.shingle_order import ordered_sets
+from spokeflow.operators.components import connected_components
+from spokeflow.operators.keyed import totals_to_join
+from spokeflow.storage.scratch import settle
 
 # Hub rounds go on while the complete join would compare more than so many pairs for each posting.
 PAIRS_PER_POSTING = 16
+# A token's postings are joined in parts of about this many on each side.
+POSTINGS_PER_PART = 256
 
 
 @dataclass(frozen=True)
@@ -90,7 +95,7 @@ def similar_pairs(
     """
     keyed = KeyedRows.of(docs, id_col)
     join = _PrefixJoin(keyed, text_col, similarity)
-    links = join.verified(join.all_candidates(join.contested(join.postings(join.copies))))
+    links = join.all_links(join.contested(join.postings(join.copies)))
 
     def with_ids(pairs: DataFrame, second: str) -> DataFrame:
         return _with_id(_with_id(pairs, "doc", "doc_id", keyed, id_col), "other", second, keyed, id_col)
@@ -131,16 +136,18 @@ class _PrefixJoin:
                 return groups
             if pairs <= PAIRS_PER_POSTING * rows << attempt:
                 break
-        links = settle(self.verified(self.all_candidates(postings)).select("doc", "other"))
+        links = settle(self.all_links(postings).select("doc", "other"))
         return groups if links.isEmpty() else connected_components(groups.union(links))
 
+    def prefixes(self) -> DataFrame:
+        """The sets that can have a partner, with their ``prefix`` and their number of ``shared`` tokens."""
+        overlap = f"(size * {self._above} + {self._below - 1}) DIV {self._below}"
+        prefix = f"slice(tokens, 1, CAST(size(tokens) - {overlap} + matches AS int)) AS prefix"
+        return self.sets.where("size(tokens) > 0").selectExpr("*", "size(tokens) AS shared", prefix)
+
     def postings(self, groups: DataFrame) -> DataFrame:
         """One row per prefix token of each distinct set. ``rest`` counts the tokens from this one on."""
-        overlap = f"(size * {self._above} + {self._below - 1}) DIV {self._below}"
-        prefixes = self.sets.where("size(tokens) > 0").selectExpr(
-            *["doc", "size", "matches", "typicality", "size(tokens) AS shared"],
-            f"slice(tokens, 1, CAST(size(tokens) - {overlap} + matches AS int)) AS prefix",
-        )
+        prefixes = self.prefixes()
         labelled = prefixes.join(self.copies, "doc", "left_anti").join(groups.toDF("doc", "root"), "doc", "left")
         return labelled.select("*", F.posexplode("prefix").alias("place", "token")).selectExpr(
             "token", "doc", "coalesce(root, doc) AS root", "size", "matches", "typicality", "shared - place AS rest"
@@ -155,16 +162,38 @@ class _PrefixJoin:
             F.count("*").alias("roots"),
             F.max(F.struct("members", "root"))["root"].alias("largest"),
             F.sum("members").alias("list_length"),
+            (F.sum("members") - F.max("members")).alias("outside"),
             F.min("size").alias("least_size"),
         )
         joined = postings.join(lists.where("roots > 1"), "token")
         hopeful = joined.where(self._enough("rest + matches - 1", "size + least_size"))
-        return settle(hopeful.selectExpr(*postings.columns, "root = largest AS in_largest", "list_length"))
+        return settle(hopeful.selectExpr(*postings.columns, "root = largest AS in_largest", "list_length", "outside"))
+
+    def all_links(self, contested: DataFrame) -> DataFrame:
+        """Every link between different components. Crowds are joined block by block instead of through their lists."""
+        members = crowds.find_crowds(contested)
+        if members is None:
+            return self.verified(self.all_candidates(contested))
+        marked = contested.join(members.select("doc", "crowd"), "doc", "left")
+        listed = marked.where(F.isnull("crowd") | (F.col("outside") < crowds.LONG_LIST)).drop("crowd")
+        within = crowds.links_within(members, self.prefixes(), Fraction(self._above, self._below))
+        return self.verified(self.all_candidates(listed)).union(within).distinct()
 
     def all_candidates(self, contested: DataFrame) -> DataFrame:
-        """Every pair from different components whose prefixes share enough tokens."""
-        outside = _as_side(contested.where("NOT in_largest"), "x")
-        met = outside.join(_as_side(contested, "y"), "token")
+        """Every pair from different components whose prefixes share enough tokens.
+
+        Both sides of a list are cut into parts and each pair of parts is a join key, so no task gets a whole list.
+        """
+
+        def own_part(count: str) -> Column:
+            return F.pmod(F.xxhash64("doc"), F.ceil(F.col(count) / POSTINGS_PER_PART))
+
+        def every_part(count: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / POSTINGS_PER_PART) - 1))
+
+        outside = _as_side(contested.where("NOT in_largest"), "x", own_part("outside"), every_part("list_length"))
+        everyone = _as_side(contested, "y", every_part("outside"), own_part("list_length"))
+        met = outside.join(everyone, outside.columns[:-1])
         return self._sharing_enough(met.where("x.root != y.root AND (y.in_largest OR x.doc < y.doc)"), unordered=True)
 
     def verified(self, candidates: DataFrame) -> DataFrame:
@@ -202,8 +231,9 @@ class _PrefixJoin:
         return f"({overlap}) * {self._above + self._below}L >= ({sizes}) * {self._above}L"
 
 
-def _as_side(postings: DataFrame, side: str) -> DataFrame:
-    return postings.select("token", F.struct(*postings.drop("token").columns).alias(side))
+def _as_side(postings: DataFrame, side: str, *parts: Column) -> DataFrame:
+    keys = [part.alias(f"part_{number}") for number, part in enumerate(parts)]
+    return postings.select("token", *keys, F.struct(*postings.drop("token").columns).alias(side))
 
 
 def _with_id(rows: DataFrame, key: str, name: str, keyed: KeyedRows, id_col: str) -> DataFrame:

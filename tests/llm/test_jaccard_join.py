@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 
 from spokeflow.llm import jaccard_join, queries
-from spokeflow.llm.components import connected_components
 from spokeflow.llm.jaccard_join import Similarity, near_duplicate_groups, similar_pairs
 from spokeflow.llm.shingle_order import choose_matches
+from spokeflow.operators.components import connected_components
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, scattered, with_clashes
+from tests.measuring import measured
 
 
 def shingles(text, size=5):
@@ -85,12 +86,26 @@ def test_pairs_and_copies_lose_no_link(spark, families):
 
 def test_other_settings_and_many_hub_rounds(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "PAIRS_PER_POSTING", 0)
+    monkeypatch.setattr(jaccard_join, "POSTINGS_PER_PART", 3)
     rng = random.Random(1)
     texts = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(14))) for _ in range(150)]
     found = found_groups(near_duplicate_groups(documents(spark, texts), Similarity(threshold=0.55, words=1)))
     assert found == expected_groups(dict(enumerate(texts)), size=1, percent=55)
 
 
+def test_fillings_of_one_template_lose_no_link_and_are_not_shuffled_pair_by_pair(spark):
+    rng, count = random.Random(0), 2000
+    texts = [" ".join(f"w{at}" + rng.choice("abc") * (at % 15 == 7) for at in range(300)) for _ in range(count)]
+    sets = list(map(shingles, texts))
+    everything = list(frozenset.union(*sets))
+    incidence = np.array([[shingle in own for shingle in everything] for own in sets], np.float32)
+    expected = np.argwhere(np.triu(9 * (incidence @ incidence.T) >= 4 * 2 * 296, 1))
+    with measured(spark) as rows:
+        found = similar_pairs(documents(spark, texts)).links.collect()
+    assert found and sorted([row.doc_id, row.other_id] for row in found) == expected.tolist()
+    assert rows["shuffled"] < count**2 // 8
+
+
 def test_repeated_and_null_ids_and_clashing_columns(spark):
     texts = [prose(1, 50), prose(1, 50), prose(1, 50), prose(2, 50), prose(2, 51), None]
     docs = with_clashes(documents(spark, texts, [9, 9, None, 9, 4, None]), "doc", "root", "size", "component_id")
