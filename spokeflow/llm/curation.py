@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.language import UNDETERMINED, LanguageIdentifier
-from spokeflow.llm.length_buckets import plan_batches
+from spokeflow.llm.length_buckets import pack_tokens, plan_batches
 from spokeflow.llm.repeats import cut_repeats
-from spokeflow.llm.tokenizing import with_token_counts
+from spokeflow.llm.tokenizing import with_token_counts, with_token_ids
 from spokeflow.llm.toxicity import ToxicityModel
 
 # Unrelated profiles of 2,048 dimensions have cosines of about 0.02 either way.
@@ -49,6 +49,11 @@ def batch_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     return plan_batches(with_token_counts(docs.select("doc_id", "text"), vocabulary, end_id))
 
 
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    """The plan of :func:`batch_documents` together with each sequence's ``token_ids``."""
+    return pack_tokens(with_token_ids(docs.select("doc_id", "text"), vocabulary, end_id))
+
+
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
     """Filter by what ``judge`` adds. The rows travel as a struct, so that it cannot replace one of their columns."""
     wrapped = docs.select(F.struct("*").alias("document"), "text")

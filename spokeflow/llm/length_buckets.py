@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.constants import constant
@@ -70,16 +70,64 @@ def plan_batches(
     still gets a slot, as do repeated rows and null ids. Within a bucket the order is a shuffle by
     ``seed`` that does not depend on partitioning. An empty table gives an empty plan.
     """
-    if buckets < 1 or not 1 <= max_length <= token_budget:
-        raise ValueError("need at least one bucket, and 1 <= max_length <= token_budget")
+    _check_limits(buckets, max_length, token_budget)
     total = F.greatest(column(length_col).cast("bigint"), F.lit(0))
-    starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(max_length))
-    sequences = stage(
+    sequences = (
         docs.select(column(id_col).alias("doc_id"), total.alias("total"))
-        .withColumn("token_start", F.explode(starts))
+        .withColumn("token_start", F.explode(_starts(F.col("total"), max_length)))
         .withColumn("n_tokens", F.least(F.col("total") - F.col("token_start"), F.lit(max_length)))
-        .drop("total")
     )
+    return _planned(stage(sequences.drop("total")), buckets, token_budget, seed)
+
+
+def pack_tokens(
+    docs: DataFrame,
+    buckets: int = 16,
+    max_length: int = 8192,
+    token_budget: int = 65536,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    ids_col: str = "token_ids",
+) -> DataFrame:
+    """The rows of :func:`plan_batches`, each with its own ``token_ids``, so that nothing else is needed to train.
+
+    Tokens find their row by a serial number and not by id, so ids may be null or repeated. A null list is empty.
+    """
+    _check_limits(buckets, max_length, token_budget)
+
+    def part(start: Column) -> Column:
+        tokens = F.slice("ids", start + 1, F.lit(max_length))
+        return F.struct(start.cast("bigint").alias("token_start"), tokens.alias("token_ids"))
+
+    lists = docs.select(column(id_col).alias("doc_id"), F.coalesce(column(ids_col), F.array()).alias("ids"))
+    parts = lists.select("doc_id", F.inline(F.transform(_starts(F.size("ids"), max_length), part)))
+    added = {"n_tokens": F.size("token_ids").cast("bigint"), "sequence": F.monotonically_increasing_id()}
+    sequences = stage(parts.withColumns(added))
+    plan = _planned(sequences.drop("token_ids"), buckets, token_budget, seed)
+    return plan.hint("shuffle_hash").join(sequences.select("sequence", "token_ids"), "sequence").drop("sequence")
+
+
+def fill_batches(packed: DataFrame, pad_id: int = 0) -> DataFrame:
+    """The rows of :func:`pack_tokens` as ``batch_id``, ``doc_ids``, ``lengths`` and the padded matrix ``input_ids``."""
+    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
+    row = F.struct("slot", "doc_id", "n_tokens", F.concat("token_ids", padding).alias("ids"))
+    return (
+        packed.groupBy("batch_id")
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        .selectExpr("batch_id", "rows.doc_id AS doc_ids", "rows.n_tokens AS lengths", "rows.ids AS input_ids")
+    )
+
+
+def _check_limits(buckets: int, max_length: int, token_budget: int) -> None:
+    if buckets < 1 or not 1 <= max_length <= token_budget:
+        raise ValueError("need at least one bucket, and 1 <= max_length <= token_budget")
+
+
+def _starts(total: Column, max_length: int) -> Column:
+    return F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length))
+
+
+def _planned(sequences: DataFrame, buckets: int, token_budget: int, seed: int) -> DataFrame:
     chosen = optimal_buckets(dict(sequences.groupBy("n_tokens").count().collect()), buckets)
 
     lengths = np.array([bucket.length for bucket in chosen], np.int64)
@@ -102,23 +150,3 @@ def plan_batches(
         (first_batch + F.call_function("div", place, slots)).alias("batch_id"),
         (place % slots).cast("int").alias("slot"),
     )
-
-
-def fill_batches(
-    plan: DataFrame, docs: DataFrame, pad_id: int = 0, id_col: str = "doc_id", ids_col: str = "token_ids"
-) -> DataFrame:
-    """The batches of a plan as ``batch_id``, ``doc_ids``, ``lengths`` and the padded matrix ``input_ids``.
-
-    ``docs`` must hold each id once, because the plan names documents by id.
-    """
-    ids = F.coalesce(column(ids_col), F.array())
-    tokens = docs.select(column(id_col).alias("owner"), ids.alias("ids"))
-    part = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
-    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
-    row = F.struct("slot", "doc_id", "n_tokens", F.concat(part, padding).alias("ids"))
-    filled = plan.join(tokens, F.col("doc_id").eqNullSafe(F.col("owner")))
-    return (
-        filled.groupBy("batch_id")
-        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
-        .selectExpr("batch_id", "rows.doc_id AS doc_ids", "rows.n_tokens AS lengths", "rows.ids AS input_ids")
-    )

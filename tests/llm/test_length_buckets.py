@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from spokeflow.llm import queries
-from spokeflow.llm.length_buckets import fill_batches, optimal_buckets, plan_batches
+from spokeflow.llm.length_buckets import fill_batches, optimal_buckets, pack_tokens, plan_batches
 from spokeflow.llm.tokenizing import vocabulary_path, with_token_ids
 from tests.llm.corpora import ODD_TEXTS, documents, prose, repeatable, sample_texts, scattered, with_clashes
 
@@ -56,17 +57,18 @@ def test_plan_of_odd_rows_and_a_dominant_length(spark):
 
 
 def test_filled_batches_hold_every_token_once(spark):
-    texts = documents(spark, [*ODD_TEXTS, *(prose(size, size) for size in range(0, 90, 7))])
+    texts = documents(spark, [*ODD_TEXTS, *(prose(size, size) for size in range(0, 90, 7))], [None, 1, 2] * 7)
     docs = with_token_ids(texts, vocabulary_path(queries.WORD_VOCABULARY), end_id=1)
     plan = plan_batches(docs.selectExpr("doc_id", "size(token_ids) AS n_tokens"), 3, max_length=50, token_budget=120)
-    found = []
-    for batch in fill_batches(plan, docs, pad_id=-1).collect():
-        assert len(set(map(len, batch.input_ids))) == 1
+    packed, found = pack_tokens(with_clashes(docs, "ids", "sequence"), 3, max_length=50, token_budget=120), []
+    assert Counter(packed.drop("token_ids").collect()) == Counter(plan.collect())
+    for batch in fill_batches(packed, pad_id=-1).collect():
+        assert len(set(map(len, batch.input_ids))) == 1 and sum(map(len, batch.input_ids)) <= 120
         for doc_id, length, ids in zip(batch.doc_ids, batch.lengths, batch.input_ids):
             assert set(ids[length:]) <= {-1}
             found.append((doc_id, ids[:length]))
     parts = [(r.doc_id, r.token_ids[at : at + 50]) for r in docs.collect() for at in range(0, len(r.token_ids), 50)]
-    assert sorted(found) == sorted(parts)
+    assert sorted(found, key=str) == sorted(parts, key=str)
 
 
 def test_a_sequence_must_fit_the_budget(spark):
@@ -77,5 +79,15 @@ def test_a_sequence_must_fit_the_budget(spark):
 def test_query_on_the_sample_corpus(spark, sample_tables):
     plan = queries.length_bucket_batches(spark, sample_tables).collect()
     assert_full_batches(plan, 65536)
-    assert {row.doc_id for row in plan} == set(sample_texts(sample_tables))
+    encode = Tokenizer.from_file(vocabulary_path(queries.WORD_VOCABULARY)).encode
+    totals = {doc: len(encode(text, add_special_tokens=False)) + 1 for doc, text in sample_texts(sample_tables).items()}
+    parts = [(doc, at, min(total - at, 8192)) for doc, total in totals.items() for at in range(0, total, 8192)]
+    assert sorted(row[:3] for row in plan) == sorted(parts)
+
+    lengths = sorted(length for _, _, length in parts)
+    ends = list({length: end for end, length in enumerate(lengths, 1)}.values())
+    least = {0: 0}
+    for _ in range(16):
+        least |= {end: min(least[at] + (end - at) * lengths[end - 1] for at in least if at < end) for end in ends}
+    assert sum(row.padded_length for row in plan) == least[len(lengths)]
     assert sum(row.n_tokens for row in plan) > 0.85 * sum(row.padded_length for row in plan)

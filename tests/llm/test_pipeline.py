@@ -4,8 +4,12 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from spokeflow.llm.length_buckets import fill_batches
+from spokeflow.llm.queries import END_ID, WORD_VOCABULARY
+from spokeflow.llm.tokenizing import vocabulary_path
 from tests.llm.corpora import documents, prose, with_clashes
 
 PASSAGE = prose(900, 55)
@@ -49,6 +53,14 @@ def test_each_stage_catches_its_cases_and_nothing_else(spark, corpus, tmp_path):
         assert row.score == row.document == row.n_tokens == row["dotted.name"] == "mine"
     assert sorted(set(ids("packing"))) == ids("repeated_passages") and ids("packing").count(-1) > 1
 
+    # The last stage's files alone give back the cleaned texts' tokens.
+    encode, rebuilt = Tokenizer.from_file(vocabulary_path(WORD_VOCABULARY)).encode, {}
+    batches = {batch.batch_id: batch.input_ids for batch in fill_batches(docs).collect()}
+    for row in sorted(kept["packing"], key=lambda row: row.token_start):
+        rebuilt.setdefault(row.doc_id, []).extend(batches[row.batch_id][row.slot][: row.n_tokens])
+    cleaned = kept["repeated_passages"]
+    assert rebuilt == {row.doc_id: [*encode(row.text, add_special_tokens=False).ids, END_ID] for row in cleaned}
+
 
 def test_without_language_labels_only_texts_without_letters_go(spark):
     docs = documents(spark, ["Some text", "12", None], lang=pa.nulls(3, pa.string()))
