@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from spokeflow.llm.batches import MIX_1, eight_byte_words, fingerprints, run_starts
+from spokeflow.functions.runs import run_starts
+from spokeflow.llm.batches import MIX_1, eight_byte_words, fingerprints
 
 _POSITIONS_AT_ONCE = 1 << 15
 _LOW_HALF = np.uint64(0xFFFFFFFF)

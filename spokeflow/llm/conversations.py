@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeflow.llm.edit_scripts import START, UNUSABLE, Crossing, EditCosts, Editor
-from spokeflow.llm.frames import column, limit_batches, map_batches, settle
-from spokeflow.storage.scratch import stage
+from spokeflow.llm.frames import column, limit_batches, map_batches
+from spokeflow.storage.scratch import settle, stage
 
 PART_BYTES = 4 << 20
 # What a row weighs beyond its text, which also bounds the rows of a part.

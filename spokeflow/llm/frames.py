@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
 from spokeflow.llm import batches
-from spokeflow.session import overriding
 from spokeflow.storage.scratch import stage
 
 T = TypeVar("T")
@@ -23,7 +22,6 @@ Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def column(name: str) -> Column:
@@ -57,12 +55,6 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Stage rows in the shared folder, and free the shuffle files behind them, which nothing needs any more."""
-    with overriding(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
-        return stage(rows)
-
-
 def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:
     """A function that gives tasks ``build(*arguments)``, built once per Python worker.
 
@@ -121,16 +113,6 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
-def totals_to_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """Aggregates per key, made to be joined back to rows in which one key may be hot.
-
-    Spark splits a skewed join only if both sides are shuffled for it. Returning the key as an
-    aggregate hides that this side is partitioned by it already.
-    """
-    group = spare_name()
-    return rows.groupBy(F.col(key).alias(group)).agg(F.min(key).alias(key), *aggregates).drop(group)
-
-
 def with_label(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str, name: str) -> DataFrame:
     """The documents that have a label, with it as the boolean ``name``. Of several labels the highest counts."""
     label_id = spare_name()

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.llm.batches import GOLDEN, mix, offsets_of
-from spokeflow.llm.frames import KeyedRows, column, settle, text_of
+from spokeflow.llm.frames import KeyedRows, column, text_of
 from spokeflow.operators.ranking import number_all
-from spokeflow.storage.scratch import stage
+from spokeflow.storage.scratch import settle, stage
 
 # Running totals are taken within 2 ** LANE_BITS hash ranges, so that a large source is spread over many tasks.
 LANE_BITS = 12

@@ -1,7 +1,7 @@
 """Ready-made corpus queries. Each takes a session and a folder with one ``NAME.parquet`` per table.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and
-``embeddings`` (vec_id, embedding). Bulky results are reported by size and digest.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages``
+(page_id, url) and ``embeddings`` (vec_id, embedding). Bulky results are reported by size and digest.
 """
 
 from __future__ import annotations
@@ -21,12 +21,20 @@ from spokeflow.llm.token_shards import write_token_shards
 from spokeflow.llm.tokenizing import vocabulary_path
 from spokeflow.llm.top_k import exact_top_k
 from spokeflow.llm.toxicity import ToxicityModel
+from spokeflow.llm.url_filter import ALLOW, BLOCK, Blocklist, Rule, filter_urls
 from spokeflow.storage.scratch import scratch_folder, stage
 
 WORD_VOCABULARY, END_ID = "word_bpe_49k.json", 1
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 FOLDS = 5
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,6 +70,13 @@ def token_shard_roundtrip(spark: SparkSession, folder: str, tokenizer_dir: str |
     return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32"))
 
 
+def url_verdicts(spark: SparkSession, folder: str, listed: DataFrame) -> DataFrame:
+    """Every page's verdict by the rules, and else by the blocklist ``listed``, which has a column ``url``."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    judged = filter_urls(pages, Blocklist.build(listed), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def byte_bpe_roundtrip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE ids, their digest, and the digest of what they decode to."""
     vocabulary = vocabulary_path(BYTE_VOCABULARY, tokenizer_dir)
@@ -88,7 +103,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, and the digest of the rest."""
+    """How much of each document lies in strings of 400 bytes that occur twice, where, and what is left."""
     n_bytes = F.octet_length(bytes_of("text")).cast("bigint")
     return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",
@@ -96,6 +111,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "kept_text",
+        "removed_spans",
     )
 
 

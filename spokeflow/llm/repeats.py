@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.runs import whole_groups
 from spokeflow.llm.anchors import Anchoring
-from spokeflow.llm.batches import eight_byte_words, fingerprints, slices, unpack_bytes, whole_groups
-from spokeflow.llm.frames import KeyedRows, bytes_of, column, map_batches, settle, totals_to_join
+from spokeflow.llm.batches import eight_byte_words, fingerprints, slices, unpack_bytes
+from spokeflow.llm.frames import KeyedRows, bytes_of, column, map_batches
 from spokeflow.llm.prefix_doubling import double, rank_ties
-from spokeflow.storage.scratch import staged
+from spokeflow.operators.keyed import totals_to_join
+from spokeflow.storage.scratch import settle, staged
 
 MIN_LENGTH = 400
 ANCHORS_PER_PART = 1024

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.batches import offsets_of, pack_bytes, pack_lists, release_memory, run_starts, slices, unpack_bytes
+from spokeflow.functions.runs import run_starts
+from spokeflow.llm.batches import offsets_of, pack_bytes, pack_lists, release_memory, slices, unpack_bytes
 from spokeflow.llm.frames import limit_batches, shuffle_partitions
 from spokeflow.llm.shingles import shingle_sets
 

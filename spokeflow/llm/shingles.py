@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spokeflow.llm.batches import GOLDEN, MIX_1, eight_byte_words, mix, offsets_of, owners_of, run_starts, unpack_bytes
+from spokeflow.functions.runs import run_starts
+from spokeflow.llm.batches import GOLDEN, MIX_1, eight_byte_words, mix, offsets_of, owners_of, unpack_bytes
 from spokeflow.llm.words import word_bounds
 
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.batches import release_memory
 from spokeflow.llm.fm_index import COUNT, DELIMITER, LEFT, RIGHT, WordIndex
-from spokeflow.llm.frames import settle, shuffle_partitions, text_of
-from spokeflow.storage.scratch import stage
+from spokeflow.llm.frames import shuffle_partitions, text_of
+from spokeflow.storage.scratch import settle, stage
 
 LATIN_LETTERS = "[A-Za-zÀ-ÿ]"
 GROUP_WORDS = 4096

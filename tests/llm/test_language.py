@@ -1,12 +1,16 @@
 """Language identification: the profile's definition, and accuracy on held-out documents."""
 
+import re
+import zlib
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from spokeflow.llm import queries
 from spokeflow.llm.language import LanguageIdentifier, Profiler
-from tests.llm.corpora import SYLLABLES, documents, prose, sample_column, with_clashes
+from tests.llm.corpora import SYLLABLES, documents, prose, sample_column, sample_texts, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -52,8 +56,23 @@ def test_nothing_learned_gives_undetermined(training):
     assert {(row.lang_pred, row.score) for row in rows} == {("und", 0)}
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, sample_tables):
+def test_the_query_equals_a_plain_version_and_is_accurate_on_held_out_documents(spark, sample_tables):
     langs = sample_column(sample_tables, "documents", "lang")
     rows = queries.identify_languages(spark, sample_tables).collect()
     assert sorted(row.doc_id for row in rows) == sorted(langs)
     assert np.mean([row.lang_pred == langs[row.doc_id] for row in rows if row.held_out]) > 0.97
+
+    counts = {}
+    for doc_id, text in sample_texts(sample_tables).items():
+        framed = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
+        counts[doc_id] = Counter(zip(framed, framed[1:], framed[2:]))
+    grams = list(set().union(*counts.values()))
+    a, b, c = (Profiler().letter_vectors(np.array([ord(gram[place]) for gram in grams])) for place in range(3))
+    bound = np.roll(a, 2, axis=1) * np.roll(b, 1, axis=1) * c
+    profiles = np.array([[counts[row.doc_id].get(gram, 0) for gram in grams] for row in rows], float) @ bound
+    names = sorted(set(langs.values()))
+    taught = np.array([langs[row.doc_id] if zlib.crc32(str(row.doc_id).encode()) % 5 else "" for row in rows])
+    prototypes = np.array([profiles[taught == name].sum(axis=0) for name in names])
+    cosines = profiles @ prototypes.T / np.outer(*(np.linalg.norm(side, axis=1) for side in (profiles, prototypes)))
+    assert [row.lang_pred for row in rows] == [names[best] for best in cosines.argmax(axis=1)]
+    assert [row.score for row in rows] == pytest.approx(cosines.max(axis=1).clip(0))

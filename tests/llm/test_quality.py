@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from spokeflow.llm import queries
-from spokeflow.llm.quality import IsolationForest, QualityFilter, expected_path
+from spokeflow.llm.quality import SHARES, IsolationForest, QualityFilter, expected_path
 from spokeflow.llm.quality_rules import with_rule_statistics
 from spokeflow.storage.scratch import stage
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_column, sample_texts, with_clashes
@@ -59,6 +59,23 @@ def test_labels_place_the_threshold(spark):
     assert QualityFilter.fit(statistics.limit(0), labels).judge(statistics.limit(0)).collect() == []
 
 
+def test_verdicts_equal_a_plain_walk_down_each_tree_and_a_score_at_the_threshold_goes(spark):
+    statistics = stage(with_rule_statistics(documents(spark, [prose(n, 40 + n) + " #" * (n % 9) for n in range(60)])))
+    counted = sorted(statistics.collect())
+    points = np.array([[row[part] / max(row[whole], 1) for part, whole in SHARES] for row in counted])
+    forest = IsolationForest.grow(points, 30, 16, 0)
+
+    def path(tree, point, node=1):
+        if node >= 16:
+            return forest.path_length[tree, node]
+        return path(tree, point, 2 * node + (point[forest.feature[tree, node]] >= forest.split[tree, node]))
+
+    scores = [2 ** -np.mean([path(tree, point) / expected_path(16) for tree in range(30)]) for point in points]
+    rows = sorted(QualityFilter(forest, forest.scores(points)[30]).judge(statistics).collect())
+    assert [row.anomaly_score for row in rows] == pytest.approx(scores)
+    assert [row.kept for row in rows] == [row.n_words >= 50 and own < scores[30] for row, own in zip(rows, scores)]
+
+
 def test_query_on_the_sample_corpus(spark, sample_tables):
     rows = queries.quality_verdicts(spark, sample_tables).collect()
     good = sample_column(sample_tables, "labels", "quality")

@@ -105,4 +105,8 @@ def test_query_on_the_sample_corpus(spark, sample_tables):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(texts.items(), brute_force(texts.values(), 400))
     ]
-    assert sorted(map(tuple, queries.repeated_passages(spark, sample_tables).collect())) == sorted(expected)
+    rows = queries.repeated_passages(spark, sample_tables).collect()
+    assert sorted(row[:5] for row in rows) == sorted(expected)
+    for row in rows:
+        cuts, data = [0, *(edge for span in row.removed_spans for edge in span), None], texts[row.doc_id].encode()
+        assert row.kept_text == "".join(data[a:b].decode(errors="ignore") for a, b in zip(cuts[::2], cuts[1::2]))
