@@ -19,12 +19,18 @@ from spokeflow.storage.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble no language of the corpus, or have no letter."""
+    """Drop the documents that resemble no language of the corpus, or have no letter.
+
+    A text that is equally near to two languages stays, and repeated rows are judged alike.
+    """
     return curation.keep_languages(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic, by a model learned from the corpus's labels."""
+    """Drop the documents that score as toxic, by a model learned from the corpus's labels.
+
+    A score of exactly 0.5 is toxic, and repeated rows are judged alike.
+    """
     return curation.drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
@@ -39,8 +45,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document, in parts if it is very long, a slot in a batch of like lengths."""
-    return curation.batch_documents(docs, vocabulary_path(WORD_VOCABULARY), END_ID)
+    """Give every document, in parts if it is very long, a slot in a batch of like lengths, and its token ids.
+
+    Repeated rows and null ids get slots of their own, and equally long sequences are ordered by a hash.
+    """
+    return curation.pack_documents(docs, vocabulary_path(WORD_VOCABULARY), END_ID)
 
 
 STAGES = [
@@ -53,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The batch plan for the folder's ``documents``. Each stage's result is written as Parquet and read again."""
+    """The folder's ``documents`` as batched token ids. Each stage's result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, step in STAGES:
         folder = scratch_folder(spark, name)
@@ -67,6 +76,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and batch a corpus.")
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the batch plan")
+    parser.add_argument("output", help="new folder for the batched token ids")
     arguments = parser.parse_args()
     run(build_session(), arguments.corpus).write.parquet(arguments.output)
