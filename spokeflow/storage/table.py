@@ -79,8 +79,10 @@ class Table:
         return rows.select(*(self.spec.stored_columns if provenance else self.spec.columns))
 
     def files(self) -> DataFrame:
-        """The ``name``, ``bytes`` and partition columns of each data file of a written table. None is opened."""
+        """The ``name``, ``bytes`` and partition columns of each data file. None is opened."""
         columns = self.spec.partitions.columns
+        if not self.folder.names():
+            return self.spark.read.schema(ddl({"name": "string", "bytes": "bigint"} | columns)).parquet().limit(0)
         listing = self.spark.read.format("binaryFile").schema(ddl(FILE_COLUMNS | columns))
         return listing.load(self.folder.path).selectExpr("_metadata.file_name AS name", "length AS bytes", *columns)
 
