@@ -17,7 +17,8 @@ from spokeflow.storage.scratch import ensure_checkpoint_folder
 
 # Every training task sends a full set of node histograms per pass, however few rows it has. So the
 # tasks grow only with the square root of the rows, until they reach the upper size.
-ROWS_PER_SQUARED_TASK = 1_000
+MIN_TASKS = 4
+ROWS_PER_SQUARED_TASK = 4_000
 MAX_ROWS_PER_TASK = 250_000
 
 ROW_KEY = ("station_id", "ts")
@@ -92,4 +93,4 @@ def _assembled(features: DataFrame) -> DataFrame:
 
 
 def _training_tasks(rows: int, cores: int) -> int:
-    return max(min(math.isqrt(rows // ROWS_PER_SQUARED_TASK), cores), math.ceil(rows / MAX_ROWS_PER_TASK), 2)
+    return max(min(math.isqrt(rows // ROWS_PER_SQUARED_TASK), cores), math.ceil(rows / MAX_ROWS_PER_TASK), MIN_TASKS)
