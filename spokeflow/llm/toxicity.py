@@ -178,7 +178,7 @@ def distinct_examples(restored: DataFrame) -> DataFrame:
 
     def shingle_sets(side: str) -> DataFrame:
         wanted = texts.withColumnRenamed("example", side).join(pairs, side, "left_semi")
-        return shingled(wanted).select(side, F.array_distinct("shingles").alias(f"of_{side}"))
+        return shingled(wanted).select(side, F.array_distinct("shingles").alias(f"of_{side}")).hint("merge")
 
     compared = pairs.join(shingle_sets("first"), "first").join(shingle_sets("example"), "example")
     shared, sizes = F.size(F.array_intersect("of_first", "of_example")), F.size("of_first") + F.size("of_example")
