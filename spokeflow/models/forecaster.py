@@ -22,6 +22,8 @@ ROWS_PER_SQUARED_TASK = 4_000
 MAX_ROWS_PER_TASK = 250_000
 
 ROW_KEY = ("station_id", "ts")
+# Rows that are alike in the strongest inputs reach the same nodes, whose histograms then stay in the processor's cache.
+ROW_ORDER = ("hist_avg_hour_dow", "hour", "lag_168h", *ROW_KEY)
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class Forecaster:
             cacheNodeIds=True,
             checkpointInterval=settings.passes_per_checkpoint,
         )
-        return cls(learner.fit(_assembled(train.repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY))))
+        return cls(learner.fit(_assembled(train.repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_ORDER))))
 
     @property
     def trees(self) -> int:
