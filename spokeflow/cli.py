@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from spokeflow import schemas
 from spokeflow.errors import SpokeflowError
 from spokeflow.models.clustering import ClusterSettings
-from spokeflow.models.forecaster import ForestSettings
+from spokeflow.models.forest import ForestSettings
 from spokeflow.operators import audit, deliveries
 from spokeflow.periods import Clock, MonthRange, as_utc
 from spokeflow.plans import backfill, hourly, ingest, placeholders, refresh, scoring, training

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -10,6 +12,9 @@ DISTANCES_PER_STEP = 131_072
 # Below this share of a point's squared length, a squared distance found by cancellation has lost too many digits.
 CANCELLATION_LIMIT = 1e-6
 
+# The chances that a Poisson count of mean 1 is at most 0, 1, 2 and so on, as shares of 2**32.
+POISSON_LIMITS = np.cumsum([2**32 / math.e / math.factorial(count) for count in range(11)]).astype(np.uint32)
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long vectors, one per row."""
@@ -18,12 +23,25 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def exponential_draws(keys: np.ndarray, stream: int) -> np.ndarray:
-    """One standard exponential number per 64-bit key: the given output of a SplitMix64 generator seeded with it."""
+def random_bits(keys: np.ndarray, stream: int) -> np.ndarray:
+    """For each 64-bit key, the given output of a SplitMix64 generator seeded with it."""
     state = keys.view(np.uint64) + np.uint64((stream + 1) * 0x9E3779B97F4A7C15 % 2**64)
     state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
-    return -np.log((((state ^ (state >> 31)) >> 12) + 0.5) / 2**52)
+    return state ^ (state >> 31)
+
+
+def exponential_draws(keys: np.ndarray, stream: int) -> np.ndarray:
+    """One standard exponential number per key and stream."""
+    return -np.log(((random_bits(keys, stream) >> 12) + 0.5) / 2**52)
+
+
+def poisson_draws(keys: np.ndarray, stream: int) -> np.ndarray:
+    """One Poisson count of mean 1 per key and stream: how often a bootstrap of many rows holds that one."""
+    bits, counts = (random_bits(keys, stream) >> 32).astype(np.uint32), np.zeros(len(keys), np.uint8)
+    for limit in POISSON_LIMITS:
+        counts += bits > limit
+    return counts
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

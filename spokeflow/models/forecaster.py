@@ -2,97 +2,64 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from spokeflow.errors import ModelNotFound
+from spokeflow.models.arrays import as_matrix
+from spokeflow.models.binning import Bins
+from spokeflow.models.forest import TREES, ForestSettings, grow_forest, mean_leaf_values
 from spokeflow.operators.demand_features import INPUTS, TARGET
 from spokeflow.schemas import FORECAST_MODEL
 from spokeflow.storage.files import Location
-from spokeflow.storage.scratch import ensure_checkpoint_folder
-
-# Every training task sends a full set of node histograms per pass, however few rows it has. So the
-# tasks grow only with the square root of the rows, until they reach the upper size.
-MIN_TASKS = 4
-ROWS_PER_SQUARED_TASK = 4_000
-MAX_ROWS_PER_TASK = 250_000
 
 ROW_KEY = ("station_id", "ts")
-# Rows that are alike in the strongest inputs reach the same nodes, whose histograms then stay in the processor's cache.
-ROW_ORDER = ("hist_avg_hour_dow", "hour", "lag_168h", *ROW_KEY)
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """The forest's shape, and how it is fitted.
-
-    A task holds ``histogram_mb`` of node statistics; with more, fewer passes over the rows are needed.
-    A lost executor costs at most ``passes_per_checkpoint`` of them.
-    """
-
-    trees: int = 200
-    max_depth: int = 12
-    seed: int = 0
-    max_bins: int = 128
-    histogram_mb: int = 128
-    passes_per_checkpoint: int = 10
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A Spark ML forest. All trees are fitted together, from one binned and cached copy of all train rows."""
+    """The ``bins`` of the inputs and the ``forest``, one tree per row, none of them deeper than ``depth``."""
 
     NAME: ClassVar[str] = FORECAST_MODEL
 
-    forest: RandomForestRegressionModel
+    bins: Bins
+    forest: pa.Table
+    depth: int
 
     @classmethod
     def fit(cls, train: DataFrame, settings: ForestSettings = ForestSettings()) -> Forecaster:
-        """Fit on complete feature rows. Their order is fixed first, so a lost partition redraws the same bootstrap."""
-        spark = train.sparkSession
-        ensure_checkpoint_folder(spark)
-        tasks = _training_tasks(train.count(), spark.sparkContext.defaultParallelism)
-        learner = RandomForestRegressor(
-            labelCol=TARGET,
-            predictionCol="predicted_value",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            featureSubsetStrategy="all",
-            seed=settings.seed,
-            maxMemoryInMB=settings.histogram_mb,
-            cacheNodeIds=True,
-            checkpointInterval=settings.passes_per_checkpoint,
-        )
-        return cls(learner.fit(_assembled(train.repartition(tasks, *ROW_KEY).sortWithinPartitions(*ROW_ORDER))))
+        """Fit all trees together on complete feature rows, from one binned copy of them in the shared folder."""
+        bins = Bins.fit(train, INPUTS, settings.max_bins)
+        return cls(bins, grow_forest(train, bins, TARGET, ROW_KEY, settings), settings.max_depth)
 
     @property
     def trees(self) -> int:
         """The number of trees."""
-        return self.forest.getNumTrees
+        return len(self.forest)
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_value``, the mean over all trees."""
-        return self.forest.transform(_assembled(features)).select(*features.columns, "predicted_value")
+        forest, depth = self.forest, self.depth
+
+        def predicted(bins: pa.Array) -> pa.Array:
+            return pa.array(mean_leaf_values(forest, as_matrix(bins), depth))
+
+        return features.withColumn("predicted_value", F.arrow_udf(predicted, "double")(self.bins.column()))
 
     def save(self, folder: Location) -> dict[str, Any]:
-        """Write the forest in Spark ML's own format."""
-        self.forest.save(folder.path)
-        return {}
+        """Write the trees as Parquet."""
+        folder.write_parquet(folder.spark.createDataFrame(self.forest))
+        return {"edges": self.bins.edges, "depth": self.depth}
 
     @classmethod
     def load(cls, folder: Location, parameters: dict[str, Any]) -> Forecaster:
-        """Read the forest back."""
-        return cls(RandomForestRegressionModel.load(folder.path))
-
-
-def _assembled(features: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(features)
-
-
-def _training_tasks(rows: int, cores: int) -> int:
-    return max(min(math.isqrt(rows // ROWS_PER_SQUARED_TASK), cores), math.ceil(rows / MAX_ROWS_PER_TASK), MIN_TASKS)
+        """Read the trees back."""
+        if "edges" not in parameters:
+            raise ModelNotFound(f"the forecaster in {folder.path} has an earlier format; train the models again")
+        forest = folder.spark.read.schema(from_arrow_schema(TREES)).parquet(folder.path).toArrow()
+        return cls(Bins(parameters["edges"]), forest.sort_by("tree"), parameters["depth"])

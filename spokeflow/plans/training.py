@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from spokeflow.errors import NotEnoughData
 from spokeflow.functions import rules
 from spokeflow.models.clustering import ClusterSettings, StationClusterer, UsageSpace
-from spokeflow.models.forecaster import Forecaster, ForestSettings
+from spokeflow.models.forecaster import Forecaster
+from spokeflow.models.forest import ForestSettings
 from spokeflow.models.isolation import IsolationForest, IsolationSettings, with_severity
 from spokeflow.operators import demand_features, evaluation, readiness, snapshot_features, usage
 from spokeflow.periods import Clock, as_utc, midnight_before, version_stamp

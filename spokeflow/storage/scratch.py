@@ -30,14 +30,6 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnEntry:
     return Location(spark, Path(tempfile.gettempdir()).as_uri()).new_entry(f"spokeflow-{label}")
 
 
-def ensure_checkpoint_folder(spark: SparkSession) -> None:
-    """Let Spark ML write its checkpoints to the shared folder. Without a folder it would silently write none."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        folder = scratch_folder(spark, "checkpoints")
-        folder.remove_at_exit()
-        spark.sparkContext.setCheckpointDir(folder.path)
-
-
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them until the enclosing :func:`scratch_scope`, or else the application, ends.
 

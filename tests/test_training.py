@@ -8,7 +8,8 @@ import pytest
 from spokeflow import schemas
 from spokeflow.errors import ModelNotFound, NotEnoughData
 from spokeflow.models.clustering import ClusterSettings
-from spokeflow.models.forecaster import Forecaster, ForestSettings
+from spokeflow.models.forecaster import Forecaster
+from spokeflow.models.forest import ForestSettings
 from spokeflow.operators import evaluation
 from spokeflow.operators.demand_features import INPUTS
 from spokeflow.plans import scoring, training
@@ -77,28 +78,10 @@ def test_every_tree_draws_from_all_train_rows(spark):
     inputs = [f"id % 7 AS {name}" for name in INPUTS]
     train = spark.range(40_000).selectExpr("string(id) AS station_id", "id AS ts", "id % 3 AS net_flow", *inputs)
     model = Forecaster.fit(train, ForestSettings(trees=16, max_depth=1))
-    drawn = [tree._java_obj.rootNode().impurityStats().count() for tree in model.forest.trees]
+    drawn = model.forest["drawn"].to_pylist()
     assert drawn == pytest.approx([40_000] * 16, rel=0.03) and ForestSettings().trees == 200
 
 
-def test_the_rows_are_binned_once_and_the_fit_is_checkpointed(spark):
-    inputs = [f"hash(id, '{name}') % 9 AS {name}" for name in (*INPUTS, "net_flow")]
-    train, context = spark.range(2_000).selectExpr("string(id) AS station_id", "id AS ts", *inputs), spark.sparkContext
-
-    def stages(passes):
-        context.setJobGroup(f"forest-{passes}", "a forest for the test")
-        try:
-            Forecaster.fit(train, ForestSettings(trees=16, max_depth=4, passes_per_checkpoint=passes))
-        finally:
-            context.setLocalProperty("spark.jobGroup.id", None)
-        tracker = context.statusTracker()
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(f"forest-{passes}"))
-        return [tracker.getStageInfo(max(job.stageIds)).name for job in jobs]
-
-    # One job finds the bins and one splits each level. Every checkpoint adds another.
-    assert [sum("collectAsMap" in name for name in stages(passes)) for passes in (99, 2)] == [5, 7]
-
-
 def test_the_forest_does_not_depend_on_partitioning(spark, tables):
     train, test = training.demand_split(Warehouse.working_copy(spark, tables, STATIONS, TRIPS), NOW)
 
