@@ -64,7 +64,8 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if not (1 <= self.max_depth <= MAX_DEPTH and 2 <= self.max_bins <= MAX_BINS and self.rows_per_block > 0):
             raise ValueError(f"need a depth from 1 to {MAX_DEPTH}, 2 to {MAX_BINS} bins, and rows in a block")
-        if not 1 <= self.trees <= (most := MAX_NODES >> self.max_depth + 1):
+        most = MAX_NODES // 2 ** (self.max_depth + 1)
+        if not 1 <= self.trees <= most:
             raise ValueError(f"a forest of depth {self.max_depth} can have 1 to {most} trees")
 
 

@@ -28,8 +28,8 @@ def feature_rows(spark, count, target="lag_1h * (hour % 3) + hash(ts) % 4"):
     return rows.withColumn("net_flow", F.expr(target))
 
 
-def plain_tree(sample, depth):
-    """A function of a row, found by trying every cut of every input in exact arithmetic."""
+def plain_tree(sample, train, depth):
+    """A function of a row, found by trying every cut in exact arithmetic. Cuts lie midway between train values."""
 
     def explained(rows):
         return Fraction(sum(row.net_flow for row in rows) ** 2, len(rows))
@@ -43,8 +43,9 @@ def plain_tree(sample, depth):
     if best is None:
         return lambda row: sum(member.net_flow for member in sample) / len(sample)
     name, cut, sides = best
-    children = [plain_tree(side, depth - 1) for side in sides]
-    return lambda row: children[row[name] > cut](row)
+    children = [plain_tree(side, train, depth - 1) for side in sides]
+    midway = (cut + min(row[name] for row in train if row[name] > cut)) / 2
+    return lambda row: children[row[name] > midway](row)
 
 
 @pytest.mark.parametrize("count", [1, 12, 300])
@@ -55,7 +56,8 @@ def test_predictions_equal_those_of_recursively_grown_trees(spark, count):
     for number in range(SETTINGS.trees):
         draws = poisson_draws(np.array([row.key for row in rows]), number)
         draws[0] = max(draws[0], 1)
-        trees.append(plain_tree([row for row, times in zip(rows, draws) for _ in range(times)], SETTINGS.max_depth))
+        sample = [row for row, times in zip(rows, draws) for _ in range(times)]
+        trees.append(plain_tree(sample, rows, SETTINGS.max_depth))
     scored = Forecaster.fit(train, SETTINGS).predict(feature_rows(spark, 500)).collect()
     expected = [np.mean([tree(row) for tree in trees]) for row in scored]
     assert [row.predicted_value for row in scored] == pytest.approx(expected)
