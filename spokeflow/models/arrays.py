@@ -26,9 +26,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def random_bits(keys: np.ndarray, stream: int) -> np.ndarray:
     """For each 64-bit key, the given output of a SplitMix64 generator seeded with it."""
     state = keys.view(np.uint64) + np.uint64((stream + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
-    return state ^ (state >> 31)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        state ^= state >> shift
+        state *= np.uint64(factor)
+    state ^= state >> 31
+    return state
 
 
 def exponential_draws(keys: np.ndarray, stream: int) -> np.ndarray:
@@ -39,8 +41,8 @@ def exponential_draws(keys: np.ndarray, stream: int) -> np.ndarray:
 def poisson_draws(keys: np.ndarray, stream: int) -> np.ndarray:
     """One Poisson count of mean 1 per key and stream: how often a bootstrap of many rows holds that one."""
     bits, counts = (random_bits(keys, stream) >> 32).astype(np.uint32), np.zeros(len(keys), np.uint8)
-    for limit in POISSON_LIMITS:
-        counts += bits > limit
+    for limit in POISSON_LIMITS[POISSON_LIMITS < bits.max(initial=0)]:
+        counts += (bits > limit).view(np.uint8)
     return counts
 
 

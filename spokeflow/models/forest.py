@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokeflow.errors import NotEnoughData
-from spokeflow.models.arrays import as_matrix, poisson_draws
+from spokeflow.models.arrays import POISSON_LIMITS, as_matrix, poisson_draws
 from spokeflow.models.binning import Bins
 from spokeflow.storage.scratch import staged
 
@@ -33,6 +33,8 @@ from spokeflow.storage.scratch import staged
 MAX_NODES, MAX_DEPTH, MAX_BINS = 2**24, 15, 256
 # While there are fewer blocks than cores, several tasks read each block and share the trees out.
 MIN_BLOCKS, MAX_SHARES = 2, 32
+# Rows go down a tree so many at a time. Working arrays as long as a block would not stay in the processor's cache.
+ROWS_PER_STEP = 2**15
 
 TREES = pa.schema(
     {
@@ -48,7 +50,8 @@ TREES = pa.schema(
 HISTOGRAMS = pa.schema(
     {"tree": pa.int32(), "cells": pa.list_(pa.int32()), "counts": pa.list_(pa.int32()), "sums": pa.list_(pa.float64())}
 )
-NO_CUT = np.iinfo(np.int16).max
+CUT_BITS, PLACE_SHIFT = 15, 32
+NO_CUT = 2**CUT_BITS - 1
 
 
 @dataclass(frozen=True)
@@ -95,13 +98,9 @@ class Tree(NamedTuple):
         """How many nodes the next pass can split."""
         return len(self.left) - self.first_open
 
-    def leaves(self, binned: np.ndarray, depth: int) -> np.ndarray:
-        """The node that each row of bins has reached after ``depth`` steps."""
-        left, feature = self.left.astype(np.intp), self.feature.astype(np.intp)
-        starts, nodes = np.arange(0, binned.size, binned.shape[1]), np.zeros(len(binned), np.intp)
-        for _ in range(depth):
-            nodes = left.take(nodes) + (binned.take(starts + feature.take(nodes)) > self.cut.take(nodes))
-        return nodes
+    def routes(self) -> np.ndarray:
+        """The nodes' features, and their ``left`` and ``cut`` as one number. Adding a bin above the cut carries."""
+        return np.stack([self.feature, self.left.astype(np.int64) << CUT_BITS | NO_CUT - self.cut])
 
 
 def grow_forest(rows: DataFrame, bins: Bins, target: str, key: Sequence[str], settings: ForestSettings) -> pa.Table:
@@ -134,8 +133,8 @@ def grow_forest(rows: DataFrame, bins: Bins, target: str, key: Sequence[str], se
 
 def mean_leaf_values(trees: pa.Table, binned: np.ndarray, depth: int) -> np.ndarray:
     """The forest's prediction for each row of bins."""
-    each = (Tree.at(trees, row) for row in range(len(trees)))
-    return sum(tree.value[tree.leaves(binned, depth)] for tree in each) / len(trees)
+    each, by_input = (Tree.at(trees, row) for row in range(len(trees))), _by_input(binned)
+    return sum(tree.value.take(_reached(tree.routes(), by_input, depth)) for tree in each) / len(trees)
 
 
 @dataclass(frozen=True)
@@ -154,10 +153,10 @@ class _Level:
         for block in _blocks(batches, self.rows_per_block):
             for share in block["share"].unique().to_pylist():
                 rows = block.filter(block["share"].to_numpy() == share)
-                keys, targets, binned = rows["key"].to_numpy(), rows["target"].to_numpy(), as_matrix(rows["bins"])
+                keys, binned = rows["key"].to_numpy(), as_matrix(rows["bins"])
+                tally = _Tally(rows["target"].to_numpy(), (2**self.depth + 1) * self.bins.count)
                 for number in range(share, len(self.trees), self.shares):
-                    draws = np.maximum(poisson_draws(keys, number), keys == self.sure_key)
-                    yield self._histogram(Tree.at(self.trees, number), binned, targets, draws)
+                    yield self._histogram(Tree.at(self.trees, number), keys, binned, tally)
 
     def grown(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each tree with its next level, from histograms sorted by tree. They are added up as they come."""
@@ -171,18 +170,61 @@ class _Level:
                 sums.ravel()[cells] += part["sums"].flatten().to_numpy()
             yield _as_row(_split(tree, counts, sums, self.bins.offsets), TREES)
 
-    def _histogram(self, tree: Tree, binned: np.ndarray, targets: np.ndarray, draws: np.ndarray) -> pa.RecordBatch:
-        rows = np.flatnonzero(draws)
-        binned, weights = binned.take(rows, axis=0), draws[rows].astype(np.float64)
-        # Rows in finished leaves fall into a spare first slot, which is cut off.
-        slots = np.maximum(tree.leaves(binned, self.depth) - tree.first_open + 1, 0)
-        cells = (binned + (slots * self.bins.count)[:, None]).ravel()
-        counts, sums = (
-            np.bincount(cells, amounts.repeat(binned.shape[1]))[self.bins.count :]
-            for amounts in (weights, weights * targets[rows])
-        )
-        filled = np.flatnonzero(counts > 0)
-        return _as_row((tree.tree, filled, counts[filled], sums[filled]), HISTOGRAMS)
+    def _histogram(self, tree: Tree, keys: np.ndarray, binned: np.ndarray, tally: _Tally) -> pa.RecordBatch:
+        routes, width = tree.routes(), self.bins.count
+        # Rows in finished leaves fall into a spare last slot, which is cut off.
+        first_cells = np.append(np.full(tree.first_open, tree.open_nodes), np.arange(tree.open_nodes)) * width
+        for first in range(0, len(keys), ROWS_PER_STEP):
+            step = slice(first, first + ROWS_PER_STEP)
+            draws = np.maximum(poisson_draws(keys[step], tree.tree), keys[step] == self.sure_key)
+            rows = np.flatnonzero(draws > 0)
+            cells, amounts = _by_input(binned[step].take(rows, axis=0)), tally.units[step].take(rows)
+            amounts *= draws.take(rows)
+            cells += first_cells.take(_reached(routes, cells, self.depth))
+            for of_input in cells:
+                np.add.at(tally.totals, of_input, amounts)
+        return _as_row((tree.tree, *tally.emptied(tree.open_nodes * width, spare=width)), HISTOGRAMS)
+
+
+class _Tally:
+    """Cells that hold a count and a target sum in one number, so that adding a row's unit raises both.
+
+    That is an integer with the count in its low bits if whole targets leave room for it, and else a complex number.
+    """
+
+    def __init__(self, targets: np.ndarray, cells: int):
+        self.count_bits = (len(targets) * len(POISSON_LIMITS)).bit_length()
+        self.whole = np.abs(targets).max() < 2 ** (62 - 2 * self.count_bits) and (targets == np.rint(targets)).all()
+        self.units = 1 + (targets.astype(np.int64) << self.count_bits if self.whole else targets * 1j)
+        self.totals = np.zeros(cells, self.units.dtype)
+
+    def emptied(self, cells: int, spare: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the first ``cells`` have rows, their counts and their sums. Clears them and ``spare`` more."""
+        filled = np.flatnonzero(self.totals[:cells] != 0)
+        found = self.totals[filled]
+        self.totals[filled] = self.totals[cells : cells + spare] = 0
+        if self.whole:
+            return filled, found & 2**self.count_bits - 1, (found >> self.count_bits).astype(np.float64)
+        return filled, found.real, found.imag
+
+
+def _by_input(binned: np.ndarray) -> np.ndarray:
+    return binned.T.astype(np.int64, order="C")
+
+
+def _reached(routes: np.ndarray, by_input: np.ndarray, depth: int) -> np.ndarray:
+    """The node that each column of bins has reached after ``depth`` steps."""
+    size = by_input.shape[1]
+    steps, places = routes[0] * size << PLACE_SHIFT | routes[1], np.arange(size)
+    nodes = (routes[1, 0] + by_input[routes[0, 0]]) >> CUT_BITS
+    for _ in range(depth - 1):
+        nodes = steps.take(nodes, mode="wrap")
+        tested = nodes >> PLACE_SHIFT
+        tested += places
+        nodes += by_input.take(tested, mode="wrap")
+        nodes &= 2**PLACE_SHIFT - 1
+        nodes >>= CUT_BITS
+    return nodes
 
 
 def _split(tree: Tree, counts: np.ndarray, sums: np.ndarray, offsets: np.ndarray) -> Tree:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spokeflow.errors import ModelNotFound, NotEnoughData
+from spokeflow.models import forest
 from spokeflow.models.arrays import poisson_draws
 from spokeflow.models.binning import Bins
 from spokeflow.models.forecaster import ROW_KEY, Forecaster
@@ -84,6 +87,36 @@ def test_rows_are_binned_and_shuffled_once_and_kept_in_the_shared_folder_alone(s
     assert [location.exists() for location in written] == [False]
 
 
+def root_histograms(targets):
+    """A tree's first pass, not yet begun, over rows whose number gives each of eight inputs one of two bins."""
+    keys, bins = np.arange(len(targets)), Bins(dict.fromkeys(INPUTS, [0.5]))
+    binned = ((keys[:, None] >> np.arange(8) & 1) + bins.offsets[:-1]).astype(np.int16)
+    lists = pa.FixedSizeListArray.from_arrays(binned.ravel(), 8)
+    block = pa.record_batch({"key": keys, "target": targets, "bins": lists, "share": np.zeros_like(keys)})
+    root = dict(zip(forest.TREES.names, [0, 0, 0, [0], [0], [forest.NO_CUT], [0.0]]))
+    level = forest._Level(pa.Table.from_pylist([root], forest.TREES), 0, bins, 1, len(keys), sure_key=-1)
+    return level.histograms([block]), binned, poisson_draws(keys, 0)
+
+
+def test_a_pass_needs_little_working_memory_beside_its_block():
+    histograms, binned, _ = root_histograms(np.ones(SETTINGS.rows_per_block))
+    tracemalloc.start()
+    try:
+        list(histograms)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * binned.nbytes
+
+
+@pytest.mark.parametrize("scale", [1.0, 0.25, 2.0**19, 2.0**40])
+def test_histograms_are_exact_for_whole_fractional_and_huge_targets(scale):
+    targets = (np.arange(70_001) % 11 - 7) * scale
+    (histogram,), binned, draws = root_histograms(targets)
+    counts, sums = (np.bincount(binned.ravel(), amounts.repeat(8)).tolist() for amounts in (draws, draws * targets))
+    assert histogram.to_pylist() == [{"tree": 0, "cells": list(range(16)), "counts": counts, "sums": sums}]
+
+
 def test_a_constant_target_gives_trees_of_one_leaf(spark):
     model = Forecaster.fit(feature_rows(spark, 200, "-3"), SETTINGS)
     assert model.forest["value"].to_pylist() == [[-3.0]] * SETTINGS.trees
