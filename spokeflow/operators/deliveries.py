@@ -78,7 +78,7 @@ def with_outcomes(
     """
     key = [*file_order, "row_no"]
     refused = set_aside_before.where(F.col("reason") == FOREIGN_KEY).selectExpr("origin", "row_no", "true AS dangling")
-    records = rows.dropDuplicates(key).withColumn("origin", _origin(file_order))
+    records = _distinct_records(rows, file_order).withColumn("origin", _origin(file_order))
     records = records.join(refused, ["origin", "row_no"], "left")
     doubtful = stage(_doubtful_codes(rows, stations, file_order[0]))
     for code in STATION_CODES:
@@ -87,7 +87,10 @@ def with_outcomes(
         records = records.withColumn("dangling", F.col("dangling") | unknown).drop("doubt", "known_from")
     dangling, place = F.col("dangling").eqNullSafe(True), F.struct(*key)
 
-    first_valid = complete(records).where(~dangling).groupBy("ride_id").agg(F.min(place).alias("first_valid"))
+    rides = complete(records).groupBy("ride_id")
+    rides = rides.agg(F.min(F.when(~dangling, place)).alias("first_valid"), F.count("*").alias("records"))
+    # A ride's only record has no earlier one, so just the few repeated or stored rides are looked up.
+    repeated = rides.where(F.col("records") > 1).drop("records")
     stored = bloom.narrowed(trips, rows, TRIPS.key, rows.count()).withColumn("stored", F.lit(True))
     outcome = (
         F.when(missing_field().isNotNull(), NOT_NULL)
@@ -95,7 +98,7 @@ def with_outcomes(
         .when(dangling, FOREIGN_KEY)
         .otherwise(INSERTED)
     )
-    per_ride = stage(first_valid.join(stored, "ride_id", "full"))
+    per_ride = stage(repeated.join(stored, "ride_id", "full"))
     return records.join(per_ride, "ride_id", "left").select(*rows.columns, outcome.alias("outcome"))
 
 
@@ -160,6 +163,13 @@ def _origin(file_order: Sequence[str]) -> Column:
     return F.concat_ws("/", *file_order)
 
 
+def _distinct_records(rows: DataFrame, file_order: Sequence[str]) -> DataFrame:
+    """Each record once. Whole records are shuffled only if bitmaps of the row numbers show that one came twice."""
+    stretches = rows.groupBy(*file_order, F.shiftright("row_no", 6))
+    checks = stretches.agg(F.expr("count(*) <=> bit_count(bit_or(shiftleft(1L, int(row_no & 63)))) AS all_differ"))
+    return rows if checks.where(~F.col("all_differ")).isEmpty() else rows.dropDuplicates([*file_order, "row_no"])
+
+
 def _doubtful_codes(rows: DataFrame, stations: DataFrame, delivery: str) -> DataFrame:
     """The few codes of the rows that no station has, or that are used before the delivery that they are ``known_from``.
 

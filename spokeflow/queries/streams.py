@@ -91,6 +91,7 @@ def guarded_archive_load(spark: SparkSession, folder: str, as_of: datetime = DEF
     """What became of each archive's records when the backfill, and apart from it the stream, enforce the rules."""
     landed = read_table(spark, folder, TRIP_ARCHIVES)
     monthly, streamed = (Warehouse.working_copy(spark, folder, schemas.LEDGER, STATIONS, TRIPS) for _ in range(2))
+    streamed.table(TRIPS).copy_from(monthly.table(TRIPS))
     start = partial(rides.load_archives, streamed, now=lambda: as_of, guarded=True)
     loads = [
         partial(backfill.backfill, monthly, landed, as_of, guarded=True),

@@ -6,11 +6,22 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from spokeflow.operators import bloom, demand
+from spokeflow.operators import bloom, deliveries, demand
 from spokeflow.plans import hourly, scoring, seasons, versions
 from spokeflow.queries import dashboard, stock
-from spokeflow.schemas import ANOMALY_FLAGS, HOURLY_DEMAND, PREDICTIONS, SEASONAL_TOTALS, SNAPSHOTS, STATIONS, TRIPS
+from spokeflow.schemas import (
+    ANOMALY_FLAGS,
+    HOURLY_DEMAND,
+    PREDICTIONS,
+    REJECTED_RIDES,
+    SEASONAL_TOTALS,
+    SNAPSHOTS,
+    STATIONS,
+    TRIP_ROWS,
+    TRIPS,
+)
 from spokeflow.storage.warehouse import Warehouse
 from tests.building import DAY, HOUR, MINUTE, NOW, at, fill, frame, hourly_row, record_of, ride, station
 from tests.comparing import assert_rows, rows_of
@@ -53,6 +64,30 @@ def test_no_stored_key_of_the_batch_is_lost_however_large_the_filter_is(no_broad
     assert narrowed.where("id % 40 = 0").count() == 5_000 <= narrowed.count() <= most
 
 
+def test_judging_a_delivery_without_repeats_shuffles_each_record_once(spark, warehouse):
+    fill(warehouse, STATIONS, [station("a", "1")])
+    warehouse.table(TRIPS).append(numbered_rows(spark, TRIPS, range(50), "2025-02-01"))
+    texts = dict.fromkeys([*deliveries.FILE_ORDER, *deliveries.STATION_CODES], F.lit("1"))
+    rows = numbered_rows(spark, TRIP_ROWS, range(20_000), "2025-05-20").withColumns(texts)
+    rows = rows.withColumn("row_no", F.expr("bigint(substr(ride_id, 4))"))
+    with measured(spark) as cost:
+        stored = map(warehouse.read, (TRIPS, STATIONS, REJECTED_RIDES))
+        outcomes = deliveries.with_outcomes(rows, deliveries.FILE_ORDER, *stored).groupBy("outcome").count().collect()
+    assert dict(outcomes) == {"duplicate": 50, "inserted": 19_950}
+    assert cost["shuffled"] < 30_000
+
+
+def test_a_copy_of_a_table_shuffles_nothing_and_changes_apart_from_it(spark, warehouse, tmp_path):
+    source, copy = warehouse.table(TRIPS), Warehouse(spark, str(tmp_path / "copy")).table(TRIPS)
+    fill(warehouse, TRIPS, [ride(f"r{back}", "1", "2", NOW - back * DAY) for back in range(3)])
+    with measured(spark) as cost:
+        copy.copy_from(source)
+    assert cost["shuffled"] == 0 and rows_of(copy.read()) == rows_of(source.read())
+    assert rows_of(copy.files(), "start_day", "end_day") == rows_of(source.files(), "start_day", "end_day")
+    copy.append(frame(spark, TRIPS, [ride("new", "1", "2", NOW)]))
+    assert (source.read().count(), copy.read().count()) == (3, 4)
+
+
 def test_a_recount_opens_only_the_days_of_its_rides_and_misses_no_long_ride(spark, warehouse):
     fill(warehouse, STATIONS, [station("a", "1")])
     week_long = ride("week", "1", "1", at("2025-05-03 08:00"), 7 * 24 * 60)
