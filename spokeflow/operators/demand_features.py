@@ -6,14 +6,18 @@ so no window grows with traffic.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
 from spokeflow.operators.demand import net_flow_series, station_key
+from spokeflow.storage.scratch import stage
 
 LOOKBACK_DAYS = 90
 TEST_FRACTION = 0.2
+FILLED_HOURS_PER_TASK = 2**19
 
 LAGS = {"lag_1h": 1, "lag_24h": 24, "lag_168h": 168}
 INPUTS = ("hour", "day_of_week", "is_weekend", "capacity", "hist_avg_hour_dow", *LAGS)
@@ -29,7 +33,7 @@ def demand_features(hourly: DataFrame, stations: DataFrame, dense: bool = False)
     """
     key, series = station_key(hourly), net_flow_series(hourly)
     if dense:
-        series = _fill_idle_hours(series)
+        series = _fill_idle_hours(_spread_by_filled_hours(stage(series)))
     in_time = Window.partitionBy(key).orderBy("ts")
     same_hour_of_week = Window.partitionBy(key, "day_of_week", "hour").orderBy("ts")
     earlier_weeks = same_hour_of_week.rowsBetween(Window.unboundedPreceding, -1)
@@ -66,6 +70,17 @@ def approx_split(rows: DataFrame, test_fraction: float = TEST_FRACTION, rank_err
     return sizes.select("total_rows", cutoff.alias("cutoff_ts"), "train_rows", test_rows.alias("test_rows"))
 
 
+def _spread_by_filled_hours(series: DataFrame) -> DataFrame:
+    """Deal the stations out to as many tasks as their gap-free series need.
+
+    Spark would size the tasks by the active hours that it shuffles, which can be a tiny share of those that they sort.
+    """
+    key, hour = station_key(series), clock.epoch_hour("ts")
+    spans = series.groupBy(key).agg((F.max(hour) - F.min(hour) + 1).alias("hours"))
+    tasks = math.ceil(spans.agg(F.zeroifnull(F.sum("hours"))).first()[0] / FILLED_HOURS_PER_TASK)
+    return series.repartition(max(tasks, series.sparkSession.sparkContext.defaultParallelism), key)
+
+
 def _fill_idle_hours(series: DataFrame) -> DataFrame:
     """Let each row also emit the idle hours up to the station's next row, a week at a time however long the gap."""
     hour = clock.epoch_hour("ts")

@@ -65,6 +65,14 @@ def test_lags_count_rows_unless_idle_hours_are_filled(spark):
     assert [lag for _, lag in rows_of(features(spark, flows, dense=True), "ts", "lag_1h")] == [None, 3, 4, 0, 0, 0]
 
 
+def test_tasks_are_sized_by_the_filled_hours_and_not_by_the_active_ones(spark):
+    names, hours = [f"s{number}" for number in range(2_000)], 2_000
+    hourly = [hourly_row(name, MONDAY + hour * HOUR, 1) for name in names for hour in (0, hours - 1)]
+    dense = demand_features(frame(spark, HOURLY_DEMAND, hourly), frame(spark, STATIONS, map(station, names)), True)
+    per_task = [rows for _, rows in dense.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == len(names) * hours and max(per_task) < 700_000
+
+
 @pytest.mark.parametrize("rows, per_hour", [(1, 1), (4, 1), (15, 1), (240, 1), (241, 1), (30, 7), (9, 9)])
 def test_the_split_cuts_at_four_fifths_and_sends_ties_to_test(spark, rows, per_hour):
     hours = spark.range(rows).select(F.timestamp_seconds(F.floor(F.col("id") / per_hour) * 3600).alias("ts"))
