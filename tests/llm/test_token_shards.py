@@ -1,6 +1,7 @@
 """Wavelet shards against plain lists of the tokenizers library's ids."""
 
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,20 @@ def test_remembered_words_give_the_ids_of_whole_texts(library_and_encoder, text)
     assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_share_the_texts_that_the_library_encodes():
+    encoder, text = TextEncoder(Tokenizer.from_file(VOCABULARY).to_str(), 1), " ".join(f"w{n}" for n in range(1_000))
+    encoder._tokenizer = library = Mock(wraps=encoder._tokenizer)
+    assert [encoder.encode(pa.array([text]))[0].tolist()] == library_ids([text])
+    assert sum(len(call.args[0]) for call in library.encode_batch_fast.call_args_list) < 50
+
+
+def test_a_text_may_hold_the_separator_of_words(library_and_encoder):
+    library, encoder = library_and_encoder
+    # Made up for the test: the separator, whole and in parts, beside a special token.
+    text = "\0a.\0 one\0a.\0two \0a .\0 \0 <|endoftext|>\0a.\0"
+    assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize(("size", "alphabet"), [(0, 1), (1, 1), (512, 2), (513, 7), (5000, 300), (2000, 200_000)])
 def test_matrix_answers_like_the_plain_sequence(size, alphabet):
     values = np.random.default_rng(size).integers(alphabet, size=size)
