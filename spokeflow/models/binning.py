@@ -45,16 +45,19 @@ class Bins:
         """The number of all bins."""
         return int(self.offsets[-1])
 
+    def of(self, values: np.ndarray) -> pa.Array:
+        """For each row of inputs, the list of its bins. A NaN input is an error."""
+        if np.isnan(values).any():
+            raise ValueError(f"a row lacks one of the inputs {', '.join(self.edges)}")
+        places = [np.searchsorted(edges, column) for edges, column in zip(self.edges.values(), values.T)]
+        bins = (np.column_stack(places) + self.offsets[:-1]).astype(np.int16)
+        return pa.ListArray.from_arrays(np.arange(0, bins.size + 1, len(self.edges), np.int32), bins.ravel())
+
     def column(self) -> Column:
         """A row's bin of every input, as an array. A null or NaN input is an error."""
 
         def binned(numbers: pa.Array) -> pa.Array:
-            values = numbers.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(self.edges))
-            if np.isnan(values).any():
-                raise ValueError(f"a row lacks one of the inputs {', '.join(self.edges)}")
-            places = [np.searchsorted(edges, column) for edges, column in zip(self.edges.values(), values.T)]
-            bins = (np.column_stack(places) + self.offsets[:-1]).astype(np.int16)
-            return pa.ListArray.from_arrays(np.arange(0, bins.size + 1, len(self.edges), np.int32), bins.ravel())
+            return self.of(numbers.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(self.edges)))
 
         return F.arrow_udf(binned, "array<smallint>")(_numbers(list(self.edges)))
 

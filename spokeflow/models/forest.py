@@ -5,6 +5,9 @@ every tree: tasks sum up their rows per node and bin, a shuffle brings each tree
 only the grown trees are collected. Spark ML's forest sends all bins of all nodes from every task and
 needs many passes for a deep level. Most bins of a deep node are empty, and here those never travel.
 
+Rows with like bins share a block, so a block meets few nodes. Of many rows, a pass sums up only those
+in the smaller child of each split: the other child's histogram is their parent's less that one.
+
 A row's bootstrap counts come from a hash of its key. So with whole-number targets neither the
 partitioning nor a repeated task changes the forest, and a lost executor costs at most one pass.
 """
@@ -15,7 +18,7 @@ import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +30,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spokeflow.errors import NotEnoughData
 from spokeflow.models.arrays import POISSON_LIMITS, as_matrix, poisson_draws
 from spokeflow.models.binning import Bins
-from spokeflow.storage.scratch import staged
+from spokeflow.models.routing import NO_CUT, Routes, RowSets
+from spokeflow.storage.scratch import scratch_scope, stage
+
+Batches = Iterable[pa.RecordBatch]
 
 # Every task gets all trees, at 16 bytes a node, and holds the histograms of one level of one tree.
 MAX_NODES, MAX_DEPTH, MAX_BINS = 2**24, 15, 256
-# While there are fewer blocks than cores, several tasks read each block and share the trees out.
-MIN_BLOCKS, MAX_SHARES = 2, 32
+# Several tasks read each block and share the trees out, so that few or unequal blocks still keep all cores busy.
+MIN_BLOCKS, MIN_SHARES, MAX_SHARES = 2, 3, 32
 # Rows go down a tree so many at a time. Working arrays as long as a block would not stay in the processor's cache.
-ROWS_PER_STEP = 2**15
+ROWS_PER_STEP = 2**16
 
 TREES = pa.schema(
     {
@@ -48,10 +54,13 @@ TREES = pa.schema(
     }
 )
 HISTOGRAMS = pa.schema(
-    {"tree": pa.int32(), "cells": pa.list_(pa.int32()), "counts": pa.list_(pa.int32()), "sums": pa.list_(pa.float64())}
+    {"tree": pa.int32(), "cells": pa.list_(pa.int32()), "counts": pa.list_(pa.int64()), "sums": pa.list_(pa.float64())}
 )
-CUT_BITS, PLACE_SHIFT = 15, 32
-NO_CUT = 2**CUT_BITS - 1
+ROWS = pa.schema({"key": pa.int64(), "target": pa.float64(), "bins": pa.list_(pa.int16())})
+# Rows and histograms travel as serialized Arrow batches, which Spark copies instead of converting each number.
+PACKED = pa.schema({"tree": pa.int32(), "packed": pa.binary()})
+# A tree with its ``heirs``, the larger child of each new split, and their parents' histogram.
+GROWN = pa.schema([*TREES, ("heirs", pa.list_(pa.int32())), PACKED.field("packed")])
 
 
 @dataclass(frozen=True)
@@ -98,34 +107,47 @@ class Tree(NamedTuple):
         """How many nodes the next pass can split."""
         return len(self.left) - self.first_open
 
-    def routes(self) -> np.ndarray:
-        """The nodes' features, and their ``left`` and ``cut`` as one number. Adding a bin above the cut carries."""
-        return np.stack([self.feature, self.left.astype(np.int64) << CUT_BITS | NO_CUT - self.cut])
+    def routes(self) -> Routes:
+        """The ways from node to node."""
+        return Routes(self.left, self.feature, self.cut)
 
 
 def grow_forest(rows: DataFrame, bins: Bins, target: str, key: Sequence[str], settings: ForestSettings) -> pa.Table:
     """The trees, one row each. Each has its own bootstrap of all rows, and every input competes for every split."""
-    if not (total := rows.count()):
+    inputs = [f"input_{place}" for place in range(len(bins.edges))]
+    numbers = [F.col(name).cast("double") for name in (target, *bins.edges)]
+    prepared = rows.select(F.xxhash64(F.lit(settings.seed), *key), *numbers).toDF("key", "target", *inputs)
+    explained = [F.try_divide(F.covar_pop(name, "target") ** 2, F.var_pop(name)) for name in inputs]
+    total, *strengths = prepared.agg(F.count("*"), *explained).first()
+    if not total:
         raise NotEnoughData("no rows to grow a forest on")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(total / settings.rows_per_block), MIN_BLOCKS)
-    shares = min(math.ceil(cores / blocks), settings.trees, MAX_SHARES)
-    prepared = rows.select(
-        F.xxhash64(F.lit(settings.seed), *key).alias("key"),
-        F.col(target).cast("double").alias("target"),
-        bins.column().alias("bins"),
-    )
+    shares = min(max(math.ceil(cores / blocks), MIN_SHARES), settings.trees, MAX_SHARES)
     root = {"drawn": 0, "first_open": 0, "left": [0], "feature": [0], "cut": [NO_CUT], "value": [0.0]}
     trees = pa.Table.from_pylist([root | {"tree": number} for number in range(settings.trees)], TREES)
-    with staged(prepared.repartition(blocks, "key")) as binned:
+    # Trees cut most often on the inputs that explain the target best, so those decide which rows lie together.
+    order = np.argsort(-np.array(strengths, np.float64))
+    with scratch_scope():
+        alike = prepared.repartitionByRange(blocks, *[inputs[place] for place in order], "key")
+        pack = partial(_packed_rows, bins, order, 2 * settings.rows_per_block)
+        binned = stage(alike.mapInArrow(pack, "key bigint, packed binary"))
         # Every bootstrap of a few rows could come out empty, so all trees hold the row with the least key.
         sure_key = binned.agg(F.min("key")).first()[0]
         shared = reduce(DataFrame.union, [binned.withColumn("share", F.lit(share)) for share in range(shares)])
+        heirs = parents = None
         for depth in range(settings.max_depth):
-            level = _Level(trees, depth, bins, shares, settings.rows_per_block, sure_key)
-            histograms = shared.mapInArrow(level.histograms, from_arrow_schema(HISTOGRAMS))
-            by_tree = histograms.repartitionById(min(settings.trees, cores), "tree").sortWithinPartitions("tree")
-            trees = by_tree.mapInArrow(level.grown, from_arrow_schema(TREES)).toArrow().sort_by("tree")
+            level = _Level(trees, depth, bins, shares, settings.rows_per_block, sure_key, heirs)
+            parts = shared.mapInArrow(level.packed_histograms, from_arrow_schema(PACKED))
+            parts = parts if parents is None else parts.union(parents)
+            by_tree = parts.repartitionById(min(settings.trees, cores), "tree").sortWithinPartitions("tree")
+            # With fewer rows, staging the parents' histograms would cost more than subtracting saves.
+            hand_down = total > settings.rows_per_block and depth + 1 < settings.max_depth
+            grown = by_tree.mapInArrow(partial(level.grown, hand_down), from_arrow_schema(GROWN))
+            grown = stage(grown) if hand_down else grown
+            found = grown.drop("packed").toArrow().sort_by("tree")
+            trees = found.select(TREES.names)
+            heirs, parents = (found["heirs"], grown.select(*PACKED.names)) if hand_down else (None, None)
             if not any(Tree.at(trees, row).open_nodes for row in range(len(trees))):
                 break
     return trees
@@ -133,13 +155,16 @@ def grow_forest(rows: DataFrame, bins: Bins, target: str, key: Sequence[str], se
 
 def mean_leaf_values(trees: pa.Table, binned: np.ndarray, depth: int) -> np.ndarray:
     """The forest's prediction for each row of bins."""
-    each, by_input = (Tree.at(trees, row) for row in range(len(trees))), _by_input(binned)
-    return sum(tree.value.take(_reached(tree.routes(), by_input, depth)) for tree in each) / len(trees)
+    each, roots = (Tree.at(trees, row) for row in range(len(trees))), np.zeros(len(binned), np.int64)
+    return sum(tree.value.take(tree.routes().follow(binned, roots, depth)) for tree in each) / len(trees)
 
 
 @dataclass(frozen=True)
 class _Level:
-    """The two sides of one pass. A histogram's cell is an open node and a bin."""
+    """The two sides of one pass. A histogram's cell is an open node and a bin.
+
+    ``heirs`` lists each tree's open nodes whose rows are not summed up, because they get their parent's histogram.
+    """
 
     trees: pa.Table
     depth: int
@@ -147,43 +172,59 @@ class _Level:
     shares: int
     rows_per_block: int
     sure_key: int
+    heirs: pa.ChunkedArray | None = None
+
+    def packed_histograms(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """:meth:`histograms`, from packed rows to packed results."""
+        parts = _unpacked(batches, "share", ROWS)
+        for histogram in self.histograms(rows.append_column("share", pa.repeat(of, len(rows))) for of, rows in parts):
+            yield _as_row((histogram["tree"][0].as_py(), _packed(histogram)), PACKED)
 
-    def histograms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def histograms(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """For each block and tree, the count and target sum of the drawn rows in every cell that has any."""
         for block in _blocks(batches, self.rows_per_block):
             for share in block["share"].unique().to_pylist():
                 rows = block.filter(block["share"].to_numpy() == share)
                 keys, binned = rows["key"].to_numpy(), as_matrix(rows["bins"])
-                tally = _Tally(rows["target"].to_numpy(), (2**self.depth + 1) * self.bins.count)
+                tally = _Tally(rows["target"].to_numpy(), 2**self.depth * self.bins.count)
+                cuts = [slice(first, first + ROWS_PER_STEP) for first in range(0, len(keys), ROWS_PER_STEP)]
+                steps = [(keys[cut], tally.units[cut], RowSets(binned[cut], self.bins.offsets)) for cut in cuts]
                 for number in range(share, len(self.trees), self.shares):
-                    yield self._histogram(Tree.at(self.trees, number), keys, binned, tally)
-
-    def grown(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each tree with its next level, from histograms sorted by tree. They are added up as they come."""
-        parts = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
-        for number, own in itertools.groupby(parts, lambda part: part["tree"][0].as_py()):
-            tree = Tree.at(self.trees, number)
-            counts, sums = np.zeros((2, tree.open_nodes, self.bins.count))
-            for part in own:
-                cells = part["cells"].flatten().to_numpy()
+                    yield self._histogram(Tree.at(self.trees, number), steps, tally)
+
+    def grown(self, hand_down: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Each tree with its next level, from packed histograms sorted by tree. They are added up as they come."""
+        for number, own in itertools.groupby(_unpacked(batches, "tree", HISTOGRAMS), lambda part: part[0]):
+            tree, heirs = Tree.at(self.trees, number), self._heirs(number)
+            counts, sums = totals = np.zeros((2, tree.open_nodes, self.bins.count))
+            for _, part in own:
+                cells = part["cells"].flatten().to_numpy().astype(np.int64)
                 counts.ravel()[cells] += part["counts"].flatten().to_numpy()
                 sums.ravel()[cells] += part["sums"].flatten().to_numpy()
-            yield _as_row(_split(tree, counts, sums, self.bins.offsets), TREES)
+            totals[:, heirs] -= totals[:, heirs ^ 1]
+            # Fractional targets can leave a rounding error in a cell that has lost all its rows.
+            sums[counts == 0] = 0
+            tree, parents, heirs = _split(tree, *(totals.copy() if hand_down else totals), self.bins.offsets)
+            handed = _packed(_handed_down(number, counts[parents], sums[parents], heirs)) if hand_down else b""
+            yield _as_row((*tree, heirs, handed), GROWN)
 
-    def _histogram(self, tree: Tree, keys: np.ndarray, binned: np.ndarray, tally: _Tally) -> pa.RecordBatch:
+    def _heirs(self, tree: int) -> np.ndarray:
+        return np.zeros(0, np.int32) if self.heirs is None else self.heirs[tree].values.to_numpy()
+
+    def _histogram(self, tree: Tree, steps: Sequence[tuple], tally: _Tally) -> pa.RecordBatch:
         routes, width = tree.routes(), self.bins.count
-        # Rows in finished leaves fall into a spare last slot, which is cut off.
-        first_cells = np.append(np.full(tree.first_open, tree.open_nodes), np.arange(tree.open_nodes)) * width
-        for first in range(0, len(keys), ROWS_PER_STEP):
-            step = slice(first, first + ROWS_PER_STEP)
-            draws = np.maximum(poisson_draws(keys[step], tree.tree), keys[step] == self.sure_key)
-            rows = np.flatnonzero(draws > 0)
-            cells, amounts = _by_input(binned[step].take(rows, axis=0)), tally.units[step].take(rows)
-            amounts *= draws.take(rows)
-            cells += first_cells.take(_reached(routes, cells, self.depth))
-            for of_input in cells:
-                np.add.at(tally.totals, of_input, amounts)
-        return _as_row((tree.tree, *tally.emptied(tree.open_nodes * width, spare=width)), HISTOGRAMS)
+        wanted = np.arange(len(tree.left)) >= tree.first_open
+        wanted[tree.first_open + self._heirs(tree.tree)] = False
+        for keys, units, sets in steps:
+            rows, nodes = sets.reaching(routes, self.depth, wanted)
+            keys = keys[rows]
+            draws = np.maximum(poisson_draws(keys, tree.tree), keys == self.sure_key)
+            drawn = np.flatnonzero(draws > 0)
+            rows, first_cells = rows[drawn], (nodes[drawn] - tree.first_open) * width
+            amounts = units[rows] * draws[drawn]
+            for of_input in sets.binned.take(rows, axis=0).T:
+                np.add.at(tally.totals, first_cells + of_input, amounts)
+        return _as_row((tree.tree, *tally.emptied(tree.open_nodes * width)), HISTOGRAMS)
 
 
 class _Tally:
@@ -198,37 +239,23 @@ class _Tally:
         self.units = 1 + (targets.astype(np.int64) << self.count_bits if self.whole else targets * 1j)
         self.totals = np.zeros(cells, self.units.dtype)
 
-    def emptied(self, cells: int, spare: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which of the first ``cells`` have rows, their counts and their sums. Clears them and ``spare`` more."""
+    def emptied(self, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the first ``cells`` have rows, their counts and their sums. Clears them."""
         filled = np.flatnonzero(self.totals[:cells] != 0)
         found = self.totals[filled]
-        self.totals[filled] = self.totals[cells : cells + spare] = 0
+        self.totals[filled] = 0
         if self.whole:
             return filled, found & 2**self.count_bits - 1, (found >> self.count_bits).astype(np.float64)
         return filled, found.real, found.imag
 
 
-def _by_input(binned: np.ndarray) -> np.ndarray:
-    return binned.T.astype(np.int64, order="C")
-
-
-def _reached(routes: np.ndarray, by_input: np.ndarray, depth: int) -> np.ndarray:
-    """The node that each column of bins has reached after ``depth`` steps."""
-    size = by_input.shape[1]
-    steps, places = routes[0] * size << PLACE_SHIFT | routes[1], np.arange(size)
-    nodes = (routes[1, 0] + by_input[routes[0, 0]]) >> CUT_BITS
-    for _ in range(depth - 1):
-        nodes = steps.take(nodes, mode="wrap")
-        tested = nodes >> PLACE_SHIFT
-        tested += places
-        nodes += by_input.take(tested, mode="wrap")
-        nodes &= 2**PLACE_SHIFT - 1
-        nodes >>= CUT_BITS
-    return nodes
+def _split(
+    tree: Tree, counts: np.ndarray, sums: np.ndarray, offsets: np.ndarray
+) -> tuple[Tree, np.ndarray, np.ndarray]:
+    """Cut each open node where its squared error falls most. Of equal cuts the first wins, and a useless one none.
 
-
-def _split(tree: Tree, counts: np.ndarray, sums: np.ndarray, offsets: np.ndarray) -> Tree:
-    """Cut each open node where its squared error falls most. Of equal cuts the first wins, and a useless one none."""
+    Also gives the cut nodes' places among the open ones, and their larger children's places among the new ones.
+    """
     for start, end in itertools.pairwise(offsets):
         for amounts in (counts, sums):
             amounts[:, start:end] = amounts[:, start:end].cumsum(axis=1)
@@ -247,10 +274,38 @@ def _split(tree: Tree, counts: np.ndarray, sums: np.ndarray, offsets: np.ndarray
     feature, cut = np.append(tree.feature, np.zeros_like(children)), np.append(tree.cut, np.full_like(children, NO_CUT))
     left[parents], feature[parents], cut[parents] = children[::2], np.searchsorted(offsets, cuts, "right") - 1, cuts
     value[tree.first_open : size] = (total / count).ravel()
-    return Tree(tree.tree, tree.drawn or int(count.sum()), size, left, feature, cut, value)
+    larger = children[::2] - size + sides(counts).reshape(-1, 2).argmax(axis=1)
+    return Tree(tree.tree, tree.drawn or int(count.sum()), size, left, feature, cut, value), slots, larger
+
+
+def _handed_down(tree: int, counts: np.ndarray, sums: np.ndarray, heirs: np.ndarray) -> pa.RecordBatch:
+    """The parents' counts and sums, in the cells of their heirs."""
+    parents, bins = filled = counts.nonzero()
+    return _as_row((tree, heirs[parents] * counts.shape[1] + bins, counts[filled], sums[filled]), HISTOGRAMS)
+
+
+def _packed_rows(bins: Bins, order: np.ndarray, rows: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Bin so many ``rows`` at a time, sort them by the inputs in ``order``, and pack each step with its least key."""
+    for block in _blocks(batches, rows):
+        keys, targets, *inputs = block.columns
+        binned = bins.of(np.column_stack([values.to_numpy(zero_copy_only=False) for values in inputs]))
+        block = pa.record_batch([keys, targets, binned], ROWS).take(np.lexsort(as_matrix(binned).T[order[::-1]]))
+        for first in range(0, len(block), ROWS_PER_STEP):
+            step = block[first : first + ROWS_PER_STEP]
+            yield pa.record_batch({"key": [step["key"].to_numpy().min()], "packed": [_packed(step)]})
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    return batch.serialize().to_pybytes()
+
+
+def _unpacked(batches: Batches, label: str, schema: pa.Schema) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        for value, packed in zip(batch[label].to_pylist(), batch["packed"]):
+            yield value, pa.ipc.read_record_batch(packed.as_buffer(), schema)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
         held.append(batch)
@@ -262,5 +317,8 @@ def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
 
 
 def _as_row(values: Iterable, schema: pa.Schema) -> pa.RecordBatch:
-    columns = [pa.ListArray.from_arrays([0, len(value)], value) if np.ndim(value) else [value] for value in values]
+    columns = [
+        pa.ListArray.from_arrays([0, len(value)], value) if isinstance(value, np.ndarray) else [value]
+        for value in values
+    ]
     return pa.record_batch(columns, names=schema.names).cast(schema)

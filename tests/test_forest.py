@@ -18,6 +18,7 @@ from spokeflow.models.arrays import poisson_draws
 from spokeflow.models.binning import Bins
 from spokeflow.models.forecaster import ROW_KEY, Forecaster
 from spokeflow.models.forest import ForestSettings
+from spokeflow.models.routing import NO_CUT, Routes, RowSets
 from spokeflow.operators.demand_features import INPUTS
 from spokeflow.storage.files import Location
 from tests.measuring import measured
@@ -87,6 +88,43 @@ def test_rows_are_binned_and_shuffled_once_and_kept_in_the_shared_folder_alone(s
     assert [location.exists() for location in written] == [False]
 
 
+def test_passes_read_whole_steps_and_not_single_rows(spark):
+    with measured(spark) as cost:
+        Forecaster.fit(feature_rows(spark, 20_000), SETTINGS)
+    assert cost["read"] < 5 * 20_000
+
+
+def test_subtracting_histograms_changes_no_deep_tree_of_fractional_targets(spark):
+    train, settings = feature_rows(spark, 3_000, "lag_1h * hour / 8 + hash(ts) % 4"), replace(SETTINGS, max_depth=9)
+    assert Forecaster.fit(train, replace(settings, rows_per_block=2_000)) == Forecaster.fit(train, settings)
+
+
+def test_a_pass_leaves_out_the_rows_of_a_node_that_inherits_its_histogram():
+    keys = np.arange(1_000)
+    above = keys % 10 == 0
+    lists = pa.FixedSizeListArray.from_arrays(above.astype(np.int16), 1)
+    block = pa.record_batch({"key": keys, "target": 2.0 * above, "bins": lists, "share": np.zeros_like(keys)})
+    stump = dict(zip(forest.TREES.names, [0, 1_000, 1, [1, 1, 2], [0, 0, 0], [0, NO_CUT, NO_CUT], [0.2, 0.0, 2.0]]))
+    trees, heirs = pa.Table.from_pylist([stump], forest.TREES), pa.chunked_array([[[0]]])
+    (histogram,) = forest._Level(trees, 1, Bins({"hour": [0.5]}), 1, len(keys), -1, heirs).histograms([block])
+    drawn = poisson_draws(keys[above], 0).sum()
+    assert histogram.to_pylist() == [{"tree": 0, "cells": [3], "counts": [drawn], "sums": [2 * drawn]}]
+
+
+@pytest.mark.parametrize("count", [1, 64, 5_001])
+def test_bit_sets_take_rows_to_the_nodes_that_they_reach_one_by_one(count):
+    random, offsets, nodes = np.random.default_rng(count), np.arange(0, 121, 4), np.arange(2**11 - 1)
+    binned = (random.integers(4, size=(count, 30)) + offsets[:-1]).astype(np.int16)
+    feature, leaf = random.integers(30, size=len(nodes)), (nodes >= len(nodes) // 2) | (nodes % 23 == 22)
+    left, cut = np.where(leaf, nodes, 2 * nodes + 1), np.where(leaf, NO_CUT, offsets[feature] + 1)
+    sets, wanted, reached = RowSets(binned, offsets), nodes % 3 != 1, np.zeros(count, int)
+    for depth in range(11):
+        rows, found = sets.reaching(Routes(left, feature, cut), depth, wanted)
+        assert rows.tolist() == np.flatnonzero(wanted[reached]).tolist()
+        assert found.tolist() == reached[rows].tolist()
+        reached = left[reached] + (binned[np.arange(count), feature[reached]] > cut[reached])
+
+
 def root_histograms(targets):
     """A tree's first pass, not yet begun, over rows whose number gives each of eight inputs one of two bins."""
     keys, bins = np.arange(len(targets)), Bins(dict.fromkeys(INPUTS, [0.5]))
