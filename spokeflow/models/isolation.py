@@ -148,11 +148,18 @@ def _mean_path_lengths(
 ) -> np.ndarray:
     """Move all points down each tree together, one level at a time."""
     inner_nodes = features.shape[1]
-    values, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
+    by_feature, places = np.ascontiguousarray(points.T), np.arange(len(points))
     total = np.zeros(len(points))
     for feature, threshold, path_length in zip(features, thresholds, path_lengths):
-        node = np.zeros(len(points), np.intp)
-        for _ in range(inner_nodes.bit_length()):
-            node = 2 * node + 1 + (values.take(row_starts + feature.take(node)) > threshold.take(node))
-        total += path_length.take(node - inner_nodes)
+        starts = feature * len(points)
+        # Nodes are counted from the first one of their level.
+        node = (by_feature[feature[0]] > threshold[0]).astype(np.intp)
+        for level in range(1, inner_nodes.bit_length()):
+            first = 2**level - 1
+            tested = starts[first:].take(node, mode="wrap")
+            tested += places
+            right = by_feature.take(tested, mode="wrap") > threshold[first:].take(node, mode="wrap")
+            node += node
+            node += right
+        total += path_length.take(node, mode="wrap")
     return total / len(features)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from spokeflow.models import isolation
 from spokeflow.models.isolation import IsolationForest, IsolationSettings, expected_path_length, with_severity
 from spokeflow.operators.snapshot_features import INPUTS
 from spokeflow.queries import training
@@ -35,6 +36,20 @@ def test_expected_path_lengths():
     assert [expected_path_length(rows) for rows in (0, 1, 2, 256)] == [0, 0, 1, pytest.approx(10.2448, abs=1e-4)]
 
 
+@pytest.mark.parametrize("size", [2, 5, 256])
+def test_points_moved_together_end_where_each_would_alone(size):
+    random = np.random.default_rng(size)
+    points = random.integers(6, size=(300, 5)).astype(float)
+    tree = isolation._grow(points[:size], size, random)
+    inner_nodes, expected = len(tree["features"]), []
+    for point in points:
+        node = 0
+        while node < inner_nodes:
+            node = 2 * node + 1 + int(point[tree["features"][node]] > tree["thresholds"][node])
+        expected.append(tree["path_lengths"][node - inner_nodes])
+    assert isolation._mean_path_lengths(points, *[values[None] for values in tree.values()]).tolist() == expected
+
+
 def test_scores_agree_with_a_direct_simulation_and_planted_outliers_rank_first(spark):
     random = np.random.default_rng(0)
     points = random.normal(size=(60_000, 5))
