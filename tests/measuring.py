@@ -25,8 +25,10 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     tracker, scheduler = context.statusTracker(), context._jsc.sc()
     scheduler.listenerBus().waitUntilEmpty()
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        figures = scheduler.statusStore().lastStageAttempt(stage)
-        totals.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+        # A long session first forgets its skipped stages, which read and shuffled nothing.
+        if tracker.getStageInfo(stage):
+            figures = scheduler.statusStore().lastStageAttempt(stage)
+            totals.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
 
 
 def spoil(table: Table, keep: Callable[[str], bool], footers_too: bool = True) -> int:
