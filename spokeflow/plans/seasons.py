@@ -1,52 +1,70 @@
 """Seasonal means for live scoring, from monthly sums and counts that are kept in step with hourly demand.
 
-Each month's totals are entered with a fingerprint of the hourly files that they came from. So
-whichever job changes hourly demand, and wherever it stops, exactly the changed months are summed again.
+The totals of a month's Mondays, Tuesdays and so on are each summed when a forecast first needs them, and
+entered with a fingerprint of the hourly files that they came from. So whichever job changes hourly
+demand, and wherever it stops, exactly the changed ones are summed again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions import clock
 from spokeflow.functions.constants import constant
 from spokeflow.operators import demand
 from spokeflow.periods import coming_hour
-from spokeflow.plans.hourly import ensure_hourly
-from spokeflow.schemas import HOURLY_DEMAND, SEASONAL_TOTALS, SUMMED_MONTHS
+from spokeflow.plans.hourly import ensure_hourly, hourly_rows
+from spokeflow.schemas import HOURLY_DEMAND, SEASONAL_TOTALS, SUMMED_WEEKDAYS
 from spokeflow.session import one_row
 from spokeflow.storage.warehouse import Warehouse
 
 HOUR = timedelta(hours=1)
 
 
-def refresh_totals(warehouse: Warehouse) -> list[str]:
-    """Sum up the months whose hourly demand has changed since they were last summed, and return them."""
+def refresh_totals(warehouse: Warehouse, weekdays: Collection[int] = range(7)) -> list[str]:
+    """Sum up the ``weekdays`` whose hourly demand has changed since they were last summed, and return their months."""
     ensure_hourly(warehouse)
-    hourly, summed = warehouse.table(HOURLY_DEMAND), warehouse.table(SUMMED_MONTHS)
+    hourly, summed = warehouse.table(HOURLY_DEMAND), warehouse.table(SUMMED_WEEKDAYS)
     with hourly.writing():
-        months = hourly.files().groupBy(clock.month_label("day")).agg(F.bit_xor(F.xxhash64("day", "name")))
-        fingerprints = dict(months.collect())
-        changed = sorted(month for month, _ in fingerprints.items() - dict(summed.read().collect()).items())
+        files = hourly.files().where(F.weekday("day").isin(list(weekdays)))
+        groups = files.groupBy(_month_and_weekday("day")).agg(F.bit_xor(F.xxhash64("day", "name")))
+        fingerprints, entered = dict(groups.collect()), dict(summed.read().collect())
+        changed = sorted(days for days, _ in fingerprints.items() - entered.items())
         if changed:
-            rows = hourly.read(on_days=lambda day: clock.month_label(day).isin(changed))
+            rows = hourly.read(on_days=lambda day: _month_and_weekday(day).isin(changed))
             warehouse.table(SEASONAL_TOTALS).overwrite(demand.seasonal_totals(rows))
-            entries = F.explode(constant(fingerprints, "map<string, bigint>")).alias(*SUMMED_MONTHS.columns)
+            entries = F.explode(constant(entered | fingerprints, "map<string, bigint>")).alias(*SUMMED_WEEKDAYS.columns)
             summed.overwrite(one_row(warehouse.spark).select(entries))
-    return changed
+    return sorted({days.partition("/")[0] for days in changed})
 
 
 def means_for(warehouse: Warehouse, first: datetime, last: datetime) -> DataFrame:
     """The stations' means over all history, for the hours of the week that follow times from ``first`` to ``last``.
 
-    The totals are sorted by hour of the week, so Parquet's statistics skip most rows of the other hours.
+    Stored totals are sorted by hour, so Parquet's statistics skip most rows of the other hours.
     """
-    refresh_totals(warehouse)
     hours = min((coming_hour(last) - coming_hour(first)) // HOUR + 1, clock.HOURS_PER_WEEK)
     targets = [coming_hour(first) + ahead * HOUR for ahead in range(hours)]
-    wanted = F.col("day_of_week").isin({target.weekday() for target in targets})
-    wanted &= F.col("hour").isin({target.hour for target in targets})
-    return demand.merged_means(warehouse.read(SEASONAL_TOTALS).where(wanted))
+    weekdays = {target.weekday() for target in targets}
+    wanted = F.col("day_of_week").isin(weekdays) & F.col("hour").isin({target.hour for target in targets})
+    return demand.merged_means(_totals(warehouse, weekdays).where(wanted))
+
+
+def _totals(warehouse: Warehouse, weekdays: Collection[int]) -> DataFrame:
+    """Totals that are current for the ``weekdays``.
+
+    A warehouse that keeps no hourly demand gives those of its rides. A filter on their hour of the
+    week then drops the other rides as they are scanned, before anything is shuffled.
+    """
+    if not warehouse.table(HOURLY_DEMAND).exists():
+        return demand.seasonal_totals(hourly_rows(warehouse))
+    refresh_totals(warehouse, weekdays)
+    return warehouse.read(SEASONAL_TOTALS)
+
+
+def _month_and_weekday(day: Column | str) -> Column:
+    return F.concat_ws("/", clock.month_label(day), F.weekday(day).cast("string"))
