@@ -126,6 +126,22 @@ def test_only_changed_months_are_summed_again_and_scoring_reads_no_hourly_row(sp
     assert rows_of(scoring.live_inputs(warehouse, NOW), "hist_avg_hour_dow") == [(8.0,)]
 
 
+def test_scoring_without_stored_demand_shuffles_only_the_rides_of_its_hour_of_the_week(spark, warehouse):
+    target, codes = NOW + 30 * MINUTE, "12345"
+    fill(warehouse, STATIONS, [station(f"s{code}", code) for code in codes])
+    rides = [ride(f"{code}/{back}", code, None, target - back * HOUR) for code in codes for back in range(1, 337)]
+    arriving = ride("arriving", "2", "1", target - 70 * DAY - 5 * MINUTE)
+    fill(warehouse, TRIPS, [*rides, arriving, ride("stray", "unknown", None, target - 7 * DAY)])
+    with measured(spark) as cost:
+        means = rows_of(scoring.live_inputs(warehouse, NOW), "station_id", "hist_avg_hour_dow")
+    assert means == [("s1", 1 / 3), *[(f"s{code}", 1.0) for code in codes[1:]]]
+    assert cost["shuffled"] < len(rides) / 10
+
+    from_rides = rows_of(seasons.means_for(warehouse, NOW, NOW + 12 * HOUR))
+    hourly.rebuild_hourly(warehouse)
+    assert rows_of(seasons.means_for(warehouse, NOW, NOW + 12 * HOUR)) == from_rides
+
+
 def test_comparing_forecasts_opens_only_the_rides_of_the_served_days(spark, warehouse, capsys):
     hour = at("2025-05-10 08:00")
     fill(warehouse, STATIONS, [station("a", "1")])
