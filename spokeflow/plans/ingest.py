@@ -16,7 +16,7 @@ from spokeflow.operators import gates, keyed, stations
 from spokeflow.schemas import CODE_OWNERS, POLL_LOG, REJECTED_INFORMATION, SNAPSHOTS, STATIONS
 from spokeflow.session import run_together
 from spokeflow.sources import feeds
-from spokeflow.storage.scratch import scratch_scope, stage
+from spokeflow.storage.scratch import scratch_scope, stage, staged
 from spokeflow.storage.table import FileLimits
 from spokeflow.storage.warehouse import Warehouse
 
@@ -47,7 +47,8 @@ def ingest_parsed(warehouse: Warehouse, parsed: DataFrame, limits: FileLimits =
     accepted = parsed.join(verdicts.where(~F.col("accepted")), "poll_id", "left_anti")
     reports = feeds.station_status(accepted)
     first = keyed.first_per_key(reports, SNAPSHOTS.key, ["poll_id", "position"], list(SNAPSHOTS.stored_columns))
-    warehouse.table(SNAPSHOTS).insert_absent(first)
+    with staged(first) as snapshots:
+        warehouse.table(SNAPSHOTS).insert_absent(snapshots)
     run_together(warehouse.spark, [partial(warehouse.table(spec).compact, limits) for spec in (SNAPSHOTS, POLL_LOG)])
     return accepted
 
@@ -92,4 +93,5 @@ def _store_stations(warehouse: Warehouse, passing: DataFrame) -> None:
     """Codes are recorded before the stations table can lose them."""
     information = feeds.station_information(passing)
     warehouse.table(CODE_OWNERS).insert_absent(stations.with_former_codes(information, warehouse.read(STATIONS)))
-    warehouse.table(STATIONS).merge(stations.latest_listings(information), stations.with_listings)
+    with staged(stations.latest_listings(information)) as listings:
+        warehouse.table(STATIONS).merge(listings, stations.with_listings)
