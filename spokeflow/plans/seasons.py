@@ -17,8 +17,8 @@ from spokeflow.functions import clock
 from spokeflow.functions.constants import constant
 from spokeflow.operators import demand
 from spokeflow.periods import coming_hour
-from spokeflow.plans.hourly import ensure_hourly, hourly_rows
-from spokeflow.schemas import HOURLY_DEMAND, SEASONAL_TOTALS, SUMMED_WEEKDAYS
+from spokeflow.plans.hourly import ensure_hourly
+from spokeflow.schemas import HOURLY_DEMAND, SEASONAL_TOTALS, STATIONS, SUMMED_WEEKDAYS, TRIPS
 from spokeflow.session import one_row
 from spokeflow.storage.warehouse import Warehouse
 
@@ -42,26 +42,28 @@ def refresh_totals(warehouse: Warehouse, weekdays: Collection[int] = range(7)) -
     return sorted({days.partition("/")[0] for days in changed})
 
 
-def means_for(warehouse: Warehouse, first: datetime, last: datetime) -> DataFrame:
+def means_for(warehouse: Warehouse, first: datetime, last: datetime, stations: DataFrame | None = None) -> DataFrame:
     """The stations' means over all history, for the hours of the week that follow times from ``first`` to ``last``.
 
-    Stored totals are sorted by hour, so Parquet's statistics skip most rows of the other hours.
+    Stored totals are sorted by hour, so Parquet's statistics skip most rows of the other hours. Without
+    stored demand, rides belong to the owners of their codes in ``stations``, by default the current ones.
     """
     hours = min((coming_hour(last) - coming_hour(first)) // HOUR + 1, clock.HOURS_PER_WEEK)
     targets = [coming_hour(first) + ahead * HOUR for ahead in range(hours)]
     weekdays = {target.weekday() for target in targets}
     wanted = F.col("day_of_week").isin(weekdays) & F.col("hour").isin({target.hour for target in targets})
-    return demand.merged_means(_totals(warehouse, weekdays).where(wanted))
+    return demand.merged_means(_totals(warehouse, weekdays, stations).where(wanted))
 
 
-def _totals(warehouse: Warehouse, weekdays: Collection[int]) -> DataFrame:
+def _totals(warehouse: Warehouse, weekdays: Collection[int], stations: DataFrame | None) -> DataFrame:
     """Totals that are current for the ``weekdays``.
 
     A warehouse that keeps no hourly demand gives those of its rides. A filter on their hour of the
     week then drops the other rides as they are scanned, before anything is shuffled.
     """
     if not warehouse.table(HOURLY_DEMAND).exists():
-        return demand.seasonal_totals(hourly_rows(warehouse))
+        owners = warehouse.read(STATIONS) if stations is None else stations
+        return demand.seasonal_totals(demand.hourly_demand(warehouse.read(TRIPS), owners))
     refresh_totals(warehouse, weekdays)
     return warehouse.read(SEASONAL_TOTALS)
 

@@ -61,16 +61,16 @@ class LiveForecast:
         with scratch_scope():
             parsed = stage(feeds.parse_polls(feeds.distinct_polls(polls)))
             accepted = ingest.ingest_parsed(self.warehouse, parsed, self.limits)
-            self._score(stage(_requests(accepted, stations)))
+            self._score(stage(_requests(accepted, stations)), stations)
 
-    def _score(self, requests: DataFrame) -> None:
+    def _score(self, requests: DataFrame, stations: DataFrame) -> None:
         first, last = requests.agg(F.min(F.unix_seconds("as_of")), F.max(F.unix_seconds("as_of"))).first()
         if first is None:
             return
         period = datetime.fromtimestamp(first, timezone.utc), datetime.fromtimestamp(last, timezone.utc)
         snapshots = self.warehouse.table(SNAPSHOTS).read(provenance=True, during=periods_in_reach(*period))
         version = served_forecast_version(self.warehouse) if self.version is None else self.version
-        means = seasons.means_for(self.warehouse, *period)
+        means = seasons.means_for(self.warehouse, *period, stations)
         scores = self._model(version).predict(polled_live_features(requests, snapshots, means, period))
         scores = scores.withColumns({"model_version": F.lit(version), "generated_at": F.col("as_of")})
         self.warehouse.table(PREDICTIONS).merge(stage(scores), _later_poll_wins)
