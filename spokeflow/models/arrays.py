@@ -23,6 +23,16 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def narrowest(numbers: np.ndarray) -> np.ndarray:
+    """The numbers in the smallest integer type that holds them all exactly, or unchanged if 32 bits do not."""
+    largest = np.abs(numbers).max(initial=0)
+    for kind in (np.int8, np.int16, np.int32):
+        if largest <= np.iinfo(kind).max:
+            narrow = numbers.astype(kind)
+            return narrow if (narrow == numbers).all() else numbers
+    return numbers
+
+
 def random_bits(keys: np.ndarray, stream: int) -> np.ndarray:
     """For each 64-bit key, the given output of a SplitMix64 generator seeded with it."""
     state = keys.view(np.uint64) + np.uint64((stream + 1) * 0x9E3779B97F4A7C15 % 2**64)

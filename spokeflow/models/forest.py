@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokeflow.errors import NotEnoughData
-from spokeflow.models.arrays import POISSON_LIMITS, as_matrix, poisson_draws
+from spokeflow.models.arrays import POISSON_LIMITS, as_matrix, narrowest, poisson_draws
 from spokeflow.models.binning import Bins
 from spokeflow.models.routing import NO_CUT, Routes, RowSets
 from spokeflow.storage.scratch import scratch_scope, stage
@@ -176,15 +176,17 @@ class _Level:
 
     def packed_histograms(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """:meth:`histograms`, from packed rows to packed results."""
-        parts = _unpacked(batches, "share", ROWS)
+        parts = _unpacked(batches, "share")
         for histogram in self.histograms(rows.append_column("share", pa.repeat(of, len(rows))) for of, rows in parts):
-            yield _as_row((histogram["tree"][0].as_py(), _packed(histogram)), PACKED)
+            tree, *lists = histogram.columns
+            yield _as_row((tree[0].as_py(), _packed_cells(*[numbers.values.to_numpy() for numbers in lists])), PACKED)
 
     def histograms(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """For each block and tree, the count and target sum of the drawn rows in every cell that has any."""
         for block in _blocks(batches, self.rows_per_block):
-            for share in block["share"].unique().to_pylist():
-                rows = block.filter(block["share"].to_numpy() == share)
+            shares = block["share"].unique().to_pylist()
+            for share in shares:
+                rows = block.filter(block["share"].to_numpy() == share) if len(shares) > 1 else block
                 keys, binned = rows["key"].to_numpy(), as_matrix(rows["bins"])
                 tally = _Tally(rows["target"].to_numpy(), 2**self.depth * self.bins.count)
                 cuts = [slice(first, first + ROWS_PER_STEP) for first in range(0, len(keys), ROWS_PER_STEP)]
@@ -194,18 +196,18 @@ class _Level:
 
     def grown(self, hand_down: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Each tree with its next level, from packed histograms sorted by tree. They are added up as they come."""
-        for number, own in itertools.groupby(_unpacked(batches, "tree", HISTOGRAMS), lambda part: part[0]):
+        for number, own in itertools.groupby(_unpacked(batches, "tree"), lambda part: part[0]):
             tree, heirs = Tree.at(self.trees, number), self._heirs(number)
             counts, sums = totals = np.zeros((2, tree.open_nodes, self.bins.count))
             for _, part in own:
-                cells = part["cells"].flatten().to_numpy().astype(np.int64)
-                counts.ravel()[cells] += part["counts"].flatten().to_numpy()
-                sums.ravel()[cells] += part["sums"].flatten().to_numpy()
+                cells = part["gaps"].to_numpy().cumsum(dtype=np.int64)
+                np.add.at(counts.ravel(), cells, part["counts"].to_numpy().astype(np.float64))
+                np.add.at(sums.ravel(), cells, part["sums"].to_numpy().astype(np.float64))
             totals[:, heirs] -= totals[:, heirs ^ 1]
             # Fractional targets can leave a rounding error in a cell that has lost all its rows.
             sums[counts == 0] = 0
             tree, parents, heirs = _split(tree, *(totals.copy() if hand_down else totals), self.bins.offsets)
-            handed = _packed(_handed_down(number, counts[parents], sums[parents], heirs)) if hand_down else b""
+            handed = _handed_down(counts[parents], sums[parents], heirs) if hand_down else b""
             yield _as_row((*tree, heirs, handed), GROWN)
 
     def _heirs(self, tree: int) -> np.ndarray:
@@ -217,12 +219,14 @@ class _Level:
         wanted[tree.first_open + self._heirs(tree.tree)] = False
         for keys, units, sets in steps:
             rows, nodes = sets.reaching(routes, self.depth, wanted)
-            keys = keys[rows]
+            if not len(rows):
+                continue
+            keys = keys.take(rows, mode="wrap")
             draws = np.maximum(poisson_draws(keys, tree.tree), keys == self.sure_key)
             drawn = np.flatnonzero(draws > 0)
-            rows, first_cells = rows[drawn], (nodes[drawn] - tree.first_open) * width
-            amounts = units[rows] * draws[drawn]
-            for of_input in sets.binned.take(rows, axis=0).T:
+            rows, nodes, draws = (numbers.take(drawn, mode="wrap") for numbers in (rows, nodes, draws))
+            first_cells, amounts = (nodes - tree.first_open) * width, units.take(rows, mode="wrap") * draws
+            for of_input in sets.binned.take(rows, axis=0, mode="wrap").T:
                 np.add.at(tally.totals, first_cells + of_input, amounts)
         return _as_row((tree.tree, *tally.emptied(tree.open_nodes * width)), HISTOGRAMS)
 
@@ -278,10 +282,17 @@ def _split(
     return Tree(tree.tree, tree.drawn or int(count.sum()), size, left, feature, cut, value), slots, larger
 
 
-def _handed_down(tree: int, counts: np.ndarray, sums: np.ndarray, heirs: np.ndarray) -> pa.RecordBatch:
-    """The parents' counts and sums, in the cells of their heirs."""
-    parents, bins = filled = counts.nonzero()
-    return _as_row((tree, heirs[parents] * counts.shape[1] + bins, counts[filled], sums[filled]), HISTOGRAMS)
+def _handed_down(counts: np.ndarray, sums: np.ndarray, heirs: np.ndarray) -> bytes:
+    """The parents' counts and sums, packed in the cells of their heirs."""
+    filled = np.flatnonzero(counts > 0)
+    parents, bins = np.divmod(filled, counts.shape[1])
+    return _packed_cells(heirs[parents] * counts.shape[1] + bins, counts.take(filled), sums.take(filled))
+
+
+def _packed_cells(cells: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> bytes:
+    """A histogram in few bytes. Deep nodes have small totals, and a cell is told by its gap from the one before."""
+    columns = {"gaps": np.diff(cells, prepend=0), "counts": counts, "sums": sums}
+    return _packed(pa.record_batch({name: narrowest(numbers) for name, numbers in columns.items()}))
 
 
 def _packed_rows(bins: Bins, order: np.ndarray, rows: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -296,13 +307,13 @@ def _packed_rows(bins: Bins, order: np.ndarray, rows: int, batches: Batches) ->
 
 
 def _packed(batch: pa.RecordBatch) -> bytes:
-    return batch.serialize().to_pybytes()
+    return b"".join([batch.schema.serialize(), batch.serialize()])
 
 
-def _unpacked(batches: Batches, label: str, schema: pa.Schema) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _unpacked(batches: Batches, label: str) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         for value, packed in zip(batch[label].to_pylist(), batch["packed"]):
-            yield value, pa.ipc.read_record_batch(packed.as_buffer(), schema)
+            yield value, pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
 
 
 def _blocks(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:

@@ -37,10 +37,12 @@ class RowSets:
     def __init__(self, binned: np.ndarray, offsets: np.ndarray):
         self.binned = binned
         above = np.zeros((offsets[-1], -(-len(binned) // 64) * 8), np.uint8)
-        for column, first in zip(binned.T.copy(), offsets):
-            cuts = np.arange(first, column.max(), dtype=column.dtype)
-            bits = np.packbits(column > cuts[:, None], axis=1)
-            above[cuts, : bits.shape[1]] = bits
+        for column, first in zip(binned.T, offsets):
+            column = (column - first).astype(np.uint8)
+            above[first : first + column.min()] = 0xFF
+            for cut in range(column.min(), column.max()):
+                bits = np.packbits(column > cut)
+                above[first + cut, : len(bits)] = bits
         self._above = above.view(np.uint64)
 
     def reaching(self, routes: Routes, depth: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,14 +51,17 @@ class RowSets:
         while depth and len(nodes) <= MAX_BIT_SETS:
             nodes, members = self._children(routes, nodes, members)
             depth -= 1
-        places = _holding_set(members)[: len(self.binned)]
         if depth:
+            places = _holding_set(members)[: len(self.binned)]
             nodes = routes.follow(self.binned, nodes.take(places, mode="wrap"), depth)
             rows = np.flatnonzero(wanted.take(nodes, mode="wrap"))
             return rows, nodes[rows]
-        chosen = np.bitwise_or.reduce(members[wanted[nodes]], axis=0)
+        members, nodes = members[wanted[nodes]], nodes[wanted[nodes]]
+        if not len(nodes):
+            return nodes, nodes
+        chosen = np.bitwise_or.reduce(members, axis=0)
         rows = np.flatnonzero(np.unpackbits(chosen.view(np.uint8), count=len(self.binned)).view(bool))
-        return rows, nodes.take(places[rows], mode="wrap")
+        return rows, nodes.take(_holding_set(members).take(rows, mode="wrap"), mode="wrap")
 
     def _children(self, routes: Routes, nodes: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One level on, without the nodes that get no rows. A leaf's cut counts as the last bin, so its rows stay."""

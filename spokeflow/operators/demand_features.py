@@ -35,7 +35,9 @@ def demand_features(hourly: DataFrame, stations: DataFrame, dense: bool = False)
     if dense:
         series = _fill_idle_hours(_spread_by_filled_hours(stage(series)))
     in_time = Window.partitionBy(key).orderBy("ts")
-    same_hour_of_week = Window.partitionBy(key, "day_of_week", "hour").orderBy("ts")
+    # A sort is fast while its first column tells rows apart, which the station alone does not.
+    week_hour = [key, "day_of_week", "hour"]
+    same_hour_of_week = Window.partitionBy(F.xxhash64(*week_hour), *week_hour).orderBy("ts")
     earlier_weeks = same_hour_of_week.rowsBetween(Window.unboundedPreceding, -1)
     lags = [F.lag(TARGET, rows).over(in_time).alias(name) for name, rows in LAGS.items()]
     return (

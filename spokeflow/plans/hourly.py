@@ -56,6 +56,13 @@ def hourly_rows(warehouse: Warehouse, since: datetime | None = None) -> DataFram
     return rows if since is None else rows.where(F.col("date") >= since.date())
 
 
+def hourly_by_any_key(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
+    """Like :func:`hourly_rows`, for callers that look up the stations anyway: rows of rides keep their short code."""
+    if warehouse.table(HOURLY_DEMAND).exists():
+        return hourly_rows(warehouse, since)
+    return demand.per_hour(demand.ride_ends(warehouse.read(TRIPS, during=[(since, None)]), since))
+
+
 def _from_rides(warehouse: Warehouse, start: datetime | None, end: datetime | None) -> DataFrame:
     """Rides are partitioned by the days of both their ends, so pruning loses no late arrival."""
     return demand.hourly_demand(warehouse.read(TRIPS, during=[(start, end)]), warehouse.read(STATIONS), start, end)

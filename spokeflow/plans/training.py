@@ -20,9 +20,10 @@ from spokeflow.models.forecaster import Forecaster
 from spokeflow.models.forest import ForestSettings
 from spokeflow.models.isolation import IsolationForest, IsolationSettings, with_severity
 from spokeflow.operators import demand_features, evaluation, readiness, snapshot_features, usage
+from spokeflow.operators.demand import with_station_id
 from spokeflow.periods import Clock, as_utc, midnight_before, version_stamp
 from spokeflow.plans import results
-from spokeflow.plans.hourly import hourly_rows
+from spokeflow.plans.hourly import hourly_by_any_key, hourly_rows
 from spokeflow.schemas import MODEL_RUNS, SILHOUETTE_METRIC, SNAPSHOTS, STATIONS, TRIPS
 from spokeflow.session import one_row, run_together
 from spokeflow.storage.scratch import stage
@@ -146,11 +147,12 @@ def demand_split(
 ) -> tuple[DataFrame, DataFrame]:
     """The forecaster's complete feature rows as train and test sides, neither of them empty."""
     days = settings.demand_lookback_days
-    hourly = hourly_rows(warehouse, None if days is None else midnight_before(as_of, days))
+    hourly = hourly_by_any_key(warehouse, None if days is None else midnight_before(as_of, days))
     rows = stage(demand_features.demand_features(hourly, warehouse.read(STATIONS)).dropna())
     cutoff = demand_features.split_cutoff(rows, settings.test_fraction).select(F.unix_seconds("cutoff_ts")).first()[0]
     if cutoff is None:
-        raise NotEnoughData("no recent hourly demand" if hourly.isEmpty() else "no hourly row has all its lags yet")
+        known = with_station_id(hourly, warehouse.read(STATIONS))
+        raise NotEnoughData("no recent hourly demand" if known.isEmpty() else "no hourly row has all its lags yet")
     before_cutoff = F.col("ts") < F.timestamp_seconds(F.lit(cutoff))
     if rows.where(before_cutoff).isEmpty():
         raise NotEnoughData("the chronological split leaves no rows to train on")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.errors import ModelNotFound, NotEnoughData
 from spokeflow.models import forest
-from spokeflow.models.arrays import poisson_draws
+from spokeflow.models.arrays import narrowest, poisson_draws
 from spokeflow.models.binning import Bins
 from spokeflow.models.forecaster import ROW_KEY, Forecaster
 from spokeflow.models.forest import ForestSettings
@@ -155,6 +155,34 @@ def test_histograms_are_exact_for_whole_fractional_and_huge_targets(scale):
     assert histogram.to_pylist() == [{"tree": 0, "cells": list(range(16)), "counts": counts, "sums": sums}]
 
 
+def test_a_histogram_of_small_totals_travels_in_under_six_bytes_a_cell():
+    keys, bins = np.arange(2_560), Bins(dict.fromkeys(INPUTS, list(range(255))))
+    lists = bins.of(keys[:, None].repeat(len(INPUTS), axis=1) % 256)
+    rows = forest._packed(pa.record_batch([keys, keys % 5 - 2.0, lists], forest.ROWS))
+    root = dict(zip(forest.TREES.names, [0, 0, 0, [0], [0], [NO_CUT], [0.0]]))
+    level = forest._Level(pa.Table.from_pylist([root], forest.TREES), 0, bins, 1, len(keys), sure_key=-1)
+    (histogram,) = level.packed_histograms([pa.record_batch({"share": [0], "packed": [rows]})])
+    assert histogram["packed"].nbytes < 6 * bins.count
+    (grown,) = level.grown(False, [histogram])
+    assert grown["drawn"].to_pylist() == [poisson_draws(keys, 0).sum()]
+
+
+@pytest.mark.parametrize(
+    "numbers, width", [([], 1), ([-127, 127], 1), ([0, 128], 2), ([-40_000], 4), ([2**31], 8), ([1, 0.5], 8)]
+)
+def test_numbers_are_narrowed_only_as_far_as_they_stay_exact(numbers, width):
+    narrow = narrowest(np.array(numbers, np.float64))
+    assert (narrow.tolist(), narrow.itemsize) == (numbers, width)
+
+
+def test_bit_sets_send_all_rows_right_at_a_cut_below_their_least_bin():
+    sets = RowSets(np.array([[200], [255], [201]], np.int16), np.array([0, 256]))
+    stump = Routes(np.array([1, 1, 2]), np.zeros(3, int), np.array([199, NO_CUT, NO_CUT]))
+    for node, expected in {1: [], 2: [0, 1, 2]}.items():
+        rows, nodes = sets.reaching(stump, 1, np.arange(3) == node)
+        assert (rows.tolist(), nodes.tolist()) == (expected, [node] * len(expected))
+
+
 def test_a_constant_target_gives_trees_of_one_leaf(spark):
     model = Forecaster.fit(feature_rows(spark, 200, "-3"), SETTINGS)
     assert model.forest["value"].to_pylist() == [[-3.0]] * SETTINGS.trees

@@ -175,3 +175,15 @@ def test_the_served_version_comes_from_footers_and_the_greater_wins_a_tie(spark,
     assert scoring.served_forecast_version(warehouse) == "1/b"
     summaries = rows_of(dashboard.latest_model_versions(spark, warehouse.root.path))
     assert summaries[:2] == [(ANOMALY_FLAGS.name, None, None, 0), (PREDICTIONS.name, "1/b", NOW, 2)]
+
+
+def test_training_takes_the_hours_of_rides_without_a_station_lookup_of_their_own(warehouse):
+    since = at("2025-06-03 00:00")
+    fill(warehouse, STATIONS, [station("a", "1"), station("b", "2")])
+    fill(warehouse, TRIPS, [ride("across", "1", "2", since - MINUTE), ride("to nowhere", "1", "9", NOW)])
+    rows = hourly.hourly_by_any_key(warehouse, since)
+    assert not set(rows.inputFiles()) & set(warehouse.read(STATIONS).inputFiles())
+    assert_rows(rows.select("short_name", "net_flow"), [("2", -1), ("1", 1), ("9", -1)])
+    expected = rows_of(demand.with_station_id(rows, warehouse.read(STATIONS)))
+    hourly.rebuild_hourly(warehouse)
+    assert_rows(hourly.hourly_by_any_key(warehouse, since), expected)
