@@ -7,7 +7,8 @@ import math
 import numpy as np
 import pyarrow as pa
 
-DISTANCES_PER_STEP = 131_072
+# A step's distances and its sites' weights together stay in the processor's cache.
+POINTS_PER_STEP, SITES_PER_STEP = 128, 512
 
 # Below this share of a point's squared length, a squared distance found by cancellation has lost too many digits.
 CANCELLATION_LIMIT = 1e-6
@@ -69,17 +70,21 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def distance_sums(points: np.ndarray, sites: np.ndarray, blur: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each point and column of ``weights``: the weighted sum over sites of ``sqrt(squared distance + blur)``.
 
-    Squared distances come from one matrix product, a few rows at a time; close pairs are then redone directly.
+    Squared distances come from one matrix product, a small patch at a time; close pairs are then redone directly.
     """
     lengths = np.square(points).sum(axis=1, keepdims=True)
     left = np.hstack([points, lengths, np.ones_like(lengths)])
     right = np.vstack([-2 * sites.T, np.ones(len(sites)), np.square(sites).sum(axis=1) + blur])
-    sums = np.empty((len(points), weights.shape[1]))
-    step = max(DISTANCES_PER_STEP // len(sites), 16)
-    for first in range(0, len(points), step):
-        rows = slice(first, first + step)
-        squared = left[rows] @ right
-        row, site = np.divmod(np.flatnonzero(squared <= CANCELLATION_LIMIT * lengths[rows]), len(sites))
-        squared[row, site] = np.square(points[first + row] - sites[site]).sum(axis=1) + blur[site]
-        sums[rows] = np.sqrt(squared, out=squared) @ weights
+    sums, limits = np.zeros((len(points), weights.shape[1])), CANCELLATION_LIMIT * lengths
+    for start in range(0, len(sites), SITES_PER_STEP):
+        columns = slice(start, start + SITES_PER_STEP)
+        own_right, own_weights = right[:, columns].copy(), weights[columns].copy()
+        for first in range(0, len(points), POINTS_PER_STEP):
+            rows = slice(first, first + POINTS_PER_STEP)
+            squared = left[rows] @ own_right
+            if len(close := np.flatnonzero(squared <= limits[rows].max())):
+                row, site = np.divmod(close, squared.shape[1])
+                gaps = points[first + row] - sites[start + site]
+                squared[row, site] = np.square(gaps).sum(axis=1) + blur[start + site]
+            sums[rows] += np.sqrt(squared, out=squared) @ own_weights
     return sums

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from spokeflow.errors import NotEnoughData
 from spokeflow.models import clustering, kmeans, silhouette
+from spokeflow.models.arrays import distance_sums
 from spokeflow.models.clustering import ClusterSettings, StationClusterer, Sweep, UsageSpace
 from spokeflow.models.silhouette import approx_silhouettes, silhouettes
 from spokeflow.operators.usage import MEASURES
@@ -190,3 +193,18 @@ def test_a_cluster_that_loses_a_tie_for_all_its_members_is_gone(spark):
     assert_refined_like_brute_force(refined, column(space.points(), "vector"))
     assert clustering.refine(space, start.limit(0)).dtypes == refined.dtypes
     assert clustering.refine(space, start.limit(0)).isEmpty()
+
+
+def test_distances_to_a_full_block_are_exact_and_need_little_working_memory():
+    random = np.random.default_rng(0)
+    sites = random.normal(size=(silhouette.MAX_BLOCK_ROWS - 1, 2))
+    points, blur, weights = sites[::211], np.arange(len(sites)) % 2 / 4, random.random((len(sites), 3))
+    tracemalloc.start()
+    try:
+        sums = distance_sums(points, sites, blur, weights)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = [np.sqrt(np.square(sites - point).sum(axis=1) + blur) @ weights for point in points]
+    assert sums == pytest.approx(np.array(expected), rel=1e-12)
+    assert peak < 4 * 2**20

@@ -187,3 +187,12 @@ def test_training_takes_the_hours_of_rides_without_a_station_lookup_of_their_own
     expected = rows_of(demand.with_station_id(rows, warehouse.read(STATIONS)))
     hourly.rebuild_hourly(warehouse)
     assert_rows(hourly.hourly_by_any_key(warehouse, since), expected)
+
+
+def test_writes_sort_the_hours_that_are_looked_up_by_key_but_not_the_rides(warehouse):
+    keys = ["c", "a", "b"]
+    rides, hours = [ride(key, "1", "2", NOW) for key in keys], [hourly_row(key, NOW, 1) for key in keys]
+    tables = {TRIPS: rides, HOURLY_DEMAND: hours}
+    for spec, rows in tables.items():
+        warehouse.table(spec).append(frame(warehouse.spark, spec, rows).coalesce(1))
+    assert [[row[0] for row in warehouse.read(spec).collect()] for spec in tables] == [keys, sorted(keys)]
