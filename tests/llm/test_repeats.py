@@ -99,6 +99,17 @@ def test_every_string_has_one_anchor_at_a_place_that_its_content_decides(texts,
     assert sorted(starts) == [(no, start) for no, text in enumerate(texts) for start in range(len(text) - length + 1)]
 
 
+def test_the_bytes_of_a_shared_passage_decide_on_its_removal_and_not_its_words(spark, tmp_path):
+    # Made-up passages of 51 words each, one above the threshold and one below it.
+    long, short = (" ".join(f"{stem}{number:02}" for number in range(51)) for stem in ("passage", "p"))
+    texts = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", prose(1, 300)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_bytes for row in rows] == [len(text.encode()) for text in texts]
+    assert [row.n_removed for row in rows] == [509, 509, 0, 0, 0]
+    assert [row.kept_text for row in rows] == ["<>", "[]", *texts[2:]]
+
+
 def test_query_on_the_sample_corpus(spark, sample_tables):
     texts = sample_texts(sample_tables)
     expected = [
